@@ -1,0 +1,170 @@
+"""The step of tree training that runs inside a task: growing trees on the counts that Spark aggregated.
+
+A *cell* is a combination of feature values, with numeric features binned. Every bin and every level has a
+*slot*, and a cell is given by its slot in each column. All rows of a cell follow one path through any tree,
+so their number and label sum give the same splits as the rows themselves.
+"""
+
+import math
+from collections.abc import Iterator, Sequence
+from itertools import count
+from typing import NamedTuple
+
+import numpy as np
+
+from fieldclock.models.settings import SQRT_FEATURES, BoostingSettings, ForestSettings, TreeSettings
+
+LEAF = -1
+# Array sizes that are large enough to hide the interpreter and small enough for the processor's cache.
+_CELLS_PER_GROVE = 50_000
+_HISTOGRAM_ENTRIES = 500_000
+_NO_GAIN = 1e-20
+
+
+class Layout:
+    """The numbering of slots: all bins, then all levels, and a last slot for values without a level.
+
+    A split at a slot sends a cell left if the cell's slot lies from ``first_left[slot]`` to ``slot``.
+    """
+
+    def __init__(self, n_bins: Sequence[int], n_levels: Sequence[int]):
+        sizes = [*n_bins, *n_levels]
+        starts = np.cumsum([0, *sizes])
+        slots = np.arange(starts[-1])
+        self.n_slots = len(slots) + 1
+        self.n_features = len(n_bins) + sum(n_levels)
+        self.bin_ranges = [slice(starts[i], starts[i + 1]) for i in range(len(n_bins))]
+        self.column = np.repeat(np.arange(len(sizes)), sizes)
+        is_bin = self.column < len(n_bins)
+        self.first_left = np.where(is_bin, starts[self.column], slots)
+        self.feature = np.where(is_bin, self.column, slots - sum(n_bins) + len(n_bins))
+
+    def goes_right(self, cells: np.ndarray, cell: np.ndarray, split: np.ndarray) -> np.ndarray:
+        own = cells[self.column[split], cell]
+        return (own > split) | (own < self.first_left[split])
+
+
+class Grove(NamedTuple):
+    """Trees that were grown together. Nodes are listed level by level, so children need no pointers."""
+
+    n_trees: int
+    splits: np.ndarray
+    values: np.ndarray
+    importance: np.ndarray
+
+    def predict(self, layout: Layout, cells: np.ndarray) -> np.ndarray:
+        """The sum of the trees' values for each of ``cells``, an array of slots with a row per column."""
+        n_cells = cells.shape[1]
+        left_child = self.n_trees + 2 * (np.cumsum(self.splits != LEAF) - 1)
+        node, cell = np.divmod(np.arange(self.n_trees * n_cells), n_cells)
+        total = np.zeros(n_cells)
+        while node.size:
+            inner = self.splits[node] != LEAF
+            if not inner.all():
+                total += np.bincount(cell[~inner], self.values[node[~inner]], n_cells)
+                node, cell = node[inner], cell[inner]
+            node = left_child[node] + layout.goes_right(cells, cell, self.splits[node])
+        return total
+
+
+class Tally(NamedTuple):
+    """Training rows as counts: ``n_rows[i]`` rows of cell ``cell[i]`` have the label ``label[i]``."""
+
+    cells: np.ndarray
+    cell: np.ndarray
+    label: np.ndarray
+    n_rows: np.ndarray
+
+    def by_cell(self, n_rows: np.ndarray) -> np.ndarray:
+        """The row count and label sum of every cell, if the entries occur ``n_rows`` times."""
+        return np.array([np.bincount(self.cell, x, self.cells.shape[1]) for x in (n_rows, n_rows * self.label)])
+
+
+def bag(
+    layout: Layout, tally: Tally, settings: ForestSettings, n_trees: int, rng: np.random.Generator
+) -> Iterator[Grove]:
+    """Some trees of a forest. A multinomial draw from the counts is a bootstrap sample of the rows."""
+    n, together = tally.n_rows.sum(), max(1, _CELLS_PER_GROVE // tally.cells.shape[1])
+    for done in range(0, n_trees, together):
+        size = min(together, n_trees - done)
+        samples = rng.multinomial(n, tally.n_rows / n, size) if settings.bootstrap else [tally.n_rows] * size
+        counts, sums = np.stack([tally.by_cell(sample) for sample in samples], axis=1)
+        yield _grow(layout, tally.cells, counts, sums, settings, rng)
+
+
+def boost(layout: Layout, tally: Tally, settings: BoostingSettings, rng: np.random.Generator) -> Iterator[Grove]:
+    """A single leaf that holds the mean, followed by the shrunken trees."""
+    counts, residuals = tally.by_cell(tally.n_rows)[:, None]
+    mean = residuals.sum() / counts.sum()
+    grove = Grove(1, np.array([LEAF]), np.array([mean]), np.zeros(layout.n_features))
+    yield grove
+    for _ in range(settings.n_trees):
+        residuals = residuals - counts * grove.predict(layout, tally.cells)
+        grove = _grow(layout, tally.cells, counts, residuals, settings, rng)
+        grove = grove._replace(values=grove.values * settings.learning_rate)
+        yield grove
+
+
+def _grow(layout, cells, counts, sums, settings: TreeSettings, rng) -> Grove:
+    """One tree for each row of ``counts`` and ``sums``, all a level at a time."""
+    n_trees = len(counts)
+    node, cell = np.nonzero(counts)
+    counts, sums = counts[node, cell], sums[node, cell]
+    tree = np.arange(n_trees)
+    splits, values, gains = [], [], np.zeros((n_trees, layout.n_features))
+    for depth in count():
+        size = np.bincount(node, counts)
+        mean = np.bincount(node, sums) / size
+        large_enough = size >= max(settings.min_split, 2 * settings.min_leaf)
+        candidates = np.flatnonzero(large_enough & (np.bincount(node) > 1) & (depth != settings.max_depth))
+        split, gain = np.full(len(tree), LEAF), np.zeros(len(tree))
+        step = max(1, _HISTOGRAM_ENTRIES // layout.n_slots)
+        for start in range(0, len(candidates), step):
+            chosen = candidates[start : start + step]
+            n_left, sum_left = _left_totals(layout, cells, cell, node, chosen, counts, sums)
+            excess_left = sum_left - n_left * mean[chosen, None]
+            split[chosen], gain[chosen] = _best_splits(layout, n_left, excess_left, size[chosen], settings, rng)
+        splits.append(split)
+        values.append(mean)
+
+        inner = split != LEAF
+        if not inner.any():
+            break
+        np.add.at(gains, (tree[inner], layout.feature[split[inner]]), gain[inner])
+        stays = inner[node]
+        node, cell, counts, sums = node[stays], cell[stays], counts[stays], sums[stays]
+        node = 2 * (np.cumsum(inner) - 1)[node] + layout.goes_right(cells, cell, split[node])
+        tree = np.repeat(tree[inner], 2)
+    shares = gains / np.maximum(gains.sum(axis=1, keepdims=True), _NO_GAIN)
+    return Grove(n_trees, np.concatenate(splits), np.concatenate(values), shares.sum(axis=0))
+
+
+def _left_totals(layout, cells, cell, node, chosen, *amounts) -> Iterator[np.ndarray]:
+    """Per chosen node and slot, how much of each amount a split at that slot would send left."""
+    row = np.full(node.max() + 1, len(chosen))
+    row[chosen] = np.arange(len(chosen))
+    bucket = (row[node] * layout.n_slots + cells.take(cell, axis=1)).ravel()
+    for amount in amounts:
+        totals = np.bincount(bucket, np.tile(amount, len(cells)), (len(chosen) + 1) * layout.n_slots)
+        totals = totals.reshape(-1, layout.n_slots)[:-1, :-1]
+        for bins in layout.bin_ranges:
+            totals[:, bins] = totals[:, bins].cumsum(axis=1)
+        yield totals
+
+
+def _best_splits(layout, n_left, excess_left, size, settings: TreeSettings, rng):
+    """Each node's split with the largest fall in squared error, or ``LEAF``, and that fall."""
+    n_right = size[:, None] - n_left
+    allowed = np.minimum(n_left, n_right) >= settings.min_leaf
+    if settings.max_features == SQRT_FEATURES:
+        # Features are tried in random order, past the quota only until one of them can split.
+        order = rng.random((len(size), layout.n_features))
+        quota = np.sort(order, axis=1)[:, math.isqrt(layout.n_features) - 1]
+        order = order[:, layout.feature]
+        allowed &= order <= np.maximum(quota, np.where(allowed, order, 1).min(axis=1))[:, None]
+    gains = excess_left**2 / np.maximum(n_left * n_right, 1) * allowed
+    rows, best = np.arange(len(size)), gains.argmax(axis=1)
+    # Bins that are empty in the node make the same split; the middle one generalizes best.
+    same = (n_left == n_left[rows, best, None]) & (layout.feature == layout.feature[best, None])
+    gain = gains[rows, best]
+    return np.where(gain > _NO_GAIN, best + (same.sum(axis=1) - 1) // 2, LEAF), gain * size

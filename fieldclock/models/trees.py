@@ -1,0 +1,249 @@
+"""Forests and boosted trees as Spark jobs whose cost in passes over the rows doesn't grow with the trees.
+
+Spark bins the features and counts the rows per cell and label. That tally is bounded by the number of bins,
+levels and quarter hours rather than by the number of jobs. It is shuffled to one task per block of trees,
+fold and candidate. The trees stay in a table, and scoring evaluates them once per distinct cell and joins
+the result back to the rows.
+"""
+
+import math
+from collections.abc import Iterator, Sequence
+from dataclasses import dataclass
+from typing import NamedTuple
+
+import numpy as np
+import pyarrow as pa
+from pyspark.ml.feature import Bucketizer
+from pyspark.sql import DataFrame, GroupedData, SparkSession
+from pyspark.sql import functions as F
+
+from fieldclock.functions import stats
+from fieldclock.models import growing
+from fieldclock.models.data import TrainingData
+from fieldclock.models.settings import ForestSettings, TreeSettings
+from fieldclock.operators.encoding import Encoding
+from fieldclock.sources.tables import write_table
+from fieldclock.sources.workspace import lookup_table, materialize, materialize_summary
+
+# The largest tally that a task is given, about 150 MB.
+MAX_TALLY_ROWS = 4_000_000
+TREES_PER_BLOCK = 80
+CELLS_PER_TASK = 200_000
+
+_GROVE_SCHEMA = (
+    "block int, grove_no int, n_trees int, splits array<int>, values array<double>, importance array<double>"
+)
+
+
+@dataclass(frozen=True)
+class Grid:
+    """Maps rows to cells by an encoding and the bin edges of its numeric features."""
+
+    encoding: Encoding
+    edges: dict[str, list[float]]
+
+    @property
+    def columns(self) -> list[str]:
+        return [f"_{name}_slot" for name in (*self.encoding.numeric, *self.encoding.levels)]
+
+    @property
+    def layout(self) -> growing.Layout:
+        n_bins = [len(self.edges[name]) + 1 for name in self.encoding.numeric]
+        return growing.Layout(n_bins, [len(levels) for levels in self.encoding.levels.values()])
+
+    def with_slots(self, rows: DataFrame) -> DataFrame:
+        """Add :attr:`columns`. The slot of a missing number is null."""
+        first = 0
+        for name, slot in zip(self.encoding.numeric, self.columns):
+            if self.edges[name]:
+                splits = [-math.inf, *self.edges[name], math.inf]
+                rows = Bucketizer(splits=splits, inputCol=name, outputCol=slot).transform(rows)
+            else:
+                rows = rows.withColumn(slot, F.when(F.col(name).isNotNull(), 0))
+            rows = rows.withColumn(slot, F.col(slot).cast("int") + first)
+            first += len(self.edges[name]) + 1
+        n_numeric, no_level = len(self.encoding.numeric), F.lit(self.layout.n_slots - 1)
+        level_slots = {
+            slot: F.coalesce(F.col(position) + (first - n_numeric), no_level)
+            for slot, position in zip(self.columns[n_numeric:], self.encoding.position_columns, strict=True)
+        }
+        return self.encoding.with_positions(rows).withColumns(level_slots).drop(*self.encoding.position_columns)
+
+    def to_array(self, table: pa.Table) -> np.ndarray:
+        return np.array([table[name].to_numpy() for name in self.columns], dtype=np.intp)
+
+
+class _Task(NamedTuple):
+    """One block of one candidate's trees, grown on all folds but ``held_out``."""
+
+    candidate_no: int
+    settings: TreeSettings
+    held_out: int | None
+    block: int
+
+    def grow(self, grid: Grid, table: pa.Table) -> Iterator[growing.Grove]:
+        """The result depends on the counts and the seed alone, not on the order in which rows arrive."""
+        keys = [*grid.columns, "label"]
+        table = table.group_by(keys, use_threads=False).aggregate([("n_rows", "sum")])
+        table = table.sort_by([(key, "ascending") for key in keys])
+        slots = grid.to_array(table)
+        opens_cell = np.append(True, np.diff(slots).any(axis=0))
+        label, n_rows = table["label"].to_numpy(), table["n_rows_sum"].to_numpy()
+        tally = growing.Tally(slots.compress(opens_cell, axis=1), opens_cell.cumsum() - 1, label, n_rows)
+        rng = np.random.default_rng([self.settings.seed, self.block])
+        if isinstance(self.settings, ForestSettings):
+            n_trees = min(TREES_PER_BLOCK, self.settings.n_trees - self.block * TREES_PER_BLOCK)
+            return growing.bag(grid.layout, tally, self.settings, n_trees, rng)
+        return growing.boost(grid.layout, tally, self.settings, rng)
+
+
+@dataclass(frozen=True)
+class TreeModel:
+    """Predicts the sum of all trees in ``groves`` over ``divisor``."""
+
+    grid: Grid
+    groves: DataFrame
+    n_blocks: int
+    divisor: int
+
+    @classmethod
+    def fit(cls, data: TrainingData, settings: TreeSettings) -> "TreeModel":
+        grid = _grid(data)
+        tasks = [_Task(0, settings, None, block) for block in range(_n_blocks(settings))]
+
+        def grow(key: tuple, table: pa.Table) -> pa.Table:
+            task = tasks[key[0].as_py()]
+            n_trees, splits, values, importance = zip(*task.grow(grid, table), strict=True)
+            return pa.table(
+                {
+                    "block": pa.array([task.block] * len(splits), pa.int32()),
+                    "grove_no": pa.array(range(len(splits)), pa.int32()),
+                    "n_trees": pa.array(n_trees, pa.int32()),
+                    "splits": [nodes.astype(np.int32) for nodes in splits],
+                    "values": list(values),
+                    "importance": list(importance),
+                }
+            )
+
+        groves = _deal(_tally(data), len(tasks)).applyInArrow(grow, _GROVE_SCHEMA)
+        return cls(grid, materialize(groves), len(tasks), _divisor(settings))
+
+    @property
+    def encoding(self) -> Encoding:
+        return self.grid.encoding
+
+    def transform(self, rows: DataFrame, column: str) -> DataFrame:
+        """Add the prediction; it is null where a numeric feature is."""
+        grid, n_blocks = self.grid, self.n_blocks
+        slotted = grid.with_slots(rows)
+        cells = materialize_summary(slotted.select(grid.columns).distinct().dropna())
+        n_shards = math.ceil(cells.count() / CELLS_PER_TASK) or 1
+
+        def score(groves: pa.Table, shard: pa.Table) -> pa.Table:
+            layout, slots, total = grid.layout, grid.to_array(shard), np.zeros(len(shard))
+            groves = groves.sort_by("grove_no")
+            for n_trees, splits, values in zip(groves["n_trees"], groves["splits"], groves["values"]):
+                grove = growing.Grove(n_trees.as_py(), splits.values.to_numpy(), values.values.to_numpy(), None)
+                total += grove.predict(layout, slots)
+            return shard.select(grid.columns).append_column("block_sum", pa.array(total))
+
+        # A task scores one shard of the cells by one block of the trees.
+        n_tasks, first_task = n_shards * n_blocks, F.pmod(F.hash(*grid.columns), F.lit(n_shards)) * n_blocks
+        by_block = _deal(self.groves, n_tasks, F.sequence("block", F.lit(n_tasks - 1), F.lit(n_blocks)))
+        by_shard = _deal(cells, n_tasks, F.sequence(first_task, first_task + (n_blocks - 1)))
+        # A cell has one sum per block. Adding them in sorted order makes the last digit repeatable.
+        total = F.aggregate(F.sort_array(F.collect_list("block_sum")), F.lit(0.0), lambda a, b: a + b)
+        predictions = (
+            by_block.cogroup(by_shard)
+            .applyInArrow(score, ", ".join([*(f"{name} int" for name in grid.columns), "block_sum double"]))
+            .groupBy(grid.columns)
+            .agg((total / self.divisor).alias(column))
+        )
+        return slotted.join(lookup_table(predictions), grid.columns, "left").drop(*grid.columns)
+
+    def importances(self) -> np.ndarray:
+        """Each feature's share of a tree's fall in squared error, averaged over the trees that split."""
+        shares = self.groves.select(F.posexplode("importance")).groupBy("pos").sum("col")
+        totals = np.array([total for _, total in sorted(shares.collect())])
+        return totals / totals.sum() if totals.any() else totals
+
+    def save(self, path: str) -> dict:
+        """Write the trees and return what else :meth:`load` needs."""
+        write_table(self.groves, path, "trees")
+        return {"edges": self.grid.edges, "n_blocks": self.n_blocks, "divisor": self.divisor}
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str, encoding: Encoding, details: dict) -> "TreeModel":
+        groves = spark.read.schema(_GROVE_SCHEMA).parquet(f"{path}/trees")
+        return cls(Grid(encoding, details["edges"]), groves, details["n_blocks"], details["divisor"])
+
+
+def tally_fits_in_task(data: TrainingData) -> bool:
+    return not data.is_wide and data.summary("tally_size", _tally(data).count) <= MAX_TALLY_ROWS
+
+
+def fold_errors(data: TrainingData, candidates: Sequence[TreeSettings]) -> DataFrame:
+    """``rmse`` and ``r2`` of every candidate on every fold, in one job in which no tree leaves its task."""
+    grid = _grid(data)
+    tasks = [
+        _Task(candidate_no, settings, fold, block)
+        for candidate_no, settings in enumerate(candidates, start=1)
+        for fold in data.fold_sizes()
+        for block in range(_n_blocks(settings))
+    ]
+
+    def predict_held_out(key: tuple, table: pa.Table) -> pa.Table:
+        task = tasks[key[0].as_py()]
+        is_held_out = table["fold_no"].to_numpy() == task.held_out
+        held_out = table.filter(is_held_out).drop_columns("task")
+        layout, slots = grid.layout, grid.to_array(held_out)
+        total = sum(grove.predict(layout, slots) for grove in task.grow(grid, table.filter(~is_held_out)))
+        numbered = held_out.append_column("candidate_no", [np.full(len(total), task.candidate_no, np.int32)])
+        return numbered.append_column("part", [total / _divisor(task.settings)])
+
+    tally = _tally(data)
+    label, weight = F.col("label"), F.col("n_rows")
+
+    def average(value):
+        return F.sum(weight * value) / F.sum(weight)
+
+    mse = average((label - F.col("predicted")) ** 2)
+    r2 = F.when(stats.varies(label), 1 - F.try_divide(mse, average(label**2) - average(label) ** 2))
+    return (
+        _deal(tally, len(tasks))
+        .applyInArrow(predict_held_out, f"{tally.schema.toDDL()}, candidate_no int, part double")
+        .groupBy("candidate_no", *tally.columns)
+        .agg(F.sum("part").alias("predicted"))
+        .groupBy("candidate_no", "fold_no")
+        .agg(F.sqrt(mse).alias("rmse"), r2.alias("r2"))
+    )
+
+
+def _grid(data: TrainingData) -> Grid:
+    return Grid(data.encoding, data.bin_edges())
+
+
+def _tally(data: TrainingData) -> DataFrame:
+    """The number of training rows per fold, cell and label."""
+
+    def count_rows() -> DataFrame:
+        grid, label = _grid(data), F.col(data.label).cast("double").alias("label")
+        by_cell = grid.with_slots(data.train).groupBy("fold_no", *grid.columns, label)
+        return materialize(by_cell.agg(F.count("*").alias("n_rows")))
+
+    return data.summary("tally", count_rows)
+
+
+def _deal(rows: DataFrame, n_tasks: int, tasks=None) -> GroupedData:
+    """Give each row to the ``tasks`` it lists, by default all, with a partition for every task."""
+    tasks = F.sequence(F.lit(0), F.lit(n_tasks - 1)) if tasks is None else tasks
+    return rows.withColumn("task", F.explode(tasks)).repartitionById(n_tasks, F.col("task")).groupBy("task")
+
+
+def _n_blocks(settings: TreeSettings) -> int:
+    """Boosted trees depend on one another and form a single block."""
+    return math.ceil(settings.n_trees / TREES_PER_BLOCK) if isinstance(settings, ForestSettings) else 1
+
+
+def _divisor(settings: TreeSettings) -> int:
+    return settings.n_trees if isinstance(settings, ForestSettings) else 1
