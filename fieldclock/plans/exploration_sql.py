@@ -19,11 +19,14 @@ FROM ranges JOIN {rows} USING ({key}) GROUP BY ALL"""
 
 _PEARSON = "if(min(a.x) < max(a.x) AND min(b.x) < max(b.x), corr(a.x, b.x), NULL)"
 
+# Counting from the smallest id changes no correlation and spares it the rounding of large numbers.
+_SHIFTED_ID = "(job_id::HUGEINT - min(job_id) OVER ())::DOUBLE AS job_id"
+
 _SLICKLINE_VARIABLES = f"""{INDICATORS},
 slickline_variables AS (
     UNPIVOT (
-        SELECT job_id AS row_id, COLUMNS([
-            'job_id', 'business_equipment_id', 'volume', 'quantity', 'amount', 'work_time', 'total_time',
+        SELECT job_id AS row_id, {_SHIFTED_ID}, COLUMNS([
+            'business_equipment_id', 'volume', 'quantity', 'amount', 'work_time', 'total_time',
             'job_month', 'work_time_std', 'work_time_mean'])::DOUBLE
         FROM cleaned_jobs WHERE equipment_name = 'Slickline')
     ON COLUMNS(* EXCLUDE (row_id)) INTO NAME column_name VALUE x),
@@ -53,8 +56,8 @@ RANK_CORRELATIONS = f"""
 WITH {LOGGED_JOBS}, {_SLICKLINE_VARIABLES},
 logged_variables AS (
     UNPIVOT (
-        SELECT job_id AS row_id,
-            COLUMNS(* EXCLUDE (equipment_name, business_region_id, well_site_loc1, well_site_loc2))::DOUBLE
+        SELECT job_id AS row_id, {_SHIFTED_ID},
+            COLUMNS(* EXCLUDE (job_id, equipment_name, business_region_id, well_site_loc1, well_site_loc2))::DOUBLE
         FROM logged_jobs)
     ON COLUMNS(* EXCLUDE (row_id)) INTO NAME column_name VALUE x),
 variables AS (

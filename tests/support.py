@@ -75,6 +75,11 @@ def update(update_id: int, change_type: str, minutes: float, job_id: int, **chan
     return change | job(job_id, **changes)
 
 
+def delivery(file_id: int, file_type: str | None, content: bytes | None, minutes: float = 0) -> dict:
+    described = {"file_id": file_id, "file_name": f"extract {file_id}", "file_type": file_type}
+    return described | {"delivered_at": at(minutes), "file_bytes": content}
+
+
 def append_rows(data_dir: str | Path, name: str, rows: Iterable[dict]) -> None:
     """Add one Parquet file to a table."""
     folder = Path(data_dir, f"{name}.parquet")
