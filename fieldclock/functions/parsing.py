@@ -7,9 +7,10 @@ from datetime import datetime
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType, DoubleType, LongType, StringType, TimestampNTZType
 
 from fieldclock.functions.stats import finite
-from fieldclock.functions.times import SECONDS_PER_DAY, add_seconds, timestamp_literal
+from fieldclock.functions.times import DAY, SECOND, add_micros, timestamp_literal
 
 WHOLE_PATTERN = r"\A-?[0-9]+\z"
 PLAIN_NUMBER_PATTERN = r"\A-?[0-9]+(\.[0-9]+)?\z"
@@ -22,33 +23,35 @@ _ORIGIN_1904 = datetime(1904, 1, 1)
 _FALSE_LEAP_DAY = 60
 
 
-def whole_from_text(cell: Column) -> Column:
-    return F.when(cell.rlike(WHOLE_PATTERN), cell.try_cast("long"))
+def simplified_name(name: str) -> str:
+    """Column names match ignoring case and underscores, so that ``jobID`` is ``job_id``."""
+    return name.lower().replace("_", "")
 
 
-def whole_from_number(cell: Column) -> Column:
-    """A numeric cell may spell a whole number as ``161.0`` or ``4.34E9``."""
-    exact = cell.try_cast("decimal(38,19)")
-    return F.coalesce(cell.try_cast("long"), F.when(exact % 1 == 0, exact.try_cast("long")))
+def from_text(cell: Column, data_type: DataType) -> Column:
+    if data_type == StringType():
+        return cell
+    pattern = {LongType(): WHOLE_PATTERN, DoubleType(): PLAIN_NUMBER_PATTERN, TimestampNTZType(): TIME_PATTERN}
+    value = F.when(cell.rlike(pattern[data_type]), cell.try_cast(data_type))
+    return finite(value) if data_type == DoubleType() else value
 
 
-def double_from_text(cell: Column) -> Column:
-    return F.when(cell.rlike(PLAIN_NUMBER_PATTERN), double_from_number(cell))
+def from_number(cell: Column, data_type: DataType, counts_from_1904: Column) -> Column:
+    """Convert the digits of a workbook's numeric cell. A text column takes none."""
+    if data_type == StringType():
+        return F.lit(None)
+    if data_type == LongType():
+        # A whole number may be spelled 161.0 or 4.34E9.
+        exact = cell.try_cast("decimal(38,19)")
+        return F.coalesce(cell.try_cast("long"), F.when(exact % 1 == 0, exact.try_cast("long")))
+    number = finite(cell.try_cast("double"))
+    return number if data_type == DoubleType() else _time_from_serial(number, counts_from_1904)
 
 
-def double_from_number(cell: Column) -> Column:
-    return finite(cell.try_cast("double"))
-
-
-def time_from_text(cell: Column) -> Column:
-    return F.when(cell.rlike(TIME_PATTERN), cell.try_cast("timestamp_ntz"))
-
-
-def time_from_serial(cell: Column, counts_from_1904: Column) -> Column:
+def _time_from_serial(serial: Column, counts_from_1904: Column) -> Column:
     """A count of days in the workbook's date system, to the nearest second."""
-    serial = double_from_number(cell)
     shift = F.when(counts_from_1904, (_ORIGIN_1904 - _ORIGIN_1900).days)
     shift = shift.when(serial < _FALSE_LEAP_DAY, 1).otherwise(0)
-    seconds = (serial * SECONDS_PER_DAY + 0.5) + shift * SECONDS_PER_DAY
+    seconds = (serial * (DAY / SECOND) + 0.5) + shift * (DAY / SECOND)
     in_calendar = (serial >= 0) & (seconds < (datetime.max - _ORIGIN_1900).total_seconds())
-    return F.when(in_calendar, add_seconds(timestamp_literal(_ORIGIN_1900), F.floor(seconds)))
+    return F.when(in_calendar, add_micros(timestamp_literal(_ORIGIN_1900), F.floor(seconds) * SECOND))

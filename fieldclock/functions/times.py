@@ -6,8 +6,12 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 MINUTES_PER_DAY = 1440
-SECONDS_PER_HOUR = 3600
-SECONDS_PER_DAY = 86400
+
+# Lengths of time are counted in microseconds.
+SECOND = 1_000_000
+MINUTE = 60 * SECOND
+HOUR = 60 * MINUTE
+DAY = 24 * HOUR
 
 
 def timestamp_literal(moment: datetime | None) -> Column:
@@ -15,40 +19,42 @@ def timestamp_literal(moment: datetime | None) -> Column:
     return F.lit(moment and moment.isoformat()).cast("timestamp_ntz")
 
 
-def seconds_between(start: Column, end: Column) -> Column:
-    """Length in seconds as a decimal, so that sums are exact and too wide to overflow."""
-    return (end - start).cast("decimal(18,6)")
+def micros_between(start: Column, end: Column) -> Column:
+    """``timestamp_diff`` is no substitute: it goes through the session's zone and its clock changes."""
+    return ((end - start).cast("decimal(18,6)") * SECOND).cast("long")
 
 
-def interval_seconds() -> Column:
+def interval_micros() -> Column:
     """Length of a time log row; null if a bound is missing, negative if they are reversed."""
-    return seconds_between(F.col("start_time"), F.col("end_time"))
-
+    return micros_between(F.col("start_time"), F.col("end_time"))
 
-def to_minutes(seconds: Column) -> Column:
-    return seconds.cast("double") / 60
 
+def sum_micros(micros: Column) -> Column:
+    """Aggregate: a total length, 0 without any. As a double it is exact for centuries and can't overflow."""
+    return F.coalesce(F.sum(micros.cast("double")), F.lit(0.0))
 
-def to_hours(seconds: Column) -> Column:
-    return seconds.cast("double") / SECONDS_PER_HOUR
 
+def sum_whole_minutes(micros: Column, n_copies: Column | int = 1) -> Column:
+    """Aggregate: a total length rounded down to minutes, 0 without any.
 
-def whole_minutes(seconds: Column) -> Column:
-    """Round down, towards minus infinity. A missing length counts as zero."""
-    return F.coalesce(F.floor(F.floor(seconds).cast("long") / 60), F.lit(0))
+    Seconds and their fractions are added apart, which is exact even where the microseconds would overflow.
+    """
+    seconds = F.sum(F.call_function("div", micros, F.lit(SECOND)) * n_copies)
+    fractions = F.sum(micros % SECOND * n_copies)
+    return F.coalesce(F.floor((seconds + F.floor(fractions / SECOND)) / 60), F.lit(0))
 
 
-def add_seconds(moment: Column, seconds: Column) -> Column:
-    return moment + F.expr("INTERVAL '1' SECOND") * seconds
+def add_micros(moment: Column, micros: Column | float) -> Column:
+    return moment + F.expr("INTERVAL '0.000001' SECOND") * micros
 
 
 def epoch_micros(moment: Column) -> Column:
-    return (seconds_between(_epoch(), moment) * 1_000_000).cast("long")
+    return micros_between(_epoch(), moment)
 
 
 def hour_number(moment: Column) -> Column:
     """A number for each clock hour that rises with time. It cuts a busy job's rows into slices."""
-    return F.floor((moment - _epoch()).cast("long") / SECONDS_PER_HOUR)
+    return F.floor((moment - _epoch()).cast("long") / (HOUR // SECOND))
 
 
 def month_start(moment: Column) -> Column:

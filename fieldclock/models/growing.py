@@ -15,9 +15,8 @@ import numpy as np
 from fieldclock.models.settings import SQRT_FEATURES, BoostingSettings, ForestSettings, TreeSettings
 
 LEAF = -1
-# Array sizes that are large enough to hide the interpreter and small enough for the processor's cache.
-_CELLS_PER_GROVE = 50_000
-_HISTOGRAM_ENTRIES = 500_000
+# Small trees are grown together until their arrays are long enough to hide the interpreter.
+_CELLS_PER_GROVE = 16_000
 _NO_GAIN = 1e-20
 
 
@@ -33,14 +32,13 @@ class Layout:
         slots = np.arange(starts[-1])
         self.n_slots = len(slots) + 1
         self.n_features = len(n_bins) + sum(n_levels)
-        self.bin_ranges = [slice(starts[i], starts[i + 1]) for i in range(len(n_bins))]
         self.column = np.repeat(np.arange(len(sizes)), sizes)
-        is_bin = self.column < len(n_bins)
-        self.first_left = np.where(is_bin, starts[self.column], slots)
-        self.feature = np.where(is_bin, self.column, slots - sum(n_bins) + len(n_bins))
+        self.is_bin = self.column < len(n_bins)
+        self.first_left = np.where(self.is_bin, starts[self.column], slots)
+        self.feature = np.where(self.is_bin, self.column, slots - sum(n_bins) + len(n_bins))
 
     def goes_right(self, cells: np.ndarray, cell: np.ndarray, split: np.ndarray) -> np.ndarray:
-        own = cells[self.column[split], cell]
+        own = cells.ravel()[(self.column * cells.shape[1])[split] + cell]
         return (own > split) | (own < self.first_left[split])
 
 
@@ -105,7 +103,14 @@ def boost(layout: Layout, tally: Tally, settings: BoostingSettings, rng: np.rand
         yield grove
 
 
-def _grow(layout, cells, counts, sums, settings: TreeSettings, rng) -> Grove:
+def _grow(
+    layout: Layout,
+    cells: np.ndarray,
+    counts: np.ndarray,
+    sums: np.ndarray,
+    settings: TreeSettings,
+    rng: np.random.Generator,
+) -> Grove:
     """One tree for each row of ``counts`` and ``sums``, all a level at a time."""
     n_trees = len(counts)
     node, cell = np.nonzero(counts)
@@ -115,56 +120,92 @@ def _grow(layout, cells, counts, sums, settings: TreeSettings, rng) -> Grove:
     for depth in count():
         size = np.bincount(node, counts)
         mean = np.bincount(node, sums) / size
-        large_enough = size >= max(settings.min_split, 2 * settings.min_leaf)
-        candidates = np.flatnonzero(large_enough & (np.bincount(node) > 1) & (depth != settings.max_depth))
-        split, gain = np.full(len(tree), LEAF), np.zeros(len(tree))
-        step = max(1, _HISTOGRAM_ENTRIES // layout.n_slots)
-        for start in range(0, len(candidates), step):
-            chosen = candidates[start : start + step]
-            n_left, sum_left = _left_totals(layout, cells, cell, node, chosen, counts, sums)
-            excess_left = sum_left - n_left * mean[chosen, None]
-            split[chosen], gain[chosen] = _best_splits(layout, n_left, excess_left, size[chosen], settings, rng)
+        split = np.full(len(tree), LEAF)
         splits.append(split)
         values.append(mean)
-
-        inner = split != LEAF
-        if not inner.any():
+        if depth == settings.max_depth:
+            break
+        options = _split_options(layout, cells.take(cell, axis=1), node, counts, sums, size, mean, settings)
+        if settings.max_features == SQRT_FEATURES:
+            options = _on_drawn_features(layout, options, rng)
+        best = _best_per_node(options)
+        if not best.node.size:
             break
-        np.add.at(gains, (tree[inner], layout.feature[split[inner]]), gain[inner])
-        stays = inner[node]
-        node, cell, counts, sums = node[stays], cell[stays], counts[stays], sums[stays]
-        node = 2 * (np.cumsum(inner) - 1)[node] + layout.goes_right(cells, cell, split[node])
-        tree = np.repeat(tree[inner], 2)
+        split[best.node] = best.slot
+        np.add.at(gains, (tree[best.node], layout.feature[best.slot]), best.gain)
+
+        if len(best.node) < len(tree):
+            stays = np.flatnonzero(split[node] != LEAF)
+            node, cell, counts, sums = node[stays], cell[stays], counts[stays], sums[stays]
+        left_child = 2 * (np.cumsum(split != LEAF) - 1)
+        node = left_child[node] + layout.goes_right(cells, cell, split[node])
+        tree = np.repeat(tree[best.node], 2)
     shares = gains / np.maximum(gains.sum(axis=1, keepdims=True), _NO_GAIN)
     return Grove(n_trees, np.concatenate(splits), np.concatenate(values), shares.sum(axis=0))
 
 
-def _left_totals(layout, cells, cell, node, chosen, *amounts) -> Iterator[np.ndarray]:
-    """Per chosen node and slot, how much of each amount a split at that slot would send left."""
-    row = np.full(node.max() + 1, len(chosen))
-    row[chosen] = np.arange(len(chosen))
-    bucket = (row[node] * layout.n_slots + cells.take(cell, axis=1)).ravel()
-    for amount in amounts:
-        totals = np.bincount(bucket, np.tile(amount, len(cells)), (len(chosen) + 1) * layout.n_slots)
-        totals = totals.reshape(-1, layout.n_slots)[:-1, :-1]
-        for bins in layout.bin_ranges:
-            totals[:, bins] = totals[:, bins].cumsum(axis=1)
-        yield totals
-
-
-def _best_splits(layout, n_left, excess_left, size, settings: TreeSettings, rng):
-    """Each node's split with the largest fall in squared error, or ``LEAF``, and that fall."""
-    n_right = size[:, None] - n_left
-    allowed = np.minimum(n_left, n_right) >= settings.min_leaf
-    if settings.max_features == SQRT_FEATURES:
-        # Features are tried in random order, past the quota only until one of them can split.
-        order = rng.random((len(size), layout.n_features))
-        quota = np.sort(order, axis=1)[:, math.isqrt(layout.n_features) - 1]
-        order = order[:, layout.feature]
-        allowed &= order <= np.maximum(quota, np.where(allowed, order, 1).min(axis=1))[:, None]
-    gains = excess_left**2 / np.maximum(n_left * n_right, 1) * allowed
-    rows, best = np.arange(len(size)), gains.argmax(axis=1)
-    # Bins that are empty in the node make the same split; the middle one generalizes best.
-    same = (n_left == n_left[rows, best, None]) & (layout.feature == layout.feature[best, None])
-    gain = gains[rows, best]
-    return np.where(gain > _NO_GAIN, best + (same.sum(axis=1) - 1) // 2, LEAF), gain * size
+class _Options(NamedTuple):
+    """Possible splits in order of node and slot, with the fall in squared error that each would bring."""
+
+    node: np.ndarray
+    slot: np.ndarray
+    gain: np.ndarray
+
+    def take(self, chosen: np.ndarray) -> "_Options":
+        return _Options(*(column[chosen] for column in self))
+
+
+def _split_options(layout: Layout, slots, node, counts, sums, size, mean, settings: TreeSettings) -> _Options:
+    """Every allowed split that helps, from a histogram of the slots that occur in each node."""
+    occupied, entry = _distinct((slots + node * layout.n_slots).ravel(), len(size) * layout.n_slots)
+    node, slot = np.divmod(occupied, layout.n_slots)
+    n_rows, total = (np.bincount(entry, np.tile(amount, len(slots))) for amount in (counts, sums))
+
+    # The bins of a numeric feature accumulate; each level is a feature of its own.
+    opens_feature = _opens_run(node * layout.n_features + layout.feature[slot])
+    first = np.flatnonzero(opens_feature)[np.cumsum(opens_feature) - 1]
+    amounts = np.array([n_rows, total - n_rows * mean[node]])
+    running = amounts.cumsum(axis=1)
+    n_left, excess_left = running - (running - amounts).take(first, axis=1)
+
+    n_all = size[node]
+    gain = excess_left**2 / np.maximum(n_left * (n_all - n_left), 1)
+    allowed = (np.minimum(n_left, n_all - n_left) >= settings.min_leaf) & (n_all >= settings.min_split)
+    # Bins that are empty in the node all give the same split; the middle one generalizes best.
+    slot = np.where(layout.is_bin[slot], (slot + np.roll(slot, -1) - 1) // 2, slot)
+    return _Options(node, slot, gain * n_all).take(np.flatnonzero(allowed & (gain > _NO_GAIN)))
+
+
+def _on_drawn_features(layout: Layout, options: _Options, rng: np.random.Generator) -> _Options:
+    """Draw the root of the number of features for each node, and go on if none of them can split it."""
+    opens_feature = _opens_run(options.node * layout.n_features + layout.feature[options.slot])
+    node = options.node[opens_feature]
+    n_useful = np.bincount(node)
+    n_drawn = rng.hypergeometric(n_useful, layout.n_features - n_useful, math.isqrt(layout.n_features))
+    turn = np.argsort(node + rng.random(len(node)) / 2) - (n_useful.cumsum() - n_useful)[node]
+    is_drawn = turn < np.maximum(n_drawn, 1)[node]
+    return options.take(np.flatnonzero(is_drawn[np.cumsum(opens_feature) - 1]))
+
+
+def _best_per_node(options: _Options) -> _Options:
+    opens_node = _opens_run(options.node)
+    highest = np.maximum.reduceat(options.gain, np.flatnonzero(opens_node))
+    best = options.take(np.flatnonzero(options.gain == highest[np.cumsum(opens_node) - 1]))
+    return best.take(_opens_run(best.node))
+
+
+def _opens_run(values: np.ndarray) -> np.ndarray:
+    opens = np.ones(len(values), bool)
+    opens[1:] = values[1:] != values[:-1]
+    return opens
+
+
+def _distinct(values: np.ndarray, limit: int) -> tuple[np.ndarray, np.ndarray]:
+    """The sorted distinct values, all below ``limit``, and each value's place among them."""
+    if limit > 64 * len(values):
+        return np.unique(values, return_inverse=True)
+    seen, place = np.zeros(limit, bool), np.empty(limit, np.int32)
+    seen[values] = True
+    distinct = np.flatnonzero(seen)
+    place[distinct] = np.arange(len(distinct))
+    return distinct, place[values]

@@ -10,7 +10,6 @@ from dataclasses import dataclass
 
 import numpy as np
 from pyspark.ml import Estimator, PipelineModel
-from pyspark.ml.feature import OneHotEncoder, VectorAssembler
 from pyspark.ml.regression import GBTRegressor, LinearRegression, RandomForestRegressor
 from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame, SparkSession
@@ -25,23 +24,6 @@ from fieldclock.sources.workspace import shared_folder
 MAX_DEPTH = 30
 
 
-def with_feature_vector(rows: DataFrame, encoding: Encoding) -> DataFrame:
-    """Add ``features``, a vector in the order of ``encoding.names``."""
-    rows, first, parts = encoding.with_positions(rows), len(encoding.numeric), []
-    for position, levels in zip(encoding.position_columns, encoding.levels.values(), strict=True):
-        if levels:
-            # A value without a level gets the last index, which the encoder drops. With the number of
-            # indices in the metadata, fitting the encoder reads no rows.
-            index = F.coalesce(F.col(position) - first, F.lit(len(levels))).cast("double")
-            nominal = {"ml_attr": {"type": "nominal", "num_vals": len(levels) + 1}}
-            rows = rows.withColumn(position, index).withMetadata(position, nominal)
-            rows = OneHotEncoder(inputCol=position, outputCol=f"{position}_vector").fit(rows).transform(rows)
-            parts.append(f"{position}_vector")
-        first += len(levels)
-    assembler = VectorAssembler(inputCols=[*encoding.numeric, *parts], outputCol="features", handleInvalid="keep")
-    return assembler.transform(rows).drop(*parts, *encoding.position_columns)
-
-
 def tree_estimator(settings: TreeSettings, label: str, n_bins: int) -> Estimator:
     shared = {
         "labelCol": label,
@@ -59,7 +41,7 @@ def tree_estimator(settings: TreeSettings, label: str, n_bins: int) -> Estimator
 
 
 def fit_linear(data: TrainingData, settings: LinearSettings) -> LinearModel:
-    vectors = with_feature_vector(data.train, data.encoding)
+    vectors = data.encoding.with_vector(data.train)
     estimator = LinearRegression(labelCol=data.label, regParam=settings.penalty, elasticNetParam=1.0)
     fitted = estimator.setParams(solver="l-bfgs", maxIter=1000, tol=1e-12).fit(vectors)
     n, deviation = vectors.select(F.count("*"), Summarizer.std(F.col("features"))).first()
@@ -78,7 +60,7 @@ class MllibTreeModel:
         context = data.spark.sparkContext
         if context.getCheckpointDir() is None:
             context.setCheckpointDir(shared_folder(data.spark))
-        vectors = with_feature_vector(data.train, data.encoding)
+        vectors = data.encoding.with_vector(data.train)
         return cls(data.encoding, PipelineModel([tree_estimator(settings, data.label, data.n_bins).fit(vectors)]))
 
     def transform(self, rows: DataFrame, column: str) -> DataFrame:
@@ -86,7 +68,7 @@ class MllibTreeModel:
         prediction = F.col("prediction")
         for name in self.encoding.numeric:
             prediction = F.when(F.col(name).isNotNull(), prediction)
-        scored = self.pipeline.transform(with_feature_vector(rows, self.encoding))
+        scored = self.pipeline.transform(self.encoding.with_vector(rows))
         return scored.withColumn("prediction", prediction).withColumnRenamed("prediction", column).drop("features")
 
     def importances(self) -> np.ndarray:

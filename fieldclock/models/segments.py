@@ -3,13 +3,14 @@
 from collections.abc import Sequence
 from itertools import count
 
-from pyspark.ml.clustering import KMeans, KMeansModel
+from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fieldclock.domain import SEED
 from fieldclock.session import map_concurrently
+from fieldclock.sources.workspace import materialize
 
 # K-means ends in a local optimum, so the best of several starts is kept.
 N_STARTS = 6
@@ -40,17 +41,18 @@ def with_segments(points: DataFrame, columns: Sequence[str], n_segments: int) ->
 
 
 def _best_centres(points: DataFrame, columns: Sequence[str], n_segments: int) -> list[list[float]]:
-    assembled = VectorAssembler(inputCols=list(columns), outputCol="features").transform(points.orderBy(*columns))
-    vectors = assembled.select("features").persist()
-
-    def run(seed: int) -> KMeansModel:
-        return KMeans(k=n_segments, seed=seed, maxIter=1000, tol=1e-12).fit(vectors)
-
-    try:
-        for first_seed in count(SEED, N_STARTS):
-            models = map_concurrently(points.sparkSession, run, range(first_seed, first_seed + N_STARTS))
-            if full := [model for model in models if all(model.summary.clusterSizes)]:
-                best = min(full, key=lambda model: model.summary.trainingCost)
-                return [centre.tolist() for centre in best.clusterCenters()]
-    finally:
-        vectors.unpersist()
+    # The starts are drawn by position, so sorting makes them independent of how the points were stored.
+    in_order = materialize(points.select(*columns).orderBy(*columns))
+    vectors = VectorAssembler(inputCols=list(columns), outputCol="features").transform(in_order)
+
+    def run(seed: int) -> tuple[float, list] | None:
+        model = KMeans(k=n_segments, seed=seed, initSteps=1, maxIter=1000, tol=1e-12).fit(vectors)
+        if all(model.summary.clusterSizes):
+            return model.summary.trainingCost, [centre.tolist() for centre in model.clusterCenters()]
+        return None
+
+    for first_seed in count(SEED, N_STARTS):
+        runs = map_concurrently(points.sparkSession, run, range(first_seed, first_seed + N_STARTS))
+        if any(runs):
+            _, centres = min(filter(None, runs))
+            return centres

@@ -47,7 +47,7 @@ def fit(data: TrainingData, settings: Settings) -> Model:
     elif data.fold_sizes():
         if is_linear:
             return mllib.fit_linear(data, settings)
-        learner = trees.TreeModel if trees.tally_fits_in_task(data) else mllib.MllibTreeModel
+        learner = trees.TreeModel if trees.tally_fits_in_task(data, [settings]) else mllib.MllibTreeModel
         return learner.fit(data, settings)
     return UntrainedModel(data.encoding)
 
@@ -73,7 +73,8 @@ def cross_validate(data: TrainingData, candidates: Sequence[Settings]) -> DataFr
     folds = list(data.fold_sizes())
     if len(folds) < 2:
         return local_table(data.spark, [], _ERROR_SCHEMA)
-    if all(isinstance(one, TreeSettings) for one in candidates) and trees.tally_fits_in_task(data):
+    are_trees = all(isinstance(settings, TreeSettings) for settings in candidates)
+    if are_trees and trees.tally_fits_in_task(data, candidates, by_fold=True):
         return trees.fold_errors(data, candidates)
 
     def evaluate(trial: tuple[int, int]) -> tuple:

@@ -1,9 +1,9 @@
-"""Forests and boosted trees as Spark jobs whose cost in passes over the rows doesn't grow with the trees.
+"""Forests and boosted trees as Spark jobs that pass over the rows equally often for any number of trees.
 
-Spark bins the features and counts the rows per cell and label. That tally is bounded by the number of bins,
-levels and quarter hours rather than by the number of jobs. It is shuffled to one task per block of trees,
-fold and candidate. The trees stay in a table, and scoring evaluates them once per distinct cell and joins
-the result back to the rows.
+Spark bins the features and counts the rows per cell. That tally is bounded by the number of bins and levels,
+not by the number of jobs, and its size is checked. It is shuffled to one task per block of trees, fold and
+candidate. The trees stay in a table; scoring evaluates them once per distinct cell and joins the result back
+to the rows.
 """
 
 import math
@@ -14,7 +14,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 from pyspark.ml.feature import Bucketizer
-from pyspark.sql import DataFrame, GroupedData, SparkSession
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
 from fieldclock.functions import stats
@@ -23,10 +23,10 @@ from fieldclock.models.data import TrainingData
 from fieldclock.models.settings import ForestSettings, TreeSettings
 from fieldclock.operators.encoding import Encoding
 from fieldclock.sources.tables import write_table
-from fieldclock.sources.workspace import lookup_table, materialize, materialize_summary
+from fieldclock.sources.workspace import materialize, materialize_and_count
 
-# The largest tally that a task is given, about 150 MB.
-MAX_TALLY_ROWS = 4_000_000
+# The largest tally that a task is given, and the most cells whose predictions are broadcast: some 60 MB.
+MAX_TALLY_ROWS = 2_000_000
 TREES_PER_BLOCK = 80
 CELLS_PER_TASK = 200_000
 
@@ -46,6 +46,10 @@ class Grid:
     def columns(self) -> list[str]:
         return [f"_{name}_slot" for name in (*self.encoding.numeric, *self.encoding.levels)]
 
+    @property
+    def schema(self) -> str:
+        return ", ".join(f"{name} int" for name in self.columns)
+
     @property
     def layout(self) -> growing.Layout:
         n_bins = [len(self.edges[name]) + 1 for name in self.encoding.numeric]
@@ -125,7 +129,7 @@ class TreeModel:
                 }
             )
 
-        groves = _deal(_tally(data), len(tasks)).applyInArrow(grow, _GROVE_SCHEMA)
+        groves = _deal(_task_input(data, [settings]), len(tasks)).applyInArrow(grow, _GROVE_SCHEMA)
         return cls(grid, materialize(groves), len(tasks), _divisor(settings))
 
     @property
@@ -136,8 +140,8 @@ class TreeModel:
         """Add the prediction; it is null where a numeric feature is."""
         grid, n_blocks = self.grid, self.n_blocks
         slotted = grid.with_slots(rows)
-        cells = materialize_summary(slotted.select(grid.columns).distinct().dropna())
-        n_shards = math.ceil(cells.count() / CELLS_PER_TASK) or 1
+        cells, n_cells = materialize_and_count(slotted.select(grid.columns).distinct().dropna())
+        n_shards = math.ceil(n_cells / CELLS_PER_TASK) or 1
 
         def score(groves: pa.Table, shard: pa.Table) -> pa.Table:
             layout, slots, total = grid.layout, grid.to_array(shard), np.zeros(len(shard))
@@ -153,13 +157,14 @@ class TreeModel:
         by_shard = _deal(cells, n_tasks, F.sequence(first_task, first_task + (n_blocks - 1)))
         # A cell has one sum per block. Adding them in sorted order makes the last digit repeatable.
         total = F.aggregate(F.sort_array(F.collect_list("block_sum")), F.lit(0.0), lambda a, b: a + b)
-        predictions = (
+        predictions = materialize(
             by_block.cogroup(by_shard)
-            .applyInArrow(score, ", ".join([*(f"{name} int" for name in grid.columns), "block_sum double"]))
+            .applyInArrow(score, f"{grid.schema}, block_sum double")
             .groupBy(grid.columns)
             .agg((total / self.divisor).alias(column))
         )
-        return slotted.join(lookup_table(predictions), grid.columns, "left").drop(*grid.columns)
+        lookup = F.broadcast(predictions) if n_cells <= MAX_TALLY_ROWS else predictions
+        return slotted.join(lookup, grid.columns, "left").drop(*grid.columns)
 
     def importances(self) -> np.ndarray:
         """Each feature's share of a tree's fall in squared error, averaged over the trees that split."""
@@ -178,8 +183,11 @@ class TreeModel:
         return cls(Grid(encoding, details["edges"]), groves, details["n_blocks"], details["divisor"])
 
 
-def tally_fits_in_task(data: TrainingData) -> bool:
-    return not data.is_wide and data.summary("tally_size", _tally(data).count) <= MAX_TALLY_ROWS
+def tally_fits_in_task(data: TrainingData, candidates: Sequence[TreeSettings], by_fold: bool = False) -> bool:
+    if data.is_wide:
+        return False
+    _, n_entries = _tally(data)
+    return n_entries <= MAX_TALLY_ROWS or _task_input(data, candidates, by_fold).count() <= MAX_TALLY_ROWS
 
 
 def fold_errors(data: TrainingData, candidates: Sequence[TreeSettings]) -> DataFrame:
@@ -191,31 +199,31 @@ def fold_errors(data: TrainingData, candidates: Sequence[TreeSettings]) -> DataF
         for fold in data.fold_sizes()
         for block in range(_n_blocks(settings))
     ]
+    keys = ["fold_no", *grid.columns]
 
     def predict_held_out(key: tuple, table: pa.Table) -> pa.Table:
         task = tasks[key[0].as_py()]
         is_held_out = table["fold_no"].to_numpy() == task.held_out
-        held_out = table.filter(is_held_out).drop_columns("task")
-        layout, slots = grid.layout, grid.to_array(held_out)
+        cells = table.filter(is_held_out).group_by(keys, use_threads=False).aggregate([])
+        layout, slots = grid.layout, grid.to_array(cells)
         total = sum(grove.predict(layout, slots) for grove in task.grow(grid, table.filter(~is_held_out)))
-        numbered = held_out.append_column("candidate_no", [np.full(len(total), task.candidate_no, np.int32)])
+        numbered = cells.append_column("candidate_no", [np.full(len(total), task.candidate_no, np.int32)])
         return numbered.append_column("part", [total / _divisor(task.settings)])
 
-    tally = _tally(data)
-    label, weight = F.col("label"), F.col("n_rows")
-
-    def average(value):
-        return F.sum(weight * value) / F.sum(weight)
-
-    mse = average((label - F.col("predicted")) ** 2)
-    r2 = F.when(stats.varies(label), 1 - F.try_divide(mse, average(label**2) - average(label) ** 2))
-    return (
-        _deal(tally, len(tasks))
-        .applyInArrow(predict_held_out, f"{tally.schema.toDDL()}, candidate_no int, part double")
-        .groupBy("candidate_no", *tally.columns)
+    predictions = (
+        _deal(_task_input(data, candidates, by_fold=True), len(tasks))
+        .applyInArrow(predict_held_out, f"fold_no int, {grid.schema}, candidate_no int, part double")
+        .groupBy("candidate_no", *keys)
         .agg(F.sum("part").alias("predicted"))
+    )
+    tally, _ = _tally(data)
+    label = F.col("label")
+    mse = _mean_over_rows((label - F.col("predicted")) ** 2)
+    variance = F.when(stats.varies(label), _mean_over_rows(label**2) - _mean_over_rows(label) ** 2)
+    return (
+        predictions.join(tally, keys)
         .groupBy("candidate_no", "fold_no")
-        .agg(F.sqrt(mse).alias("rmse"), r2.alias("r2"))
+        .agg(F.sqrt(mse).alias("rmse"), (1 - F.try_divide(mse, variance)).alias("r2"))
     )
 
 
@@ -223,18 +231,32 @@ def _grid(data: TrainingData) -> Grid:
     return Grid(data.encoding, data.bin_edges())
 
 
-def _tally(data: TrainingData) -> DataFrame:
-    """The number of training rows per fold, cell and label."""
+def _tally(data: TrainingData) -> tuple[DataFrame, int]:
+    """The number of training rows per fold, cell and label, and the size of that table."""
 
-    def count_rows() -> DataFrame:
+    def count_rows() -> tuple[DataFrame, int]:
         grid, label = _grid(data), F.col(data.label).cast("double").alias("label")
         by_cell = grid.with_slots(data.train).groupBy("fold_no", *grid.columns, label)
-        return materialize(by_cell.agg(F.count("*").alias("n_rows")))
+        return materialize_and_count(by_cell.agg(F.count("*").alias("n_rows")))
 
     return data.summary("tally", count_rows)
 
 
-def _deal(rows: DataFrame, n_tasks: int, tasks=None) -> GroupedData:
+def _task_input(data: TrainingData, candidates: Sequence[TreeSettings], by_fold: bool = False) -> DataFrame:
+    """The tally with no more detail than needed. Only resampling has to tell a cell's labels apart."""
+    tally, _ = _tally(data)
+    keys = ["fold_no", *_grid(data).columns] if by_fold else _grid(data).columns
+    n_rows = F.sum("n_rows").alias("n_rows")
+    if any(isinstance(settings, ForestSettings) and settings.bootstrap for settings in candidates):
+        return tally.groupBy(*keys, "label").agg(n_rows)
+    return tally.groupBy(*keys).agg(_mean_over_rows(F.col("label")).alias("label"), n_rows)
+
+
+def _mean_over_rows(value: Column) -> Column:
+    return stats.ratio_of_sums(F.col("n_rows") * value, F.col("n_rows"))
+
+
+def _deal(rows: DataFrame, n_tasks: int, tasks: Column | None = None) -> GroupedData:
     """Give each row to the ``tasks`` it lists, by default all, with a partition for every task."""
     tasks = F.sequence(F.lit(0), F.lit(n_tasks - 1)) if tasks is None else tasks
     return rows.withColumn("task", F.explode(tasks)).repartitionById(n_tasks, F.col("task")).groupBy("task")

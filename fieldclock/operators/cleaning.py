@@ -38,6 +38,10 @@ def is_complete() -> Column:
     return F.col("status") == domain.COMPLETE
 
 
+def is_unfinished() -> Column:
+    return F.col("status").isin(domain.OPEN, domain.IN_PROGRESS)
+
+
 def has_recorded_hours() -> Column:
     """Whether the job is complete and its hours were filled in. Many tickets are closed with 0."""
     return is_complete() & (F.col("work_time") != 0)

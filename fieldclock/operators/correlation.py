@@ -1,39 +1,58 @@
-"""Correlations between numeric columns and the indicators of categorical ones."""
+"""Pearson correlations, as long tables. A coefficient is null where a variable is constant."""
 
-from itertools import product
+from collections.abc import Mapping, Sequence
+from itertools import combinations, product
 
+import numpy as np
+from pyspark.ml.stat import Correlation, Summarizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
+from fieldclock.functions import stats
 from fieldclock.operators.encoding import Encoding
-from fieldclock.operators.moments import collect_moments
 from fieldclock.sources.tables import local_table
 
 _SCHEMA = "column_a string, column_b string, correlation double"
 
 
-def numeric_columns(rows: DataFrame) -> list[str]:
-    return [field.name for field in rows.schema if isinstance(field.dataType, NumericType)]
-
-
-def correlate_all(rows: DataFrame, levels: dict[str, list]) -> DataFrame:
-    """Pearson's coefficient for every ordered pair of numeric columns and indicators of ``levels``.
-
-    The numeric columns must hold no nulls. The coefficient is null where a variable is constant.
-    """
-    *others, last = numeric = numeric_columns(rows)
-    origin = rows.select(numeric).first()
+def correlate_all(rows: DataFrame, levels: Mapping[str, Sequence]) -> DataFrame:
+    """Every ordered pair of the numeric columns, which must hold no nulls, and the indicators of ``levels``."""
+    encoding = Encoding([field.name for field in rows.schema if isinstance(field.dataType, NumericType)], levels)
+    origin = rows.select(encoding.numeric).first()
     if origin is None:
         return local_table(rows.sparkSession, [], _SCHEMA)
 
-    def centred(name: str) -> Column:
+    def shifted(name: str) -> Column:
         """Large ids lose their last digits as doubles; their differences don't."""
         exact = F.try_subtract(name, F.lit(origin[name])).cast("double")
         return F.coalesce(exact, F.col(name) - float(origin[name]))
 
-    shifted = rows.withColumns({f"_{name}": centred(name) for name in numeric} | {"_all": F.lit(True)})
-    moments = collect_moments(shifted, Encoding([f"_{name}" for name in others], levels), f"_{last}", "_all")
-    variables = list(enumerate([*Encoding(others, levels).names, last]))
-    pairs = [(a, b, moments[True].correlation(i, j)) for (i, a), (j, b) in product(variables, repeat=2)]
+    numbers = {f"_{name}_shifted": shifted(name) for name in encoding.numeric}
+    vectors = Encoding(list(numbers), levels).with_vector(rows.withColumns(numbers))
+    n_rows, low, high = vectors.select(Summarizer.metrics("count", "min", "max").summary(vectors.features)).first()[0]
+    varies = low.toArray() < high.toArray()
+    matrix = Correlation.corr(vectors, "features").first()[0].toArray() if n_rows > 1 else None
+    pairs = [
+        (a, b, np.clip(matrix[i, j], -1, 1) if varies[i] and varies[j] and not np.isnan(matrix[i, j]) else None)
+        for (i, a), (j, b) in product(enumerate(encoding.names), repeat=2)
+    ]
     return local_table(rows.sparkSession, pairs, _SCHEMA)
+
+
+def correlate_pairwise(rows: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
+    """Per group, each pair of a few columns over the ``n_rows`` that have both values."""
+    pairs = [
+        F.struct(
+            F.lit(a).alias("column_a"),
+            F.lit(b).alias("column_b"),
+            F.col(a).cast("double").alias("a"),
+            F.col(b).cast("double").alias("b"),
+        )
+        for a, b in combinations(columns, 2)
+    ]
+    return (
+        rows.select(*keys, F.inline(F.array(*pairs)))
+        .groupBy(*keys, "column_a", "column_b")
+        .agg(F.regr_count("a", "b").alias("n_rows"), stats.correlation(F.col("a"), F.col("b")).alias("correlation"))
+    )

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fieldclock.domain import WORK
-from fieldclock.functions.times import MINUTES_PER_DAY, interval_seconds, whole_minutes
+from fieldclock.functions.times import MINUTES_PER_DAY, interval_micros, sum_whole_minutes
 
 
 def work_intervals(time_log: DataFrame) -> DataFrame:
@@ -30,7 +30,7 @@ def work_minutes(time_log: DataFrame) -> DataFrame:
     return (
         work_intervals(time_log)
         .groupBy("job_id")
-        .agg(F.count("*").alias("n_intervals"), whole_minutes(F.sum(interval_seconds())).alias("full_minutes"))
+        .agg(F.count("*").alias("n_intervals"), sum_whole_minutes(interval_micros()).alias("full_minutes"))
         .withColumn("total_time", clock_minutes(F.col("full_minutes")))
     )
 
@@ -38,7 +38,7 @@ def work_minutes(time_log: DataFrame) -> DataFrame:
 def log_summary(time_log: DataFrame) -> DataFrame:
     """``n_log_rows``, ``has_open_timer`` and ``total_time`` (null without work) for every logged job."""
     is_work = F.col("time_type") == WORK
-    minutes = whole_minutes(F.sum(F.when(is_work, interval_seconds())))
+    minutes = sum_whole_minutes(F.when(is_work, interval_micros()))
     return (
         time_log.where(F.col("job_id").isNotNull())
         .groupBy("job_id")

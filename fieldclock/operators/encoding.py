@@ -4,6 +4,7 @@ import json
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
+from pyspark.ml.feature import OneHotEncoder, VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -71,6 +72,22 @@ class Encoding:
             first += len(levels)
         return rows
 
+    def with_vector(self, rows: DataFrame) -> DataFrame:
+        """Add ``features``, an MLlib vector in the order of :attr:`names`."""
+        rows, first, parts = self.with_positions(rows), len(self.numeric), []
+        for position, levels in zip(self.position_columns, self.levels.values(), strict=True):
+            if levels:
+                # A value without a level gets the last index, which the encoder drops. With the number of
+                # indices in the metadata, fitting the encoder reads no rows.
+                index = F.coalesce(F.col(position) - first, F.lit(len(levels))).cast("double")
+                nominal = {"ml_attr": {"type": "nominal", "num_vals": len(levels) + 1}}
+                rows = rows.withColumn(position, index).withMetadata(position, nominal)
+                parts.append(f"{position}_vector")
+                rows = OneHotEncoder(inputCol=position, outputCol=parts[-1]).fit(rows).transform(rows)
+            first += len(levels)
+        assembler = VectorAssembler(inputCols=[*self.numeric, *parts], outputCol="features", handleInvalid="keep")
+        return assembler.transform(rows).drop(*parts, *self.position_columns)
+
     def indicators(self) -> dict[str, Column]:
         """Each indicator by name. A null or unknown value sets none."""
         return {

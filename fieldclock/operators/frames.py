@@ -20,6 +20,15 @@ def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
     return left.join(right.withColumnsRenamed(aliases), matches, how).drop(*aliases.values())
 
 
+def join_sliced(rows: DataFrame, lookup: DataFrame, key: str, slice_column: str) -> DataFrame:
+    """An inner join on ``key`` that spreads a hot key's rows over the values of ``slice_column``.
+
+    This is salting without a fixed factor: a ``lookup`` row is copied once for each slice that its key has.
+    """
+    per_slice = rows.select(key, slice_column).distinct().join(lookup, key)
+    return rows.join(per_slice, [key, slice_column])
+
+
 def latest_per_key(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], summed: Sequence[str] = ()
 ) -> DataFrame:

@@ -2,11 +2,12 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fieldclock.functions.geo import great_circle_metres
-from fieldclock.functions.times import hour_number, seconds_between, to_minutes
+from fieldclock.functions.times import MINUTE, hour_number, micros_between, sum_micros
+from fieldclock.operators.frames import join_sliced
 
 
 def job_fences(jobs: DataFrame, well_sites: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
@@ -23,19 +24,17 @@ def job_fences(jobs: DataFrame, well_sites: DataFrame, carry: Sequence[str] = ()
 def locate_pings(pings: DataFrame, fences: DataFrame) -> DataFrame:
     """The distinct usable pings with ``distance_m`` from their site, ``is_inside`` and their clock ``hour``.
 
-    A fence is looked up once per job and hour and meets the pings on both, which spreads a job with very
-    many pings over the cluster.
+    They come partitioned by job and hour, which spreads a job with very many pings over the cluster.
     """
     usable = (
         pings.select("job_id", "worker_id", "ping_time", "latitude", "longitude")
         .dropna(subset=["job_id", "ping_time", "latitude", "longitude"])
+        .distinct()
         .withColumn("hour", hour_number(F.col("ping_time")))
     )
-    hourly_fences = usable.select("job_id", "hour").distinct().join(fences, "job_id")
     distance = great_circle_metres(*map(F.col, ("latitude", "longitude", "site_latitude", "site_longitude")))
     return (
-        usable.distinct()
-        .join(hourly_fences, ["job_id", "hour"])
+        join_sliced(usable, fences, "job_id", "hour")
         .withColumn("distance_m", distance)
         .withColumn("is_inside", F.col("distance_m") <= F.col("fence_radius_m"))
         .select("job_id", "worker_id", "hour", "ping_time", "distance_m", "is_inside")
@@ -46,45 +45,40 @@ def time_on_site(located: DataFrame, max_gap_minutes: float) -> DataFrame:
     """Per job that was ever inside its fence: first and last time there, exits and minutes inside.
 
     A moment is inside if any ping sent at that moment is. The time between two neighbouring inside
-    moments counts unless it exceeds ``max_gap_minutes``. Neighbours are found within each hour first and
-    then across the borders between hours.
+    moments counts unless it exceeds ``max_gap_minutes``. Moments are joined up into hours first, and the
+    hours, by the same rule, into the whole job.
     """
 
-    def exits(moment: Column, following: Column) -> Column:
-        return F.count_if(moment["is_inside"] & ~following["is_inside"])
-
-    def stay(moment: Column, following: Column) -> Column:
-        gap = seconds_between(moment["ping_time"], following["ping_time"])
-        counts = moment["is_inside"] & following["is_inside"] & (gap <= max_gap_minutes * 60)
-        return F.sum(F.when(counts, gap).otherwise(0))
-
-    moment, following = F.col("moment"), F.col("following")
-    inside_time = F.when(F.col("is_inside"), F.col("ping_time"))
-    hours = (
-        located.groupBy("job_id", "hour", "ping_time")
-        .agg(F.bool_or("is_inside").alias("is_inside"))
-        .withColumn("moment", F.struct("ping_time", "is_inside"))
-        .withColumn("following", F.lead(moment).over(Window.partitionBy("job_id", "hour").orderBy("ping_time")))
-        .groupBy("job_id", "hour")
-        .agg(
-            F.min(moment).alias("first_moment"),
-            F.max(moment).alias("moment"),
-            F.min(inside_time).alias("clock_start"),
-            F.max(inside_time).alias("last_inside"),
-            F.count(inside_time).alias("n_inside"),
-            exits(moment, following).alias("n_exits"),
-            stay(moment, following).alias("seconds"),
-        )
-    )
-    return (
-        hours.withColumn("following", F.lead("first_moment").over(Window.partitionBy("job_id").orderBy("hour")))
-        .groupBy("job_id")
-        .agg(
-            F.min("clock_start").alias("clock_start"),
-            F.max("last_inside").alias("last_inside"),
-            F.sum("n_inside").alias("n_inside"),
-            (F.sum("n_exits") + exits(moment, following)).alias("n_exits"),
-            to_minutes(F.sum("seconds") + stay(moment, following)).alias("inside_minutes"),
+    def join_up(stretches: DataFrame, *keys: str) -> DataFrame:
+        in_order = Window.partitionBy(*keys).orderBy("first_time")
+        neighbour = {
+            "gap": micros_between(F.col("last_time"), F.lead("first_time").over(in_order)),
+            "resumes_inside": F.lead(F.col("first_time").eqNullSafe(F.col("clock_start"))).over(in_order),
+        }
+        ends_inside = F.col("last_time") == F.col("last_inside")
+        stays = ends_inside & F.col("resumes_inside") & (F.col("gap") <= max_gap_minutes * MINUTE)
+        return (
+            stretches.withColumns(neighbour)
+            .groupBy(*keys)
+            .agg(
+                F.min("first_time").alias("first_time"),
+                F.max("last_time").alias("last_time"),
+                F.min("clock_start").alias("clock_start"),
+                F.max("last_inside").alias("last_inside"),
+                F.sum("n_inside").alias("n_inside"),
+                (F.sum("n_exits") + F.count_if(ends_inside & ~F.col("resumes_inside"))).alias("n_exits"),
+                (F.sum("micros") + sum_micros(F.when(stays, F.col("gap")))).alias("micros"),
+            )
         )
-        .where(F.col("n_inside") > 0)
+
+    inside_time = F.max(F.when(F.col("is_inside"), F.col("ping_time")))
+    moments = located.groupBy("job_id", "hour", F.col("ping_time").alias("first_time")).agg(
+        F.max("ping_time").alias("last_time"),
+        inside_time.alias("clock_start"),
+        inside_time.alias("last_inside"),
+        inside_time.isNotNull().cast("int").alias("n_inside"),
+        F.lit(0).alias("n_exits"),
+        F.lit(0).alias("micros"),
     )
+    jobs = join_up(join_up(moments, "job_id", "hour"), "job_id").where(F.col("n_inside") > 0)
+    return jobs.withColumn("inside_minutes", F.col("micros") / MINUTE).drop("first_time", "last_time", "micros")

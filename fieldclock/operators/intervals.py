@@ -9,7 +9,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fieldclock.functions.times import epoch_micros, hour_number, seconds_between
+from fieldclock.functions.times import MINUTE, epoch_micros, hour_number, micros_between
 from fieldclock.sources.workspace import materialize
 
 # Blocks of time are at most 2**36 microseconds, about 19 hours, wide.
@@ -51,7 +51,7 @@ def merge_sessions(spans: DataFrame, keys: Sequence[str], gap_minutes: float) ->
     def merge(rows: DataFrame, groups: Sequence[str]) -> DataFrame:
         in_order = Window.partitionBy(*groups).orderBy("start_time", "end_time")
         reach = F.max("end_time").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-        opens_session = seconds_between(reach, F.col("start_time")) >= gap_minutes * 60
+        opens_session = micros_between(reach, F.col("start_time")) >= gap_minutes * MINUTE
         return (
             rows.withColumn("_opens", opens_session)
             .withColumn("_session", F.count_if("_opens").over(in_order))

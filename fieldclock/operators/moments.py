@@ -61,11 +61,6 @@ class Moments:
         deviation = np.sqrt(self.scatter.diagonal()[:-1] / self.n)
         return np.where(deviation > 0, deviation, 1.0)
 
-    def correlation(self, a: int, b: int) -> float | None:
-        """Pearson coefficient of two variables; None if either is constant."""
-        spread = np.sqrt(self.scatter[a, a] * self.scatter[b, b])
-        return float(np.clip(self.scatter[a, b] / spread, -1, 1)) if spread > 0 else None
-
 
 def combine(parts: Iterable[Moments]) -> Moments | None:
     parts = list(parts)

@@ -1,11 +1,9 @@
 """Clean the jobs, and show what cleaning removes."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fieldclock.cohorts import COHORTS, Cohort, for_each_cohort, prepare_cohorts, write_cohort
+from fieldclock.cohorts import for_each_cohort, load_cohorts, write_cohort
 from fieldclock.domain import EQUIPMENT_GROUP, MAIN_JOB_TYPES, TRIM_WIDTH
 from fieldclock.operators import cleaning, trimming
 from fieldclock.operators.cleaning import RECORDED_TIME_COLUMNS, has_recorded_hours
@@ -21,16 +19,9 @@ def clean_recorded_time(spark: SparkSession, data_dir: str, output_dir: str | No
     A job stays if it is complete, its hours are filled in and plausible for its equipment, and no field
     is missing. The stored tables ``slickline`` and ``water`` also hold the cohort's indicators.
     """
-    jobs, time_log = read_table(spark, data_dir, "jobs"), read_table(spark, data_dir, "time_log")
-    return store_cleaned_cohorts(jobs, time_log, output_dir or new_folder(spark, "cleaned"))
-
-
-def store_cleaned_cohorts(
-    jobs: DataFrame, time_log: DataFrame, output_dir: str, cohorts: Sequence[Cohort] = COHORTS
-) -> DataFrame:
-    """Write each cleaned cohort as its own table, and return the columns that all of them have."""
+    output_dir = output_dir or new_folder(spark, "cleaned")
     return for_each_cohort(
-        prepare_cohorts(jobs, time_log, cohorts),
+        load_cohorts(spark, data_dir),
         lambda cohort, data: write_cohort(cohort, data, output_dir).select(*RECORDED_TIME_COLUMNS),
     )
 

@@ -1,21 +1,28 @@
-"""Experiments behind the modelling choices: features, pooling, trimming, target and contractors."""
+"""Experiments behind the modelling choices: features, pooling, trimming, target, contractors and time."""
 
 from collections.abc import Sequence
 from dataclasses import replace
+from itertools import accumulate, pairwise
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fieldclock import domain
-from fieldclock.cohorts import COHORTS, SLICKLINE, WATER, Cohort, load_cohorts, read_cleaned
+from fieldclock.cohorts import COHORTS, SLICKLINE, WATER, Cohort, load_cohort, load_cohorts, read_cleaned
 from fieldclock.functions import sampling, stats
+from fieldclock.functions.times import month_start
 from fieldclock.models.data import TrainingData, with_split
-from fieldclock.models.settings import LinearSettings
-from fieldclock.models.training import fit, fit_all, score_all
-from fieldclock.operators.encoding import FeatureSet
+from fieldclock.models.linear import LinearModel
+from fieldclock.models.mllib import MllibTreeModel
+from fieldclock.models.settings import ForestSettings, LinearSettings
+from fieldclock.models.training import UntrainedModel, fit, fit_all, score_all
+from fieldclock.models.trees import TreeModel
+from fieldclock.operators.encoding import Encoding, FeatureSet
 from fieldclock.operators.frames import union_all
+from fieldclock.operators.moments import collect_moments
 from fieldclock.plans.training import fit_scaled_on_all_rows, logged_time_data
 from fieldclock.session import map_concurrently
+from fieldclock.sources.tables import local_table
 from fieldclock.sources.workspace import materialize
 
 _EQUIPMENT = ("business_equipment_id",)
@@ -134,5 +141,44 @@ def water_contractor_model(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def compare_tree_learners(
+    spark: SparkSession, data_dir: str, *, n_trees: int = 20, max_depth: int = 8
+) -> DataFrame:
+    """Grow one small slickline forest from the tally and one with MLlib, which takes over on wide data.
+
+    Their test errors should agree closely; the size is one that MLlib trains quickly.
+    """
+    data = load_cohort(spark, data_dir, SLICKLINE)
+    settings = ForestSettings(n_trees=n_trees, max_depth=max_depth, min_leaf=SLICKLINE.forest.min_leaf)
+    learners = {"tally": TreeModel, "mllib": MllibTreeModel}
+
+    def evaluate(name: str) -> DataFrame:
+        model = learners[name].fit(data, settings) if data.fold_sizes() else UntrainedModel(data.encoding)
+        by_learner = model.transform(data.rows, "predicted").groupBy(F.lit(name).alias("learner"))
+        return by_learner.agg(*sampling.split_counts(), _test_rmse("predicted").alias("test_rmse"))
+
+    return union_all(map_concurrently(spark, evaluate, learners))
+
+
+def monthly_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predict each month's slickline jobs from earlier months only, as a model in service would have to.
+
+    A random holdout lets a model learn from a job's own month. ``hindsight_rmse``, the error of a fit that
+    includes the month, shows how much that flatters. One aggregation serves the fits for all months.
+    """
+    cleaned = read_cleaned(spark, data_dir, [SLICKLINE], carry=["created_date"])
+    rows = materialize(cleaned.withColumn("month", month_start(F.col("created_date"))))
+    encoding = Encoding.learn(rows, SLICKLINE.features)
+    by_month = collect_moments(rows, encoding, "work_time", "month")
+    months = sorted(by_month)
+    so_far = accumulate(by_month[month] for month in months)
+    results = []
+    for month, (earlier, including) in zip(months[1:], pairwise(so_far), strict=True):
+        errors = [LinearModel.solve(encoding, known).rmse(by_month[month]) for known in (earlier, including)]
+        results.append((month, earlier.n, by_month[month].n, *errors))
+    schema = "month_start date, n_earlier long, n_jobs long, forecast_rmse double, hindsight_rmse double"
+    return local_table(spark, results, schema)
+
+
 def _test_rmse(predicted: str, actual: str = "work_time") -> Column:
     return stats.rmse(F.col(actual), F.col(predicted), sampling.is_test())

@@ -7,7 +7,8 @@ from fieldclock.cohorts import LOGGED_TIME_FEATURES, SLICKLINE, WATER, load_coho
 from fieldclock.domain import EQUIPMENT_GROUP
 from fieldclock.functions import stats
 from fieldclock.operators.cleaning import RECORDED_TIME_COLUMNS, has_recorded_hours, with_derived_fields
-from fieldclock.operators.correlation import correlate_all
+from fieldclock.operators.correlation import correlate_all, correlate_pairwise
+from fieldclock.operators.durations import work_minutes
 from fieldclock.operators.encoding import Encoding
 from fieldclock.operators.frames import union_all
 from fieldclock.operators.ordering import exact_median, quantile_bins
@@ -74,6 +75,18 @@ def rank_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_hours.withColumn("rank_no", F.row_number().over(ranking))
 
 
+def raw_job_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Correlate hours, logged minutes, volume and amount for every job type, before any cleaning.
+
+    Each pair uses all jobs with recorded hours that have both values, so a gap in one column costs the
+    other pairs nothing.
+    """
+    jobs = read_table(spark, data_dir, "jobs").where(has_recorded_hours())
+    timed = jobs.join(work_minutes(read_table(spark, data_dir, "time_log")), "job_id", "left")
+    pairs = correlate_pairwise(timed, ["equipment_name"], ["amount", "full_minutes", "volume", "work_time"])
+    return pairs.withColumnRenamed("n_rows", "n_jobs")
+
+
 def site_location_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the hours of each location in the site labels, and how well it keeps to one business region."""
     location = ["well_site_loc1", "well_site_loc2"]

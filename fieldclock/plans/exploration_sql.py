@@ -1,6 +1,6 @@
 """The results of the exploratory jobs in DuckDB SQL."""
 
-from fieldclock.plans.cleaning_sql import CLEANED_JOBS, LOGGED_JOBS, RECORDED_JOBS
+from fieldclock.plans.cleaning_sql import CLEANED_JOBS, LOGGED_JOBS, RECORDED_JOBS, WORK_MINUTES
 from fieldclock.plans.features_sql import INDICATORS
 
 _HISTOGRAM = """
@@ -73,6 +73,18 @@ correlations AS (
 SELECT *, (row_number() OVER ranking)::INT AS rank_no FROM correlations
 WINDOW ranking AS (PARTITION BY data_set ORDER BY round(correlation, 9) DESC NULLS LAST, column_name)"""
 
+RAW_JOB_CORRELATIONS = f"""
+WITH {RECORDED_JOBS}, {WORK_MINUTES},
+variables AS (
+    SELECT job_id, equipment_name, column_name, x
+    FROM (
+        SELECT * REPLACE (full_minutes::DOUBLE AS full_minutes)
+        FROM recorded_jobs LEFT JOIN work_minutes USING (job_id))
+    UNPIVOT INCLUDE NULLS (x FOR column_name IN (amount, full_minutes, volume, work_time)))
+SELECT a.equipment_name, a.column_name AS column_a, b.column_name AS column_b, count(a.x + b.x) AS n_jobs,
+    if(count(DISTINCT a.x + 0 * b.x) > 1 AND count(DISTINCT b.x + 0 * a.x) > 1, corr(a.x, b.x), NULL) AS correlation
+FROM variables a JOIN variables b USING (job_id) WHERE a.column_name < b.column_name GROUP BY ALL"""
+
 SITE_LOCATION_STATS = f"""
 WITH {RECORDED_JOBS},
 located AS (

@@ -1,19 +1,20 @@
 """Load and check the files that district offices send in.
 
 ``source`` is a data folder with an ``extract_files`` table, or a plain folder of workbooks and CSV files.
-What can't be loaded is written, with the reason, to the table ``quarantine``.
+What can't be loaded is written, with the reason, to a table whose name ends in ``quarantine``.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import TimestampNTZType
 
 from fieldclock.functions import parsing
-from fieldclock.operators.frames import latest_per_key, union_all
-from fieldclock.plans.cleaning import store_cleaned_cohorts
-from fieldclock.session import map_concurrently
+from fieldclock.operators.frames import latest_per_key, one_row_each, union_all
+from fieldclock.plans.cleaning import clean_recorded_time
+from fieldclock.session import map_concurrently, run_concurrently
 from fieldclock.sources import extracts, schemas
 from fieldclock.sources.extracts import CSV, JOBS, TIME_LOG, XLSX, is_good_row
-from fieldclock.sources.tables import write_table
+from fieldclock.sources.tables import read_output, read_table, write_table
 from fieldclock.sources.workspace import materialize, new_folder
 
 
@@ -62,7 +63,7 @@ def infer_csv_schema(spark: SparkSession, source: str) -> DataFrame:
         F.when(field == "", "n_empty")
         .when(field.rlike(parsing.WHOLE_PATTERN), "n_whole")
         .when(field.rlike(parsing.PLAIN_NUMBER_PATTERN), "n_decimal")
-        .when(parsing.time_from_text(field).isNotNull(), "n_timestamp")
+        .when(parsing.from_text(field, TimestampNTZType()).isNotNull(), "n_timestamp")
         .when(field.isNotNull(), "n_text")
     )
     kinds = ["n_empty", "n_whole", "n_decimal", "n_timestamp", "n_text"]
@@ -85,23 +86,52 @@ def infer_csv_schema(spark: SparkSession, source: str) -> DataFrame:
     return counts.withColumn("inferred_type", inferred_type)
 
 
+def import_extracts(spark: SparkSession, source: str, output_dir: str | None = None) -> DataFrame:
+    """Turn all delivered files into a data folder, ``tables``, on which the other jobs can run.
+
+    Of a job that was sent several times, the row delivered last counts. The result tells for the job table
+    and the time log how many rows were stored and how many were rejected.
+    """
+    output_dir = output_dir or new_folder(spark, "imported")
+    data_dir = _build_data_folder(extracts.read_extracts(spark, source), output_dir)
+    bad_rows = read_output(spark, output_dir, "quarantine").dropna(subset=["row_no"])
+    rows = [bad_rows.select(F.col("sheet").alias("table_name"), F.lit(False).alias("is_stored"))]
+    for name in (JOBS, TIME_LOG):
+        stored = read_table(spark, data_dir, name)
+        rows.append(stored.select(F.lit(name).alias("table_name"), F.lit(True).alias("is_stored")))
+    counts = union_all(rows).groupBy("table_name").agg(
+        F.count_if("is_stored").alias("n_stored"), F.count_if(~F.col("is_stored")).alias("n_rejected")
+    )
+    return one_row_each(counts, "table_name", [JOBS, TIME_LOG], ["n_stored", "n_rejected"])
+
+
 def clean_jobs_from_workbooks(spark: SparkSession, source: str, output_dir: str | None = None) -> DataFrame:
     """Go from raw workbooks straight to the cleaned cohorts. Of a job sent again, the last row counts."""
     output_dir = output_dir or new_folder(spark, "cleaned")
-    sheets = [JOBS, TIME_LOG]
-    records = materialize(extracts.decode_files(extracts.read_extracts(spark, source, XLSX), sheets))
-    typed = map_concurrently(spark, lambda sheet: materialize(extracts.type_records(records, sheet)), sheets)
-    write_table(union_all(map(extracts.rejects, typed)), output_dir, "quarantine")
+    data_dir = _build_data_folder(extracts.read_extracts(spark, source, XLSX), output_dir)
+    return clean_recorded_time(spark, data_dir, output_dir)
 
-    job_rows, time_log = (sheet.where(is_good_row()) for sheet in typed)
+
+def _build_data_folder(files: DataFrame, output_dir: str) -> str:
+    spark, sheets, data_dir = files.sparkSession, [JOBS, TIME_LOG], f"{output_dir}/tables"
+    records = materialize(extracts.decode_files(files, sheets))
+    typed = map_concurrently(spark, lambda sheet: materialize(extracts.type_records(records, sheet)), sheets)
+    job_rows, log_rows = (sheet.where(is_good_row()) for sheet in typed)
     order = ["delivered_at", "file_id", "row_no"]
-    jobs = latest_per_key(job_rows.select(*schemas.JOBS.names, *order).drop("notes"), ["job_id"], order)
-    return store_cleaned_cohorts(materialize(jobs), time_log, output_dir)
+    jobs = latest_per_key(job_rows.select(*schemas.JOBS.names, *order), ["job_id"], order).drop(*order)
+    time_log = log_rows.select(*schemas.TIME_SHEET.names, F.col("delivered_at").alias("received_at"))
+    run_concurrently(
+        spark,
+        lambda: write_table(union_all(map(extracts.rejects, typed)), output_dir, "quarantine"),
+        lambda: write_table(jobs, data_dir, f"{JOBS}.parquet"),
+        lambda: write_table(time_log, data_dir, f"{TIME_LOG}.parquet"),
+    )
+    return data_dir
 
 
 def _ingest(spark: SparkSession, source: str, output_dir: str | None, file_type: str, sheet: str) -> DataFrame:
     output_dir = output_dir or new_folder(spark, "ingested")
     typed = extracts.load_sheet(extracts.read_extracts(spark, source, file_type), sheet)
-    write_table(extracts.rejects(typed), output_dir, "quarantine")
+    write_table(extracts.rejects(typed), output_dir, f"{sheet}_quarantine")
     good = typed.where(is_good_row()).select("file_id", "row_no", *extracts.SHEET_SCHEMAS[sheet].names)
     return write_table(good, output_dir, sheet)

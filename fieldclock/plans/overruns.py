@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fieldclock import domain
-from fieldclock.functions.times import interval_seconds, seconds_between, timestamp_literal, to_hours
+from fieldclock.functions.times import HOUR, interval_micros, micros_between, sum_micros, timestamp_literal
 from fieldclock.operators.cleaning import is_complete, jobs_with_expected_hours
 from fieldclock.operators.durations import work_intervals
 from fieldclock.plans.time_log import QUANTILE_ACCURACY
@@ -25,7 +25,7 @@ def overrun_flags(
     """
     time_log = read_table(spark, data_dir, "time_log")
     now = timestamp_literal(time_log.agg(F.greatest(F.max("start_time"), F.max("end_time"))).first()[0])
-    running = F.when(F.col("end_time").isNull(), seconds_between(F.col("start_time"), now))
+    running = F.when(F.col("end_time").isNull(), micros_between(F.col("start_time"), now))
     worked = (
         work_intervals(time_log)
         .where(F.col("start_time").isNotNull())
@@ -33,18 +33,18 @@ def overrun_flags(
         .distinct()
         .groupBy("job_id")
         .agg(
-            F.sum(F.greatest(interval_seconds(), F.lit(0))).alias("closed_seconds"),
-            F.sum(F.greatest(running, F.lit(0))).alias("open_seconds"),
+            sum_micros(F.greatest(interval_micros(), F.lit(0))).alias("closed"),
+            sum_micros(F.greatest(running, F.lit(0))).alias("running"),
         )
     )
-    open_seconds = F.when(is_complete(), 0).otherwise(F.col("open_seconds"))
+    micros = F.col("closed") + F.when(is_complete(), 0).otherwise(F.col("running"))
     hours, expected = F.col("worked_hours"), F.col("expected_hours")
     level = F.when(hours > red_factor * expected, "red").when(hours > yellow_factor * expected, "yellow")
     return (
         jobs_with_expected_hours(read_table(spark, data_dir, "jobs"))
         .where(F.col("status").isin(domain.IN_PROGRESS, domain.COMPLETE))
         .join(worked, "job_id")
-        .withColumn("worked_hours", to_hours(F.col("closed_seconds") + open_seconds))
+        .withColumn("worked_hours", micros / HOUR)
         .select("job_id", "status", expected, hours, level.otherwise("green").alias("alert_level"))
     )
 
@@ -54,7 +54,7 @@ def approx_overrun_thresholds(
 ) -> DataFrame:
     """Estimate per equipment the factors that would have turned a fifth of jobs yellow and a twentieth red."""
     work = work_intervals(read_table(spark, data_dir, "time_log"))
-    logged = work.groupBy("job_id").agg(to_hours(F.sum(interval_seconds())).alias("logged_hours"))
+    logged = work.groupBy("job_id").agg((sum_micros(interval_micros()) / HOUR).alias("logged_hours"))
     ratio = F.col("logged_hours") / F.col("expected_hours")
     factors = F.percentile_approx(ratio, [yellow_quantile, red_quantile], QUANTILE_ACCURACY)
     return (

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fieldclock.domain import LOGGED_TIME_EQUIPMENT, TOLERANCE_HOURS
-from fieldclock.functions.times import interval_seconds, month_start, whole_minutes
+from fieldclock.functions.times import interval_micros, month_start, sum_whole_minutes
 from fieldclock.operators.cleaning import has_recorded_hours
 from fieldclock.operators.durations import clock_minutes, log_summary, with_delta, work_intervals, work_minutes
 from fieldclock.operators.intervals import with_reach
@@ -83,7 +83,7 @@ def mismatch_causes(spark: SparkSession, data_dir: str, *, tolerance: float = TO
     work = work_intervals(read_table(spark, data_dir, "time_log"))
     intervals = work.groupBy("job_id", "start_time", "end_time").agg(F.count("*").alias("n_copies"))
     is_bounded = start.isNotNull() & end.isNotNull()
-    minutes = whole_minutes(F.sum(interval_seconds() * F.col("n_copies").cast("decimal(14,0)")))
+    minutes = sum_whole_minutes(interval_micros(), F.col("n_copies"))
     defects = intervals.groupBy("job_id").agg(
         clock_minutes(minutes).alias("total_time"),
         F.bool_or(~is_bounded).alias("has_missing_bound"),

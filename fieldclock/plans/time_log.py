@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fieldclock.domain import TIME_TYPES
-from fieldclock.functions.times import SECONDS_PER_DAY, interval_seconds, month_start, seconds_between, to_minutes
+from fieldclock.functions.times import DAY, MINUTE, interval_micros, micros_between, month_start, sum_micros
 from fieldclock.operators.durations import work_intervals, work_minutes
 from fieldclock.operators.frames import join_null_safe, one_row_each
 from fieldclock.operators.intervals import with_reach
@@ -31,16 +31,16 @@ def net_work_minutes(spark: SparkSession, data_dir: str) -> DataFrame:
         work_intervals(read_table(spark, data_dir, "time_log"))
         .where(end > start)
         .groupBy("job_id", "start_time")
-        .agg(F.sum(interval_seconds()).alias("gross_seconds"), F.max(end).alias("end_time"))
+        .agg(sum_micros(interval_micros()).alias("gross"), F.max(end).alias("end_time"))
     )
-    new_seconds = seconds_between(F.greatest(start, reach), F.greatest(end, reach))
+    uncovered = micros_between(F.greatest(start, reach), F.greatest(end, reach))
     return (
         with_reach(intervals, "job_id")
         .groupBy("job_id")
         .agg(
             F.count_if(reach.isNull()).alias("n_stretches"),
-            to_minutes(F.sum(new_seconds)).alias("net_minutes"),
-            to_minutes(F.sum("gross_seconds")).alias("gross_minutes"),
+            (sum_micros(uncovered) / MINUTE).alias("net_minutes"),
+            (F.sum("gross") / MINUTE).alias("gross_minutes"),
             F.min(start).alias("first_start"),
             F.max(end).alias("last_end"),
         )
@@ -52,18 +52,16 @@ def minutes_by_time_type(spark: SparkSession, data_dir: str) -> DataFrame:
     time_type = F.col("time_type")
     kinds = {f"{name.lower().replace(' ', '_')}_minutes": time_type == name for name in TIME_TYPES}
     kinds["other_minutes"] = _has_unknown_type()
-    minutes = {
-        name: to_minutes(F.sum(F.when(is_kind, F.col("seconds")).otherwise(0))) for name, is_kind in kinds.items()
-    }
+    totals = {name: sum_micros(F.when(is_kind, F.col("micros"))) for name, is_kind in kinds.items()}
     return (
         read_table(spark, data_dir, "time_log")
         .where(F.col("job_id").isNotNull() & (F.col("end_time") >= F.col("start_time")))
-        .select("job_id", "time_type", "worker_id", "start_time", interval_seconds().alias("seconds"))
+        .select("job_id", "time_type", "worker_id", "start_time", interval_micros().alias("micros"))
         .distinct()
         .groupBy("job_id")
         .agg(
-            *[total.alias(name) for name, total in minutes.items()],
-            F.try_divide(minutes["work_minutes"], to_minutes(F.sum("seconds"))).alias("work_share"),
+            *[(total / MINUTE).alias(name) for name, total in totals.items()],
+            F.try_divide(totals["work_minutes"], sum(totals.values())).alias("work_share"),
         )
     )
 
@@ -77,6 +75,11 @@ def audit_time_log(spark: SparkSession, data_dir: str, output_dir: str | None =
     time_log = read_table(spark, data_dir, "time_log")
     logged_jobs = time_log.select("job_id").dropna().distinct()
     unknown_jobs = logged_jobs.join(read_table(spark, data_dir, "jobs"), "job_id", "left_anti")
+    originals = materialize(
+        time_log.groupBy(*schemas.TIME_SHEET.names)
+        .agg(F.min("received_at").alias("received_at"), F.count("*").alias("n_sent"))
+        .join(materialize(unknown_jobs.withColumn("is_unknown", F.lit(True))), "job_id", "left")
+    )
     checks = {
         "no_job_id": F.col("job_id").isNull(),
         "unknown_job": F.col("is_unknown"),
@@ -84,19 +87,18 @@ def audit_time_log(spark: SparkSession, data_dir: str, output_dir: str | None =
         "no_start": F.col("start_time").isNull(),
         "no_end": F.col("end_time").isNull(),
         "negative": F.col("end_time") < F.col("start_time"),
-        "day_or_longer": interval_seconds() >= SECONDS_PER_DAY,
+        "day_or_longer": interval_micros() >= DAY,
         "resent": F.col("is_resent"),
     }
+    fails_any = F.greatest(*checks.values())
     reasons = F.array_compact(F.array(*[F.when(fails, name) for name, fails in checks.items()]))
-    judged = materialize(
-        _mark_resent(time_log)
-        .join(unknown_jobs.withColumn("is_unknown", F.lit(True)), "job_id", "left")
-        .select(*time_log.columns, "n_copies", reasons.alias("reasons"))
-    )
+    first_copies = originals.withColumns({"n_copies": F.lit(1), "is_resent": F.lit(False)})
+    faulty = first_copies.where(fails_any).unionByName(_later_copies(time_log, originals), allowMissingColumns=True)
+    faulty = faulty.select(*time_log.columns, "n_copies", reasons.alias("reasons"))
     quarantine, _, n_all = run_concurrently(
         spark,
-        lambda: write_table(judged.where(F.size("reasons") > 0), output_dir, "quarantine"),
-        lambda: write_table(judged.where(F.size("reasons") == 0).select(time_log.columns), output_dir, "passed"),
+        lambda: write_table(faulty, output_dir, "quarantine"),
+        lambda: write_table(first_copies.where(~fails_any).select(time_log.columns), output_dir, "passed"),
         time_log.count,
     )
     counts = (
@@ -140,7 +142,7 @@ def approx_distinct_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_interval_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate the median, 90th and 99th percentile of interval lengths per kind of interval and month."""
-    minutes, percents = to_minutes(interval_seconds()), (50, 90, 99)
+    minutes, percents = interval_micros() / MINUTE, (50, 90, 99)
     return (
         read_table(spark, data_dir, "time_log")
         .where(F.col("time_type").isin(*TIME_TYPES) & (F.col("end_time") >= F.col("start_time")))
@@ -164,19 +166,13 @@ def _has_unknown_type() -> Column:
     return F.col("time_type").isNull() | ~F.col("time_type").isin(*TIME_TYPES)
 
 
-def _mark_resent(time_log: DataFrame) -> DataFrame:
-    """The distinct rows with ``n_copies`` and ``is_resent``; an interval's very first copy is not resent."""
-    content = schemas.TIME_SHEET.names
-    arrivals = time_log.groupBy(*time_log.columns).agg(F.count("*").alias("n_arrivals"))
-    repeated = (
-        time_log.groupBy(*content)
-        .agg(F.min("received_at").alias("first_received"), F.count("*").alias("n_sent"))
-        .where(F.col("n_sent") > 1)
-    )
-    n_first = F.when(F.col("received_at") > F.col("first_received"), 0).otherwise(1).cast("long")
-    portions = F.stack(F.lit(2), F.lit(False), n_first, F.lit(True), F.col("n_arrivals") - n_first)
+def _later_copies(time_log: DataFrame, originals: DataFrame) -> DataFrame:
+    """Every row but the first to arrive of those that were sent several times, counted in ``n_copies``."""
+    repeated = originals.where(F.col("n_sent") > 1).withColumnRenamed("received_at", "first_received")
+    holds_original = F.bool_or(F.col("received_at") == F.col("first_received"))
     return (
-        join_null_safe(arrivals, repeated, content, "left")
-        .select(*time_log.columns, portions.alias("is_resent", "n_copies"))
+        join_null_safe(time_log, materialize(repeated), schemas.TIME_SHEET.names)
+        .groupBy(*time_log.columns, "is_unknown")
+        .agg((F.count("*") - holds_original.cast("int")).alias("n_copies"), F.lit(True).alias("is_resent"))
         .where(F.col("n_copies") > 0)
     )

@@ -12,8 +12,7 @@ from fieldclock.models.training import Model, fit, load_model, save_model
 from fieldclock.operators.cleaning import with_derived_fields
 from fieldclock.operators.frames import union_all
 from fieldclock.session import run_concurrently
-from fieldclock.sources.tables import escape_glob
-from fieldclock.sources.workspace import matching_paths
+from fieldclock.sources.workspace import path_exists
 
 PREDICTION_SCHEMA = "method string, average_hours double, predicted_hours double"
 
@@ -37,7 +36,7 @@ class Predictor:
     @staticmethod
     def is_saved(spark: SparkSession, path: str) -> bool:
         """The forest's description is written last, so it marks a finished save."""
-        return bool(matching_paths(spark, f"{escape_glob(path)}/forest/description/_SUCCESS"))
+        return path_exists(spark, f"{path}/forest/description/_SUCCESS")
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "Predictor":

@@ -4,7 +4,7 @@ Files are spread over tasks, which cut them into records. Spark expressions then
 record, so that a bad value or file ends up in a quarantine table and never stops the job.
 """
 
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from functools import partial
 from itertools import islice
 
@@ -12,14 +12,14 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import DataType, DoubleType, LongType, StringType, StructType
+from pyspark.sql.types import StructType
 
 from fieldclock.domain import TIME_LOG_SHEET
 from fieldclock.functions import parsing
 from fieldclock.sources import schemas
 from fieldclock.sources.file_formats import NUMBER, READ_ERRORS, TEXT, Cells, Workbook, csv_records
-from fieldclock.sources.tables import escape_glob, file_stream, read_table, stream_table, table_path
-from fieldclock.sources.workspace import matching_paths, materialize
+from fieldclock.sources.tables import file_stream, read_table, stream_table, table_path
+from fieldclock.sources.workspace import materialize, path_exists
 
 XLSX, CSV = "xlsx", "csv"
 FILE_TYPES = (XLSX, CSV)
@@ -49,7 +49,7 @@ def read_extracts(spark: SparkSession, source: str, file_type: str | None = None
     """
     if file_type not in (None, *FILE_TYPES):
         raise ValueError(_unknown_type_message(file_type))
-    if _has_extract_table(spark, source):
+    if path_exists(spark, table_path(source, "extract_files")):
         files = read_table(spark, source, "extract_files")
     else:
         files = _describe_files(spark.read.load(source, "binaryFile", recursiveFileLookup=True))
@@ -58,7 +58,7 @@ def read_extracts(spark: SparkSession, source: str, file_type: str | None = None
 
 def stream_extracts(spark: SparkSession, source: str, files_per_batch: int | None = None) -> DataFrame:
     """:func:`read_extracts` as a stream."""
-    if _has_extract_table(spark, source):
+    if path_exists(spark, table_path(source, "extract_files")):
         return stream_table(spark, source, "extract_files", files_per_batch)
     reader = file_stream(spark, files_per_batch)
     return _describe_files(reader.load(source, "binaryFile", _FOLDER_SCHEMA, recursiveFileLookup=True))
@@ -78,8 +78,10 @@ def type_records(records: DataFrame, sheet: str) -> DataFrame:
     """One sheet's records with typed columns, and a ``reason`` on those that can't be loaded."""
     typed, misfits = {}, []
     for position, field in enumerate(SHEET_SCHEMAS[sheet]):
-        cell = F.get("cells", position)
-        typed[field.name] = _convert(cell, F.substring("kinds", position + 1, 1), field.dataType)
+        cell, kind = F.get("cells", position), F.substring("kinds", position + 1, 1)
+        from_number = parsing.from_number(cell, field.dataType, F.col("counts_from_1904"))
+        from_text = parsing.from_text(cell, field.dataType)
+        typed[field.name] = F.when(kind == TEXT, from_text).when(kind == NUMBER, from_number)
         message = f"{field.name} is not a valid {field.dataType.simpleString()}"
         misfits.append(F.when(cell.isNotNull() & F.col(field.name).isNull(), message))
     no_key = F.when(F.col("row_no").isNotNull() & F.col("job_id").isNull(), "job_id is missing")
@@ -107,24 +109,6 @@ def rejects(typed: DataFrame) -> DataFrame:
     return rejected.select("file_id", "file_name", "sheet", "row_no", "reason", "cells")
 
 
-def _convert(cell: Column, kind: Column, data_type: DataType) -> Column:
-    """The cell as ``data_type``, or null if it doesn't fit."""
-    if data_type == StringType():
-        from_text, from_number = cell, None
-    elif data_type == LongType():
-        from_text, from_number = parsing.whole_from_text(cell), parsing.whole_from_number(cell)
-    elif data_type == DoubleType():
-        from_text, from_number = parsing.double_from_text(cell), parsing.double_from_number(cell)
-    else:
-        from_text = parsing.time_from_text(cell)
-        from_number = parsing.time_from_serial(cell, F.col("counts_from_1904"))
-    return F.when(kind == TEXT, from_text).when(kind == NUMBER, from_number)
-
-
-def _has_extract_table(spark: SparkSession, source: str) -> bool:
-    return bool(matching_paths(spark, escape_glob(table_path(source, "extract_files"))))
-
-
 def _describe_files(listing: DataFrame) -> DataFrame:
     modified = F.convert_timezone(None, F.lit("UTC"), F.col("modificationTime").cast("timestamp_ntz"))
     return listing.select(
@@ -136,7 +120,7 @@ def _describe_files(listing: DataFrame) -> DataFrame:
     )
 
 
-def _flat_map_files(files: DataFrame, records_of, ddl: str) -> DataFrame:
+def _flat_map_files(files: DataFrame, records_of: Callable[[dict], Iterator[dict]], ddl: str) -> DataFrame:
     """Apply ``records_of`` to every file. Decoding costs far more than the shuffle that evens it out."""
     schema = StructType.fromDDL(ddl)
     arrow_schema = to_arrow_schema(schema)
@@ -184,8 +168,9 @@ def _file_records(file: dict, sheets: Sequence[str]) -> Iterator[dict]:
 
 
 def _csv_sheet(content: bytes, sheet: str) -> Iterator[dict]:
+    """A CSV file holds jobs only."""
     if sheet != JOBS:
-        raise _NothingToLoad("no_sheet", "A CSV file holds jobs only.")
+        return
     records = csv_records(content)
     header = next(records, [])
     positions = _locate_columns(enumerate(header), sheet)
@@ -208,15 +193,11 @@ def _workbook_sheet(book: Workbook, sheet: str) -> Iterator[dict]:
 
 
 def _locate_columns(header: Iterable[tuple[int, str]], sheet: str) -> list[int | None]:
-    """Where each of the sheet's columns stands. Names match ignoring case and underscores."""
-
-    def simplified(name: str) -> str:
-        return name.lower().replace("_", "")
-
-    found = {simplified(name): position for position, name in reversed(list(header))}
-    if simplified("job_id") not in found:
+    """Where each of the sheet's columns stands. Of two with one name, the first counts."""
+    found = {parsing.simplified_name(name): position for position, name in reversed(list(header))}
+    if parsing.simplified_name("job_id") not in found:
         raise _NothingToLoad("no_job_id", "The header has no job id column.")
-    return [found.get(simplified(name)) for name in SHEET_SCHEMAS[sheet].names]
+    return [found.get(parsing.simplified_name(name)) for name in SHEET_SCHEMAS[sheet].names]
 
 
 def _arrange(row_no: int, cells: Cells, positions: Sequence[int | None]) -> dict:

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fieldclock.operators.frames import latest_per_key, union_all
-from fieldclock.sources.tables import escape_glob, local_table
+from fieldclock.sources.tables import local_table
 from fieldclock.sources.workspace import matching_paths
 
 _WHOLE, _CHANGES = "whole", "changes"
@@ -78,7 +78,7 @@ class KeyedTable:
         return self.spark.read.schema(schema).parquet(f"{self.path}/{kind}/{version}")
 
     def _versions(self, kind: str, before: int | None = None) -> list[int]:
-        markers = matching_paths(self.spark, f"{escape_glob(self.path)}/{kind}/*/_SUCCESS")
+        markers = matching_paths(self.spark, f"{self.path}/{kind}", "*/_SUCCESS")
         versions = sorted(int(marker.split("/")[-2]) for marker in markers)
         return [version for version in versions if before is None or version < before]
 

@@ -1,18 +1,19 @@
-"""Parquet tables in and out. A data folder holds each table as ``<name>.parquet``, a file or a folder."""
+"""Tables in and out. A data folder holds each table as ``<name>.parquet`` or ``<name>.csv``, a file or a folder."""
 
 import json
-import re
 from collections.abc import Iterable, Sequence
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.streaming import DataStreamReader
-from pyspark.sql.types import DoubleType, StructType
+from pyspark.sql.types import DoubleType, StructField, StructType
 
+from fieldclock.functions import parsing
 from fieldclock.functions.stats import finite
 from fieldclock.sources.schemas import TABLES
+from fieldclock.sources.workspace import path_exists
 
 # A backlog is worked off in batches of about this size.
 MAX_BYTES_PER_BATCH = 64 * 2**30
@@ -24,7 +25,29 @@ def table_path(data_dir: str, name: str) -> str:
 
 def read_raw_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read a platform table with every value as stored."""
-    return spark.read.schema(TABLES[name]).parquet(table_path(data_dir, name))
+    parquet, csv = table_path(data_dir, name), f"{data_dir}/{name}.csv"
+    if not path_exists(spark, parquet) and path_exists(spark, csv):
+        return read_csv_export(spark, csv, TABLES[name])
+    return spark.read.schema(TABLES[name]).parquet(parquet)
+
+
+def read_csv_export(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """Read CSV files of any size that share one header. Absent columns are null and extra ones ignored.
+
+    An export is expected to be sound, so a value that doesn't fit its column fails the job. For files of
+    mixed layout and quality, see :mod:`fieldclock.sources.extracts`.
+    """
+    text = spark.read.csv(path, header=True, multiLine=True, escape='"', enforceSchema=False, mode="FAILFAST")
+    found = {parsing.simplified_name(name): name for name in text.columns}
+
+    def typed(field: StructField) -> Column:
+        if parsing.simplified_name(field.name) not in found:
+            return F.lit(None).cast(field.dataType)
+        cell = F.col(found[parsing.simplified_name(field.name)])
+        misfit = F.raise_error(F.concat(F.lit(f"{field.name} is not a valid {field.dataType.simpleString()}: "), cell))
+        return F.when(cell.isNotNull(), F.coalesce(parsing.from_text(cell, field.dataType), misfit))
+
+    return text.select([typed(field).alias(field.name) for field in schema])
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -37,7 +60,7 @@ def stream_table(
 ) -> DataFrame:
     """Read a platform table as a stream of the Parquet files that arrive in it."""
     # A streaming source must be a folder or a pattern. A pattern also admits a table of one file.
-    pattern = table_path(escape_glob(data_dir), f"{{{name}}}")
+    pattern = table_path(data_dir, f"{{{name}}}")
     return missing_as_null(file_stream(spark, files_per_batch).schema(TABLES[name]).parquet(pattern))
 
 
@@ -48,10 +71,6 @@ def file_stream(spark: SparkSession, files_per_batch: int | None) -> DataStreamR
     return spark.readStream.option("maxBytesPerTrigger", MAX_BYTES_PER_BATCH)
 
 
-def escape_glob(path: str) -> str:
-    return re.sub(r"([\\{}\[\]*?])", r"\\\1", path)
-
-
 def missing_as_null(rows: DataFrame) -> DataFrame:
     """Replace NaN and infinities, which Spark would order and add like numbers."""
     doubles = [field.name for field in rows.schema if field.dataType == DoubleType()]

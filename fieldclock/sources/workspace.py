@@ -33,8 +33,13 @@ def new_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark)}/fieldclock/{label}-{uuid.uuid4().hex}"
 
 
-def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
-    file_system, path = _resolve(spark, pattern)
+def path_exists(spark: SparkSession, location: str) -> bool:
+    file_system, path = _resolve(spark, location)
+    return file_system.exists(path)
+
+
+def matching_paths(spark: SparkSession, folder: str, pattern: str) -> list[str]:
+    file_system, path = _resolve(spark, f"{folder}/{pattern}")
     return [status.getPath().toString() for status in file_system.globStatus(path) or []]
 
 
@@ -54,6 +59,11 @@ def materialize(rows: DataFrame, session: SparkSession | None = None) -> DataFra
     return spark.read.schema(rows.schema).parquet(folder)
 
 
+def materialize_and_count(rows: DataFrame) -> tuple[DataFrame, int]:
+    stored = materialize(rows)
+    return stored, stored.count()
+
+
 def materialize_summary(rows: DataFrame) -> DataFrame:
     """Like :func:`materialize`, for an aggregate that is usually too small to be worth a write."""
     small = _inline_if_small(rows)

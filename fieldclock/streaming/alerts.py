@@ -8,8 +8,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fieldclock import domain
-from fieldclock.functions.times import SECONDS_PER_HOUR, add_seconds, seconds_between, timestamp_literal
+from fieldclock.functions.times import HOUR, MINUTE, SECOND, add_micros, micros_between, timestamp_literal
 from fieldclock.operators.cleaning import jobs_with_expected_hours
+from fieldclock.operators.frames import join_sliced
 from fieldclock.operators.geofence import job_fences, locate_pings
 from fieldclock.sources.keyed_table import KeyedTable
 from fieldclock.sources.tables import read_table, stream_table
@@ -41,13 +42,13 @@ def stream_overrun_alerts(
     output_dir = output_dir or new_folder(spark, "overrun-alerts")
     jobs = jobs_with_expected_hours(read_table(spark, data_dir, "jobs"))
     fences = materialize(job_fences(jobs, read_table(spark, data_dir, "well_sites"), carry=["expected_hours"]))
-    schema = "job_id long, ping_time timestamp_ntz"
-    on_site = KeyedTable(spark, f"{output_dir}/pings_on_site", schema, ["job_id", "ping_time"])
+    schema = "job_id long, hour long, ping_time timestamp_ntz"
+    on_site = KeyedTable(spark, f"{output_dir}/pings_on_site", schema, ["job_id", "hour", "ping_time"])
     alerts = KeyedTable(spark, f"{output_dir}/alerts", _ALERT_SCHEMA, _ALERT_KEY)
     notifications = KeyedTable(spark, f"{output_dir}/notifications", _ALERT_SCHEMA, ["job_id"])
 
     def first_ping_after(factor: float) -> Column:
-        elapsed = seconds_between(F.col("clock_start"), F.col("ping_time"))
+        elapsed = micros_between(F.col("clock_start"), F.col("ping_time")) / SECOND
         return F.min(F.when(elapsed > _allowed_seconds(factor), F.col("ping_time")))
 
     def apply_batch(pings: DataFrame, version: int) -> None:
@@ -55,7 +56,7 @@ def stream_overrun_alerts(
         moments = on_site.read(version, matching=arrived.select("job_id").distinct()).unionByName(arrived)
         clocks = moments.groupBy("job_id").agg(F.min("ping_time").alias("clock_start")).join(fences, "job_id")
         crossings = materialize(
-            moments.join(clocks, "job_id")
+            join_sliced(moments, clocks, "job_id", "hour")
             .groupBy("job_id", "clock_start", "expected_hours")
             .agg(first_ping_after(yellow_factor).alias("yellow"), first_ping_after(red_factor).alias("red"))
         )
@@ -63,7 +64,8 @@ def stream_overrun_alerts(
         alerts.upsert(version, raised)
         _notify(notifications, version, raised)
         may_matter = F.col("red").isNull() | (F.col("ping_time") <= F.col("red"))
-        on_site.upsert(version, arrived.join(crossings, "job_id").where(may_matter).select(*on_site.keys))
+        kept = join_sliced(arrived, crossings, "job_id", "hour").where(may_matter)
+        on_site.upsert(version, kept.select(*on_site.keys))
 
     run_stream(stream_table(spark, data_dir, "gps_pings", pace.files_per_batch), apply_batch, output_dir, pace)
     return alerts.read()
@@ -95,8 +97,8 @@ def stream_silent_job_alerts(
     clock = KeyedTable(spark, f"{output_dir}/clock", "received_at timestamp_ntz", [])
 
     def due_at(factor: float) -> Column:
-        overrun = add_seconds(F.col("clock_start"), F.ceil(_allowed_seconds(factor)))
-        return F.greatest(overrun, add_seconds(F.col("last_heard_at"), F.lit(silence_minutes * 60)))
+        overrun = add_micros(F.col("clock_start"), F.ceil(_allowed_seconds(factor)) * SECOND)
+        return F.greatest(overrun, add_micros(F.col("last_heard_at"), silence_minutes * MINUTE))
 
     def apply_batch(changed: DataFrame, version: int) -> None:
         running = changed.where("is_running").join(jobs, "job_id")
@@ -141,7 +143,7 @@ def _job_activity(signals: DataFrame) -> DataFrame:
 
 
 def _allowed_seconds(factor: float) -> Column:
-    return factor * F.col("expected_hours") * SECONDS_PER_HOUR
+    return factor * F.col("expected_hours") * (HOUR / SECOND)
 
 
 def _one_row_per_level(jobs: DataFrame) -> DataFrame:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fieldclock.functions.times import SECONDS_PER_HOUR, interval_seconds, seconds_between, whole_minutes
+from fieldclock.functions.times import HOUR, interval_micros, micros_between, sum_whole_minutes
 from fieldclock.operators.durations import work_intervals
 from fieldclock.sources.keyed_table import KeyedTable
 from fieldclock.sources.tables import stream_table
@@ -24,7 +24,7 @@ def stream_work_minutes(
 
     # A row proves that its interval exists, and perhaps that it came on time. Neither fact is ever taken
     # back, so each is deduplicated on its own and the order of the copies plays no part.
-    on_time = seconds_between(F.col("end_time"), F.col("received_at")) <= SECONDS_PER_HOUR
+    on_time = micros_between(F.col("end_time"), F.col("received_at")) <= HOUR
     facts = F.when(on_time, F.lit(["exists", "on_time"])).otherwise(F.lit(["exists"]))
     exists, is_open = F.col("fact") == "exists", F.col("end_time").isNull()
     totals = (
@@ -36,7 +36,7 @@ def stream_work_minutes(
             F.count_if(exists).alias("n_intervals"),
             F.count_if(exists & is_open).alias("n_open"),
             (F.count_if(exists & ~is_open) - F.count_if(~exists)).alias("n_late"),
-            whole_minutes(F.sum(F.when(exists, interval_seconds()))).alias("work_minutes"),
+            sum_whole_minutes(F.when(exists, interval_micros())).alias("work_minutes"),
         )
     )
     run_stream(totals, lambda changed, version: table.upsert(version, changed), output_dir, pace, "update")

@@ -24,7 +24,7 @@ def with_split(rows: pd.DataFrame, test_below: str = "4") -> pd.DataFrame:
 def cleaned(data_dir: str, width: int = 3) -> pd.DataFrame:
     sql = f"""
         WITH {cleaning_sql.CLEANED_JOBS.replace("<= 3", f"<= {width}")}
-        FROM cleaned_jobs JOIN (SELECT job_id, contractor_id, site_id FROM jobs) USING (job_id)"""
+        FROM cleaned_jobs JOIN (SELECT job_id, contractor_id, site_id, created_date FROM jobs) USING (job_id)"""
     return with_split(run_sql(sql, data_dir).to_pandas())
 
 

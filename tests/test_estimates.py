@@ -10,7 +10,7 @@ from pytest import approx
 from fieldclock.models.per_type import JobTypePredictors
 from fieldclock.models.segments import with_segments
 from fieldclock.operators.cleaning import trim_recorded_hours
-from fieldclock.plans import cleaning_sql, contractors, features, overruns, time_log, training
+from fieldclock.plans import cleaning_sql, contractors, features, overruns, predictions, time_log, training
 from fieldclock.sources.tables import local_table, read_table
 from tests import brute_force
 from tests.awkward_tables import awkward_rows
@@ -136,3 +136,12 @@ def test_models_for_all_job_types(spark, data_dir, tmp_path):
             assert row[f"{row.method}_rmse"] == least
             assert brute_force.rmse(rows.work_time, rows.predicted, rows.is_test) == approx(least)
     assert report["Slickline"].method == "model"
+
+
+def test_unfinished_jobs_of_every_known_type_are_predicted(spark, awkward, tmp_path):
+    report = training.models_for_all_job_types(spark, awkward, str(tmp_path)).collect()
+    from_saved = predictions.predict_all_job_types(spark, awkward, predictors_dir=f"{tmp_path}/predictors")
+    assert_same_rows(from_saved, predictions.predict_all_job_types(spark, awkward))
+    assert from_saved.count() == len(run_sql("FROM jobs WHERE status IN ('open', 'in progress')", awkward))
+    trained = {row.equipment_name for row in report if row.n_train}
+    assert all((row.predicted_hours is not None) == (row.equipment_name in trained) for row in from_saved.collect())

@@ -7,9 +7,11 @@ from collections import Counter
 from datetime import datetime, timedelta
 
 import pytest
+from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from fieldclock.plans import cleaning_sql, ingestion
+from fieldclock.plans.cleaning import clean_logged_time
 from fieldclock.sources import schemas
 from fieldclock.sources.extracts import read_extracts
 from fieldclock.sources.tables import read_output, read_raw_table
@@ -75,6 +77,31 @@ def test_csv_round_trip_from_a_plain_folder(spark, portable, tmp_path):
     assert loaded.select("file_id").distinct().count() == 2
 
 
+def test_jobs_run_on_csv_exports(spark, portable, tmp_path):
+    for name in ("jobs", "time_log"):
+        table = run_sql(f"SELECT *, 'x' AS extra FROM {name}", portable)
+        with open(tmp_path / f"{name}.csv", "w", encoding="utf-8-sig", newline="") as file:
+            header = [column.title().replace("_", "") for column in table.column_names]
+            csv.writer(file).writerows([header, *(row.values() for row in table.to_pylist())])
+        assert_same_rows(read_raw_table(spark, str(tmp_path), name), read_raw_table(spark, portable, name))
+    assert_same_rows(clean_logged_time(spark, str(tmp_path)), run_sql(cleaning_sql.CLEAN_LOGGED_TIME, portable))
+
+
+def test_a_bad_value_in_an_export_fails_the_read(spark, tmp_path):
+    (tmp_path / "jobs.csv").write_text("jobID,workTime\n1,2 hrs\n")
+    with pytest.raises(PySparkException, match="work_time is not a valid double: 2 hrs"):
+        read_raw_table(spark, str(tmp_path), "jobs").collect()
+
+
+def test_imported_files_form_a_data_folder(spark, tmp_path):
+    book = workbook({"a": [["jobID", "status"], [1, "open"], [2, "open"]], LOG_SHEET: [["jobID"], [1], [1], ["x"]]})
+    deliveries = [delivery(1, "xlsx", book), delivery(2, "csv", b"jobID,status\n1,complete\n,\n", 5)]
+    report = ingestion.import_extracts(spark, write_tables(tmp_path / "in", extract_files=deliveries), str(tmp_path))
+    assert sorted(report.collect()) == [("jobs", 2, 1), ("time_log", 2, 1)]
+    jobs = read_raw_table(spark, f"{tmp_path}/tables", "jobs")
+    assert dict(jobs.select("job_id", "status").collect()) == {1: "complete", 2: "open"}
+
+
 def test_csv_records_are_loaded_or_quarantined(spark, tmp_path):
     long_note = "x" * 200_000
     good = ['1,1.5,,"a,""b""\r\nc\\",z', "1,-2,2025-03-09 02:30:00, padded ,", f"9223372036854775807,,,{long_note},"]
@@ -100,7 +127,7 @@ def test_csv_records_are_loaded_or_quarantined(spark, tmp_path):
         (1, -2.0, datetime(2025, 3, 9, 2, 30), " padded ", None),
         (2**63 - 1, None, None, long_note, None),
     }
-    rejected = read_output(spark, str(tmp_path / "out"), "quarantine").orderBy("row_no").collect()
+    rejected = read_output(spark, str(tmp_path / "out"), "jobs_quarantine").orderBy("row_no").collect()
     assert all(row.reason.startswith(hint) for row, hint in zip(rejected, bad.values(), strict=True))
 
 
@@ -126,7 +153,7 @@ def test_workbook_cells_are_typed_strictly(spark, tmp_path):
         (4, 2**62 + 1, None, datetime(2025, 3, 9, 2, 30), None),
         (6, 3, 2.0, datetime(1900, 2, 28), " x "),
     ]
-    assert by_key(read_output(spark, str(tmp_path), "quarantine"), "row_no").keys() == {7, 8, 9, 10, 11}
+    assert by_key(read_output(spark, str(tmp_path), "jobs_quarantine"), "row_no").keys() == {7, 8, 9, 10, 11}
 
 
 def test_audit_judges_each_file_alone(spark, tmp_path):

@@ -19,6 +19,7 @@ WITHOUT_SQL = [name for name in JOBS if not statement_of(name) and name != "writ
 ROWS_WITHOUT_INPUT = {
     "approx_distinct_counts": 1,
     "compare_targets": 2,
+    "import_extracts": 2,
     "train_logged_time_model": 1,
     "tune_lasso_penalty": 7,
     "water_contractor_model": 1,
@@ -89,7 +90,8 @@ def test_cleaning_reads_only_what_it_needs(spark, supplied):
 
 
 @pytest.mark.parametrize(
-    "name", ["net_work_minutes", "mismatch_causes", "geofence_work_clock", "work_interval_gps_check", "exact_size_split"]
+    "name",
+    ["net_work_minutes", "mismatch_causes", "geofence_work_clock", "work_interval_gps_check", "exact_size_split"],
 )
 def test_ordered_work_pairs_no_rows_and_stays_in_the_jvm(spark, supplied, name):
     assert not re.search("Cartesian|NestedLoop|SinglePartition|Python", plan_of(JOBS[name](spark, supplied)))

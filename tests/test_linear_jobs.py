@@ -115,3 +115,14 @@ def test_water_contractor_model(spark, data_dir):
     counts = (~test).sum(), test.sum(), rows.contractor_id[~test].nunique()
     errors = rmse(hours, predicted, ~test), rmse(hours, predicted, test), rmse(hours, rows.work_time_mean, test)
     assert tuple(experiments.water_contractor_model(spark, data_dir).first()) == approx((*counts, *errors), rel=1e-9)
+
+
+def test_monthly_backtest(spark, data_dir):
+    rows, _ = slickline(data_dir)
+    month, hours = rows.created_date.dt.to_period("M").dt.start_time.dt.date, rows.work_time
+    result = by_key(experiments.monthly_backtest(spark, data_dir), "month_start")
+    assert sorted(result) == sorted(set(month))[1:]
+    for start, row in result.items():
+        for error, known in ((row.forecast_rmse, month < start), (row.hindsight_rmse, month <= start)):
+            _, predicted = fit_linear(scaled_features(rows, *FEATURES[SLICKLINE], known), hours, known)
+            assert error == approx(rmse(hours, predicted, month == start), abs=1e-6)

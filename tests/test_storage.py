@@ -45,7 +45,7 @@ def test_scratch_tables_lie_in_the_shared_folder_and_go_with_their_scope(spark):
     with workspace.scratch_scope(spark):
         passing = workspace.materialize(spark.range(3))
         assert all(workspace.shared_folder(spark).removeprefix("file:") in name for name in passing.inputFiles())
-    assert not workspace.matching_paths(spark, passing.inputFiles()[0])
+    assert not workspace.path_exists(spark, passing.inputFiles()[0])
     assert lasting.count() == 3
 
 

@@ -124,7 +124,8 @@ def test_forest_importances(spark, supplied):
 
 def test_predicted_vs_actual(spark, supplied, slickline_test):
     result = to_pandas(evaluation.predicted_vs_actual(spark, supplied)).set_index("actual_bin").sort_index()
-    expected = slickline_test.groupby(slickline_test.work_time // 0.25).forest.agg(["size", "mean", "min", "max", "std"])
+    by_quarter = slickline_test.groupby(slickline_test.work_time // 0.25)
+    expected = by_quarter.forest.agg(["size", "mean", "min", "max", "std"])
     assert list(result.index) == list(expected.index)
     np.testing.assert_allclose(result.drop(columns="mean_actual"), expected, atol=1e-9)
 
@@ -138,6 +139,19 @@ def test_residual_profile(spark, supplied, slickline_test):
         assert result[equipment][1:] == approx((len(rows), rows.work_time.mean(), baseline, *spread))
 
 
+def test_residuals_by_prediction(spark, supplied, slickline_test):
+    result = by_key(evaluation.residuals_by_prediction(spark, supplied), "predicted_bin")
+    assert sum(row.n_jobs for row in result.values()) == len(slickline_test)
+    for quarter, rows in slickline_test.groupby(slickline_test.forest // 0.25):
+        assert result[quarter].mean_residual == approx((rows.work_time - rows.forest).mean())
+        assert result[quarter].overrun_share == approx((rows.work_time > 1.25 * rows.forest).mean())
+
+
+def test_the_tally_and_mllib_grow_equally_good_forests(spark, supplied):
+    result = by_key(experiments.compare_tree_learners(spark, supplied), "learner")
+    assert result["tally"].test_rmse == approx(result["mllib"].test_rmse, rel=0.05)
+
+
 def test_publish_chart_tables(spark, supplied, slickline_test, tmp_path):
     points = to_pandas(evaluation.publish_chart_tables(spark, supplied, str(tmp_path)))
     charts = dict(list(points.sort_values(["equipment_name", "point_id"]).groupby("chart")))
