@@ -2,6 +2,7 @@
 
 from collections.abc import Callable
 from dataclasses import dataclass, field, replace
+from itertools import pairwise
 from threading import Lock
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -86,9 +87,15 @@ class TrainingData:
 
     def bin_edges(self) -> dict[str, list[float]]:
         """For each numeric feature, the points halfway between equally filled bins of training rows."""
-
-        def edges(column: str) -> list[float]:
-            bins = sorted(quantile_bins(self.train, [], column, self.n_bins).collect())
-            return [below.high / 2 + above.low / 2 for below, above in zip(bins, bins[1:])]
-
-        return self.summary("bin_edges", lambda: {column: edges(column) for column in self.encoding.numeric})
+        return self.summary("bin_edges", self._find_bin_edges)
+
+    def _find_bin_edges(self) -> dict[str, list[float]]:
+        edges = {name: [] for name in self.encoding.numeric}
+        if edges:
+            numbers = [F.col(name).cast("double").alias(name) for name in edges]
+            values = self.train.unpivot([], numbers, "feature", "value")
+            for below, above in pairwise(sorted(quantile_bins(values, ["feature"], "value", self.n_bins).collect())):
+                if below.feature == above.feature:
+                    halfway = below.high / 2 + above.low / 2
+                    edges[below.feature].append(halfway if halfway > below.high else above.low)
+        return edges

@@ -28,7 +28,7 @@ def crossed_effects(
     same_nuisance = Window.partitionBy(group, nuisance)
     pairs = rows.groupBy(*keys, nuisance).agg(F.count("*").alias("n"), F.sum(value).alias("total"))
     pairs = materialize(pairs.withColumn("share", n / (F.sum(n).over(same_nuisance) + penalty)))
-    pairs = pairs.repartition(group, nuisance).persist()
+    pairs = pairs.repartition(group, nuisance).sortWithinPartitions(group, nuisance).persist()
 
     def net_of_nuisance(amount: Column) -> Column:
         return amount - F.col("share") * F.sum(amount).over(same_nuisance)

@@ -19,7 +19,7 @@ from fieldclock.models.data import TrainingData
 from fieldclock.models.linear import LinearModel
 from fieldclock.models.settings import ForestSettings, LinearSettings, TreeSettings
 from fieldclock.operators.encoding import Encoding
-from fieldclock.sources.workspace import shared_folder
+from fieldclock.sources.workspace import claim_output, shared_folder
 
 MAX_DEPTH = 30
 
@@ -52,6 +52,9 @@ def fit_linear(data: TrainingData, settings: LinearSettings) -> LinearModel:
 
 @dataclass(frozen=True)
 class MllibTreeModel:
+    """An MLlib forest or boosted ensemble behind the interface of the other models."""
+
+    spark: SparkSession
     encoding: Encoding
     pipeline: PipelineModel
 
@@ -61,7 +64,8 @@ class MllibTreeModel:
         if context.getCheckpointDir() is None:
             context.setCheckpointDir(shared_folder(data.spark))
         vectors = data.encoding.with_vector(data.train)
-        return cls(data.encoding, PipelineModel([tree_estimator(settings, data.label, data.n_bins).fit(vectors)]))
+        fitted = tree_estimator(settings, data.label, data.n_bins).fit(vectors)
+        return cls(data.spark, data.encoding, PipelineModel([fitted]))
 
     def transform(self, rows: DataFrame, column: str) -> DataFrame:
         """Add the prediction; it is null where a numeric feature is."""
@@ -75,9 +79,9 @@ class MllibTreeModel:
         return self.pipeline.stages[-1].featureImportances.toArray()
 
     def save(self, path: str) -> dict:
-        self.pipeline.write().overwrite().save(f"{path}/pipeline")
+        self.pipeline.write().overwrite().save(claim_output(self.spark, path, "pipeline"))
         return {}
 
     @classmethod
     def load(cls, spark: SparkSession, path: str, encoding: Encoding, details: dict) -> "MllibTreeModel":
-        return cls(encoding, PipelineModel.read().session(spark).load(f"{path}/pipeline"))
+        return cls(spark, encoding, PipelineModel.read().session(spark).load(f"{path}/pipeline"))

@@ -64,14 +64,14 @@ class JobTypePredictors:
         return _score_both(prepared, self.encoding, self.averages).select(*jobs.columns, chosen.alias(column))
 
     def save(self, path: str) -> None:
-        write_json(self.choices.sparkSession, asdict(self.encoding), f"{path}/encoding")
+        write_json(self.choices.sparkSession, asdict(self.encoding), path, "encoding")
         self.averages.save(f"{path}/averages")
         write_table(self.choices, path, "choices")
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "JobTypePredictors":
         return cls(
-            Encoding(**read_json(spark, f"{path}/encoding")),
+            Encoding(**read_json(spark, path, "encoding")),
             EquipmentAverages.load(spark, f"{path}/averages"),
             lookup_table(read_output(spark, path, "choices")),
         )

@@ -2,6 +2,7 @@
 
 from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass, replace
+from typing import get_args
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -106,12 +107,12 @@ def save_model(model: Model, data: TrainingData, path: str) -> None:
         "scaling": moments and {"mean": moments.mean[:-1].tolist(), "scale": moments.scale.tolist()},
         "details": model.save(path),
     }
-    write_json(data.spark, document, f"{path}/description")
+    write_json(data.spark, document, path, "description")
 
 
 def load_model(spark: SparkSession, path: str) -> Model:
-    document = read_json(spark, f"{path}/description")
-    kind = next(kind for kind in Model.__args__ if kind.__name__ == document["kind"])
+    document = read_json(spark, path, "description")
+    kind = next(kind for kind in get_args(Model) if kind.__name__ == document["kind"])
     return kind.load(spark, path, Encoding(**document["encoding"]), document["details"])
 
 

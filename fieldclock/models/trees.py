@@ -27,8 +27,10 @@ from fieldclock.sources.workspace import materialize, materialize_and_count
 
 # The largest tally that a task is given, and the most cells whose predictions are broadcast: some 60 MB.
 MAX_TALLY_ROWS = 2_000_000
-TREES_PER_BLOCK = 80
 CELLS_PER_TASK = 200_000
+# A task grows this many trees of a forest, or fewer if their number times the tally's size passes the limit.
+MAX_TREES_PER_BLOCK = 80
+MAX_BLOCK_WORK = 16_000_000
 
 _GROVE_SCHEMA = (
     "block int, grove_no int, n_trees int, splits array<int>, values array<double>, importance array<double>"
@@ -84,6 +86,7 @@ class _Task(NamedTuple):
     settings: TreeSettings
     held_out: int | None
     block: int
+    n_trees: int
 
     def grow(self, grid: Grid, table: pa.Table) -> Iterator[growing.Grove]:
         """The result depends on the counts and the seed alone, not on the order in which rows arrive."""
@@ -96,8 +99,7 @@ class _Task(NamedTuple):
         tally = growing.Tally(slots.compress(opens_cell, axis=1), opens_cell.cumsum() - 1, label, n_rows)
         rng = np.random.default_rng([self.settings.seed, self.block])
         if isinstance(self.settings, ForestSettings):
-            n_trees = min(TREES_PER_BLOCK, self.settings.n_trees - self.block * TREES_PER_BLOCK)
-            return growing.bag(grid.layout, tally, self.settings, n_trees, rng)
+            return growing.bag(grid.layout, tally, self.settings, self.n_trees, rng)
         return growing.boost(grid.layout, tally, self.settings, rng)
 
 
@@ -113,7 +115,7 @@ class TreeModel:
     @classmethod
     def fit(cls, data: TrainingData, settings: TreeSettings) -> "TreeModel":
         grid = _grid(data)
-        tasks = [_Task(0, settings, None, block) for block in range(_n_blocks(settings))]
+        tasks = [_Task(1, settings, None, block, size) for block, size in enumerate(_block_sizes(data, settings))]
 
         def grow(key: tuple, table: pa.Table) -> pa.Table:
             task = tasks[key[0].as_py()]
@@ -194,10 +196,10 @@ def fold_errors(data: TrainingData, candidates: Sequence[TreeSettings]) -> DataF
     """``rmse`` and ``r2`` of every candidate on every fold, in one job in which no tree leaves its task."""
     grid = _grid(data)
     tasks = [
-        _Task(candidate_no, settings, fold, block)
+        _Task(candidate_no, settings, fold, block, size)
         for candidate_no, settings in enumerate(candidates, start=1)
         for fold in data.fold_sizes()
-        for block in range(_n_blocks(settings))
+        for block, size in enumerate(_block_sizes(data, settings))
     ]
     keys = ["fold_no", *grid.columns]
 
@@ -262,9 +264,13 @@ def _deal(rows: DataFrame, n_tasks: int, tasks: Column | None = None) -> Grouped
     return rows.withColumn("task", F.explode(tasks)).repartitionById(n_tasks, F.col("task")).groupBy("task")
 
 
-def _n_blocks(settings: TreeSettings) -> int:
-    """Boosted trees depend on one another and form a single block."""
-    return math.ceil(settings.n_trees / TREES_PER_BLOCK) if isinstance(settings, ForestSettings) else 1
+def _block_sizes(data: TrainingData, settings: TreeSettings) -> list[int]:
+    """The number of trees in each block. Boosted trees depend on one another and form a single block."""
+    if not isinstance(settings, ForestSettings):
+        return [settings.n_trees]
+    _, n_entries = _tally(data)
+    size = min(MAX_TREES_PER_BLOCK, MAX_BLOCK_WORK // min(n_entries, MAX_TALLY_ROWS))
+    return [min(size, settings.n_trees - done) for done in range(0, settings.n_trees, size)]
 
 
 def _divisor(settings: TreeSettings) -> int:

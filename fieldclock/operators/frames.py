@@ -1,13 +1,16 @@
 """Small relational helpers."""
 
+import operator
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fieldclock.sources.tables import local_table
 
+_N_KEY_RANGES = 16
+
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, frames)
@@ -29,6 +32,20 @@ def join_sliced(rows: DataFrame, lookup: DataFrame, key: str, slice_column: str)
     return rows.join(per_slice, [key, slice_column])
 
 
+def near_keys(wanted: DataFrame, key: str) -> Column:
+    """A few ranges of a numeric ``key`` that cover all its values in ``wanted``.
+
+    Unlike a join, this filter reaches the Parquet reader. Looking up a batch of recent jobs in a table that
+    is sorted by id then skips most of the table's history.
+    """
+    low, high = wanted.agg(F.min(key), F.max(key)).first()
+    if low is None:
+        return F.lit(False)
+    range_no = F.floor((F.col(key) - float(low)) / float(high - low + 1) * _N_KEY_RANGES)
+    ranges = wanted.dropna(subset=[key]).groupBy(range_no).agg(F.min(key), F.max(key)).collect()
+    return reduce(operator.or_, (F.col(key).between(first, last) for _, first, last in ranges))
+
+
 def latest_per_key(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], summed: Sequence[str] = ()
 ) -> DataFrame:

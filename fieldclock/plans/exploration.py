@@ -122,10 +122,11 @@ def seasonal_work_time(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def amount_deciles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show slickline hours in each exact tenth of the charge, their strongest predictor."""
-    rows = materialize(read_cleaned(spark, data_dir, [SLICKLINE]).select("amount", "work_time", "work_time_mean"))
+    cleaned = read_cleaned(spark, data_dir, [SLICKLINE])
+    rows = materialize(cleaned.select("equipment_name", "amount", "work_time", "work_time_mean"))
     decile = F.lit(1)
-    for bin_no, low, _ in sorted(quantile_bins(rows, [], "amount", 10).collect()):
-        decile = F.when(F.col("amount") >= low, bin_no).otherwise(decile)
+    for tenth in sorted(quantile_bins(rows, ["equipment_name"], "amount", 10).collect()):
+        decile = F.when(F.col("amount") >= tenth.low, tenth.bin_no).otherwise(decile)
     return rows.groupBy(decile.alias("decile")).agg(
         F.count("*").alias("n_jobs"),
         F.min("amount").alias("min_amount"),

@@ -11,7 +11,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fieldclock.operators.frames import latest_per_key, union_all
+from fieldclock.operators.frames import latest_per_key, near_keys, union_all
 from fieldclock.sources.tables import local_table
 from fieldclock.sources.workspace import matching_paths
 
@@ -34,26 +34,27 @@ class KeyedTable:
     def read(self, before: int | None = None, matching: DataFrame | None = None) -> DataFrame:
         """The current rows, or those current just ``before`` a version.
 
-        ``matching`` holds some of the key columns and limits the result to rows with those values.
+        ``matching`` holds the first key column, and perhaps others, and limits the result to their values.
         """
         whole, changes = self._live_versions(before)
+        rows = local_table(self.spark, [], self.schema) if whole < 0 else self._load(_WHOLE, whole)
+        if whole < 0 and not changes:
+            return rows
+        is_near = None if matching is None else near_keys(matching, self.keys[0])
 
-        def restrict(rows: DataFrame) -> DataFrame:
-            return rows if matching is None else rows.join(matching, matching.columns, "left_semi")
+        def restrict(stored: DataFrame) -> DataFrame:
+            return stored if matching is None else stored.where(is_near).join(matching, matching.columns, "left_semi")
 
-        base = local_table(self.spark, [], self.schema) if whole < 0 else self._load(_WHOLE, whole)
-        rows = restrict(base)
+        current = restrict(rows)
         if changes:
-            logged = union_all(self._load(_CHANGES, v).withColumn("_version", F.lit(v)) for v in changes)
-            latest = restrict(logged)
-            if len(changes) > 1:
-                latest = latest_per_key(latest, self.keys, ["_version"])
-            untouched = rows.join(logged.select(*self.keys), list(self.keys), "left_anti")
-            rows = untouched.unionByName(latest.where("NOT _removed").select(base.columns))
-        return rows.select(base.columns)
+            logged = restrict(union_all(self._load(_CHANGES, v).withColumn("_version", F.lit(v)) for v in changes))
+            latest = latest_per_key(logged, self.keys, ["_version"]) if len(changes) > 1 else logged
+            untouched = current.join(logged.select(*self.keys), list(self.keys), "left_anti")
+            current = untouched.unionByName(latest.where("NOT _removed").select(rows.columns))
+        return current.select(rows.columns)
 
     def replace(self, version: int, rows: DataFrame) -> None:
-        """Commit ``rows`` as the whole table, unless this version is committed already."""
+        """Commit ``rows`` as the whole table, unless done already. Columns that they lack read as null."""
         self._commit(_WHOLE, version, rows)
 
     def upsert(self, version: int, rows: DataFrame, removed: DataFrame | None = None) -> None:
@@ -71,7 +72,7 @@ class KeyedTable:
 
     def _commit(self, kind: str, version: int, rows: DataFrame) -> None:
         if version not in self._versions(kind):
-            rows.write.mode("overwrite").parquet(f"{self.path}/{kind}/{version}")
+            rows.sortWithinPartitions(self.keys[0]).write.mode("overwrite").parquet(f"{self.path}/{kind}/{version}")
 
     def _load(self, kind: str, version: int) -> DataFrame:
         schema = self.schema if kind == _WHOLE else f"{self.schema}, _removed boolean"

@@ -13,7 +13,7 @@ from pyspark.sql.types import DoubleType, StructField, StructType
 from fieldclock.functions import parsing
 from fieldclock.functions.stats import finite
 from fieldclock.sources.schemas import TABLES
-from fieldclock.sources.workspace import path_exists
+from fieldclock.sources.workspace import claim_output, path_exists
 
 # A backlog is worked off in batches of about this size.
 MAX_BYTES_PER_BATCH = 64 * 2**30
@@ -78,8 +78,8 @@ def missing_as_null(rows: DataFrame) -> DataFrame:
 
 
 def write_table(rows: DataFrame, folder: str, name: str) -> DataFrame:
-    """Write ``rows`` as the table ``folder/name`` in place of any earlier one, and return it as stored."""
-    path = f"{folder}/{name}"
+    """Write ``rows`` as the table ``folder/name`` in place of an earlier run's, and return it as stored."""
+    path = claim_output(rows.sparkSession, folder, name)
     rows.write.mode("overwrite").parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
@@ -96,11 +96,11 @@ def local_table(spark: SparkSession, rows: Iterable[Sequence], schema: str | Str
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
 
 
-def write_json(spark: SparkSession, document: dict, path: str) -> None:
+def write_json(spark: SparkSession, document: dict, folder: str, name: str) -> None:
     """Store a small document on any file system that Spark can write to."""
     line = local_table(spark, [(json.dumps(document),)], "value string")
-    line.write.mode("overwrite").text(path)
+    line.write.mode("overwrite").text(claim_output(spark, folder, name))
 
 
-def read_json(spark: SparkSession, path: str) -> dict:
-    return json.loads(spark.read.text(path).first().value)
+def read_json(spark: SparkSession, folder: str, name: str) -> dict:
+    return json.loads(spark.read.text(f"{folder}/{name}").first().value)

@@ -1,4 +1,4 @@
-"""Intermediate results in the cluster's shared folder, where they outlive any executor."""
+"""Where results go. Intermediate ones lie in the cluster's shared folder and outlive any executor."""
 
 import tempfile
 import uuid
@@ -33,6 +33,16 @@ def new_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark)}/fieldclock/{label}-{uuid.uuid4().hex}"
 
 
+def claim_output(spark: SparkSession, folder: str, name: str) -> str:
+    """Mark ``folder/name`` as an output that later runs may replace. Anyone else's data there is refused."""
+    file_system, marker = _resolve(spark, f"{folder}/.{name}.fieldclock")
+    if not file_system.exists(marker):
+        if path_exists(spark, f"{folder}/{name}"):
+            raise FileExistsError(f"{folder}/{name} was not written by fieldclock; choose another output folder.")
+        file_system.create(marker).close()
+    return f"{folder}/{name}"
+
+
 def path_exists(spark: SparkSession, location: str) -> bool:
     file_system, path = _resolve(spark, location)
     return file_system.exists(path)

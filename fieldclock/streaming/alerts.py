@@ -1,6 +1,6 @@
 """Live alerts for jobs that run well past their expected hours.
 
-Each job keeps an ``alerts`` table, which late rows may correct, and a table of ``notifications`` for
+Each stream keeps an ``alerts`` table, which late rows may correct, and a table of ``notifications`` for
 managers, to which a job is added once and for good.
 """
 
@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from fieldclock import domain
 from fieldclock.functions.times import HOUR, MINUTE, SECOND, add_micros, micros_between, timestamp_literal
 from fieldclock.operators.cleaning import jobs_with_expected_hours
-from fieldclock.operators.frames import join_sliced
+from fieldclock.operators.frames import join_sliced, near_keys
 from fieldclock.operators.geofence import job_fences, locate_pings
 from fieldclock.sources.keyed_table import KeyedTable
 from fieldclock.sources.tables import read_table, stream_table
@@ -41,7 +41,8 @@ def stream_overrun_alerts(
         raise ValueError("yellow_factor must not exceed red_factor.")
     output_dir = output_dir or new_folder(spark, "overrun-alerts")
     jobs = jobs_with_expected_hours(read_table(spark, data_dir, "jobs"))
-    fences = materialize(job_fences(jobs, read_table(spark, data_dir, "well_sites"), carry=["expected_hours"]))
+    all_fences = job_fences(jobs, read_table(spark, data_dir, "well_sites"), carry=["expected_hours"])
+    all_fences = materialize(all_fences.sortWithinPartitions("job_id"))
     schema = "job_id long, hour long, ping_time timestamp_ntz"
     on_site = KeyedTable(spark, f"{output_dir}/pings_on_site", schema, ["job_id", "hour", "ping_time"])
     alerts = KeyedTable(spark, f"{output_dir}/alerts", _ALERT_SCHEMA, _ALERT_KEY)
@@ -52,8 +53,9 @@ def stream_overrun_alerts(
         return F.min(F.when(elapsed > _allowed_seconds(factor), F.col("ping_time")))
 
     def apply_batch(pings: DataFrame, version: int) -> None:
+        fences = all_fences.where(near_keys(pings, "job_id"))
         arrived = materialize(locate_pings(pings, fences).where("is_inside").select(*on_site.keys).distinct())
-        moments = on_site.read(version, matching=arrived.select("job_id").distinct()).unionByName(arrived)
+        moments = on_site.read(before=version, matching=arrived.select("job_id").distinct()).unionByName(arrived)
         clocks = moments.groupBy("job_id").agg(F.min("ping_time").alias("clock_start")).join(fences, "job_id")
         crossings = materialize(
             join_sliced(moments, clocks, "job_id", "hour")
@@ -94,15 +96,15 @@ def stream_silent_job_alerts(
     deadlines = KeyedTable(spark, f"{output_dir}/deadlines", schema, _ALERT_KEY)
     alerts = KeyedTable(spark, f"{output_dir}/alerts", schema, _ALERT_KEY)
     notifications = KeyedTable(spark, f"{output_dir}/notifications", schema, ["job_id"])
-    clock = KeyedTable(spark, f"{output_dir}/clock", "received_at timestamp_ntz", [])
+    clock = KeyedTable(spark, f"{output_dir}/clock", "received_at timestamp_ntz", ["received_at"])
 
     def due_at(factor: float) -> Column:
         overrun = add_micros(F.col("clock_start"), F.ceil(_allowed_seconds(factor)) * SECOND)
         return F.greatest(overrun, add_micros(F.col("last_heard_at"), silence_minutes * MINUTE))
 
     def apply_batch(changed: DataFrame, version: int) -> None:
-        running = changed.where("is_running").join(jobs, "job_id")
-        upcoming = running.select(
+        running = changed.where("is_running")
+        upcoming = running.join(jobs.where(near_keys(running, "job_id")), "job_id").select(
             "job_id",
             "clock_start",
             "expected_hours",
@@ -113,10 +115,10 @@ def stream_silent_job_alerts(
         )
         still_open = F.col("complete_date").isNull() | (F.col("complete_date") > F.col("alert_time"))
         renewed = _one_row_per_level(upcoming).where(still_open).drop("complete_date")
-        unchanged = deadlines.read(version).join(changed, "job_id", "left_anti")
+        unchanged = deadlines.read(before=version).join(changed, "job_id", "left_anti")
         deadlines.replace(version, unchanged.unionByName(renewed))
 
-        arrivals = clock.read(version).unionByName(changed.select("received_at"))
+        arrivals = clock.read(before=version).unionByName(changed.select("received_at"))
         clock.replace(version, arrivals.agg(F.max("received_at").alias("received_at")))
         now = timestamp_literal(clock.read().first().received_at)
         alerts.replace(version, deadlines.read().where(F.col("alert_time") <= now))
@@ -153,5 +155,5 @@ def _one_row_per_level(jobs: DataFrame) -> DataFrame:
 
 def _notify(notifications: KeyedTable, version: int, alerts: DataFrame) -> None:
     red = alerts.where(F.col("alert_level") == "red")
-    notified = notifications.read(version, matching=red.select("job_id"))
+    notified = notifications.read(before=version, matching=red.select("job_id"))
     notifications.upsert(version, red.join(notified, "job_id", "left_anti"))

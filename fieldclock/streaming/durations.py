@@ -1,5 +1,8 @@
 """Running totals over the time log."""
 
+from collections.abc import Iterable, Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,6 +13,8 @@ from fieldclock.sources.tables import stream_table
 from fieldclock.sources.workspace import new_folder
 from fieldclock.streaming.runner import CATCH_UP, Pace, run_stream
 
+_INTERVAL = ("job_id", "worker_id", "start_time", "end_time")
+
 
 def stream_work_minutes(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, *, pace: Pace = CATCH_UP
@@ -22,14 +27,17 @@ def stream_work_minutes(
     schema = "job_id long, n_intervals long, n_open long, n_late long, work_minutes long"
     table = KeyedTable(spark, f"{output_dir}/durations", schema, ["job_id"])
 
+    on_time = micros_between(F.col("end_time"), F.col("received_at")) <= HOUR
+    arrivals = work_intervals(stream_table(spark, data_dir, "time_log", pace.files_per_batch))
+    copies = arrivals.select(*_INTERVAL, on_time.alias("on_time"))
+
     # A row proves that its interval exists, and perhaps that it came on time. Neither fact is ever taken
     # back, so each is deduplicated on its own and the order of the copies plays no part.
-    on_time = micros_between(F.col("end_time"), F.col("received_at")) <= HOUR
-    facts = F.when(on_time, F.lit(["exists", "on_time"])).otherwise(F.lit(["exists"]))
+    facts = F.when(F.col("on_time"), F.lit(["exists", "on_time"])).otherwise(F.lit(["exists"]))
     exists, is_open = F.col("fact") == "exists", F.col("end_time").isNull()
     totals = (
-        work_intervals(stream_table(spark, data_dir, "time_log", pace.files_per_batch))
-        .select("job_id", "worker_id", "start_time", "end_time", F.explode(facts).alias("fact"))
+        copies.mapInArrow(_thin_out, copies.schema)
+        .select(*_INTERVAL, F.explode(facts).alias("fact"))
         .dropDuplicates()
         .groupBy("job_id")
         .agg(
@@ -41,3 +49,9 @@ def stream_work_minutes(
     )
     run_stream(totals, lambda changed, version: table.upsert(version, changed), output_dir, pace, "update")
     return table.read()
+
+
+def _thin_out(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Drop repeats where they lie. A stream's ``dropDuplicates`` would send a flood of them to one task."""
+    for batch in batches:
+        yield from pa.table(batch).group_by(batch.schema.names, use_threads=False).aggregate([]).to_batches()

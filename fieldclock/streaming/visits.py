@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fieldclock.functions.times import timestamp_literal
+from fieldclock.operators.frames import near_keys
 from fieldclock.operators.geofence import job_fences, locate_pings
 from fieldclock.operators.intervals import merge_sessions
 from fieldclock.sources.keyed_table import KeyedTable
@@ -31,7 +32,7 @@ def stream_geofence_visits(
     """
     output_dir = output_dir or new_folder(spark, "visits")
     jobs, sites = read_table(spark, data_dir, "jobs"), read_table(spark, data_dir, "well_sites")
-    fences = materialize(job_fences(jobs, sites))
+    all_fences = materialize(job_fences(jobs, sites).sortWithinPartitions("job_id"))
     moment_key, visit_key = [*_VISITOR, "ping_time"], [*_VISITOR, "entered_at"]
     counted = KeyedTable(
         spark, f"{output_dir}/counted_pings", "job_id long, worker_id long, ping_time timestamp_ntz", moment_key
@@ -40,13 +41,14 @@ def stream_geofence_visits(
     visits = KeyedTable(spark, f"{output_dir}/visits", schema, visit_key)
 
     def apply_batch(pings: DataFrame, version: int) -> None:
+        fences = all_fences.where(near_keys(pings, "job_id"))
         inside = materialize(locate_pings(pings, fences).where("is_inside").select(moment_key).distinct())
         # Limiting both lookups to the batch's span of time lets Parquet skip older files.
         first, last = map(timestamp_literal, inside.agg(F.min("ping_time"), F.max("ping_time")).first())
         gap = timedelta(minutes=gap_minutes)
-        repeats = counted.read(version, matching=inside).where(F.col("ping_time").between(first, last))
+        repeats = counted.read(before=version, matching=inside).where(F.col("ping_time").between(first, last))
         fresh = materialize(inside.join(repeats, moment_key, "left_anti"))
-        nearby = visits.read(version, matching=fresh.select(_VISITOR).distinct()).where(
+        nearby = visits.read(before=version, matching=fresh.select(_VISITOR).distinct()).where(
             (F.col("last_seen_at") > first - gap) & (F.col("entered_at") < last + gap)
         )
         nearby = materialize(nearby)

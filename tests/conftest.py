@@ -10,6 +10,7 @@ def spark():
     # The test rows start on the day this zone moves its clocks, which must not affect any result.
     settings = {
         "spark.sql.shuffle.partitions": "8",
+        "spark.sql.ui.explainMode": "simple",
         "spark.sql.session.timeZone": "America/Denver",
         "spark.driver.memory": "6g",
     }

@@ -105,4 +105,4 @@ def test_the_command_line_passes_options_and_stores_the_result(spark, awkward, t
 
 def test_the_command_line_runs_streams(spark, awkward, tmp_path):
     cli.main(["stream_work_minutes", awkward, "--files-per-batch", "1", "--output-dir", str(tmp_path)], spark)
-    assert {path.name for path in tmp_path.iterdir()} == {"checkpoint", "durations", "result"}
+    assert {path.name for path in tmp_path.iterdir() if path.is_dir()} == {"checkpoint", "durations", "result"}

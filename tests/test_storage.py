@@ -4,9 +4,10 @@ from pathlib import Path
 
 import pytest
 
+from fieldclock.operators.frames import near_keys
 from fieldclock.sources import workspace
 from fieldclock.sources.keyed_table import KeyedTable
-from fieldclock.sources.tables import local_table
+from fieldclock.sources.tables import local_table, write_table
 
 SCHEMA = "key int, value string"
 
@@ -55,3 +56,19 @@ def test_only_a_small_lookup_is_broadcast(spark):
     heavy = workspace.lookup_table(spark.range(2).selectExpr(f"repeat('x', {workspace.MAX_SUMMARY_BYTES}) AS text"))
     assert [bool(rows.inputFiles()) for rows in (small, long, heavy)] == [False, True, True]
     assert long.count() == workspace.MAX_SUMMARY_ROWS + 1
+
+
+def test_key_ranges_cover_the_keys_and_leave_out_the_gaps(spark):
+    keys = [-(2**63), 1000, 2**62, 2**62 + 2, 2**63 - 1]
+    stored = local_table(spark, [(key,) for key in [*keys, 0, 1001, 2**61, 2**62 + 1]], "key long")
+    is_near = near_keys(local_table(spark, [(key,) for key in [*keys, None]], "key long"), "key")
+    assert {row.key for row in stored.where(is_near).collect()} == {*keys, 2**62 + 1}
+
+
+def test_only_an_earlier_output_is_replaced(spark, tmp_path):
+    write_table(spark.range(5), str(tmp_path), "ours")
+    assert write_table(spark.range(2), str(tmp_path), "ours").count() == 2
+    (tmp_path / "theirs").write_text("keep")
+    with pytest.raises(FileExistsError):
+        write_table(spark.range(2), str(tmp_path), "theirs")
+    assert (tmp_path / "theirs").read_text() == "keep"

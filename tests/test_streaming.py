@@ -1,6 +1,9 @@
 """Streams must reach the same tables however their input is cut up, repeated or interrupted."""
 
+import os
 import random
+import time
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import replace
 from functools import partial
 
@@ -128,6 +131,22 @@ def test_extracts_stream_from_a_plain_folder(spark, tmp_path):
         assert result.select("job_id", "work_time", "n_versions").collect() == [(5, hours, n_files)]
 
 
+def test_a_polling_stream_runs_until_it_is_stopped(spark, tmp_path):
+    data_dir = write_tables(tmp_path / "in", time_log=[interval(1, 0, 10)])
+    staged = write_tables(tmp_path / "staged", time_log=[interval(1, 0, 10), interval(1, 20, 25, received_at=at(86))])
+    with ThreadPoolExecutor(1) as pool:
+        result = pool.submit(durations.stream_work_minutes, spark, data_dir, pace=Pace(poll_seconds=0.2))
+        while not (spark.streams.active or result.done()):
+            time.sleep(0.1)
+        for query in spark.streams.active:
+            query.processAllAvailable()
+            os.link(f"{staged}/time_log.parquet/part-0000.parquet", f"{data_dir}/time_log.parquet/later.parquet")
+            time.sleep(1)
+            query.processAllAvailable()
+            query.stop()
+        assert result.result().collect() == [(1, 2, 0, 1, 15)]
+
+
 def test_a_late_ping_unites_two_visits(spark, tmp_path):
     pings = [ping(1, 1430), ping(1, 1445), ping(1, 1450, inside=False), ping(1, 1455)]
     data_dir = write_tables(tmp_path / "in", jobs=[job(1)], well_sites=[site()], gps_pings=pings)

@@ -81,7 +81,7 @@ def test_training_job_reports_and_stores_what_it_fitted(spark, supplied, scored,
     assert len(stored) == len(slickline_test)
     assert stored.again.equals(stored.forest_hours)
     assert stored.forest_residual.equals(stored.work_time - stored.forest_hours)
-    scaling = read_json(spark, f"{output}/slickline_forest/description")["scaling"]
+    scaling = read_json(spark, f"{output}/slickline_forest", "description")["scaling"]
     assert len(scaling["mean"]) == len(scaling["scale"]) == forest.encoding.width
 
 
