@@ -65,7 +65,7 @@ class Grove(NamedTuple):
         return total
 
 
-class Tally(NamedTuple):
+class Entries(NamedTuple):
     """Training rows as counts: ``n_rows[i]`` rows of cell ``cell[i]`` have the label ``label[i]``."""
 
     cells: np.ndarray
@@ -79,26 +79,26 @@ class Tally(NamedTuple):
 
 
 def bag(
-    layout: Layout, tally: Tally, settings: ForestSettings, n_trees: int, rng: np.random.Generator
+    layout: Layout, entries: Entries, settings: ForestSettings, n_trees: int, rng: np.random.Generator
 ) -> Iterator[Grove]:
     """Some trees of a forest. A multinomial draw from the counts is a bootstrap sample of the rows."""
-    n, together = tally.n_rows.sum(), max(1, _CELLS_PER_GROVE // tally.cells.shape[1])
+    n, together = entries.n_rows.sum(), max(1, _CELLS_PER_GROVE // entries.cells.shape[1])
     for done in range(0, n_trees, together):
         size = min(together, n_trees - done)
-        samples = rng.multinomial(n, tally.n_rows / n, size) if settings.bootstrap else [tally.n_rows] * size
-        counts, sums = np.stack([tally.by_cell(sample) for sample in samples], axis=1)
-        yield _grow(layout, tally.cells, counts, sums, settings, rng)
+        samples = rng.multinomial(n, entries.n_rows / n, size) if settings.bootstrap else [entries.n_rows] * size
+        counts, sums = np.stack([entries.by_cell(sample) for sample in samples], axis=1)
+        yield _grow(layout, entries.cells, counts, sums, settings, rng)
 
 
-def boost(layout: Layout, tally: Tally, settings: BoostingSettings, rng: np.random.Generator) -> Iterator[Grove]:
+def boost(layout: Layout, entries: Entries, settings: BoostingSettings, rng: np.random.Generator) -> Iterator[Grove]:
     """A single leaf that holds the mean, followed by the shrunken trees."""
-    counts, residuals = tally.by_cell(tally.n_rows)[:, None]
+    counts, residuals = entries.by_cell(entries.n_rows)[:, None]
     mean = residuals.sum() / counts.sum()
     grove = Grove(1, np.array([LEAF]), np.array([mean]), np.zeros(layout.n_features))
     yield grove
     for _ in range(settings.n_trees):
-        residuals = residuals - counts * grove.predict(layout, tally.cells)
-        grove = _grow(layout, tally.cells, counts, residuals, settings, rng)
+        residuals = residuals - counts * grove.predict(layout, entries.cells)
+        grove = _grow(layout, entries.cells, counts, residuals, settings, rng)
         grove = grove._replace(values=grove.values * settings.learning_rate)
         yield grove
 

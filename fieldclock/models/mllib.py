@@ -1,6 +1,6 @@
 """The same models trained by MLlib, for features too many or too varied to be reduced first.
 
-MLlib passes over the rows once per iteration or tree level, so it is slower but has no limit of size. Its
+MLlib passes over the rows once per iteration or tree level, so it is slower but needs no reduction. Its
 trees differ a little: they are at most 30 deep and have no minimum for a split, and boosting starts from a
 full first tree instead of the mean.
 """
@@ -9,7 +9,7 @@ import math
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.ml import Estimator, PipelineModel
+from pyspark.ml import Estimator, Pipeline, PipelineModel
 from pyspark.ml.regression import GBTRegressor, LinearRegression, RandomForestRegressor
 from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame, SparkSession
@@ -24,9 +24,8 @@ from fieldclock.sources.workspace import claim_output, shared_folder
 MAX_DEPTH = 30
 
 
-def tree_estimator(settings: TreeSettings, label: str, n_bins: int) -> Estimator:
+def tree_estimator(settings: TreeSettings, n_bins: int) -> Estimator:
     shared = {
-        "labelCol": label,
         "featureSubsetStrategy": settings.max_features,
         "maxDepth": MAX_DEPTH if settings.max_depth is None else min(settings.max_depth, MAX_DEPTH),
         "minInstancesPerNode": settings.min_leaf,
@@ -51,21 +50,21 @@ def fit_linear(data: TrainingData, settings: LinearSettings) -> LinearModel:
 
 
 @dataclass(frozen=True)
-class MllibTreeModel:
-    """An MLlib forest or boosted ensemble behind the interface of the other models."""
+class MllibModel:
+    """Any fitted MLlib regressor behind the interface of the other models."""
 
     spark: SparkSession
     encoding: Encoding
     pipeline: PipelineModel
 
     @classmethod
-    def fit(cls, data: TrainingData, settings: TreeSettings) -> "MllibTreeModel":
+    def fit(cls, data: TrainingData, estimator: Estimator) -> "MllibModel":
+        """``estimator`` must keep MLlib's default column names."""
         context = data.spark.sparkContext
         if context.getCheckpointDir() is None:
             context.setCheckpointDir(shared_folder(data.spark))
-        vectors = data.encoding.with_vector(data.train)
-        fitted = tree_estimator(settings, data.label, data.n_bins).fit(vectors)
-        return cls(data.spark, data.encoding, PipelineModel([fitted]))
+        vectors = data.encoding.with_vector(data.train).select("features", F.col(data.label).alias("label"))
+        return cls(data.spark, data.encoding, Pipeline(stages=[estimator]).fit(vectors))
 
     def transform(self, rows: DataFrame, column: str) -> DataFrame:
         """Add the prediction; it is null where a numeric feature is."""
@@ -83,5 +82,5 @@ class MllibTreeModel:
         return {}
 
     @classmethod
-    def load(cls, spark: SparkSession, path: str, encoding: Encoding, details: dict) -> "MllibTreeModel":
+    def load(cls, spark: SparkSession, path: str, encoding: Encoding, details: dict) -> "MllibModel":
         return cls(spark, encoding, PipelineModel.read().session(spark).load(f"{path}/pipeline"))

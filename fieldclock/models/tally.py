@@ -1,0 +1,119 @@
+"""Training rows reduced to counts per cell, a cell being a combination of binned feature values.
+
+The number of cells is bounded by the bins and levels, not by the number of jobs, and it is checked.
+"""
+
+import math
+from collections.abc import Sequence
+from dataclasses import dataclass
+
+import numpy as np
+import pyarrow as pa
+from pyspark.ml.feature import Bucketizer
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from fieldclock.functions import stats
+from fieldclock.models import growing
+from fieldclock.models.data import TrainingData
+from fieldclock.models.settings import ForestSettings, TreeSettings
+from fieldclock.operators.encoding import Encoding
+from fieldclock.sources.workspace import materialize
+
+# The most counts that a task is given, some 60 MB.
+MAX_TASK_ENTRIES = 2_000_000
+_LABEL_BANDS = (16, 4, 1)
+
+
+@dataclass(frozen=True)
+class Grid:
+    """Maps rows to cells by an encoding and the bin edges of its numeric features."""
+
+    encoding: Encoding
+    edges: dict[str, list[float]]
+
+    @property
+    def columns(self) -> list[str]:
+        return [f"_{name}_slot" for name in (*self.encoding.numeric, *self.encoding.levels)]
+
+    @property
+    def schema(self) -> str:
+        return ", ".join(f"{name} int" for name in self.columns)
+
+    @property
+    def layout(self) -> growing.Layout:
+        n_bins = [len(self.edges[name]) + 1 for name in self.encoding.numeric]
+        return growing.Layout(n_bins, [len(levels) for levels in self.encoding.levels.values()])
+
+    def with_slots(self, rows: DataFrame) -> DataFrame:
+        """Add :attr:`columns`. The slot of a missing number is null."""
+        first = 0
+        for name, slot in zip(self.encoding.numeric, self.columns):
+            if self.edges[name]:
+                splits = [-math.inf, *self.edges[name], math.inf]
+                rows = Bucketizer(splits=splits, inputCol=name, outputCol=slot).transform(rows)
+            else:
+                rows = rows.withColumn(slot, F.when(F.col(name).isNotNull(), 0))
+            rows = rows.withColumn(slot, F.col(slot).cast("int") + first)
+            first += len(self.edges[name]) + 1
+        n_numeric, no_level = len(self.encoding.numeric), F.lit(self.layout.n_slots - 1)
+        level_slots = {
+            slot: F.coalesce(F.col(position) + (first - n_numeric), no_level)
+            for slot, position in zip(self.columns[n_numeric:], self.encoding.position_columns, strict=True)
+        }
+        return self.encoding.with_positions(rows).withColumns(level_slots).drop(*self.encoding.position_columns)
+
+    def to_array(self, table: pa.Table) -> np.ndarray:
+        return np.array([table[name].to_numpy() for name in self.columns], dtype=np.intp)
+
+
+@dataclass(frozen=True)
+class Tally:
+    """``counts`` has at most ``n_entries`` rows: ``n_rows`` per cell, ``label`` and perhaps ``fold_no``."""
+
+    grid: Grid
+    counts: DataFrame
+    n_entries: int
+
+    @classmethod
+    def of(cls, data: TrainingData) -> "Tally":
+        """Count the training rows, once for all models of ``data``."""
+
+        def count_rows() -> Tally:
+            grid, label = Grid(data.encoding, data.bin_edges()), F.col(data.label).cast("double").alias("label")
+            by_cell = grid.with_slots(data.train).groupBy("fold_no", *grid.columns, label)
+            counts = materialize(by_cell.agg(F.count("*").alias("n_rows")))
+            return cls(grid, counts, counts.count())
+
+        return data.summary("tally", count_rows)
+
+    def condensed(self, candidates: Sequence[TreeSettings], by_fold: bool = False) -> "Tally | None":
+        """What a task needs to grow ``candidates``, or None if there are too many cells for one.
+
+        Trees need only each cell's size and mean. Resampling also tells its labels apart; if they are too
+        many, similar ones are pooled, which keeps every size and mean and only makes the samples vary less.
+        """
+        keys = ["fold_no", *self.grid.columns] if by_fold else self.grid.columns
+        resamples = any(isinstance(settings, ForestSettings) and settings.bootstrap for settings in candidates)
+        for n_bands in (None, *_LABEL_BANDS) if resamples else (1,):
+            counts = self._pool_labels(keys, n_bands)
+            n_entries = self.n_entries if self.n_entries <= MAX_TASK_ENTRIES else counts.count()
+            if n_entries <= MAX_TASK_ENTRIES:
+                return Tally(self.grid, counts, n_entries)
+        return None
+
+    def _pool_labels(self, keys: Sequence[str], n_bands: int | None) -> DataFrame:
+        label, n_rows = F.col("label"), F.sum("n_rows").alias("n_rows")
+        if n_bands is None:
+            return self.counts.groupBy(*keys, label).agg(n_rows)
+        band = F.lit(0)
+        if n_bands > 1:
+            for edge in self.counts.approxQuantile("label", [i / n_bands for i in range(1, n_bands)], 0.01):
+                band += (label > edge).cast("int")
+        pools = self.counts.groupBy(*keys, band.alias("band"))
+        return pools.agg(mean_over_rows(label).alias("label"), n_rows).drop("band")
+
+
+def mean_over_rows(value: Column) -> Column:
+    """Aggregate: the mean over the rows that a tally's entries stand for."""
+    return stats.ratio_of_sums(F.col("n_rows") * value, F.col("n_rows"))

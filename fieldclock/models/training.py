@@ -4,6 +4,7 @@ from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass, replace
 from typing import get_args
 
+from pyspark.ml import Estimator
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,6 +13,7 @@ from fieldclock.models import mllib, trees
 from fieldclock.models.data import TrainingData
 from fieldclock.models.linear import LinearModel
 from fieldclock.models.settings import LinearSettings, Settings, TreeSettings
+from fieldclock.models.tally import Tally
 from fieldclock.operators.encoding import Encoding
 from fieldclock.session import map_concurrently
 from fieldclock.sources.tables import local_table, read_json, write_json
@@ -36,21 +38,26 @@ class UntrainedModel:
         return cls(encoding)
 
 
-Model = LinearModel | trees.TreeModel | mllib.MllibTreeModel | UntrainedModel
+Model = LinearModel | trees.TreeModel | mllib.MllibModel | UntrainedModel
 
 
-def fit(data: TrainingData, settings: Settings) -> Model:
-    """Fit a model on the training rows. ``model.transform(rows, column)`` adds its predictions."""
-    is_linear = isinstance(settings, LinearSettings)
-    if is_linear and not data.is_wide:
+def fit(data: TrainingData, settings: Settings | Estimator) -> Model:
+    """Fit one of the library's models, or any MLlib regressor, on the training rows.
+
+    ``model.transform(rows, column)`` adds its predictions.
+    """
+    if isinstance(settings, LinearSettings) and not data.is_wide:
         if moments := data.train_moments():
             return LinearModel.solve(data.encoding, moments, settings.penalty)
-    elif data.fold_sizes():
-        if is_linear:
-            return mllib.fit_linear(data, settings)
-        learner = trees.TreeModel if trees.tally_fits_in_task(data, [settings]) else mllib.MllibTreeModel
-        return learner.fit(data, settings)
-    return UntrainedModel(data.encoding)
+    if not data.fold_sizes():
+        return UntrainedModel(data.encoding)
+    if isinstance(settings, LinearSettings):
+        return mllib.fit_linear(data, settings)
+    if isinstance(settings, Estimator):
+        return mllib.MllibModel.fit(data, settings)
+    if tally := _tally_for(data, [settings]):
+        return trees.TreeModel.fit(tally, settings)
+    return mllib.MllibModel.fit(data, mllib.tree_estimator(settings, data.n_bins))
 
 
 def fit_all(data: TrainingData, settings: Mapping[str, Settings]) -> dict[str, Model]:
@@ -66,7 +73,7 @@ def score_all(rows: DataFrame, models: Mapping[str, Model]) -> DataFrame:
     return rows
 
 
-def cross_validate(data: TrainingData, candidates: Sequence[Settings]) -> DataFrame:
+def cross_validate(data: TrainingData, candidates: Sequence[Settings | Estimator]) -> DataFrame:
     """``rmse`` and ``r2`` per ``candidate_no``, from 1, and ``fold_no``, each fold predicted by the others.
 
     Features are scaled and binned once, on all training rows. With fewer than two folds there are no rows.
@@ -74,9 +81,8 @@ def cross_validate(data: TrainingData, candidates: Sequence[Settings]) -> DataFr
     folds = list(data.fold_sizes())
     if len(folds) < 2:
         return local_table(data.spark, [], _ERROR_SCHEMA)
-    are_trees = all(isinstance(settings, TreeSettings) for settings in candidates)
-    if are_trees and trees.tally_fits_in_task(data, candidates, by_fold=True):
-        return trees.fold_errors(data, candidates)
+    if tally := _tally_for(data, candidates, by_fold=True):
+        return trees.fold_errors(trees.held_out_predictions(tally, candidates, folds), Tally.of(data))
 
     def evaluate(trial: tuple[int, int]) -> tuple:
         candidate_no, fold = trial
@@ -116,7 +122,13 @@ def load_model(spark: SparkSession, path: str) -> Model:
     return kind.load(spark, path, Encoding(**document["encoding"]), document["details"])
 
 
-def _fold_error(data: TrainingData, settings: Settings, fold: int) -> tuple[float, float | None]:
+def _tally_for(data: TrainingData, candidates: Sequence[Settings | Estimator], by_fold: bool = False) -> Tally | None:
+    if all(isinstance(settings, TreeSettings) for settings in candidates):
+        return Tally.of(data).condensed(candidates, by_fold)
+    return None
+
+
+def _fold_error(data: TrainingData, settings: Settings | Estimator, fold: int) -> tuple[float, float | None]:
     if isinstance(settings, LinearSettings) and not data.is_wide:
         scale, held_out = data.train_moments().scale, data.moments()[fold]
         rmse = LinearModel.solve(data.encoding, data.train_moments(fold), settings.penalty, scale).rmse(held_out)

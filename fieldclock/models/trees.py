@@ -1,84 +1,39 @@
 """Forests and boosted trees as Spark jobs that pass over the rows equally often for any number of trees.
 
-Spark bins the features and counts the rows per cell. That tally is bounded by the number of bins and levels,
-not by the number of jobs, and its size is checked. It is shuffled to one task per block of trees, fold and
-candidate. The trees stay in a table; scoring evaluates them once per distinct cell and joins the result back
-to the rows.
+The tally is shuffled to one task per block of trees, fold and candidate. The trees stay in a table; scoring
+evaluates them once per distinct cell and joins the result back to the rows.
 """
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
 from fieldclock.functions import stats
 from fieldclock.models import growing
-from fieldclock.models.data import TrainingData
 from fieldclock.models.settings import ForestSettings, TreeSettings
+from fieldclock.models.tally import Grid, Tally, mean_over_rows
 from fieldclock.operators.encoding import Encoding
 from fieldclock.sources.tables import write_table
-from fieldclock.sources.workspace import materialize, materialize_and_count
+from fieldclock.sources.workspace import materialize
 
-# The largest tally that a task is given, and the most cells whose predictions are broadcast: some 60 MB.
-MAX_TALLY_ROWS = 2_000_000
-CELLS_PER_TASK = 200_000
 # A task grows this many trees of a forest, or fewer if their number times the tally's size passes the limit.
 MAX_TREES_PER_BLOCK = 80
 MAX_BLOCK_WORK = 16_000_000
+CELLS_PER_TASK = 200_000
+# Predictions for up to this many cells, some 50 MB, are broadcast.
+MAX_BROADCAST_CELLS = 1_000_000
 
 _GROVE_SCHEMA = (
     "block int, grove_no int, n_trees int, splits array<int>, values array<double>, importance array<double>"
 )
 
 
-@dataclass(frozen=True)
-class Grid:
-    """Maps rows to cells by an encoding and the bin edges of its numeric features."""
-
-    encoding: Encoding
-    edges: dict[str, list[float]]
-
-    @property
-    def columns(self) -> list[str]:
-        return [f"_{name}_slot" for name in (*self.encoding.numeric, *self.encoding.levels)]
-
-    @property
-    def schema(self) -> str:
-        return ", ".join(f"{name} int" for name in self.columns)
-
-    @property
-    def layout(self) -> growing.Layout:
-        n_bins = [len(self.edges[name]) + 1 for name in self.encoding.numeric]
-        return growing.Layout(n_bins, [len(levels) for levels in self.encoding.levels.values()])
-
-    def with_slots(self, rows: DataFrame) -> DataFrame:
-        """Add :attr:`columns`. The slot of a missing number is null."""
-        first = 0
-        for name, slot in zip(self.encoding.numeric, self.columns):
-            if self.edges[name]:
-                splits = [-math.inf, *self.edges[name], math.inf]
-                rows = Bucketizer(splits=splits, inputCol=name, outputCol=slot).transform(rows)
-            else:
-                rows = rows.withColumn(slot, F.when(F.col(name).isNotNull(), 0))
-            rows = rows.withColumn(slot, F.col(slot).cast("int") + first)
-            first += len(self.edges[name]) + 1
-        n_numeric, no_level = len(self.encoding.numeric), F.lit(self.layout.n_slots - 1)
-        level_slots = {
-            slot: F.coalesce(F.col(position) + (first - n_numeric), no_level)
-            for slot, position in zip(self.columns[n_numeric:], self.encoding.position_columns, strict=True)
-        }
-        return self.encoding.with_positions(rows).withColumns(level_slots).drop(*self.encoding.position_columns)
-
-    def to_array(self, table: pa.Table) -> np.ndarray:
-        return np.array([table[name].to_numpy() for name in self.columns], dtype=np.intp)
-
-
 class _Task(NamedTuple):
     """One block of one candidate's trees, grown on all folds but ``held_out``."""
 
@@ -96,11 +51,11 @@ class _Task(NamedTuple):
         slots = grid.to_array(table)
         opens_cell = np.append(True, np.diff(slots).any(axis=0))
         label, n_rows = table["label"].to_numpy(), table["n_rows_sum"].to_numpy()
-        tally = growing.Tally(slots.compress(opens_cell, axis=1), opens_cell.cumsum() - 1, label, n_rows)
+        entries = growing.Entries(slots.compress(opens_cell, axis=1), opens_cell.cumsum() - 1, label, n_rows)
         rng = np.random.default_rng([self.settings.seed, self.block])
         if isinstance(self.settings, ForestSettings):
-            return growing.bag(grid.layout, tally, self.settings, self.n_trees, rng)
-        return growing.boost(grid.layout, tally, self.settings, rng)
+            return growing.bag(grid.layout, entries, self.settings, self.n_trees, rng)
+        return growing.boost(grid.layout, entries, self.settings, rng)
 
 
 @dataclass(frozen=True)
@@ -113,9 +68,10 @@ class TreeModel:
     divisor: int
 
     @classmethod
-    def fit(cls, data: TrainingData, settings: TreeSettings) -> "TreeModel":
-        grid = _grid(data)
-        tasks = [_Task(1, settings, None, block, size) for block, size in enumerate(_block_sizes(data, settings))]
+    def fit(cls, tally: Tally, settings: TreeSettings) -> "TreeModel":
+        """Grow the trees from a tally that was condensed for ``settings``."""
+        grid = tally.grid
+        tasks = [_Task(1, settings, None, block, size) for block, size in enumerate(_block_sizes(tally, settings))]
 
         def grow(key: tuple, table: pa.Table) -> pa.Table:
             task = tasks[key[0].as_py()]
@@ -131,7 +87,7 @@ class TreeModel:
                 }
             )
 
-        groves = _deal(_task_input(data, [settings]), len(tasks)).applyInArrow(grow, _GROVE_SCHEMA)
+        groves = _deal(tally.counts, len(tasks)).applyInArrow(grow, _GROVE_SCHEMA)
         return cls(grid, materialize(groves), len(tasks), _divisor(settings))
 
     @property
@@ -142,7 +98,8 @@ class TreeModel:
         """Add the prediction; it is null where a numeric feature is."""
         grid, n_blocks = self.grid, self.n_blocks
         slotted = grid.with_slots(rows)
-        cells, n_cells = materialize_and_count(slotted.select(grid.columns).distinct().dropna())
+        cells = materialize(slotted.select(grid.columns).distinct().dropna())
+        n_cells = cells.count()
         n_shards = math.ceil(n_cells / CELLS_PER_TASK) or 1
 
         def score(groves: pa.Table, shard: pa.Table) -> pa.Table:
@@ -165,7 +122,7 @@ class TreeModel:
             .groupBy(grid.columns)
             .agg((total / self.divisor).alias(column))
         )
-        lookup = F.broadcast(predictions) if n_cells <= MAX_TALLY_ROWS else predictions
+        lookup = F.broadcast(predictions) if n_cells <= MAX_BROADCAST_CELLS else predictions
         return slotted.join(lookup, grid.columns, "left").drop(*grid.columns)
 
     def importances(self) -> np.ndarray:
@@ -185,25 +142,17 @@ class TreeModel:
         return cls(Grid(encoding, details["edges"]), groves, details["n_blocks"], details["divisor"])
 
 
-def tally_fits_in_task(data: TrainingData, candidates: Sequence[TreeSettings], by_fold: bool = False) -> bool:
-    if data.is_wide:
-        return False
-    _, n_entries = _tally(data)
-    return n_entries <= MAX_TALLY_ROWS or _task_input(data, candidates, by_fold).count() <= MAX_TALLY_ROWS
-
-
-def fold_errors(data: TrainingData, candidates: Sequence[TreeSettings]) -> DataFrame:
-    """``rmse`` and ``r2`` of every candidate on every fold, in one job in which no tree leaves its task."""
-    grid = _grid(data)
+def held_out_predictions(tally: Tally, candidates: Sequence[TreeSettings], folds: Iterable[int]) -> DataFrame:
+    """What each candidate predicts for the cells of each fold, in one job in which no tree leaves its task."""
+    grid, keys = tally.grid, ["fold_no", *tally.grid.columns]
     tasks = [
         _Task(candidate_no, settings, fold, block, size)
+        for fold in folds
         for candidate_no, settings in enumerate(candidates, start=1)
-        for fold in data.fold_sizes()
-        for block, size in enumerate(_block_sizes(data, settings))
+        for block, size in enumerate(_block_sizes(tally, settings))
     ]
-    keys = ["fold_no", *grid.columns]
 
-    def predict_held_out(key: tuple, table: pa.Table) -> pa.Table:
+    def predict(key: tuple, table: pa.Table) -> pa.Table:
         task = tasks[key[0].as_py()]
         is_held_out = table["fold_no"].to_numpy() == task.held_out
         cells = table.filter(is_held_out).group_by(keys, use_threads=False).aggregate([])
@@ -212,64 +161,37 @@ def fold_errors(data: TrainingData, candidates: Sequence[TreeSettings]) -> DataF
         numbered = cells.append_column("candidate_no", [np.full(len(total), task.candidate_no, np.int32)])
         return numbered.append_column("part", [total / _divisor(task.settings)])
 
-    predictions = (
-        _deal(_task_input(data, candidates, by_fold=True), len(tasks))
-        .applyInArrow(predict_held_out, f"fold_no int, {grid.schema}, candidate_no int, part double")
+    return (
+        _deal(tally.counts, len(tasks))
+        .applyInArrow(predict, f"fold_no int, {grid.schema}, candidate_no int, part double")
         .groupBy("candidate_no", *keys)
         .agg(F.sum("part").alias("predicted"))
     )
-    tally, _ = _tally(data)
+
+
+def fold_errors(predictions: DataFrame, full: Tally) -> DataFrame:
+    """``rmse`` and ``r2`` of :func:`held_out_predictions`, against the tally with all its labels."""
     label = F.col("label")
-    mse = _mean_over_rows((label - F.col("predicted")) ** 2)
-    variance = F.when(stats.varies(label), _mean_over_rows(label**2) - _mean_over_rows(label) ** 2)
+    mse = mean_over_rows((label - F.col("predicted")) ** 2)
+    variance = F.when(stats.varies(label), mean_over_rows(label**2) - mean_over_rows(label) ** 2)
     return (
-        predictions.join(tally, keys)
+        predictions.join(full.counts, ["fold_no", *full.grid.columns])
         .groupBy("candidate_no", "fold_no")
         .agg(F.sqrt(mse).alias("rmse"), (1 - F.try_divide(mse, variance)).alias("r2"))
     )
 
 
-def _grid(data: TrainingData) -> Grid:
-    return Grid(data.encoding, data.bin_edges())
-
-
-def _tally(data: TrainingData) -> tuple[DataFrame, int]:
-    """The number of training rows per fold, cell and label, and the size of that table."""
-
-    def count_rows() -> tuple[DataFrame, int]:
-        grid, label = _grid(data), F.col(data.label).cast("double").alias("label")
-        by_cell = grid.with_slots(data.train).groupBy("fold_no", *grid.columns, label)
-        return materialize_and_count(by_cell.agg(F.count("*").alias("n_rows")))
-
-    return data.summary("tally", count_rows)
-
-
-def _task_input(data: TrainingData, candidates: Sequence[TreeSettings], by_fold: bool = False) -> DataFrame:
-    """The tally with no more detail than needed. Only resampling has to tell a cell's labels apart."""
-    tally, _ = _tally(data)
-    keys = ["fold_no", *_grid(data).columns] if by_fold else _grid(data).columns
-    n_rows = F.sum("n_rows").alias("n_rows")
-    if any(isinstance(settings, ForestSettings) and settings.bootstrap for settings in candidates):
-        return tally.groupBy(*keys, "label").agg(n_rows)
-    return tally.groupBy(*keys).agg(_mean_over_rows(F.col("label")).alias("label"), n_rows)
-
-
-def _mean_over_rows(value: Column) -> Column:
-    return stats.ratio_of_sums(F.col("n_rows") * value, F.col("n_rows"))
-
-
 def _deal(rows: DataFrame, n_tasks: int, tasks: Column | None = None) -> GroupedData:
     """Give each row to the ``tasks`` it lists, by default all, with a partition for every task."""
     tasks = F.sequence(F.lit(0), F.lit(n_tasks - 1)) if tasks is None else tasks
     return rows.withColumn("task", F.explode(tasks)).repartitionById(n_tasks, F.col("task")).groupBy("task")
 
 
-def _block_sizes(data: TrainingData, settings: TreeSettings) -> list[int]:
+def _block_sizes(tally: Tally, settings: TreeSettings) -> list[int]:
     """The number of trees in each block. Boosted trees depend on one another and form a single block."""
     if not isinstance(settings, ForestSettings):
         return [settings.n_trees]
-    _, n_entries = _tally(data)
-    size = min(MAX_TREES_PER_BLOCK, MAX_BLOCK_WORK // min(n_entries, MAX_TALLY_ROWS))
+    size = min(MAX_TREES_PER_BLOCK, MAX_BLOCK_WORK // tally.n_entries)
     return [min(size, settings.n_trees - done) for done in range(0, settings.n_trees, size)]
 
 

@@ -43,7 +43,7 @@ def with_reach(intervals: DataFrame, key: str) -> DataFrame:
 def merge_sessions(spans: DataFrame, keys: Sequence[str], gap_minutes: float) -> DataFrame:
     """Unite spans (``start_time``, ``end_time``, ``n_points``) less than ``gap_minutes`` apart.
 
-    Each day is merged first. What is left lies a gap apart, so the calendar bounds the second step.
+    Each hour is merged first. What is left lies a gap apart, so the calendar bounds the second step.
     """
     if gap_minutes <= 0:
         raise ValueError("gap_minutes must be positive.")
@@ -64,8 +64,8 @@ def merge_sessions(spans: DataFrame, keys: Sequence[str], gap_minutes: float) ->
             .select(*keys, "start_time", "end_time", "n_points")
         )
 
-    daily = merge(spans.withColumn("_day", F.col("start_time").cast("date")), [*keys, "_day"])
-    return merge(daily, keys)
+    hourly = merge(spans.withColumn("_hour", hour_number(F.col("start_time"))), [*keys, "_hour"])
+    return merge(hourly, keys)
 
 
 def summarize_points(

@@ -13,10 +13,9 @@ from fieldclock.functions import sampling, stats
 from fieldclock.functions.times import month_start
 from fieldclock.models.data import TrainingData, with_split
 from fieldclock.models.linear import LinearModel
-from fieldclock.models.mllib import MllibTreeModel
+from fieldclock.models.mllib import tree_estimator
 from fieldclock.models.settings import ForestSettings, LinearSettings
-from fieldclock.models.training import UntrainedModel, fit, fit_all, score_all
-from fieldclock.models.trees import TreeModel
+from fieldclock.models.training import fit, fit_all, score_all
 from fieldclock.operators.encoding import Encoding, FeatureSet
 from fieldclock.operators.frames import union_all
 from fieldclock.operators.moments import collect_moments
@@ -150,11 +149,10 @@ def compare_tree_learners(
     """
     data = load_cohort(spark, data_dir, SLICKLINE)
     settings = ForestSettings(n_trees=n_trees, max_depth=max_depth, min_leaf=SLICKLINE.forest.min_leaf)
-    learners = {"tally": TreeModel, "mllib": MllibTreeModel}
+    learners = {"tally": settings, "mllib": tree_estimator(settings, data.n_bins)}
 
     def evaluate(name: str) -> DataFrame:
-        model = learners[name].fit(data, settings) if data.fold_sizes() else UntrainedModel(data.encoding)
-        by_learner = model.transform(data.rows, "predicted").groupBy(F.lit(name).alias("learner"))
+        by_learner = fit(data, learners[name]).transform(data.rows, "predicted").groupBy(F.lit(name).alias("learner"))
         return by_learner.agg(*sampling.split_counts(), _test_rmse("predicted").alias("test_rmse"))
 
     return union_all(map_concurrently(spark, evaluate, learners))

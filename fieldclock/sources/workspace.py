@@ -69,11 +69,6 @@ def materialize(rows: DataFrame, session: SparkSession | None = None) -> DataFra
     return spark.read.schema(rows.schema).parquet(folder)
 
 
-def materialize_and_count(rows: DataFrame) -> tuple[DataFrame, int]:
-    stored = materialize(rows)
-    return stored, stored.count()
-
-
 def materialize_summary(rows: DataFrame) -> DataFrame:
     """Like :func:`materialize`, for an aggregate that is usually too small to be worth a write."""
     small = _inline_if_small(rows)
@@ -104,6 +99,7 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
 
 
 def _inline_if_small(rows: DataFrame) -> DataFrame | None:
+    """All of ``rows`` as a local relation, or None. One row beyond the limit is enough to tell."""
     head = rows.limit(MAX_SUMMARY_ROWS + 1).toArrow()
     if head.num_rows > MAX_SUMMARY_ROWS or head.nbytes > MAX_SUMMARY_BYTES:
         return None

@@ -6,13 +6,14 @@ from dataclasses import replace
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.ml.regression import LinearRegression
 from pyspark.sql import functions as F
 from pytest import approx
 
 from fieldclock.models import data as data_module
-from fieldclock.models import growing, trees
+from fieldclock.models import growing, tally, trees
 from fieldclock.models.data import TrainingData, with_split
-from fieldclock.models.mllib import MllibTreeModel
+from fieldclock.models.mllib import MllibModel
 from fieldclock.models.settings import BoostingSettings, ForestSettings, LinearSettings
 from fieldclock.models.training import cross_validate, fit, load_model, save_model
 from fieldclock.operators.encoding import FeatureSet
@@ -76,8 +77,8 @@ def test_rows_in_one_cell_count_one_by_one(spark):
 
 def test_bootstrap_samples_vary_as_samples_of_rows_do():
     labels, counts = np.array([0.0, 1.0]), np.array([75, 25])
-    tally = growing.Tally(np.zeros((1, 1), int), np.zeros(2, int), labels, counts)
-    (grove,) = growing.bag(growing.Layout([1], []), tally, ForestSettings(n_trees=1), 4000, np.random.default_rng(0))
+    entries = growing.Entries(np.zeros((1, 1), int), np.zeros(2, int), labels, counts)
+    (grove,) = growing.bag(growing.Layout([1], []), entries, ForestSettings(n_trees=1), 4000, np.random.default_rng(0))
     assert (grove.values.mean(), grove.values.std()) == approx((0.25, math.sqrt(0.25 * 0.75 / 100)), rel=0.03)
 
 
@@ -114,17 +115,17 @@ def test_cross_validation_equals_separate_fits(data, settings):
 @pytest.mark.parametrize(
     ("settings", "tally_limit"),
     [
-        (LinearSettings(0.05), trees.MAX_TALLY_ROWS),
-        (ForestSettings(n_trees=10), trees.MAX_TALLY_ROWS),
-        (BoostingSettings(n_trees=10, learning_rate=0.5, max_depth=3), trees.MAX_TALLY_ROWS),
+        (LinearSettings(0.05), tally.MAX_TASK_ENTRIES),
+        (ForestSettings(n_trees=10), tally.MAX_TASK_ENTRIES),
+        (BoostingSettings(n_trees=10, learning_rate=0.5, max_depth=3), tally.MAX_TASK_ENTRIES),
         (ForestSettings(n_trees=10), 0),
         (BoostingSettings(n_trees=10, learning_rate=0.5, max_depth=3), 0),
     ],
 )
 def test_every_kind_of_model_learns_and_survives_saving(spark, data, tmp_path, monkeypatch, settings, tally_limit):
-    monkeypatch.setattr(trees, "MAX_TALLY_ROWS", tally_limit)
+    monkeypatch.setattr(tally, "MAX_TASK_ENTRIES", tally_limit)
     model = fit(data, settings)
-    assert isinstance(model, MllibTreeModel) == (tally_limit == 0)
+    assert isinstance(model, MllibModel) == (tally_limit == 0)
     actual = to_pandas(data.test).sort_values("job_id").work_time
     assert (actual - predict(model, data.test)).pow(2).mean() < 0.8 * actual.var()
 
@@ -149,6 +150,25 @@ def test_mllib_fits_wide_encodings_to_the_same_model(data, monkeypatch, settings
         assert error.rmse == approx(expected_errors[fold].rmse, rel=0.02)
 
 
+def test_any_mllib_regressor_can_be_cross_validated(data):
+    errors = to_pandas(cross_validate(data.refolded(2), [LinearSettings(), LinearRegression(regParam=1e-9)]))
+    own, foreign = errors.pivot(index="candidate_no", columns="fold_no", values="rmse").to_numpy()
+    assert foreign == approx(own, rel=1e-5)
+
+
+@pytest.mark.parametrize("limit", [64, 16, 4])
+def test_too_many_labels_are_pooled_without_changing_a_cell(data, monkeypatch, limit):
+    data, settings = TrainingData.of(data.rows, FeatureSet((), ("kind",))), ForestSettings(n_trees=160)
+    monkeypatch.setattr(tally, "MAX_TASK_ENTRIES", limit)
+    full = tally.Tally.of(data)
+    pooled = full.condensed([settings])
+    assert limit / 4 < pooled.counts.count() <= limit
+    cell_figures = F.sum("n_rows"), tally.mean_over_rows(F.col("label")).alias("mean")
+    assert_same_rows(*(one.counts.groupBy(full.grid.columns).agg(*cell_figures) for one in (pooled, full)))
+    means = to_pandas(data.train).sort_values("job_id").groupby("kind").work_time.transform("mean")
+    assert predict(fit(data, settings), data.train) == approx(means, abs=0.05)
+
+
 def test_lasso_shrinks_by_the_penalty_and_shares_between_twins(spark):
     x = [1.0, 2.0, 3.0, 4.0]
     columns = {"x": x, "twin": [-7 * value for value in x], "constant": [0.1] * 4, "work_time": [2.0, 4.0, 6.0, 8.0]}
