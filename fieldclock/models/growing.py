@@ -157,9 +157,8 @@ class _Options(NamedTuple):
 
 def _split_options(layout: Layout, slots, node, counts, sums, size, mean, settings: TreeSettings) -> _Options:
     """Every allowed split that helps, from a histogram of the slots that occur in each node."""
-    occupied, entry = _distinct((slots + node * layout.n_slots).ravel(), len(size) * layout.n_slots)
+    occupied, n_rows, total = _histogram(slots + node * layout.n_slots, len(size) * layout.n_slots, counts, sums)
     node, slot = np.divmod(occupied, layout.n_slots)
-    n_rows, total = (np.bincount(entry, np.tile(amount, len(slots))) for amount in (counts, sums))
 
     # The bins of a numeric feature accumulate; each level is a feature of its own.
     opens_feature = _opens_run(node * layout.n_features + layout.feature[slot])
@@ -200,12 +199,12 @@ def _opens_run(values: np.ndarray) -> np.ndarray:
     return opens
 
 
-def _distinct(values: np.ndarray, limit: int) -> tuple[np.ndarray, np.ndarray]:
-    """The sorted distinct values, all below ``limit``, and each value's place among them."""
-    if limit > 64 * len(values):
-        return np.unique(values, return_inverse=True)
-    seen, place = np.zeros(limit, bool), np.empty(limit, np.int32)
-    seen[values] = True
-    distinct = np.flatnonzero(seen)
-    place[distinct] = np.arange(len(distinct))
-    return distinct, place[values]
+def _histogram(buckets: np.ndarray, n_buckets: int, counts: np.ndarray, sums: np.ndarray) -> tuple[np.ndarray, ...]:
+    """The occupied buckets in order, with their counts and sums. ``buckets`` has a row per column."""
+    amounts = [np.tile(amount, len(buckets)) for amount in (counts, sums)]
+    if n_buckets > 32 * buckets.size:
+        occupied, place = np.unique(buckets.ravel(), return_inverse=True)
+        return occupied, *(np.bincount(place, amount) for amount in amounts)
+    n_rows, total = (np.bincount(buckets.ravel(), amount) for amount in amounts)
+    occupied = np.flatnonzero(n_rows > 0)
+    return occupied, n_rows[occupied], total[occupied]

@@ -9,34 +9,65 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fieldclock.functions.times import MINUTE, epoch_micros, hour_number, micros_between
+from fieldclock.functions import stats
+from fieldclock.functions.times import MINUTE, epoch_micros, hour_number, micros_between, sum_micros
 from fieldclock.sources.workspace import materialize
 
 # Blocks of time are at most 2**36 microseconds, about 19 hours, wide.
 _MAX_BLOCK_BITS = 36
 
 
-def with_reach(intervals: DataFrame, key: str) -> DataFrame:
-    """Add ``reach``, the latest end among the key's earlier intervals, where it matters.
+def unite_intervals(intervals: DataFrame, key: str) -> DataFrame:
+    """Describe the union of each key's intervals of positive length.
 
-    Intervals are distinct pairs of ``start_time`` and ``end_time``, ordered by both. ``reach`` is null if
-    no earlier interval overlaps or touches this one.
+    Gives ``n_stretches`` (intervals that overlap or touch form one), their length ``net_micros``, the plain
+    sum ``gross_micros``, ``first_start``, ``last_end``, and ``has_overlap`` if two different intervals share
+    more than an instant.
+
+    An interval is judged in the hour in which it starts, and leaves a marker in the hour in which it ends.
+    So each hour knows all it needs, unless an earlier interval spans it whole; that is put right afterwards.
     """
-    sliced = intervals.withColumn("_hour", hour_number(F.col("start_time")))
-    earlier_hours = Window.partitionBy(key).orderBy("_hour").rowsBetween(Window.unboundedPreceding, -1)
-    carried = (
-        sliced.groupBy(key, "_hour")
-        .agg(F.max("end_time").alias("_end"))
-        .select(key, "_hour", F.max("_end").over(earlier_hours).alias("_carried"))
-        .where(hour_number(F.col("_carried")) >= F.col("_hour"))
+    start, end, reach = F.col("start_time"), F.col("end_time"), F.col("reach")
+    is_own_hour = F.col("hour") == hour_number(start)
+    starts = (
+        intervals.where(end > start)
+        .withColumn("hour", F.explode(F.array_distinct(F.array(hour_number(start), hour_number(end)))))
+        .withColumn("start_time", F.when(is_own_hour, start))
+        .groupBy(key, "hour", "start_time")
+        .agg(
+            F.max(end).alias("end_time"),
+            stats.varies(end).alias("has_overlap"),
+            sum_micros(micros_between(start, end)).alias("gross_micros"),
+        )
     )
-    in_hour = Window.partitionBy(key, "_hour").orderBy("start_time", "end_time")
-    reach = F.greatest("_carried", F.max("end_time").over(in_hour.rowsBetween(Window.unboundedPreceding, -1)))
+    earlier_starts = Window.partitionBy(key, "hour").orderBy(start).rowsBetween(Window.unboundedPreceding, -1)
+    hours = (
+        starts.withColumn("reach", F.max(end).over(earlier_starts))
+        .where(start.isNotNull())
+        .groupBy(key, "hour")
+        .agg(
+            F.count_if(reach.isNull() | (reach < start)).alias("n_stretches"),
+            sum_micros(micros_between(F.greatest(start, reach), F.greatest(end, reach))).alias("net_micros"),
+            F.sum("gross_micros").alias("gross_micros"),
+            F.min(start).alias("start_time"),
+            F.max(end).alias("end_time"),
+            (F.count_if(F.col("has_overlap") | (reach > start)) > 0).alias("has_overlap"),
+        )
+    )
+    earlier_hours = Window.partitionBy(key).orderBy("hour").rowsBetween(Window.unboundedPreceding, -1)
+    is_spanned = hour_number(reach) > F.col("hour")
+    beyond_reach = micros_between(reach, F.greatest(end, reach))
     return (
-        sliced.join(carried, [key, "_hour"], "left")
-        .withColumn("reach", reach)
-        .withColumn("reach", F.when(F.col("reach") >= F.col("start_time"), F.col("reach")))
-        .drop("_hour", "_carried")
+        hours.withColumn("reach", F.max(end).over(earlier_hours))
+        .groupBy(key)
+        .agg(
+            F.sum(F.when(is_spanned, 0).otherwise(F.col("n_stretches"))).alias("n_stretches"),
+            F.sum(F.when(is_spanned, beyond_reach).otherwise(F.col("net_micros"))).alias("net_micros"),
+            F.sum("gross_micros").alias("gross_micros"),
+            F.min(start).alias("first_start"),
+            F.max(end).alias("last_end"),
+            (F.count_if(is_spanned | F.col("has_overlap")) > 0).alias("has_overlap"),
+        )
     )
 
 

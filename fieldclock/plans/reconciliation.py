@@ -7,7 +7,7 @@ from fieldclock.domain import LOGGED_TIME_EQUIPMENT, TOLERANCE_HOURS
 from fieldclock.functions.times import interval_micros, month_start, sum_whole_minutes
 from fieldclock.operators.cleaning import has_recorded_hours
 from fieldclock.operators.durations import clock_minutes, log_summary, with_delta, work_intervals, work_minutes
-from fieldclock.operators.intervals import with_reach
+from fieldclock.operators.intervals import unite_intervals
 from fieldclock.sources.tables import read_table
 
 
@@ -91,17 +91,11 @@ def mismatch_causes(spark: SparkSession, data_dir: str, *, tolerance: float = TO
         F.bool_or(is_bounded & (F.col("n_copies") > 1)).alias("has_repeat"),
         (minutes != clock_minutes(minutes)).alias("wraps_day"),
     )
-    overlapping = (
-        with_reach(intervals.where(end > start), "job_id")
-        .where(F.col("reach") > start)
-        .select("job_id", F.lit(True).alias("has_overlap"))
-        .distinct()
-    )
     jobs = read_table(spark, data_dir, "jobs").where(has_recorded_hours())
     return (
         with_delta(jobs.join(defects, "job_id"))
         .where(F.abs("delta") > tolerance)
-        .join(overlapping, "job_id", "left")
+        .join(unite_intervals(work, "job_id"), "job_id", "left")
         .select("job_id", "delta", "has_missing_bound", "has_negative", "has_repeat", "has_overlap", "wraps_day")
         .fillna(False, ["has_overlap"])
     )

@@ -4,10 +4,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fieldclock.domain import TIME_TYPES
-from fieldclock.functions.times import DAY, MINUTE, interval_micros, micros_between, month_start, sum_micros
+from fieldclock.functions.times import DAY, MINUTE, interval_micros, month_start, sum_micros
 from fieldclock.operators.durations import work_intervals, work_minutes
 from fieldclock.operators.frames import join_null_safe, one_row_each
-from fieldclock.operators.intervals import with_reach
+from fieldclock.operators.intervals import unite_intervals
 from fieldclock.session import run_concurrently
 from fieldclock.sources import schemas
 from fieldclock.sources.tables import read_table, write_table
@@ -26,24 +26,14 @@ def job_work_minutes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def net_work_minutes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure the time during which anyone worked on a job; overlapping and resent intervals count once."""
-    start, end, reach = F.col("start_time"), F.col("end_time"), F.col("reach")
-    intervals = (
-        work_intervals(read_table(spark, data_dir, "time_log"))
-        .where(end > start)
-        .groupBy("job_id", "start_time")
-        .agg(sum_micros(interval_micros()).alias("gross"), F.max(end).alias("end_time"))
-    )
-    uncovered = micros_between(F.greatest(start, reach), F.greatest(end, reach))
-    return (
-        with_reach(intervals, "job_id")
-        .groupBy("job_id")
-        .agg(
-            F.count_if(reach.isNull()).alias("n_stretches"),
-            (sum_micros(uncovered) / MINUTE).alias("net_minutes"),
-            (F.sum("gross") / MINUTE).alias("gross_minutes"),
-            F.min(start).alias("first_start"),
-            F.max(end).alias("last_end"),
-        )
+    united = unite_intervals(work_intervals(read_table(spark, data_dir, "time_log")), "job_id")
+    return united.select(
+        "job_id",
+        "n_stretches",
+        (F.col("net_micros") / MINUTE).alias("net_minutes"),
+        (F.col("gross_micros") / MINUTE).alias("gross_minutes"),
+        "first_start",
+        "last_end",
     )
 
 

@@ -21,6 +21,8 @@ _ALERT_SCHEMA = (
     "job_id long, alert_level string, clock_start timestamp_ntz, alert_time timestamp_ntz, expected_hours double"
 )
 _ALERT_KEY = ["job_id", "alert_level"]
+# Longer than the calendar, yet short enough that a deadline from mistyped hours can't overflow.
+_FOREVER_SECONDS = 1e12
 
 
 def stream_overrun_alerts(
@@ -145,7 +147,7 @@ def _job_activity(signals: DataFrame) -> DataFrame:
 
 
 def _allowed_seconds(factor: float) -> Column:
-    return factor * F.col("expected_hours") * (HOUR / SECOND)
+    return F.least(factor * F.col("expected_hours") * (HOUR / SECOND), F.lit(_FOREVER_SECONDS))
 
 
 def _one_row_per_level(jobs: DataFrame) -> DataFrame:

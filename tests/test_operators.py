@@ -132,13 +132,19 @@ def test_range_aggregates_equal_a_nested_loop(spark, rng):
 
 @few_examples
 @given(st.randoms(use_true_random=True))
-def test_reach_equals_a_nested_loop(spark, rng):
-    starts = [rng.randrange(-300, 300) * 10 for _ in range(120)]
-    spans = {(rng.randrange(2), at(start), at(start + rng.choice([10, 10, 20, 60, 400]))) for start in starts}
-    rows = local_table(spark, spans, "key int, start_time timestamp_ntz, end_time timestamp_ntz")
-    for *span, reach in intervals.with_reach(rows, "key").collect():
-        earlier = [other[2] for other in spans if other[0] == span[0] and other < tuple(span)]
-        assert reach == max((end for end in earlier if end >= span[1]), default=None)
+def test_united_intervals_equal_sets_of_minutes(spark, rng):
+    starts = [rng.randrange(-30, 30) * 10 for _ in range(400)]
+    spans = [(rng.randrange(80), start, start + rng.choice([-10, 0, 10, 10, 20, 60, 120, 250])) for start in starts]
+    timed = [(key, at(start), at(end)) for key, start, end in spans + spans[:50]]
+    rows = local_table(spark, timed, "key int, start_time timestamp_ntz, end_time timestamp_ntz")
+    result = by_key(intervals.unite_intervals(rows, "key"), "key")
+    assert result.keys() == {key for key, start, end in spans if start < end}
+    for key, row in result.items():
+        minutes = [minute for other, start, end in set(spans) if other == key for minute in range(start, end)]
+        covered = set(minutes)
+        assert row.net_micros == len(covered) * 6e7
+        assert row.n_stretches == sum(minute - 1 not in covered for minute in covered)
+        assert row.has_overlap == (len(minutes) > len(covered))
 
 
 @pytest.mark.parametrize("n_levels", [3, 200])

@@ -179,3 +179,9 @@ def test_a_silent_job_is_alerted_as_time_passes_and_cleared_by_its_stop(spark, t
     assert alerts_after("gps_pings", ping(None, 120)) == {"yellow": at(80), "red": at(90)}
     assert alerts_after("time_log", interval(1, 0, 70, received_at=at(300))) == {}
     assert notified_jobs(spark, tmp_path / "out") == [1]
+
+
+def test_mistyped_hours_put_the_deadline_out_of_reach(spark, tmp_path):
+    jobs = [job(1, status="in progress"), job(2), job(3, work_time=4.3e9)]
+    data_dir = write_tables(tmp_path, jobs=jobs, time_log=[interval(1, 0, None)], gps_pings=[ping(2, 1e6)])
+    assert alerts.stream_silent_job_alerts(spark, data_dir).isEmpty()
