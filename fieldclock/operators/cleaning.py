@@ -115,6 +115,6 @@ def expected_hours(jobs: DataFrame) -> DataFrame:
     return lookup_table(means.select(*EQUIPMENT_GROUP, F.col("mean").alias("expected_hours")))
 
 
-def jobs_with_expected_hours(jobs: DataFrame) -> DataFrame:
-    """The jobs that can overrun: those whose equipment has positive ``expected_hours``."""
-    return jobs.join(expected_hours(jobs), list(EQUIPMENT_GROUP)).where(F.col("expected_hours") > 0)
+def with_expected_hours(jobs: DataFrame, expectations: DataFrame) -> DataFrame:
+    """Keep the jobs that can overrun: those whose equipment has positive :func:`expected_hours`."""
+    return jobs.join(expectations, list(EQUIPMENT_GROUP)).where(F.col("expected_hours") > 0)

@@ -1,7 +1,5 @@
 """GPS pings against the circular fence around each job's site."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -10,15 +8,15 @@ from fieldclock.functions.times import MINUTE, hour_number, micros_between, sum_
 from fieldclock.operators.frames import join_sliced
 
 
-def job_fences(jobs: DataFrame, well_sites: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
-    """The centre and radius of every job's fence, where all are known, and the job columns in ``carry``."""
+def job_fences(jobs: DataFrame, well_sites: DataFrame) -> DataFrame:
+    """The centre and radius of every job's fence, where all three are known."""
     fences = well_sites.select(
         "site_id",
         F.col("latitude").alias("site_latitude"),
         F.col("longitude").alias("site_longitude"),
         "fence_radius_m",
     )
-    return jobs.select("job_id", "site_id", *carry).join(fences.dropna(), "site_id").drop("site_id")
+    return jobs.select("job_id", "site_id").join(fences.dropna(), "site_id").drop("site_id")
 
 
 def locate_pings(pings: DataFrame, fences: DataFrame) -> DataFrame:

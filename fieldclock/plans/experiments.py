@@ -55,7 +55,8 @@ def compare_feature_sets(
         data = TrainingData.of(cohort.select(rows), FEATURE_SETS[cohort.job_type][name])
         models = fit_all(data, {"linear": cohort.linear, "forest": cohort.forest})
         return (
-            score_all(data.rows, models)
+            score_all(data.test, models)
+            .unionByName(data.train, allowMissingColumns=True)
             .groupBy("equipment_name", F.lit(name).alias("feature_set"))
             .agg(*sampling.split_counts(), *[_test_rmse(f"{m}_hours").alias(f"{m}_test_rmse") for m in models])
         )

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from fieldclock import domain
 from fieldclock.functions.times import HOUR, interval_micros, micros_between, sum_micros, timestamp_literal
-from fieldclock.operators.cleaning import is_complete, jobs_with_expected_hours
+from fieldclock.operators.cleaning import expected_hours, is_complete, with_expected_hours
 from fieldclock.operators.durations import work_intervals
 from fieldclock.plans.time_log import QUANTILE_ACCURACY
 from fieldclock.sources.tables import read_table
@@ -23,7 +23,7 @@ def overrun_flags(
     On a running job an open timer counts until the latest moment in the log. On a completed job it was
     forgotten and counts nothing.
     """
-    time_log = read_table(spark, data_dir, "time_log")
+    jobs, time_log = read_table(spark, data_dir, "jobs"), read_table(spark, data_dir, "time_log")
     now = timestamp_literal(time_log.agg(F.greatest(F.max("start_time"), F.max("end_time"))).first()[0])
     running = F.when(F.col("end_time").isNull(), micros_between(F.col("start_time"), now))
     worked = (
@@ -41,7 +41,7 @@ def overrun_flags(
     hours, expected = F.col("worked_hours"), F.col("expected_hours")
     level = F.when(hours > red_factor * expected, "red").when(hours > yellow_factor * expected, "yellow")
     return (
-        jobs_with_expected_hours(read_table(spark, data_dir, "jobs"))
+        with_expected_hours(jobs, expected_hours(jobs))
         .where(F.col("status").isin(domain.IN_PROGRESS, domain.COMPLETE))
         .join(worked, "job_id")
         .withColumn("worked_hours", micros / HOUR)
@@ -53,12 +53,12 @@ def approx_overrun_thresholds(
     spark: SparkSession, data_dir: str, *, yellow_quantile: float = 0.8, red_quantile: float = 0.95
 ) -> DataFrame:
     """Estimate per equipment the factors that would have turned a fifth of jobs yellow and a twentieth red."""
-    work = work_intervals(read_table(spark, data_dir, "time_log"))
+    jobs, work = read_table(spark, data_dir, "jobs"), work_intervals(read_table(spark, data_dir, "time_log"))
     logged = work.groupBy("job_id").agg((sum_micros(interval_micros()) / HOUR).alias("logged_hours"))
     ratio = F.col("logged_hours") / F.col("expected_hours")
     factors = F.percentile_approx(ratio, [yellow_quantile, red_quantile], QUANTILE_ACCURACY)
     return (
-        jobs_with_expected_hours(read_table(spark, data_dir, "jobs"))
+        with_expected_hours(jobs, expected_hours(jobs))
         .where(is_complete())
         .join(logged.where(F.col("logged_hours") > 0), "job_id")
         .groupBy(*domain.EQUIPMENT_GROUP)

@@ -5,6 +5,7 @@ record, so that a bad value or file ends up in a quarantine table and never stop
 """
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from contextlib import suppress
 from functools import partial
 from itertools import islice
 
@@ -142,36 +143,36 @@ class _NothingToLoad(Exception):
     """A file has no rows for a sheet. The arguments are its outcome and the reason."""
 
 
+def _open(file: dict) -> Workbook | Iterator[list[str]]:
+    if file["file_type"] not in FILE_TYPES:
+        raise _NothingToLoad("unknown_type", _unknown_type_message(file["file_type"]))
+    if not file["file_bytes"]:
+        raise _NothingToLoad("unreadable", "The file is empty.")
+    try:
+        return Workbook(file["file_bytes"]) if file["file_type"] == XLSX else csv_records(file["file_bytes"])
+    except READ_ERRORS as error:
+        raise _NothingToLoad("unreadable", f"Not a readable {file['file_type']} file: {error}") from error
+
+
 def _file_records(file: dict, sheets: Sequence[str]) -> Iterator[dict]:
-    book = None
+    opened = None
     for sheet in sheets:
         origin = {name: file[name] for name in _FILE_COLUMNS} | {"sheet": sheet}
-        records, outcome, reason = [], READ, None
+        outcome, reason = READ, None
         try:
-            if file["file_type"] not in FILE_TYPES:
-                raise _NothingToLoad("unknown_type", _unknown_type_message(file["file_type"]))
-            if not file["file_bytes"]:
-                raise EOFError("it is empty")
-            # Rows are held back until the end, since a file that breaks off must give none.
-            if file["file_type"] == CSV:
-                records = list(_csv_sheet(file["file_bytes"], sheet))
-            else:
-                book = book or Workbook(file["file_bytes"])
-                records = list(_workbook_sheet(book, sheet))
+            opened = opened or _open(file)
+            records = _workbook_sheet(opened, sheet) if isinstance(opened, Workbook) else _csv_sheet(opened, sheet)
+            yield from (origin | record for record in records)
         except _NothingToLoad as refusal:
             outcome, reason = refusal.args
-        except READ_ERRORS as error:
-            book, outcome, reason = None, "unreadable", f"Not a readable {file['file_type']} file: {error}"
-        has_log_sheet = book is not None and TIME_LOG_SHEET in book.sheets
+        has_log_sheet = isinstance(opened, Workbook) and TIME_LOG_SHEET in opened.sheets
         yield origin | {"outcome": outcome, "reason": reason, "has_log_sheet": has_log_sheet}
-        yield from (origin | record for record in records)
 
 
-def _csv_sheet(content: bytes, sheet: str) -> Iterator[dict]:
+def _csv_sheet(records: Iterator[list[str]], sheet: str) -> Iterator[dict]:
     """A CSV file holds jobs only."""
     if sheet != JOBS:
         return
-    records = csv_records(content)
     header = next(records, [])
     positions = _locate_columns(enumerate(header), sheet)
     for row_no, fields in enumerate(records, start=2):
@@ -182,12 +183,14 @@ def _csv_sheet(content: bytes, sheet: str) -> Iterator[dict]:
 
 
 def _workbook_sheet(book: Workbook, sheet: str) -> Iterator[dict]:
-    name = list(book.sheets)[0] if sheet == JOBS else TIME_LOG_SHEET
+    name = next(iter(book.sheets)) if sheet == JOBS else TIME_LOG_SHEET
     if name not in book.sheets:
         raise _NothingToLoad("no_sheet", f"There is no sheet named {name!r}.")
-    rows = dict(book.rows(name))
-    positions = _locate_columns(((i, text) for i, (_, text) in rows.pop(1, {}).items()), sheet)
-    for row_no, cells in rows.items():
+    rows = book.rows(name)
+    first_row_no, first_cells = next(rows, (1, {}))
+    header = [(position, text) for position, (_, text) in first_cells.items() if first_row_no == 1]
+    positions = _locate_columns(header, sheet)
+    for row_no, cells in rows:
         if any(position in cells for position in positions):
             yield _arrange(row_no, cells, positions) | {"counts_from_1904": book.counts_from_1904}
 
@@ -206,9 +209,8 @@ def _arrange(row_no: int, cells: Cells, positions: Sequence[int | None]) -> dict
 
 
 def _headed_records(file: dict) -> Iterator[dict]:
-    try:
-        records = list(csv_records(file["file_bytes"] or b""))
-    except READ_ERRORS:
-        return
-    for fields in records:
-        yield {"file_id": file["file_id"], "header": records[0], "fields": fields}
+    header = None
+    with suppress(_NothingToLoad):
+        for fields in _open(file):
+            header = header or fields
+            yield {"file_id": file["file_id"], "header": header, "fields": fields}

@@ -1,28 +1,31 @@
 """Cut a delivered file into rows of untyped cells. This runs in tasks; Spark does the typing.
 
 Spark has no workbook source, and its CSV source can neither read a binary column nor follow a column order
-that changes from file to file.
+that changes from file to file. A file is checked when it is opened, so a damaged one fails before it gives
+any row and the rows of a sound one can be passed on as they are read.
 """
 
 import csv
 import io
 import posixpath
+import re
 import zipfile
 import zlib
 from collections.abc import Iterator
 from xml.etree import ElementTree
+from xml.parsers import expat
 
 TEXT, NUMBER, OTHER = "t", "n", "o"
 
 # A row maps column positions to the kind and text of its filled cells.
 Cells = dict[int, tuple[str, str]]
 
-# Everything that a damaged or mislabelled file can raise here.
+# Everything that a damaged or mislabelled file can raise when it is opened.
 READ_ERRORS = (
     zipfile.BadZipFile,
     zlib.error,
     ElementTree.ParseError,
-    csv.Error,
+    expat.ExpatError,
     EOFError,
     LookupError,
     OSError,
@@ -33,8 +36,9 @@ READ_ERRORS = (
 
 def csv_records(content: bytes) -> Iterator[list[str]]:
     """The records of a UTF-8 file, header first, without blank lines."""
+    content.decode("utf-8")
     csv.field_size_limit(2**31 - 1)
-    return filter(None, csv.reader(io.StringIO(content.decode("utf-8-sig"), newline="")))
+    return filter(None, csv.reader(io.TextIOWrapper(io.BytesIO(content), "utf-8-sig", newline="")))
 
 
 class Workbook:
@@ -42,8 +46,6 @@ class Workbook:
 
     def __init__(self, content: bytes):
         self._archive = zipfile.ZipFile(io.BytesIO(content))
-        if damaged := self._archive.testzip():
-            raise zipfile.BadZipFile(f"{damaged} is damaged")
         links = self._parse("xl/_rels/workbook.xml.rels")
         members = {link.get("Id"): posixpath.join("/xl", link.attrib["Target"])[1:] for link in links}
         book = self._parse("xl/workbook.xml")
@@ -53,20 +55,25 @@ class Workbook:
             for attribute, link_id in sheet.items()
             if attribute.endswith("}id")
         }
+        if not self.sheets:
+            raise ValueError("it has no sheets")
+        for member in self.sheets.values():
+            expat.ParserCreate(namespace_separator="}").ParseFile(self._archive.open(member))
         self.counts_from_1904 = any(p.get("date1904") in ("1", "true") for p in book.iterfind("{*}workbookPr"))
-        self._strings = [
-            _joined_runs(item)
+        self._strings = {
+            str(number): _joined_runs(item)
             for link in links
             if link.get("Type", "").endswith("/sharedStrings")
-            for item in self._parse(members[link.get("Id")])
-        ]
+            for number, item in enumerate(self._parse(members[link.get("Id")]))
+        }
 
     def rows(self, sheet: str) -> Iterator[tuple[int, Cells]]:
         """Each stored row with its number."""
         row_no = 0
         for _, element in ElementTree.iterparse(self._archive.open(self.sheets[sheet])):
             if element.tag.endswith("}row"):
-                row_no = int(element.get("r", row_no + 1))
+                stated = element.get("r", "")
+                row_no = int(stated) if re.fullmatch("[0-9]{1,9}", stated) else row_no + 1
                 cells, position = {}, 0
                 for cell in element:
                     position = _column_number(cell.get("r", "")) or position + 1
@@ -81,8 +88,8 @@ class Workbook:
         match cell.get("t", "n"):
             case "n":
                 return NUMBER, stored
-            case "s":
-                return TEXT, stored and self._strings[int(stored)]
+            case "s" if stored in self._strings:
+                return TEXT, self._strings[stored]
             case "inlineStr":
                 return TEXT, "".join(map(_joined_runs, cell))
             case "str":

@@ -9,12 +9,12 @@ from pyspark.sql import functions as F
 
 from fieldclock import domain
 from fieldclock.functions.times import HOUR, MINUTE, SECOND, add_micros, micros_between, timestamp_literal
-from fieldclock.operators.cleaning import jobs_with_expected_hours
-from fieldclock.operators.frames import join_sliced, near_keys
-from fieldclock.operators.geofence import job_fences, locate_pings
+from fieldclock.operators.cleaning import expected_hours, with_expected_hours
+from fieldclock.operators.frames import join_sliced
 from fieldclock.sources.keyed_table import KeyedTable
 from fieldclock.sources.tables import read_table, stream_table
 from fieldclock.sources.workspace import materialize, new_folder
+from fieldclock.streaming.lookups import jobs_in, pings_on_site
 from fieldclock.streaming.runner import CATCH_UP, Pace, run_stream
 
 _ALERT_SCHEMA = (
@@ -42,9 +42,7 @@ def stream_overrun_alerts(
     if yellow_factor > red_factor:
         raise ValueError("yellow_factor must not exceed red_factor.")
     output_dir = output_dir or new_folder(spark, "overrun-alerts")
-    jobs = jobs_with_expected_hours(read_table(spark, data_dir, "jobs"))
-    all_fences = job_fences(jobs, read_table(spark, data_dir, "well_sites"), carry=["expected_hours"])
-    all_fences = materialize(all_fences.sortWithinPartitions("job_id"))
+    expectations = expected_hours(read_table(spark, data_dir, "jobs"))
     schema = "job_id long, hour long, ping_time timestamp_ntz"
     on_site = KeyedTable(spark, f"{output_dir}/pings_on_site", schema, ["job_id", "hour", "ping_time"])
     alerts = KeyedTable(spark, f"{output_dir}/alerts", _ALERT_SCHEMA, _ALERT_KEY)
@@ -55,10 +53,10 @@ def stream_overrun_alerts(
         return F.min(F.when(elapsed > _allowed_seconds(factor), F.col("ping_time")))
 
     def apply_batch(pings: DataFrame, version: int) -> None:
-        fences = all_fences.where(near_keys(pings, "job_id"))
-        arrived = materialize(locate_pings(pings, fences).where("is_inside").select(*on_site.keys).distinct())
+        arrived = materialize(pings_on_site(pings, data_dir).select(*on_site.keys).distinct())
         moments = on_site.read(before=version, matching=arrived.select("job_id").distinct()).unionByName(arrived)
-        clocks = moments.groupBy("job_id").agg(F.min("ping_time").alias("clock_start")).join(fences, "job_id")
+        jobs = with_expected_hours(jobs_in(arrived, data_dir), expectations)
+        clocks = moments.groupBy("job_id").agg(F.min("ping_time").alias("clock_start")).join(jobs, "job_id")
         crossings = materialize(
             join_sliced(moments, clocks, "job_id", "hour")
             .groupBy("job_id", "clock_start", "expected_hours")
@@ -93,9 +91,9 @@ def stream_silent_job_alerts(
     then. If late rows show that the timer had stopped, the alert is withdrawn.
     """
     output_dir = output_dir or new_folder(spark, "silent-alerts")
-    jobs = jobs_with_expected_hours(read_table(spark, data_dir, "jobs"))
+    expectations = expected_hours(read_table(spark, data_dir, "jobs"))
     schema = f"{_ALERT_SCHEMA}, last_heard_at timestamp_ntz"
-    deadlines = KeyedTable(spark, f"{output_dir}/deadlines", schema, _ALERT_KEY)
+    pending = KeyedTable(spark, f"{output_dir}/pending", schema, _ALERT_KEY)
     alerts = KeyedTable(spark, f"{output_dir}/alerts", schema, _ALERT_KEY)
     notifications = KeyedTable(spark, f"{output_dir}/notifications", schema, ["job_id"])
     clock = KeyedTable(spark, f"{output_dir}/clock", "received_at timestamp_ntz", ["received_at"])
@@ -104,27 +102,26 @@ def stream_silent_job_alerts(
         overrun = add_micros(F.col("clock_start"), F.ceil(_allowed_seconds(factor)) * SECOND)
         return F.greatest(overrun, add_micros(F.col("last_heard_at"), silence_minutes * MINUTE))
 
-    def apply_batch(changed: DataFrame, version: int) -> None:
-        running = changed.where("is_running")
-        upcoming = running.join(jobs.where(near_keys(running, "job_id")), "job_id").select(
-            "job_id",
-            "clock_start",
-            "expected_hours",
-            "last_heard_at",
-            "complete_date",
-            due_at(yellow_factor).alias("yellow"),
-            due_at(red_factor).alias("red"),
-        )
-        still_open = F.col("complete_date").isNull() | (F.col("complete_date") > F.col("alert_time"))
-        renewed = _one_row_per_level(upcoming).where(still_open).drop("complete_date")
-        unchanged = deadlines.read(before=version).join(changed, "job_id", "left_anti")
-        deadlines.replace(version, unchanged.unionByName(renewed))
+    def deadlines_of(running: DataFrame) -> DataFrame:
+        jobs = running.join(with_expected_hours(jobs_in(running, data_dir), expectations), "job_id")
+        due = due_at(yellow_factor).alias("yellow"), due_at(red_factor).alias("red")
+        return _one_row_per_level(jobs.select("job_id", "clock_start", "expected_hours", "last_heard_at", *due))
 
+    def apply_batch(changed: DataFrame, version: int) -> None:
         arrivals = clock.read(before=version).unionByName(changed.select("received_at"))
         clock.replace(version, arrivals.agg(F.max("received_at").alias("received_at")))
-        now = timestamp_literal(clock.read().first().received_at)
-        alerts.replace(version, deadlines.read().where(F.col("alert_time") <= now))
-        _notify(notifications, version, alerts.read())
+        is_due = F.col("alert_time") <= timestamp_literal(clock.read().first().received_at)
+
+        unchanged = pending.read(before=version).join(changed, "job_id", "left_anti")
+        deadlines = materialize(unchanged.unionByName(deadlines_of(changed.where("is_running"))))
+        pending.replace(version, deadlines.where(~is_due))
+
+        due = deadlines.where(is_due)
+        still_open = F.col("complete_date").isNull() | (F.col("complete_date") > F.col("alert_time"))
+        raised = materialize(due.join(jobs_in(due, data_dir), "job_id").where(still_open).select(due.columns))
+        outdated = alerts.read(before=version, matching=changed.select("job_id"))
+        alerts.upsert(version, raised, removed=outdated.join(raised, _ALERT_KEY, "left_anti"))
+        _notify(notifications, version, raised)
 
     signals = stream_table(spark, data_dir, "time_log", pace.files_per_batch).unionByName(
         stream_table(spark, data_dir, "gps_pings", pace.files_per_batch), allowMissingColumns=True

@@ -6,12 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fieldclock.functions.times import timestamp_literal
-from fieldclock.operators.frames import near_keys
-from fieldclock.operators.geofence import job_fences, locate_pings
 from fieldclock.operators.intervals import merge_sessions
 from fieldclock.sources.keyed_table import KeyedTable
-from fieldclock.sources.tables import read_table, stream_table
+from fieldclock.sources.tables import stream_table
 from fieldclock.sources.workspace import materialize, new_folder
+from fieldclock.streaming.lookups import pings_on_site
 from fieldclock.streaming.runner import CATCH_UP, Pace, run_stream
 
 _VISITOR = ["job_id", "worker_id"]
@@ -31,8 +30,6 @@ def stream_geofence_visits(
     New pings are merged with the stored visits around them, so a late ping can extend a visit or unite two.
     """
     output_dir = output_dir or new_folder(spark, "visits")
-    jobs, sites = read_table(spark, data_dir, "jobs"), read_table(spark, data_dir, "well_sites")
-    all_fences = materialize(job_fences(jobs, sites).sortWithinPartitions("job_id"))
     moment_key, visit_key = [*_VISITOR, "ping_time"], [*_VISITOR, "entered_at"]
     counted = KeyedTable(
         spark, f"{output_dir}/counted_pings", "job_id long, worker_id long, ping_time timestamp_ntz", moment_key
@@ -41,8 +38,7 @@ def stream_geofence_visits(
     visits = KeyedTable(spark, f"{output_dir}/visits", schema, visit_key)
 
     def apply_batch(pings: DataFrame, version: int) -> None:
-        fences = all_fences.where(near_keys(pings, "job_id"))
-        inside = materialize(locate_pings(pings, fences).where("is_inside").select(moment_key).distinct())
+        inside = materialize(pings_on_site(pings, data_dir).select(moment_key).distinct())
         # Limiting both lookups to the batch's span of time lets Parquet skip older files.
         first, last = map(timestamp_literal, inside.agg(F.min("ping_time"), F.max("ping_time")).first())
         gap = timedelta(minutes=gap_minutes)

@@ -5,6 +5,7 @@ from dataclasses import replace
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import functions as F
@@ -33,7 +34,7 @@ def table() -> pd.DataFrame:
 
 @pytest.fixture
 def data(spark, table) -> TrainingData:
-    return TrainingData.of(with_split(spark.createDataFrame(table)), FEATURES)
+    return TrainingData.of(with_split(spark.createDataFrame(pa.table(table))), FEATURES)
 
 
 def predict(model, rows) -> np.ndarray:
@@ -47,7 +48,7 @@ def training_matrix(table: pd.DataFrame) -> tuple[np.ndarray, np.ndarray]:
 
 
 def all_training(spark, features: FeatureSet, **columns) -> TrainingData:
-    rows = spark.createDataFrame(pd.DataFrame(columns).reset_index(names="job_id"))
+    rows = spark.createDataFrame(pa.table(pd.DataFrame(columns).reset_index(names="job_id")))
     return TrainingData.of(with_split(rows, test_share=0), features)
 
 

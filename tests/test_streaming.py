@@ -2,6 +2,7 @@
 
 import os
 import random
+import shutil
 import time
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import replace
@@ -181,6 +182,16 @@ def test_a_silent_job_is_alerted_as_time_passes_and_cleared_by_its_stop(spark, t
     assert notified_jobs(spark, tmp_path / "out") == [1]
 
 
+def test_a_ticket_closed_in_time_raises_no_silent_alert(spark, tmp_path):
+    data_dir = write_tables(tmp_path / "in", jobs=ONE_HOUR_JOBS, time_log=[interval(1, 0, None)])
+    run = partial(alerts.stream_silent_job_alerts, spark, data_dir, str(tmp_path / "out"))
+    assert run().isEmpty()
+    closed = write_tables(tmp_path / "closed", jobs=[job(1, complete_date=at(80)), job(2), job(3)])
+    shutil.copytree(f"{closed}/jobs.parquet", f"{data_dir}/jobs.parquet", dirs_exist_ok=True)
+    append_rows(data_dir, "gps_pings", [ping(2, 200)])
+    assert [row.alert_level for row in run().collect()] == ["yellow"]
+
+
 def test_mistyped_hours_put_the_deadline_out_of_reach(spark, tmp_path):
     jobs = [job(1, status="in progress"), job(2), job(3, work_time=4.3e9)]
     data_dir = write_tables(tmp_path, jobs=jobs, time_log=[interval(1, 0, None)], gps_pings=[ping(2, 1e6)])
