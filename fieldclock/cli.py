@@ -12,6 +12,7 @@ from fieldclock.sources.tables import write_table
 from fieldclock.streaming.runner import Pace
 
 _OPTION_TYPES = {
+    bool: {"action": "store_true"},
     int: {"type": int},
     float: {"type": float},
     str | None: {"type": str},

@@ -14,7 +14,7 @@ from fieldclock.operators.encoding import Encoding, FeatureSet
 from fieldclock.operators.frames import union_all
 from fieldclock.session import map_concurrently, run_concurrently
 from fieldclock.sources.tables import read_table, write_table
-from fieldclock.sources.workspace import materialize
+from fieldclock.sources.workspace import materialize, materialize_summary
 
 MODEL_NAMES = ("linear", "lasso", "forest", "boosting")
 
@@ -79,10 +79,14 @@ def load_cohorts(
     """Clean and split all cohorts together, and learn each one's levels from its trimmed jobs."""
     jobs, time_log = read_table(spark, data_dir, "jobs"), read_table(spark, data_dir, "time_log")
     trimmed = trim_recorded_hours(jobs, [cohort.job_type for cohort in cohorts], width)
+
+    def learn_encodings() -> list[Encoding]:
+        columns = {"equipment_name"}.union(*(cohort.features.categorical for cohort in cohorts))
+        combinations = materialize_summary(trimmed.select(sorted(columns)).distinct())
+        return [Encoding.learn(cohort.select(combinations), cohort.features) for cohort in cohorts]
+
     rows, encodings = run_concurrently(
-        spark,
-        lambda: materialize(with_split(keep_fully_known(trimmed, time_log))),
-        lambda: map_concurrently(spark, lambda c: Encoding.learn(c.select(trimmed), c.features), cohorts),
+        spark, lambda: materialize(with_split(keep_fully_known(trimmed, time_log))), learn_encodings
     )
     return {c: TrainingData(c.select(rows), encoding) for c, encoding in zip(cohorts, encodings, strict=True)}
 

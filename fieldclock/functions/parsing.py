@@ -7,7 +7,7 @@ from datetime import datetime
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, DoubleType, LongType, StringType, TimestampNTZType
+from pyspark.sql.types import DataType, DoubleType, LongType, StringType, StructField, TimestampNTZType
 
 from fieldclock.functions.stats import finite
 from fieldclock.functions.times import DAY, SECOND, add_micros, timestamp_literal
@@ -28,6 +28,10 @@ def simplified_name(name: str) -> str:
     return name.lower().replace("_", "")
 
 
+def misfit_message(field: StructField) -> str:
+    return f"{field.name} is not a valid {field.dataType.simpleString()}"
+
+
 def from_text(cell: Column, data_type: DataType) -> Column:
     if data_type == StringType():
         return cell

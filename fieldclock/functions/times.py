@@ -21,7 +21,7 @@ def timestamp_literal(moment: datetime | None) -> Column:
 
 def micros_between(start: Column, end: Column) -> Column:
     """``timestamp_diff`` is no substitute: it goes through the session's zone and its clock changes."""
-    return ((end - start).cast("decimal(18,6)") * SECOND).cast("long")
+    return F.call_function("div", end - start, _one_micro())
 
 
 def interval_micros() -> Column:
@@ -45,7 +45,7 @@ def sum_whole_minutes(micros: Column, n_copies: Column | int = 1) -> Column:
 
 
 def add_micros(moment: Column, micros: Column | float) -> Column:
-    return moment + F.expr("INTERVAL '0.000001' SECOND") * micros
+    return moment + _one_micro() * micros
 
 
 def epoch_micros(moment: Column) -> Column:
@@ -63,3 +63,7 @@ def month_start(moment: Column) -> Column:
 
 def _epoch() -> Column:
     return timestamp_literal(datetime(1970, 1, 1))
+
+
+def _one_micro() -> Column:
+    return F.expr("INTERVAL '0.000001' SECOND")

@@ -18,6 +18,8 @@ LEAF = -1
 # Small trees are grown together until their arrays are long enough to hide the interpreter.
 _CELLS_PER_GROVE = 16_000
 _NO_GAIN = 1e-20
+# A histogram that would be emptier than this is built by sorting.
+_MAX_BUCKETS_PER_ENTRY = 32
 
 
 class Layout:
@@ -30,16 +32,17 @@ class Layout:
         sizes = [*n_bins, *n_levels]
         starts = np.cumsum([0, *sizes])
         slots = np.arange(starts[-1])
-        self.n_slots = len(slots) + 1
+        self.first_level, self.no_level, self.n_slots = sum(n_bins), len(slots), len(slots) + 1
         self.n_features = len(n_bins) + sum(n_levels)
         self.column = np.repeat(np.arange(len(sizes)), sizes)
-        self.is_bin = self.column < len(n_bins)
-        self.first_left = np.where(self.is_bin, starts[self.column], slots)
-        self.feature = np.where(self.is_bin, self.column, slots - sum(n_bins) + len(n_bins))
+        is_bin = self.column < len(n_bins)
+        self.first_left = np.where(is_bin, starts[self.column], slots)
+        self.feature = np.where(is_bin, self.column, slots - sum(n_bins) + len(n_bins))
 
-    def goes_right(self, cells: np.ndarray, cell: np.ndarray, split: np.ndarray) -> np.ndarray:
-        own = cells.ravel()[(self.column * cells.shape[1])[split] + cell]
-        return (own > split) | (own < self.first_left[split])
+    def goes_right(self, cells: np.ndarray, cell: np.ndarray, node: np.ndarray, splits: np.ndarray) -> np.ndarray:
+        """Whether each ``cell`` leaves its ``node`` to the right, given the ``splits`` of all nodes."""
+        own = cells.ravel()[(self.column[splits] * cells.shape[1])[node] + cell]
+        return (own > splits[node]) | (own < self.first_left[splits][node])
 
 
 class Grove(NamedTuple):
@@ -61,7 +64,7 @@ class Grove(NamedTuple):
             if not inner.all():
                 total += np.bincount(cell[~inner], self.values[node[~inner]], n_cells)
                 node, cell = node[inner], cell[inner]
-            node = left_child[node] + layout.goes_right(cells, cell, self.splits[node])
+            node = left_child[node] + layout.goes_right(cells, cell, node, self.splits)
         return total
 
 
@@ -87,20 +90,20 @@ def bag(
         size = min(together, n_trees - done)
         samples = rng.multinomial(n, entries.n_rows / n, size) if settings.bootstrap else [entries.n_rows] * size
         counts, sums = np.stack([entries.by_cell(sample) for sample in samples], axis=1)
-        yield _grow(layout, entries.cells, counts, sums, settings, rng)
+        grove, _ = _grow(layout, entries.cells, counts, sums, settings, rng)
+        yield grove
 
 
 def boost(layout: Layout, entries: Entries, settings: BoostingSettings, rng: np.random.Generator) -> Iterator[Grove]:
     """A single leaf that holds the mean, followed by the shrunken trees."""
     counts, residuals = entries.by_cell(entries.n_rows)[:, None]
     mean = residuals.sum() / counts.sum()
-    grove = Grove(1, np.array([LEAF]), np.array([mean]), np.zeros(layout.n_features))
-    yield grove
+    yield Grove(1, np.array([LEAF]), np.array([mean]), np.zeros(layout.n_features))
+    residuals -= counts * mean
     for _ in range(settings.n_trees):
-        residuals = residuals - counts * grove.predict(layout, entries.cells)
-        grove = _grow(layout, entries.cells, counts, residuals, settings, rng)
-        grove = grove._replace(values=grove.values * settings.learning_rate)
-        yield grove
+        grove, fitted = _grow(layout, entries.cells, counts, residuals, settings, rng)
+        residuals -= counts * (fitted * settings.learning_rate)
+        yield grove._replace(values=grove.values * settings.learning_rate)
 
 
 def _grow(
@@ -110,22 +113,23 @@ def _grow(
     sums: np.ndarray,
     settings: TreeSettings,
     rng: np.random.Generator,
-) -> Grove:
-    """One tree for each row of ``counts`` and ``sums``, all a level at a time."""
+) -> tuple[Grove, np.ndarray]:
+    """One tree for each row of ``counts`` and ``sums``, all a level at a time.
+
+    Also gives each cell's leaf value, summed over the trees that hold the cell.
+    """
     n_trees = len(counts)
-    node, cell = np.nonzero(counts)
+    tree, size, total = np.arange(n_trees), counts.sum(axis=1), sums.sum(axis=1)
+    node, cell = np.nonzero(counts > 0)
     counts, sums = counts[node, cell], sums[node, cell]
-    tree = np.arange(n_trees)
-    splits, values, gains = [], [], np.zeros((n_trees, layout.n_features))
+    splits, values, gains, fitted = [], [], np.zeros((n_trees, layout.n_features)), np.zeros(cells.shape[1])
     for depth in count():
-        size = np.bincount(node, counts)
-        mean = np.bincount(node, sums) / size
-        split = np.full(len(tree), LEAF)
+        split, mean = np.full(len(tree), LEAF), total / size
         splits.append(split)
         values.append(mean)
         if depth == settings.max_depth:
             break
-        options = _split_options(layout, cells.take(cell, axis=1), node, counts, sums, size, mean, settings)
+        options = _split_options(layout, _histogram(layout, cells, cell, node, counts, sums), size, mean, settings)
         if settings.max_features == SQRT_FEATURES:
             options = _on_drawn_features(layout, options, rng)
         best = _best_per_node(options)
@@ -135,13 +139,25 @@ def _grow(
         np.add.at(gains, (tree[best.node], layout.feature[best.slot]), best.gain)
 
         if len(best.node) < len(tree):
-            stays = np.flatnonzero(split[node] != LEAF)
+            is_inner = (split != LEAF)[node]
+            ends, stays = np.flatnonzero(~is_inner), np.flatnonzero(is_inner)
+            np.add.at(fitted, cell[ends], mean[node[ends]])
             node, cell, counts, sums = node[stays], cell[stays], counts[stays], sums[stays]
         left_child = 2 * (np.cumsum(split != LEAF) - 1)
-        node = left_child[node] + layout.goes_right(cells, cell, split[node])
-        tree = np.repeat(tree[best.node], 2)
+        node = left_child[node] + layout.goes_right(cells, cell, node, split)
+        tree, size, total = np.repeat(tree[best.node], 2), np.bincount(node, counts), np.bincount(node, sums)
+    np.add.at(fitted, cell, mean[node])
     shares = gains / np.maximum(gains.sum(axis=1, keepdims=True), _NO_GAIN)
-    return Grove(n_trees, np.concatenate(splits), np.concatenate(values), shares.sum(axis=0))
+    return Grove(n_trees, np.concatenate(splits), np.concatenate(values), shares.sum(axis=0)), fitted
+
+
+class _Histogram(NamedTuple):
+    """The row count and label sum of the slots that occur in each node, in order of node and slot."""
+
+    node: np.ndarray
+    slot: np.ndarray
+    n_rows: np.ndarray
+    total: np.ndarray
 
 
 class _Options(NamedTuple):
@@ -155,24 +171,29 @@ class _Options(NamedTuple):
         return _Options(*(column[chosen] for column in self))
 
 
-def _split_options(layout: Layout, slots, node, counts, sums, size, mean, settings: TreeSettings) -> _Options:
-    """Every allowed split that helps, from a histogram of the slots that occur in each node."""
-    occupied, n_rows, total = _histogram(slots + node * layout.n_slots, len(size) * layout.n_slots, counts, sums)
-    node, slot = np.divmod(occupied, layout.n_slots)
+def _split_options(
+    layout: Layout, histogram: _Histogram, size: np.ndarray, mean: np.ndarray, settings: TreeSettings
+) -> _Options:
+    """Every allowed split that helps, for nodes of the given ``size`` and ``mean``."""
+    node, slot, n_left, total = histogram
+    excess_left = total - n_left * mean[node]
 
     # The bins of a numeric feature accumulate; each level is a feature of its own.
-    opens_feature = _opens_run(node * layout.n_features + layout.feature[slot])
+    bins = np.flatnonzero(slot < layout.first_level)
+    opens_feature = _opens_run(node[bins]) | _opens_run(layout.feature[slot[bins]])
     first = np.flatnonzero(opens_feature)[np.cumsum(opens_feature) - 1]
-    amounts = np.array([n_rows, total - n_rows * mean[node]])
-    running = amounts.cumsum(axis=1)
-    n_left, excess_left = running - (running - amounts).take(first, axis=1)
+    for amounts in (n_left, excess_left):
+        running = amounts[bins].cumsum()
+        amounts[bins] = running - (running - amounts[bins])[first]
+    # Bins that are empty in the node all give the same split; the middle one generalizes best.
+    slot[bins[:-1]] = (slot[bins[:-1]] + slot[bins[1:]] - 1) // 2
 
     n_all = size[node]
-    gain = excess_left**2 / np.maximum(n_left * (n_all - n_left), 1)
-    allowed = (np.minimum(n_left, n_all - n_left) >= settings.min_leaf) & (n_all >= settings.min_split)
-    # Bins that are empty in the node all give the same split; the middle one generalizes best.
-    slot = np.where(layout.is_bin[slot], (slot + np.roll(slot, -1) - 1) // 2, slot)
-    return _Options(node, slot, gain * n_all).take(np.flatnonzero(allowed & (gain > _NO_GAIN)))
+    n_right = n_all - n_left
+    gain = excess_left**2 / np.maximum(n_left * n_right, 1)
+    allowed = (np.minimum(n_left, n_right) >= settings.min_leaf) & (n_all >= settings.min_split)
+    helps = (slot != layout.no_level) & (gain > _NO_GAIN)
+    return _Options(node, slot, gain * n_all).take(np.flatnonzero(allowed & helps))
 
 
 def _on_drawn_features(layout: Layout, options: _Options, rng: np.random.Generator) -> _Options:
@@ -199,12 +220,21 @@ def _opens_run(values: np.ndarray) -> np.ndarray:
     return opens
 
 
-def _histogram(buckets: np.ndarray, n_buckets: int, counts: np.ndarray, sums: np.ndarray) -> tuple[np.ndarray, ...]:
-    """The occupied buckets in order, with their counts and sums. ``buckets`` has a row per column."""
-    amounts = [np.tile(amount, len(buckets)) for amount in (counts, sums)]
-    if n_buckets > 32 * buckets.size:
-        occupied, place = np.unique(buckets.ravel(), return_inverse=True)
-        return occupied, *(np.bincount(place, amount) for amount in amounts)
-    n_rows, total = (np.bincount(buckets.ravel(), amount) for amount in amounts)
-    occupied = np.flatnonzero(n_rows > 0)
-    return occupied, n_rows[occupied], total[occupied]
+def _histogram(
+    layout: Layout, cells: np.ndarray, cell: np.ndarray, node: np.ndarray, counts: np.ndarray, sums: np.ndarray
+) -> _Histogram:
+    n_buckets, first_bucket = (node.max() + 1) * layout.n_slots, node * layout.n_slots
+    buckets, places = None, [first_bucket + slots[cell] for slots in cells]
+    if n_buckets > _MAX_BUCKETS_PER_ENTRY * len(cells) * len(cell):
+        buckets, places = np.unique(places, return_inverse=True)
+        n_buckets, places = len(buckets), places.reshape(len(cells), -1)
+    # A complex number carries the count and the sum through one scattered addition.
+    totals, amounts = np.zeros(n_buckets, complex), counts + 1j * sums
+    is_used = np.zeros(n_buckets, bool)
+    for place in places:
+        np.add.at(totals, place, amounts)
+        is_used[place] = True
+    used = np.flatnonzero(is_used)
+    totals, buckets = totals[used], used if buckets is None else buckets
+    node = buckets // layout.n_slots
+    return _Histogram(node, buckets - node * layout.n_slots, totals.real.copy(), totals.imag)

@@ -19,7 +19,7 @@ from fieldclock.models.data import TrainingData
 from fieldclock.models.linear import LinearModel
 from fieldclock.models.settings import ForestSettings, LinearSettings, TreeSettings
 from fieldclock.operators.encoding import Encoding
-from fieldclock.sources.workspace import claim_output, shared_folder
+from fieldclock.sources.workspace import shared_folder
 
 MAX_DEPTH = 30
 
@@ -78,7 +78,7 @@ class MllibModel:
         return self.pipeline.stages[-1].featureImportances.toArray()
 
     def save(self, path: str) -> dict:
-        self.pipeline.write().overwrite().save(claim_output(self.spark, path, "pipeline"))
+        self.pipeline.write().session(self.spark).save(f"{path}/pipeline")
         return {}
 
     @classmethod

@@ -56,7 +56,7 @@ class Grid:
                 rows = rows.withColumn(slot, F.when(F.col(name).isNotNull(), 0))
             rows = rows.withColumn(slot, F.col(slot).cast("int") + first)
             first += len(self.edges[name]) + 1
-        n_numeric, no_level = len(self.encoding.numeric), F.lit(self.layout.n_slots - 1)
+        n_numeric, no_level = len(self.encoding.numeric), F.lit(self.layout.no_level)
         level_slots = {
             slot: F.coalesce(F.col(position) + (first - n_numeric), no_level)
             for slot, position in zip(self.columns[n_numeric:], self.encoding.position_columns, strict=True)

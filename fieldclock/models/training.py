@@ -17,6 +17,7 @@ from fieldclock.models.tally import Tally
 from fieldclock.operators.encoding import Encoding
 from fieldclock.session import map_concurrently
 from fieldclock.sources.tables import local_table, read_json, write_json
+from fieldclock.sources.versions import committed_versions, new_version
 
 _ERROR_SCHEMA = "candidate_no int, fold_no int, rmse double, r2 double"
 
@@ -105,21 +106,30 @@ def save_model(model: Model, data: TrainingData, path: str) -> None:
 
     Models hold their weights and split points in the features' own units, so the scaling is not needed
     to predict. It is kept for whoever wants to read them in standard deviations.
+
+    The description is written last and names the folder with the rest, so an earlier model at ``path`` stays
+    in service until this one is complete.
     """
+    parts = new_version(data.spark, f"{path}/parts")
     moments = None if data.is_wide else data.train_moments()
     document = {
         "kind": type(model).__name__,
         "encoding": asdict(model.encoding),
         "scaling": moments and {"mean": moments.mean[:-1].tolist(), "scale": moments.scale.tolist()},
-        "details": model.save(path),
+        "parts": parts.removeprefix(path),
+        "details": model.save(parts),
     }
     write_json(data.spark, document, path, "description")
 
 
+def has_model(spark: SparkSession, path: str) -> bool:
+    return bool(committed_versions(spark, f"{path}/description"))
+
+
 def load_model(spark: SparkSession, path: str) -> Model:
     document = read_json(spark, path, "description")
     kind = next(kind for kind in get_args(Model) if kind.__name__ == document["kind"])
-    return kind.load(spark, path, Encoding(**document["encoding"]), document["details"])
+    return kind.load(spark, path + document["parts"], Encoding(**document["encoding"]), document["details"])
 
 
 def _tally_for(data: TrainingData, candidates: Sequence[Settings | Estimator], by_fold: bool = False) -> Tally | None:

@@ -16,16 +16,17 @@ from pyspark.sql import functions as F
 
 from fieldclock.functions import stats
 from fieldclock.models import growing
-from fieldclock.models.settings import ForestSettings, TreeSettings
+from fieldclock.models.settings import ALL_FEATURES, ForestSettings, TreeSettings
 from fieldclock.models.tally import Grid, Tally, mean_over_rows
 from fieldclock.operators.encoding import Encoding
-from fieldclock.sources.tables import write_table
 from fieldclock.sources.workspace import materialize
 
 # A task grows this many trees of a forest, or fewer if their number times the tally's size passes the limit.
 MAX_TREES_PER_BLOCK = 80
 MAX_BLOCK_WORK = 16_000_000
 CELLS_PER_TASK = 200_000
+# One task writes at most about this many copies of counts for the others.
+COPIES_PER_TASK = 5_000_000
 # Predictions for up to this many cells, some 50 MB, are broadcast.
 MAX_BROADCAST_CELLS = 1_000_000
 
@@ -87,7 +88,7 @@ class TreeModel:
                 }
             )
 
-        groves = _deal(tally.counts, len(tasks)).applyInArrow(grow, _GROVE_SCHEMA)
+        groves = _copy_to_tasks(tally, len(tasks)).applyInArrow(grow, _GROVE_SCHEMA)
         return cls(grid, materialize(groves), len(tasks), _divisor(settings))
 
     @property
@@ -133,7 +134,7 @@ class TreeModel:
 
     def save(self, path: str) -> dict:
         """Write the trees and return what else :meth:`load` needs."""
-        write_table(self.groves, path, "trees")
+        self.groves.write.parquet(f"{path}/trees")
         return {"edges": self.grid.edges, "n_blocks": self.n_blocks, "divisor": self.divisor}
 
     @classmethod
@@ -162,7 +163,7 @@ def held_out_predictions(tally: Tally, candidates: Sequence[TreeSettings], folds
         return numbered.append_column("part", [total / _divisor(task.settings)])
 
     return (
-        _deal(tally.counts, len(tasks))
+        _copy_to_tasks(tally, len(tasks))
         .applyInArrow(predict, f"fold_no int, {grid.schema}, candidate_no int, part double")
         .groupBy("candidate_no", *keys)
         .agg(F.sum("part").alias("predicted"))
@@ -181,19 +182,27 @@ def fold_errors(predictions: DataFrame, full: Tally) -> DataFrame:
     )
 
 
-def _deal(rows: DataFrame, n_tasks: int, tasks: Column | None = None) -> GroupedData:
-    """Give each row to the ``tasks`` it lists, by default all, with a partition for every task."""
-    tasks = F.sequence(F.lit(0), F.lit(n_tasks - 1)) if tasks is None else tasks
+def _deal(rows: DataFrame, n_tasks: int, tasks: Column) -> GroupedData:
+    """Give each row to the ``tasks`` it lists, with a partition for every task."""
     return rows.withColumn("task", F.explode(tasks)).repartitionById(n_tasks, F.col("task")).groupBy("task")
 
 
+def _copy_to_tasks(tally: Tally, n_tasks: int) -> GroupedData:
+    """Give every task all counts. For a large search, the copying is itself spread out."""
+    n_writers = math.ceil(tally.n_entries * n_tasks / COPIES_PER_TASK)
+    counts = tally.counts.repartition(n_writers) if n_writers > 1 else tally.counts
+    return _deal(counts, n_tasks, F.sequence(F.lit(0), F.lit(n_tasks - 1)))
+
+
 def _block_sizes(tally: Tally, settings: TreeSettings) -> list[int]:
     """The number of trees in each block. Boosted trees depend on one another and form a single block."""
     if not isinstance(settings, ForestSettings):
         return [settings.n_trees]
-    size = min(MAX_TREES_PER_BLOCK, MAX_BLOCK_WORK // tally.n_entries)
-    return [min(size, settings.n_trees - done) for done in range(0, settings.n_trees, size)]
+    n_trees, size = _divisor(settings), min(MAX_TREES_PER_BLOCK, MAX_BLOCK_WORK // tally.n_entries)
+    return [min(size, n_trees - done) for done in range(0, n_trees, size)]
 
 
 def _divisor(settings: TreeSettings) -> int:
-    return settings.n_trees if isinstance(settings, ForestSettings) else 1
+    """The number of trees that are averaged. A forest that draws nothing at random needs only one."""
+    is_random = isinstance(settings, ForestSettings) and (settings.bootstrap or settings.max_features != ALL_FEATURES)
+    return settings.n_trees if is_random else 1

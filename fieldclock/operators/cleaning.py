@@ -95,18 +95,23 @@ def logged_time_rows(
     time_log: DataFrame,
     equipment: Sequence[int] = domain.LOGGED_TIME_EQUIPMENT,
     tolerance: float = domain.TOLERANCE_HOURS,
+    both_ways: bool = False,
+    keep_days: bool = False,
 ) -> DataFrame:
     """The cleaned jobs for modelling logged minutes.
 
     They are trimmed on logged time. A job then goes if its log falls short of the recorded hours by
-    ``tolerance`` or more, which points to a missing interval; a longer log is accepted.
+    ``tolerance`` or more, which points to a missing interval; a longer log is accepted unless
+    ``both_ways`` is set. With ``keep_days``, ``total_time`` includes whole days.
     """
     chosen = jobs.where(
         is_complete() & ~F.col("work_time").eqNullSafe(0) & F.col("business_equipment_id").isin(*equipment)
     )
-    timed = with_derived_fields(chosen).join(work_minutes(time_log), "job_id").select(*_SHARED_COLUMNS)
+    minutes = work_minutes(time_log).withColumn("total_time", F.col("full_minutes" if keep_days else "total_time"))
+    timed = with_derived_fields(chosen).join(minutes, "job_id").select(*_SHARED_COLUMNS)
     trimmed = trim_outliers(materialize(timed), ["business_equipment_id"], "total_time")
-    return with_delta(trimmed.select(*LOGGED_TIME_COLUMNS).dropna()).where(F.col("delta") < tolerance)
+    gap = F.abs("delta") if both_ways else F.col("delta")
+    return with_delta(trimmed.select(*LOGGED_TIME_COLUMNS).dropna()).where(gap < tolerance)
 
 
 def expected_hours(jobs: DataFrame) -> DataFrame:

@@ -4,13 +4,13 @@ from collections.abc import Mapping, Sequence
 from itertools import combinations, product
 
 import numpy as np
-from pyspark.ml.stat import Correlation, Summarizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
 from fieldclock.functions import stats
 from fieldclock.operators.encoding import Encoding
+from fieldclock.operators.moments import moments_about_zero
 from fieldclock.sources.tables import local_table
 
 _SCHEMA = "column_a string, column_b string, correlation double"
@@ -18,8 +18,8 @@ _SCHEMA = "column_a string, column_b string, correlation double"
 
 def correlate_all(rows: DataFrame, levels: Mapping[str, Sequence]) -> DataFrame:
     """Every ordered pair of the numeric columns, which must hold no nulls, and the indicators of ``levels``."""
-    encoding = Encoding([field.name for field in rows.schema if isinstance(field.dataType, NumericType)], levels)
-    origin = rows.select(encoding.numeric).first()
+    numeric = [field.name for field in rows.schema if isinstance(field.dataType, NumericType)]
+    origin = rows.select(numeric).first()
     if origin is None:
         return local_table(rows.sparkSession, [], _SCHEMA)
 
@@ -28,14 +28,16 @@ def correlate_all(rows: DataFrame, levels: Mapping[str, Sequence]) -> DataFrame:
         exact = F.try_subtract(name, F.lit(origin[name])).cast("double")
         return F.coalesce(exact, F.col(name) - float(origin[name]))
 
-    numbers = {f"_{name}_shifted": shifted(name) for name in encoding.numeric}
-    vectors = Encoding(list(numbers), levels).with_vector(rows.withColumns(numbers))
-    n_rows, low, high = vectors.select(Summarizer.metrics("count", "min", "max").summary(vectors.features)).first()[0]
-    varies = low.toArray() < high.toArray()
-    matrix = Correlation.corr(vectors, "features").first()[0].toArray() if n_rows > 1 else None
+    numbers = {f"_{name}_shifted": shifted(name) for name in numeric}
+    *features, last = numbers
+    scatter = moments_about_zero(rows.withColumns(numbers), Encoding(features, levels), last).scatter
+    spread = np.sqrt(np.where(scatter.diagonal() > 0, scatter.diagonal(), np.nan))
+    matrix = np.clip(scatter / np.outer(spread, spread), -1, 1)
+    np.fill_diagonal(matrix, spread / spread)
+    names = [*Encoding(numeric[:-1], levels).names, numeric[-1]]
     pairs = [
-        (a, b, np.clip(matrix[i, j], -1, 1) if varies[i] and varies[j] and not np.isnan(matrix[i, j]) else None)
-        for (i, a), (j, b) in product(enumerate(encoding.names), repeat=2)
+        (a, b, None if np.isnan(matrix[i, j]) else matrix[i, j])
+        for (i, a), (j, b) in product(enumerate(names), repeat=2)
     ]
     return local_table(rows.sparkSession, pairs, _SCHEMA)
 

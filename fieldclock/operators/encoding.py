@@ -115,7 +115,7 @@ def array_literal(values: Sequence, element_type: str) -> Column:
 def learn_vocabulary(categories: DataFrame, groups: Sequence[str]) -> DataFrame:
     """Number each group's distinct ``category`` values from 0, as a table of any size."""
     levels = categories.select(*groups, "category").dropna().distinct()
-    return with_rank(levels, groups, ["category"]).select(
+    return with_rank(levels, groups, ["category"], is_summary=True).select(
         *groups, "category", (F.col("rank_no") - 1).alias("level_no"), F.col("group_size").alias("n_levels")
     )
 

@@ -10,7 +10,7 @@ from functools import reduce
 from itertools import combinations_with_replacement
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fieldclock.functions import stats
@@ -31,12 +31,12 @@ class Moments:
     @classmethod
     def assemble(cls, records: Sequence[dict], encoding: Encoding) -> "Moments":
         """Put together one group's rows of :func:`moment_table`."""
-        overall = next(record for record in records if record["position_a"] is None)
+        overall = next(record for record in records if record.get("position_a") is None)
         n, size = overall["n"], encoding.width + 1
         numeric = [*range(len(encoding.numeric)), size - 1]
         together, mixed = np.zeros((size, size)), np.zeros((size, size))
         for record in records:
-            a, b = record["position_a"], record["position_b"]
+            a, b = record.get("position_a"), record.get("position_b")
             if a is not None:
                 together[a, b] = together[b, a] = record["n"]
                 if a == b:
@@ -72,43 +72,65 @@ def moment_table(rows: DataFrame, encoding: Encoding, label: str, by: str) -> Da
 
     The numeric columns must hold no nulls. A constant one gets its exact mean and covariances of exactly 0.
     """
-    if encoding.width > MAX_DENSE_FEATURES:
-        raise ValueError(f"{encoding.width} features are too many for a dense matrix.")
     numbers = [F.col(name).cast("double") for name in (*encoding.numeric, label)]
     covariances = [
         F.when(stats.varies(a) & stats.varies(b), F.covar_pop(a, b)).otherwise(0.0)
         for a, b in combinations_with_replacement(numbers, 2)
     ]
     overall = rows.groupBy(by).agg(
-        F.lit(None).cast("int").alias("position_a"),
-        F.lit(None).cast("int").alias("position_b"),
         F.count("*").alias("n"),
         F.array(*map(stats.mean, numbers)).alias("means"),
         F.array(*covariances).alias("covariances"),
     )
+    return _with_indicator_pairs(overall, rows, encoding, numbers, [by])
+
+
+def collect_moments(rows: DataFrame, encoding: Encoding, label: str, by: str) -> dict[object, Moments]:
+    """The moments for each value of ``by``, a column with a few values such as the fold."""
+    groups = {}
+    for record in moment_table(rows, encoding, label, by).toArrow().to_pylist():
+        groups.setdefault(record[by], []).append(record)
+    return {key: Moments.assemble(records, encoding) for key, records in groups.items()}
+
+
+def moments_about_zero(rows: DataFrame, encoding: Encoding, label: str) -> Moments:
+    """The moments of all ``rows``, in one of which every numeric column must be 0.
+
+    The data then lie around the origin, where plain sums of products are accurate. They take a quarter of
+    the state that running covariances do, which keeps a wide aggregate in generated code.
+    """
+    names = [f"`{name}`" for name in (*encoding.numeric, label)]
+    means = ", ".join(f"sum({name}) / count(*)" for name in names)
+    covariances = ", ".join(
+        f"(sum({a} * {b}) - sum({a}) * sum({b}) / count(*)) / count(*)"
+        for a, b in combinations_with_replacement(names, 2)
+    )
+    overall = rows.selectExpr("count(*) AS n", f"array({means}) AS means", f"array({covariances}) AS covariances")
+    records = _with_indicator_pairs(overall, rows, encoding, list(map(F.col, names)), []).toArrow().to_pylist()
+    return Moments.assemble(records, encoding)
+
+
+def _with_indicator_pairs(
+    overall: DataFrame, rows: DataFrame, encoding: Encoding, numbers: Sequence[Column], keys: Sequence[str]
+) -> DataFrame:
+    """Add to ``overall`` the count and the means of ``numbers`` for each pair of indicators set together."""
+    if encoding.width > MAX_DENSE_FEATURES:
+        raise ValueError(f"{encoding.width} features are too many for a dense matrix.")
     if not encoding.levels:
         return overall
-
     sums = [f"sum_{i}" for i in range(len(numbers))]
     pairs = [
         F.struct(F.col(a).alias("position_a"), F.col(b).alias("position_b"))
         for a, b in combinations_with_replacement(encoding.position_columns, 2)
     ]
+    cells = rows.groupBy(*keys, *encoding.levels).agg(
+        F.count("*").alias("n"), *[F.sum(number).alias(name) for number, name in zip(numbers, sums, strict=True)]
+    )
     by_pair = (
-        encoding.with_positions(rows)
-        .groupBy(by, *encoding.position_columns)
-        .agg(F.count("*").alias("n"), *[F.sum(number).alias(name) for number, name in zip(numbers, sums)])
-        .select(by, F.inline(F.array(*pairs)), "n", *sums)
+        encoding.with_positions(cells)
+        .select(*keys, F.inline(F.array(*pairs)), "n", *sums)
         .dropna(subset=["position_a", "position_b"])
-        .groupBy(by, "position_a", "position_b")
+        .groupBy(*keys, "position_a", "position_b")
         .agg(F.sum("n").alias("n"), F.array(*[F.sum(name) / F.sum("n") for name in sums]).alias("means"))
     )
     return overall.unionByName(by_pair, allowMissingColumns=True)
-
-
-def collect_moments(rows: DataFrame, encoding: Encoding, label: str, by: str) -> dict[object, Moments]:
-    """The moments for each value of ``by``, a column with a few values such as the fold."""
-    groups = {}
-    for record in moment_table(rows, encoding, label, by).toArrow().to_pylist():
-        groups.setdefault(record[by], []).append(record)
-    return {key: Moments.assemble(records, encoding) for key, records in groups.items()}

@@ -2,6 +2,7 @@
 
 A window partitioned by a column with few values would sort each group in one task. Here the rows are cut
 into ranges instead. Each range is summed on its own and offset by the totals of the ranges before it.
+Only a summary that has proved small is ordered in one piece.
 """
 
 from collections.abc import Mapping, Sequence
@@ -10,16 +11,27 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fieldclock.operators.frames import join_null_safe
-from fieldclock.sources.workspace import lookup_table, materialize
+from fieldclock.sources.workspace import inline_if_small, lookup_table, materialize
 
 
 def with_running_totals(
-    rows: DataFrame, groups: Sequence[str], order: Sequence[Column | str], totals: Mapping[str, Column]
+    rows: DataFrame,
+    groups: Sequence[str],
+    order: Sequence[Column | str],
+    totals: Mapping[str, Column],
+    is_summary: bool = False,
 ) -> DataFrame:
     """Add, for each entry of ``totals``, its sum up to and including the row and ``<name>_total``.
 
-    ``order`` must put the rows of a group in a strict order.
+    ``order`` must put the rows of a group in a strict order. ``is_summary`` says that the rows are probably
+    few, so that it pays to check.
     """
+    if is_summary and (small := inline_if_small(rows)) is not None:
+        group = Window.partitionBy(*groups)
+        running = {name: F.sum(amount).over(group.orderBy(*order)) for name, amount in totals.items()}
+        overall = {f"{name}_total": F.sum(amount).over(group) for name, amount in totals.items()}
+        return small.withColumns(running | overall)
+
     amounts = {f"_{name}": amount for name, amount in totals.items()}
     ranged = rows.withColumns(amounts).repartitionByRange(*groups, *order)
     # Range bounds are sampled, so both readers must see one stored assignment.
@@ -43,16 +55,18 @@ def with_running_totals(
     )
 
 
-def with_rank(rows: DataFrame, groups: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
+def with_rank(
+    rows: DataFrame, groups: Sequence[str], order: Sequence[Column | str], is_summary: bool = False
+) -> DataFrame:
     """Number each group's rows from 1 in ``rank_no``; ``group_size`` is the last number."""
-    ranked = with_running_totals(rows, groups, order, {"rank_no": F.lit(1)})
+    ranked = with_running_totals(rows, groups, order, {"rank_no": F.lit(1)}, is_summary)
     return ranked.withColumnRenamed("rank_no_total", "group_size")
 
 
 def value_positions(rows: DataFrame, groups: Sequence[str], value: str) -> DataFrame:
     """Each distinct value with the number of smaller (``n_below``), equal and all (``n_all``) values."""
     tally = rows.dropna(subset=[value]).groupBy(*groups, value).agg(F.count("*").alias("n_equal"))
-    return with_running_totals(tally, groups, [value], {"n_through": F.col("n_equal")}).select(
+    return with_running_totals(tally, groups, [value], {"n_through": F.col("n_equal")}, is_summary=True).select(
         *groups,
         value,
         (F.col("n_through") - F.col("n_equal")).alias("n_below"),

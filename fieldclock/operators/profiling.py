@@ -69,7 +69,7 @@ def rank_categories(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     counts = as_categories(rows, columns).groupBy("column_name", "category").agg(F.count("*").alias("n_rows"))
     order = [F.desc("n_rows"), F.asc_nulls_last("category")]
     totals = {"rank_no": F.lit(1), "n_so_far": F.col("n_rows")}
-    return with_running_totals(counts, ["column_name"], order, totals).select(
+    return with_running_totals(counts, ["column_name"], order, totals, is_summary=True).select(
         "column_name",
         "category",
         "n_rows",

@@ -1,16 +1,19 @@
 """Group statistics and the removal of outliers.
 
-Groups are few and very uneven, so statistics are aggregated and joined back, never taken over a window.
+Groups are few and very uneven, so no window ever spans a group's rows. Durations come in quarter hours or
+whole minutes, so one scan reduces the rows to a *tally* of each group's distinct values, and every further
+pass reads only that.
 """
 
 from collections.abc import Sequence
+from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fieldclock.domain import TRIM_WIDTH
 from fieldclock.functions import stats
-from fieldclock.sources.workspace import lookup_table, materialize_summary
+from fieldclock.sources.workspace import inline_if_small, lookup_table, materialize
 
 # Keeps a value that lies exactly on a bound inside it, however the deviation was rounded.
 _ROUNDING_SLACK = 1 + 1e-11
@@ -22,41 +25,66 @@ def within_deviations(value: Column, mean: Column, std: Column, width: float) ->
 
 
 def group_stats(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
-    """``n``, ``mean``, sample ``std``, ``low`` and ``high`` per group. Null keys form no group."""
-    return rows.dropna(subset=[*keys, value]).groupBy(*keys).agg(*_describe(F.col(value)))
-
-
-def tally_stats(tally: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
-    """:func:`group_stats` for a table that counts each distinct value in ``n_rows``."""
-    x, weight = F.col(value), F.col("n_rows")
-    mean = F.when(stats.varies(x), F.sum(weight * x) / F.sum(weight)).otherwise(F.min(x))
-    deviation = x - F.col("mean")
-    return (
-        tally.join(tally.groupBy(*keys).agg(mean.alias("mean")), list(keys))
-        .groupBy(*keys)
-        .agg(
-            F.sum(weight).alias("n"),
-            F.first("mean").alias("mean"),
-            F.sqrt(F.try_divide(F.sum(weight * deviation * deviation), F.sum(weight) - 1)).alias("std"),
-            F.min(x).alias("low"),
-            F.max(x).alias("high"),
-        )
-    )
+    """The ``mean`` and sample ``std`` of each group. Null keys form no group."""
+    groups = rows.dropna(subset=[*keys, value]).groupBy(*keys)
+    return groups.agg(stats.mean(F.col(value)).alias("mean"), stats.sample_std(F.col(value)).alias("std"))
+
+
+@dataclass(frozen=True)
+class ValueTally:
+    """``counts`` tells in ``n_rows`` how often each ``value`` occurs in each group. It may be of any size."""
+
+    counts: DataFrame
+    keys: Sequence[str]
+    value: str
+    is_small: bool
+
+    @classmethod
+    def of(cls, rows: DataFrame, keys: Sequence[str], value: str) -> "ValueTally":
+        """Count the rows. Those with a null key or value are left out."""
+        counts = rows.dropna(subset=[*keys, value]).groupBy(*keys, value).agg(F.count("*").alias("n_rows"))
+        return cls.from_counts(counts, keys, value)
+
+    @classmethod
+    def from_counts(cls, counts: DataFrame, keys: Sequence[str], value: str) -> "ValueTally":
+        """Compute ``counts`` once and check their size."""
+        small = inline_if_small(counts)
+        return cls(materialize(counts) if small is None else small, keys, value, small is not None)
+
+    def with_stats(self) -> DataFrame:
+        """Each count beside its group's ``n``, ``mean``, sample ``std``, ``low`` and ``high``."""
+        x, weight, low = F.col(self.value).cast("double"), F.col("n_rows"), F.col("low")
+        summed = self._attach(self.counts, n=F.sum(weight), total=F.sum(weight * x), low=F.min(x), high=F.max(x))
+        mean = F.when(low < F.col("high"), F.col("total") / F.col("n")).otherwise(low)
+        spread = self._attach(summed.withColumn("mean", mean), squares=F.sum(weight * (x - F.col("mean")) ** 2))
+        return spread.withColumn("std", F.sqrt(F.try_divide("squares", F.col("n") - 1))).drop("total", "squares")
+
+    def describe(self, *carried: str) -> DataFrame:
+        """One row per group, with the ``carried`` columns and the figures of :meth:`with_stats`."""
+        lowest = self.with_stats().where(F.col(self.value) == F.col("low"))
+        return lowest.select(*self.keys, *carried, "n", "mean", "std", "low", "high")
+
+    def is_within(self, width: float) -> Column:
+        """Whether a row of :meth:`with_stats` survives a trim."""
+        return within_deviations(F.col(self.value), F.col("mean"), F.col("std"), width)
+
+    def _attach(self, counts: DataFrame, **aggregates: Column) -> DataFrame:
+        if self.is_small:
+            group = Window.partitionBy(*self.keys)
+            return counts.withColumns({name: aggregate.over(group) for name, aggregate in aggregates.items()})
+        by_group = counts.groupBy(*self.keys).agg(*[aggregate.alias(name) for name, aggregate in aggregates.items()])
+        return counts.join(lookup_table(by_group), list(self.keys))
 
 
 def trimmed_stats(rows: DataFrame, keys: Sequence[str], value: str, width: float = TRIM_WIDTH) -> DataFrame:
-    """:func:`group_stats` of the survivors of one trim, with ``n_before``, ``mean_before``, ``std_before``.
+    """Describe the survivors of one trim, beside ``n_before``, ``mean_before`` and ``std_before``.
 
     A group of one row has no deviation and so no survivors.
     """
-    names = ["n", "mean", "std"]
-    before = group_stats(rows, keys, value).select(*keys, *[F.col(n).alias(f"{n}_before") for n in names])
-    return (
-        rows.join(lookup_table(before), list(keys))
-        .where(within_deviations(F.col(value), F.col("mean_before"), F.col("std_before"), width))
-        .groupBy(*keys)
-        .agg(*[F.first(f"{n}_before").alias(f"{n}_before") for n in names], *_describe(F.col(value)))
-    )
+    tally = ValueTally.of(rows, keys, value)
+    before = {name: f"{name}_before" for name in ("n", "mean", "std")}
+    survivors = tally.with_stats().where(tally.is_within(width)).withColumnsRenamed(before).drop("low", "high")
+    return replace(tally, counts=survivors).describe(*before.values())
 
 
 def trim_outliers(rows: DataFrame, keys: Sequence[str], value: str, width: float = TRIM_WIDTH) -> DataFrame:
@@ -78,44 +106,16 @@ def trim_outliers(rows: DataFrame, keys: Sequence[str], value: str, width: float
 def trim_until_stable(
     rows: DataFrame, keys: Sequence[str], value: str, width: float = TRIM_WIDTH
 ) -> DataFrame:
-    """Trim again and again until nothing goes: :func:`group_stats` with ``n_before`` and ``n_trims``.
-
-    The rows are read once. All passes work on the counts of distinct values, and a group that has lost
-    nothing takes no part in later ones.
-    """
+    """Trim again and again until nothing goes, and describe the rest beside ``n_before`` and ``n_trims``."""
     if width < 1:
         raise ValueError("A repeated trim narrower than one deviation would remove every value.")
-    keys = list(keys)
-    tally = rows.dropna(subset=[*keys, value]).groupBy(*keys, value).agg(F.count("*").alias("n_rows"))
-    tally = materialize_summary(tally)
-    start = {"n_before": F.col("n"), "n_trims": F.lit(0), "is_stable": F.lit(False)}
-    groups = materialize_summary(tally_stats(tally, keys, value).where("n > 1").withColumns(start))
-
-    while not groups.where("NOT is_stable").isEmpty():
-        active = groups.where("NOT is_stable")
-        kept = (
-            tally.join(active, keys)
-            .where(F.col(value).between(F.col("low"), F.col("high")))
-            .where(within_deviations(F.col(value), F.col("mean"), F.col("std"), width))
-            .select(tally.columns)
-        )
-        history = active.select(*keys, "n_before", "n_trims", F.col("n").alias("n_previous"))
-        shrank = F.col("n") < F.col("n_previous")
-        trimmed = (
-            tally_stats(kept, keys, value)
-            .join(history, keys)
-            .withColumns({"n_trims": F.col("n_trims") + shrank.cast("int"), "is_stable": ~shrank})
-            .drop("n_previous")
-        )
-        groups = materialize_summary(groups.where("is_stable").unionByName(trimmed))
-    return groups.drop("is_stable")
-
-
-def _describe(value: Column) -> list[Column]:
-    return [
-        F.count(value).alias("n"),
-        stats.mean(value).alias("mean"),
-        stats.sample_std(value).alias("std"),
-        F.min(value).alias("low"),
-        F.max(value).alias("high"),
-    ]
+    tally = ValueTally.of(rows, keys, value)
+    columns, n = tally.counts.columns, F.col("n")
+    described = tally.with_stats().where(n > 1).withColumns({"n_before": n, "n_trims": F.lit(0)})
+    while not described.where(~tally.is_within(width)).isEmpty():
+        kept = described.where(tally.is_within(width)).select(*columns, "n_before", "n_trims", n.alias("n_previous"))
+        shrank = (n < F.col("n_previous")).cast("int")
+        described = ValueTally.from_counts(kept, keys, value).with_stats()
+        described = described.withColumn("n_trims", F.col("n_trims") + shrank)
+    lowest = described.where(F.col(value) == F.col("low"))
+    return lowest.select(*keys, "n_before", "n_trims", "n", "mean", "std", "low", "high")

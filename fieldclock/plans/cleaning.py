@@ -26,10 +26,15 @@ def clean_recorded_time(spark: SparkSession, data_dir: str, output_dir: str | No
     )
 
 
-def clean_logged_time(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Select the jobs whose logged minutes are plausible and back up their recorded hours."""
+def clean_logged_time(
+    spark: SparkSession, data_dir: str, *, both_ways: bool = False, keep_days: bool = False
+) -> DataFrame:
+    """Select the jobs whose logged minutes are plausible and back up their recorded hours.
+
+    ``both_ways`` also drops jobs whose log is too long, and ``keep_days`` leaves whole days in the minutes.
+    """
     jobs, time_log = read_table(spark, data_dir, "jobs"), read_table(spark, data_dir, "time_log")
-    return cleaning.logged_time_rows(jobs, time_log)
+    return cleaning.logged_time_rows(jobs, time_log, both_ways=both_ways, keep_days=keep_days)
 
 
 def cleaning_funnel(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -28,7 +28,7 @@ def contractor_benchmark(spark: SparkSession, data_dir: str) -> DataFrame:
     type_mean = stats.ratio_of_sums(F.col("hours"), F.col("n_jobs")).alias("type_mean_hours")
     order = [F.round("hours_index", 9).asc_nulls_last(), "contractor_id"]
     return (
-        with_rank(totals.dropna(subset=["contractor_id"]), ["equipment_name"], order)
+        with_rank(totals.dropna(subset=["contractor_id"]), ["equipment_name"], order, is_summary=True)
         .join(lookup_table(totals.groupBy("equipment_name").agg(type_mean)), "equipment_name")
         .join(read_table(spark, data_dir, "contractors"), "contractor_id", "left")
         .select(

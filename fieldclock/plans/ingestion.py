@@ -6,13 +6,11 @@ What can't be loaded is written, with the reason, to a table whose name ends in
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import TimestampNTZType
 
-from fieldclock.functions import parsing
 from fieldclock.operators.frames import latest_per_key, one_row_each, union_all
 from fieldclock.plans.cleaning import clean_recorded_time
 from fieldclock.session import map_concurrently, run_concurrently
-from fieldclock.sources import extracts, schemas
+from fieldclock.sources import extracts, inference, schemas
 from fieldclock.sources.extracts import CSV, JOBS, TIME_LOG, XLSX, is_good_row
 from fieldclock.sources.tables import read_output, read_table, write_table
 from fieldclock.sources.workspace import materialize, new_folder
@@ -50,40 +48,26 @@ def audit_extract_files(spark: SparkSession, source: str, output_dir: str | None
 
 def infer_csv_schema(spark: SparkSession, source: str) -> DataFrame:
     """Find the narrowest type of each CSV column over all files, and count the fields of each kind."""
-    header, fields, field = F.col("header"), F.col("fields"), F.col("field")
     records = extracts.csv_fields(extracts.read_extracts(spark, source, CSV))
-    # A header record gives null fields: it counts the file for its columns, and nothing else.
-    named_fields = (
-        records.where(F.size(fields) == F.size(header))
-        .withColumn("fields", F.when(fields != header, fields))
-        .select("file_id", "fields", F.posexplode(header).alias("position", "header_name"))
-        .withColumn("field", F.get(fields, "position"))
-    )
-    kind = (
-        F.when(field == "", "n_empty")
-        .when(field.rlike(parsing.WHOLE_PATTERN), "n_whole")
-        .when(field.rlike(parsing.PLAIN_NUMBER_PATTERN), "n_decimal")
-        .when(parsing.from_text(field, TimestampNTZType()).isNotNull(), "n_timestamp")
-        .when(field.isNotNull(), "n_text")
-    )
-    kinds = ["n_empty", "n_whole", "n_decimal", "n_timestamp", "n_text"]
-    counts = (
-        named_fields.withColumn("kind", kind)
-        .groupBy("header_name", "file_id")
-        .agg(*[F.count_if(F.col("kind") == name).alias(name) for name in kinds])
-        .groupBy("header_name")
-        .agg(F.count("*").alias("n_files"), *[F.sum(name).alias(name) for name in kinds])
-    )
-    n_numbers = F.col("n_whole") + F.col("n_decimal")
-    n_filled = n_numbers + F.col("n_timestamp") + F.col("n_text")
-    inferred_type = (
-        F.when(n_filled == 0, "string")
-        .when(n_filled == F.col("n_whole"), "bigint")
-        .when(n_filled == n_numbers, "double")
-        .when(n_filled == F.col("n_timestamp"), "timestamp")
-        .otherwise("string")
-    )
-    return counts.withColumn("inferred_type", inferred_type)
+    return inference.count_field_kinds(records).withColumn("inferred_type", inference.narrowest_type())
+
+
+def ingest_csv_inferred(
+    spark: SparkSession, source: str, output_dir: str | None = None, *, min_share: float = 0.95
+) -> DataFrame:
+    """Load all columns of the readable CSV files, known or not, into ``records`` with inferred types.
+
+    A column is numeric or a time if ``min_share`` of its filled fields are, and the records with its other
+    values are quarantined. With a share of 1, a single such value makes the column text instead.
+    """
+    if not 0.5 < min_share <= 1:
+        raise ValueError("min_share must be above 0.5 and at most 1.")
+    output_dir = output_dir or new_folder(spark, "inferred")
+    records = materialize(extracts.csv_fields(extracts.read_extracts(spark, source, CSV)))
+    typed = inference.apply_schema(records, inference.infer_schema(records, min_share))
+    good = typed.where(F.col("reason").isNull()).select(F.col("file_id").alias("source_file_id"), "values.*")
+    write_table(typed.dropna(subset=["reason"]).drop("values"), output_dir, "quarantine")
+    return write_table(good, output_dir, "records")
 
 
 def import_extracts(spark: SparkSession, source: str, output_dir: str | None = None) -> DataFrame:

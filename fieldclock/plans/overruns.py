@@ -1,14 +1,19 @@
-"""Jobs that take longer than expected, judged from the time log."""
+"""Jobs that take longer than expected, judged from the time log or from GPS."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fieldclock import domain
+from fieldclock.cohorts import SLICKLINE, Cohort
 from fieldclock.functions.times import HOUR, interval_micros, micros_between, sum_micros, timestamp_literal
 from fieldclock.operators.cleaning import expected_hours, is_complete, with_expected_hours
 from fieldclock.operators.durations import work_intervals
+from fieldclock.plans.site_presence import geofence_work_clock
 from fieldclock.plans.time_log import QUANTILE_ACCURACY
+from fieldclock.predictor import Predictor
+from fieldclock.session import run_concurrently
 from fieldclock.sources.tables import read_table
+from fieldclock.sources.workspace import materialize, new_folder
 
 
 def overrun_flags(
@@ -39,13 +44,46 @@ def overrun_flags(
     )
     micros = F.col("closed") + F.when(is_complete(), 0).otherwise(F.col("running"))
     hours, expected = F.col("worked_hours"), F.col("expected_hours")
-    level = F.when(hours > red_factor * expected, "red").when(hours > yellow_factor * expected, "yellow")
     return (
         with_expected_hours(jobs, expected_hours(jobs))
         .where(F.col("status").isin(domain.IN_PROGRESS, domain.COMPLETE))
         .join(worked, "job_id")
         .withColumn("worked_hours", micros / HOUR)
-        .select("job_id", "status", expected, hours, level.otherwise("green").alias("alert_level"))
+        .select("job_id", "status", expected, hours, _alert_level(hours, expected, yellow_factor, red_factor))
+    )
+
+
+def geofence_overrun_flags(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    predictor_dir: str | None = None,
+    yellow_factor: float = domain.YELLOW_FACTOR,
+    red_factor: float = domain.RED_FACTOR,
+    slickline: Cohort = SLICKLINE,
+) -> DataFrame:
+    """Colour the fence of each tracked slickline and water job by its time on site over its predicted hours.
+
+    A long slickline job thus isn't flagged if its charge foretold it. The predictor in ``predictor_dir`` is
+    used; if there is none, one is trained first.
+    """
+    predictor_dir = predictor_dir or new_folder(spark, "predictor")
+    jobs = read_table(spark, data_dir, "jobs").where(F.col("equipment_name").isin(*domain.MAIN_JOB_TYPES))
+    clocks = geofence_work_clock(spark, data_dir).select("job_id", "clock_start", "inside_minutes")
+    predictor, tracked = run_concurrently(
+        spark,
+        lambda: Predictor.load_or_train(spark, data_dir, predictor_dir, slickline),
+        lambda: materialize(jobs.select("job_id", *Predictor.INPUT_COLUMNS).join(clocks, "job_id")),
+    )
+    hours, predicted = F.col("inside_minutes") / 60, F.col("predicted_hours")
+    return predictor.predict(tracked, ["job_id", "equipment_name", "clock_start", "inside_minutes"]).select(
+        "job_id",
+        "equipment_name",
+        "clock_start",
+        "method",
+        predicted,
+        hours.alias("on_site_hours"),
+        _alert_level(hours, predicted, yellow_factor, red_factor),
     )
 
 
@@ -69,3 +107,9 @@ def approx_overrun_thresholds(
             factors[1].alias("red_factor"),
         )
     )
+
+
+def _alert_level(hours: Column, expected: Column, yellow_factor: float, red_factor: float) -> Column:
+    """Null where no positive hours are expected."""
+    level = F.when(hours > red_factor * expected, "red").when(hours > yellow_factor * expected, "yellow")
+    return F.when(expected > 0, level.otherwise("green")).alias("alert_level")

@@ -8,6 +8,8 @@ from fieldclock.functions.times import interval_micros, month_start, sum_whole_m
 from fieldclock.operators.cleaning import has_recorded_hours
 from fieldclock.operators.durations import clock_minutes, log_summary, with_delta, work_intervals, work_minutes
 from fieldclock.operators.intervals import unite_intervals
+from fieldclock.plans.site_presence import geofence_work_clock
+from fieldclock.plans.time_log import job_work_minutes, net_work_minutes
 from fieldclock.sources.tables import read_table
 
 
@@ -101,6 +103,37 @@ def mismatch_causes(spark: SparkSession, data_dir: str, *, tolerance: float = TO
     )
 
 
+def compare_duration_sources(
+    spark: SparkSession, data_dir: str, *, tolerance: float = TOLERANCE_HOURS
+) -> DataFrame:
+    """Show per job type which measured duration comes closest to the recorded hours, and could replace them.
+
+    The measures are the log's ``total_time``, ``full_minutes`` and ``net_minutes``, and ``inside_minutes`` by
+    GPS. Each is judged on the jobs that have it.
+    """
+    measured = (
+        read_table(spark, data_dir, "jobs")
+        .where(has_recorded_hours())
+        .join(job_work_minutes(spark, data_dir), "job_id", "left")
+        .join(net_work_minutes(spark, data_dir), "job_id", "left")
+        .join(geofence_work_clock(spark, data_dir).drop("work_time"), "job_id", "left")
+    )
+    measures = ["total_time", "full_minutes", "net_minutes", "inside_minutes"]
+    # Compared in minutes, a difference of exactly a quarter hour carries no rounding.
+    gap = F.col("work_time") * 60 - F.col("minutes")
+    return (
+        measured.unpivot(["equipment_name", "work_time"], measures, "measure", "minutes")
+        .dropna(subset=["minutes"])
+        .groupBy("equipment_name", "measure")
+        .agg(
+            F.count("*").alias("n_jobs"),
+            (F.avg(gap) / 60).alias("mean_delta"),
+            (F.avg(F.abs(gap)) / 60).alias("mean_abs_delta"),
+            F.avg((F.abs(gap) < tolerance * 60).cast("int")).alias("close_share"),
+        )
+    )
+
+
 def _jobs_against_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Jobs with recorded hours beside their log. ``closed_delta`` is null unless all timers were stopped."""
     jobs = read_table(spark, data_dir, "jobs").where(has_recorded_hours())

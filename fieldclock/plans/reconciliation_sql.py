@@ -1,6 +1,8 @@
 """The results of the reconciliation jobs in DuckDB SQL."""
 
 from fieldclock.plans.cleaning_sql import FINITE_JOBS, RECORDED_JOBS, WORK_MINUTES
+from fieldclock.plans.site_presence_sql import GEOFENCE_WORK_CLOCK
+from fieldclock.plans.time_log_sql import NET_WORK_MINUTES
 
 _DELTAS = f"""{RECORDED_JOBS}, {WORK_MINUTES},
 deltas AS (
@@ -56,3 +58,15 @@ SELECT job_id, delta,
     job_id IN (FROM overlapping) AS has_overlap,
     full_minutes NOT BETWEEN 0 AND 1439 AS wraps_day
 FROM deltas JOIN work USING (job_id) GROUP BY job_id, delta, full_minutes"""
+
+COMPARE_DURATION_SOURCES = f"""
+WITH {RECORDED_JOBS}, {WORK_MINUTES},
+measures AS (
+    SELECT job_id, 'total_time' AS measure, total_time::DOUBLE AS minutes FROM work_minutes
+    UNION ALL SELECT job_id, 'full_minutes', full_minutes FROM work_minutes
+    UNION ALL SELECT job_id, 'net_minutes', net_minutes FROM ({NET_WORK_MINUTES})
+    UNION ALL SELECT job_id, 'inside_minutes', inside_minutes FROM ({GEOFENCE_WORK_CLOCK}))
+SELECT equipment_name, measure, count(*) AS n_jobs,
+    avg(work_time - minutes / 60) AS mean_delta, avg(abs(work_time - minutes / 60)) AS mean_abs_delta,
+    count(*) FILTER (abs(work_time * 60 - minutes) < 15) / count(*) AS close_share
+FROM recorded_jobs JOIN measures USING (job_id) GROUP BY ALL"""

@@ -7,18 +7,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fieldclock.cohorts import SLICKLINE, WATER, Cohort, load_cohorts
+from fieldclock.domain import EQUIPMENT_GROUP
 from fieldclock.models.baseline import EquipmentAverages
-from fieldclock.models.training import Model, fit, load_model, save_model
+from fieldclock.models.training import Model, fit, has_model, load_model, save_model
 from fieldclock.operators.cleaning import with_derived_fields
 from fieldclock.operators.frames import union_all
 from fieldclock.session import run_concurrently
-from fieldclock.sources.workspace import path_exists
 
 PREDICTION_SCHEMA = "method string, average_hours double, predicted_hours double"
 
 
 @dataclass(frozen=True)
 class Predictor:
+    # The fields of a job record that a prediction reads. All are known when the job is created.
+    INPUT_COLUMNS = (*EQUIPMENT_GROUP, "amount", "business_region_id", "created_date", "well_site")
+
     forest: Model
     averages: EquipmentAverages
 
@@ -33,20 +36,19 @@ class Predictor:
         )
         save_model(forest, prepared[slickline], f"{path}/forest")
 
-    @staticmethod
-    def is_saved(spark: SparkSession, path: str) -> bool:
-        """The forest's description is written last, so it marks a finished save."""
-        return path_exists(spark, f"{path}/forest/description/_SUCCESS")
-
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "Predictor":
         return cls(load_model(spark, f"{path}/forest"), EquipmentAverages.load(spark, f"{path}/averages"))
 
-    def predict(self, jobs: DataFrame, keep: Sequence[str]) -> DataFrame:
-        """The ``keep`` columns of raw job records, followed by those of ``PREDICTION_SCHEMA``.
+    @classmethod
+    def load_or_train(cls, spark: SparkSession, data_dir: str, path: str, slickline: Cohort = SLICKLINE) -> "Predictor":
+        """The predictor at ``path``, which is trained first unless its forest, saved last, is there."""
+        if not has_model(spark, f"{path}/forest"):
+            cls.train_and_save(spark, data_dir, path, slickline)
+        return cls.load(spark, path)
 
-        Only fields that are known when a job is created are used.
-        """
+    def predict(self, jobs: DataFrame, keep: Sequence[str]) -> DataFrame:
+        """The ``keep`` columns of raw job records, followed by those of ``PREDICTION_SCHEMA``."""
         slickline_amount = F.when(F.col("equipment_name") == SLICKLINE.job_type, F.col("amount"))
         prepared = with_derived_fields(jobs).withColumns({"_job": F.struct(*keep), "amount": slickline_amount})
         scored = self.averages.transform(self.forest.transform(prepared, "forest_hours"), "average_hours")

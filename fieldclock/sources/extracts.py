@@ -40,6 +40,7 @@ _RECORD_SCHEMA = (
     "reason string"
 )
 _ROWS_PER_BATCH = 4096
+_MIN_SPLITS_PER_CORE = 4
 
 
 def read_extracts(spark: SparkSession, source: str, file_type: str | None = None) -> DataFrame:
@@ -83,8 +84,7 @@ def type_records(records: DataFrame, sheet: str) -> DataFrame:
         from_number = parsing.from_number(cell, field.dataType, F.col("counts_from_1904"))
         from_text = parsing.from_text(cell, field.dataType)
         typed[field.name] = F.when(kind == TEXT, from_text).when(kind == NUMBER, from_number)
-        message = f"{field.name} is not a valid {field.dataType.simpleString()}"
-        misfits.append(F.when(cell.isNotNull() & F.col(field.name).isNull(), message))
+        misfits.append(F.when(cell.isNotNull() & F.col(field.name).isNull(), parsing.misfit_message(field)))
     no_key = F.when(F.col("row_no").isNotNull() & F.col("job_id").isNull(), "job_id is missing")
     return (
         records.where(F.col("sheet") == sheet)
@@ -122,7 +122,7 @@ def _describe_files(listing: DataFrame) -> DataFrame:
 
 
 def _flat_map_files(files: DataFrame, records_of: Callable[[dict], Iterator[dict]], ddl: str) -> DataFrame:
-    """Apply ``records_of`` to every file. Decoding costs far more than the shuffle that evens it out."""
+    """Apply ``records_of`` to every file. Files are shuffled only if they lie in too few splits for the cores."""
     schema = StructType.fromDDL(ddl)
     arrow_schema = to_arrow_schema(schema)
 
@@ -131,8 +131,10 @@ def _flat_map_files(files: DataFrame, records_of: Callable[[dict], Iterator[dict
         while chunk := list(islice(records, _ROWS_PER_BATCH)):
             yield pa.RecordBatch.from_pylist(chunk, arrow_schema)
 
-    n_tasks = max(files.rdd.getNumPartitions(), files.sparkSession.sparkContext.defaultParallelism)
-    return files.repartition(n_tasks, "file_id").mapInArrow(decode, schema)
+    n_splits, n_cores = files.rdd.getNumPartitions(), files.sparkSession.sparkContext.defaultParallelism
+    if n_splits < _MIN_SPLITS_PER_CORE * n_cores:
+        files = files.repartition(max(n_splits, n_cores), "file_id")
+    return files.mapInArrow(decode, schema)
 
 
 def _unknown_type_message(file_type: str | None) -> str:

@@ -1,8 +1,8 @@
 """Upserts on plain Parquet.
 
-Each version is a folder, and Spark's ``_SUCCESS`` marker is its commit. A version holds either the whole
-table or only the changed rows, so an upsert costs as much as its changes. Committed versions are never
-rewritten, which lets a job that stopped halfway replay its last step against the table as it was before.
+A version holds either the whole table or only the changed rows, so an upsert costs as much as its changes.
+Committed versions are never rewritten, which lets a job that stopped halfway replay its last step against the
+table as it was before.
 """
 
 from collections.abc import Sequence
@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from fieldclock.operators.frames import latest_per_key, near_keys, union_all
 from fieldclock.sources.tables import local_table
-from fieldclock.sources.workspace import matching_paths
+from fieldclock.sources.versions import commit_once, committed_versions
 
 _WHOLE, _CHANGES = "whole", "changes"
 
@@ -29,7 +29,7 @@ class KeyedTable:
     compact_every: int = 16
 
     def next_version(self) -> int:
-        return max(self._versions(_WHOLE) + self._versions(_CHANGES), default=-1) + 1
+        return max(self._versions(_WHOLE) | self._versions(_CHANGES), default=-1) + 1
 
     def read(self, before: int | None = None, matching: DataFrame | None = None) -> DataFrame:
         """The current rows, or those current just ``before`` a version.
@@ -37,8 +37,8 @@ class KeyedTable:
         ``matching`` holds the first key column, and perhaps others, and limits the result to their values.
         """
         whole, changes = self._live_versions(before)
-        rows = local_table(self.spark, [], self.schema) if whole < 0 else self._load(_WHOLE, whole)
-        if whole < 0 and not changes:
+        rows = self._load(_WHOLE, whole) if whole else local_table(self.spark, [], self.schema)
+        if not whole and not changes:
             return rows
         is_near = None if matching is None else near_keys(matching, self.keys[0])
 
@@ -47,8 +47,9 @@ class KeyedTable:
 
         current = restrict(rows)
         if changes:
-            logged = restrict(union_all(self._load(_CHANGES, v).withColumn("_version", F.lit(v)) for v in changes))
-            latest = latest_per_key(logged, self.keys, ["_version"]) if len(changes) > 1 else logged
+            steps = [self._load(_CHANGES, folder).withColumn("_step", F.lit(i)) for i, folder in enumerate(changes)]
+            logged = restrict(union_all(steps))
+            latest = latest_per_key(logged, self.keys, ["_step"]) if len(changes) > 1 else logged
             untouched = current.join(logged.select(*self.keys), list(self.keys), "left_anti")
             current = untouched.unionByName(latest.where("NOT _removed").select(rows.columns))
         return current.select(rows.columns)
@@ -71,19 +72,17 @@ class KeyedTable:
             self.replace(version, self.read(before=version + 1))
 
     def _commit(self, kind: str, version: int, rows: DataFrame) -> None:
-        if version not in self._versions(kind):
-            rows.sortWithinPartitions(self.keys[0]).write.mode("overwrite").parquet(f"{self.path}/{kind}/{version}")
+        commit_once(rows.sortWithinPartitions(self.keys[0]), f"{self.path}/{kind}", version)
 
-    def _load(self, kind: str, version: int) -> DataFrame:
+    def _load(self, kind: str, folder: str) -> DataFrame:
         schema = self.schema if kind == _WHOLE else f"{self.schema}, _removed boolean"
-        return self.spark.read.schema(schema).parquet(f"{self.path}/{kind}/{version}")
+        return self.spark.read.schema(schema).parquet(folder)
 
-    def _versions(self, kind: str, before: int | None = None) -> list[int]:
-        markers = matching_paths(self.spark, f"{self.path}/{kind}", "*/_SUCCESS")
-        versions = sorted(int(marker.split("/")[-2]) for marker in markers)
-        return [version for version in versions if before is None or version < before]
+    def _versions(self, kind: str, before: int | None = None) -> dict[int, str]:
+        folders = committed_versions(self.spark, f"{self.path}/{kind}")
+        return {version: folder for version, folder in folders.items() if before is None or version < before}
 
-    def _live_versions(self, before: int | None) -> tuple[int, list[int]]:
-        """The last whole version, -1 without one, and the changes since."""
-        whole = max(self._versions(_WHOLE, before), default=-1)
-        return whole, [version for version in self._versions(_CHANGES, before) if version > whole]
+    def _live_versions(self, before: int | None) -> tuple[str | None, list[str]]:
+        """The folders of the last whole version, if there is one, and of the changes since, oldest first."""
+        last, whole = max(self._versions(_WHOLE, before).items(), default=(-1, None))
+        return whole, [folder for version, folder in self._versions(_CHANGES, before).items() if version > last]

@@ -13,7 +13,8 @@ from pyspark.sql.types import DoubleType, StructField, StructType
 from fieldclock.functions import parsing
 from fieldclock.functions.stats import finite
 from fieldclock.sources.schemas import TABLES
-from fieldclock.sources.workspace import claim_output, path_exists
+from fieldclock.sources.versions import committed_versions, latest_version, new_version
+from fieldclock.sources.workspace import path_exists
 
 # A backlog is worked off in batches of about this size.
 MAX_BYTES_PER_BATCH = 64 * 2**30
@@ -28,7 +29,7 @@ def read_raw_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     parquet, csv = table_path(data_dir, name), f"{data_dir}/{name}.csv"
     if not path_exists(spark, parquet) and path_exists(spark, csv):
         return read_csv_export(spark, csv, TABLES[name])
-    return spark.read.schema(TABLES[name]).parquet(parquet)
+    return spark.read.schema(TABLES[name]).parquet(latest_version(spark, parquet))
 
 
 def read_csv_export(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
@@ -44,7 +45,7 @@ def read_csv_export(spark: SparkSession, path: str, schema: StructType) -> DataF
         if parsing.simplified_name(field.name) not in found:
             return F.lit(None).cast(field.dataType)
         cell = F.col(found[parsing.simplified_name(field.name)])
-        misfit = F.raise_error(F.concat(F.lit(f"{field.name} is not a valid {field.dataType.simpleString()}: "), cell))
+        misfit = F.raise_error(F.concat(F.lit(f"{parsing.misfit_message(field)}: "), cell))
         return F.when(cell.isNotNull(), F.coalesce(parsing.from_text(cell, field.dataType), misfit))
 
     return text.select([typed(field).alias(field.name) for field in schema])
@@ -59,8 +60,11 @@ def stream_table(
     spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None
 ) -> DataFrame:
     """Read a platform table as a stream of the Parquet files that arrive in it."""
+    if not path_exists(spark, table_path(data_dir, name)):
+        raise FileNotFoundError(f"There is no table {table_path(data_dir, name)} to read as a stream.")
     # A streaming source must be a folder or a pattern. A pattern also admits a table of one file.
-    pattern = table_path(data_dir, f"{{{name}}}")
+    parent, _, last = latest_version(spark, table_path(data_dir, name)).rpartition("/")
+    pattern = f"{parent}/{{{last}}}"
     return missing_as_null(file_stream(spark, files_per_batch).schema(TABLES[name]).parquet(pattern))
 
 
@@ -78,15 +82,20 @@ def missing_as_null(rows: DataFrame) -> DataFrame:
 
 
 def write_table(rows: DataFrame, folder: str, name: str) -> DataFrame:
-    """Write ``rows`` as the table ``folder/name`` in place of an earlier run's, and return it as stored."""
-    path = claim_output(rows.sparkSession, folder, name)
-    rows.write.mode("overwrite").parquet(path)
+    """Make ``rows`` the current version of the table ``folder/name``, and return them as stored."""
+    path = new_version(rows.sparkSession, f"{folder}/{name}")
+    rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 def read_output(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Reload a table that :func:`write_table` stored, with its types."""
-    return spark.read.parquet(f"{folder}/{name}")
+    """Reload, with its types, the table that :func:`write_table` stored last."""
+    return spark.read.parquet(latest_version(spark, f"{folder}/{name}"))
+
+
+def read_batches(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """Read all versions of a table to which a stream adds one per batch."""
+    return spark.read.parquet(*committed_versions(spark, f"{folder}/{name}").values())
 
 
 def local_table(spark: SparkSession, rows: Iterable[Sequence], schema: str | StructType) -> DataFrame:
@@ -99,8 +108,8 @@ def local_table(spark: SparkSession, rows: Iterable[Sequence], schema: str | Str
 def write_json(spark: SparkSession, document: dict, folder: str, name: str) -> None:
     """Store a small document on any file system that Spark can write to."""
     line = local_table(spark, [(json.dumps(document),)], "value string")
-    line.write.mode("overwrite").text(claim_output(spark, folder, name))
+    line.write.text(new_version(spark, f"{folder}/{name}"))
 
 
 def read_json(spark: SparkSession, folder: str, name: str) -> dict:
-    return json.loads(spark.read.text(f"{folder}/{name}").first().value)
+    return json.loads(spark.read.text(latest_version(spark, f"{folder}/{name}")).first().value)

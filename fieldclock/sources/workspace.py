@@ -33,21 +33,17 @@ def new_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark)}/fieldclock/{label}-{uuid.uuid4().hex}"
 
 
-def claim_output(spark: SparkSession, folder: str, name: str) -> str:
-    """Mark ``folder/name`` as an output that later runs may replace. Anyone else's data there is refused."""
-    file_system, marker = _resolve(spark, f"{folder}/.{name}.fieldclock")
-    if not file_system.exists(marker):
-        if path_exists(spark, f"{folder}/{name}"):
-            raise FileExistsError(f"{folder}/{name} was not written by fieldclock; choose another output folder.")
-        file_system.create(marker).close()
-    return f"{folder}/{name}"
-
-
 def path_exists(spark: SparkSession, location: str) -> bool:
     file_system, path = _resolve(spark, location)
     return file_system.exists(path)
 
 
+def entry_names(spark: SparkSession, location: str) -> list[str]:
+    """The names in a folder, a file's own name, or none if there is nothing at ``location``."""
+    file_system, path = _resolve(spark, location)
+    return [status.getPath().getName() for status in file_system.listStatus(path)] if file_system.exists(path) else []
+
+
 def matching_paths(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     file_system, path = _resolve(spark, f"{folder}/{pattern}")
     return [status.getPath().toString() for status in file_system.globStatus(path) or []]
@@ -69,9 +65,20 @@ def materialize(rows: DataFrame, session: SparkSession | None = None) -> DataFra
     return spark.read.schema(rows.schema).parquet(folder)
 
 
+def inline_if_small(rows: DataFrame) -> DataFrame | None:
+    """All of ``rows`` as one partition of a local relation, or None if they pass the limits for a summary.
+
+    Grouping and ordering the result takes no shuffle. One row beyond the limit is enough to tell.
+    """
+    head = rows.limit(MAX_SUMMARY_ROWS + 1).toArrow()
+    if head.num_rows > MAX_SUMMARY_ROWS or head.nbytes > MAX_SUMMARY_BYTES:
+        return None
+    return rows.sparkSession.createDataFrame(head, rows.schema).coalesce(1)
+
+
 def materialize_summary(rows: DataFrame) -> DataFrame:
     """Like :func:`materialize`, for an aggregate that is usually too small to be worth a write."""
-    small = _inline_if_small(rows)
+    small = inline_if_small(rows)
     return materialize(rows) if small is None else small
 
 
@@ -81,7 +88,7 @@ def lookup_table(rows: DataFrame) -> DataFrame:
     It is broadcast if it proves small, so that the rows need no shuffle on a key with few values.
     Otherwise it is stored and the join is left to adaptive execution, which splits hot keys.
     """
-    small = _inline_if_small(rows)
+    small = inline_if_small(rows)
     return materialize(rows) if small is None else F.broadcast(small)
 
 
@@ -98,14 +105,6 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
         file_system.delete(path, True)
 
 
-def _inline_if_small(rows: DataFrame) -> DataFrame | None:
-    """All of ``rows`` as a local relation, or None. One row beyond the limit is enough to tell."""
-    head = rows.limit(MAX_SUMMARY_ROWS + 1).toArrow()
-    if head.num_rows > MAX_SUMMARY_ROWS or head.nbytes > MAX_SUMMARY_BYTES:
-        return None
-    return rows.sparkSession.createDataFrame(head, rows.schema)
-
-
 def _resolve(spark: SparkSession, location: str):
     path = spark._jvm.org.apache.hadoop.fs.Path(location)
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from fieldclock.operators.frames import latest_per_key
 from fieldclock.sources import extracts, schemas
 from fieldclock.sources.keyed_table import KeyedTable
-from fieldclock.sources.tables import write_table
+from fieldclock.sources.versions import commit_once
 from fieldclock.sources.workspace import new_folder
 from fieldclock.streaming.runner import CATCH_UP, Pace, run_stream
 
@@ -14,7 +14,10 @@ from fieldclock.streaming.runner import CATCH_UP, Pace, run_stream
 def stream_upsert_extracts(
     spark: SparkSession, source: str, output_dir: str | None = None, *, pace: Pace = CATCH_UP
 ) -> DataFrame:
-    """Keep each job's record from its latest file in ``extracted_jobs``, and bad input in ``quarantine``."""
+    """Keep each job's record from its latest file in ``extracted_jobs``, and bad input in ``quarantine``.
+
+    Every batch adds to the quarantine; ``read_batches`` reads all of it.
+    """
     output_dir = output_dir or new_folder(spark, "extract-stream")
     order = ["delivered_at", "file_id", "row_no"]
     schema = f"{schemas.JOBS.toDDL()}, delivered_at timestamp_ntz, file_id long, row_no int, n_versions long"
@@ -22,7 +25,7 @@ def stream_upsert_extracts(
 
     def apply_batch(files: DataFrame, version: int) -> None:
         typed = extracts.load_sheet(files, extracts.JOBS)
-        write_table(extracts.rejects(typed), f"{output_dir}/quarantine", f"batch={version}")
+        commit_once(extracts.rejects(typed), f"{output_dir}/quarantine", version)
         arrived = typed.where(extracts.is_good_row()).select(
             *schemas.JOBS.names, *order, F.lit(1).alias("n_versions")
         )

@@ -10,7 +10,7 @@ from fieldclock.domain import EQUIPMENT_GROUP, MAIN_JOB_TYPES
 from fieldclock.functions import stats
 from fieldclock.operators import changes
 from fieldclock.operators.cleaning import expected_hours, has_recorded_hours
-from fieldclock.operators.trimming import tally_stats
+from fieldclock.operators.trimming import ValueTally
 from fieldclock.predictor import PREDICTION_SCHEMA, Predictor
 from fieldclock.sources.keyed_table import KeyedTable
 from fieldclock.sources.tables import read_table, stream_table
@@ -63,10 +63,7 @@ def stream_predict_new_jobs(
     The predictor in ``predictor_dir`` is used. If there is none yet, one is trained and saved there first.
     """
     output_dir = output_dir or new_folder(spark, "new-job-predictions")
-    predictor_dir = predictor_dir or f"{output_dir}/predictor"
-    if not Predictor.is_saved(spark, predictor_dir):
-        Predictor.train_and_save(spark, data_dir, predictor_dir, slickline)
-    predictor = Predictor.load(spark, predictor_dir)
+    predictor = Predictor.load_or_train(spark, data_dir, predictor_dir or f"{output_dir}/predictor", slickline)
     schema = f"update_id long, job_id long, equipment_name string, {PREDICTION_SCHEMA}"
     table = KeyedTable(spark, f"{output_dir}/predictions", schema, ["update_id"])
 
@@ -77,7 +74,7 @@ def stream_predict_new_jobs(
     creations = (
         stream_table(spark, data_dir, "job_updates", pace.files_per_batch)
         .where(changes.is_creation() & F.col("equipment_name").isin(*MAIN_JOB_TYPES))
-        .select("update_id", "job_id", *EQUIPMENT_GROUP, "amount", "business_region_id", "created_date", "well_site")
+        .select("update_id", "job_id", *Predictor.INPUT_COLUMNS)
     )
     run_stream(creations, apply_batch, output_dir, pace)
     return table.read()
@@ -93,7 +90,7 @@ def stream_equipment_averages(
     averages = KeyedTable(spark, f"{output_dir}/averages", schema, EQUIPMENT_GROUP)
 
     def record(jobs: DataFrame, version: int) -> None:
-        groups = tally_stats(tally.update(version, jobs), EQUIPMENT_GROUP, "work_time")
+        groups = ValueTally.from_counts(tally.update(version, jobs), EQUIPMENT_GROUP, "work_time").describe()
         names = {"n": "n_jobs", "mean": "mean_hours", "std": "std_hours"}
         averages.replace(version, groups.select(*EQUIPMENT_GROUP, *names).withColumnsRenamed(names))
 

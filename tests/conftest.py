@@ -1,6 +1,7 @@
 import pytest
 
 from fieldclock.session import build_session
+from fieldclock.sources import workspace
 from tests.awkward_tables import awkward_rows
 from tests.support import supplied_tables, write_tables
 
@@ -28,6 +29,12 @@ def many_partitions(spark):
     spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
 
 
+@pytest.fixture(params=[workspace.MAX_SUMMARY_ROWS, 1], ids=["small", "large"])
+def either_summary_size(request, monkeypatch):
+    """Run a test as it is, and again with every summary counting as too large to inline or broadcast."""
+    monkeypatch.setattr(workspace, "MAX_SUMMARY_ROWS", request.param)
+
+
 @pytest.fixture(scope="session")
 def supplied() -> str:
     return supplied_tables("sf0.01")

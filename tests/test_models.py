@@ -76,6 +76,24 @@ def test_rows_in_one_cell_count_one_by_one(spark):
     assert not model.importances().any()
 
 
+def test_a_null_category_in_training_sets_no_indicator(spark):
+    data = all_training(spark, FeatureSet((), ("kind",)), kind=["a", "b", None, None], work_time=[1.0, 2.0, 7.0, 9.0])
+    assert predict(fit(data, ForestSettings(n_trees=1, bootstrap=False)), data.rows) == approx([1, 2, 8, 8])
+
+
+def test_sorted_and_dense_histograms_grow_the_same_trees(monkeypatch):
+    rng, layout = np.random.default_rng(5), growing.Layout([40, 3], [6])
+    cells = np.unique(rng.integers([[0], [40], [43]], [[40], [43], [50]], (3, 300)), axis=1).copy()
+    n_cells = cells.shape[1]
+    entries = growing.Entries(cells, np.arange(n_cells), rng.normal(size=n_cells), rng.integers(1, 5, n_cells))
+    splits = []
+    for limit in (0, math.inf):
+        monkeypatch.setattr(growing, "_MAX_BUCKETS_PER_ENTRY", limit)
+        (grove,) = growing.bag(layout, entries, ForestSettings(n_trees=5), 5, np.random.default_rng(0))
+        splits.append(list(grove.splits))
+    assert splits[0] == splits[1]
+
+
 def test_bootstrap_samples_vary_as_samples_of_rows_do():
     labels, counts = np.array([0.0, 1.0]), np.array([75, 25])
     entries = growing.Entries(np.zeros((1, 1), int), np.zeros(2, int), labels, counts)
@@ -98,6 +116,7 @@ def test_forest_ignores_partitioning_and_test_labels(data, monkeypatch):
     spoiled = F.when(F.col("split_name") == "test", 1e6).otherwise(F.col("work_time"))
     other = replace(data, rows=data.rows.withColumn("work_time", spoiled).repartition(5, "kind"))
     monkeypatch.setattr(trees, "CELLS_PER_TASK", 50)
+    monkeypatch.setattr(trees, "COPIES_PER_TASK", 100)
     assert list(predict(fit(other, settings), data.rows)) == list(expected)
 
 
@@ -141,6 +160,15 @@ def test_every_kind_of_model_learns_and_survives_saving(spark, data, tmp_path, m
     assert np.isnan(before[0]) and np.isfinite(before[1:]).all()
 
 
+def test_a_loaded_model_stays_in_service_while_it_is_replaced(spark, data, tmp_path):
+    first, second = fit(data, ForestSettings(n_trees=2)), fit(data, LinearSettings())
+    save_model(first, data, str(tmp_path))
+    in_service = load_model(spark, str(tmp_path))
+    save_model(second, data, str(tmp_path))
+    assert list(predict(in_service, data.test)) == list(predict(first, data.test))
+    assert list(predict(load_model(spark, str(tmp_path)), data.test)) == list(predict(second, data.test))
+
+
 @pytest.mark.parametrize("settings", [LinearSettings(), LinearSettings(0.05)])
 def test_mllib_fits_wide_encodings_to_the_same_model(data, monkeypatch, settings):
     expected, expected_errors = fit(data, settings), by_key(cross_validate(data, [settings]), "fold_no")

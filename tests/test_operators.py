@@ -13,9 +13,9 @@ from pytest import approx
 
 from fieldclock.functions import stats
 from fieldclock.functions.geo import EARTH_RADIUS_M, great_circle_metres
-from fieldclock.operators import cleaning, durations, intervals, ordering, profiling, trimming
+from fieldclock.operators import cleaning, correlation, durations, intervals, ordering, profiling, trimming
 from fieldclock.operators.encoding import Encoding, FeatureSet
-from fieldclock.sources import schemas, workspace
+from fieldclock.sources import schemas
 from fieldclock.sources.tables import local_table
 from tests.support import at, by_key, interval, job
 
@@ -55,9 +55,7 @@ def test_work_minutes_outgrow_64_bit_microseconds(spark):
     assert durations.work_minutes(log).first().full_minutes == 400 * 10**9
 
 
-@pytest.mark.parametrize("summary_limit", [workspace.MAX_SUMMARY_ROWS, 1])
-def test_one_trim(spark, monkeypatch, summary_limit):
-    monkeypatch.setattr(workspace, "MAX_SUMMARY_ROWS", summary_limit)
+def test_one_trim(spark, either_summary_size):
     rows = grouped_values(
         spark,
         outlier=[1] * 11 + [100, None],
@@ -75,13 +73,13 @@ def test_one_trim(spark, monkeypatch, summary_limit):
     }
 
 
-def test_repeated_trim_uncovers_hidden_outliers(spark):
+def test_repeated_trim_uncovers_hidden_outliers(spark, either_summary_size):
     rows = grouped_values(spark, layered=[1, 2] * 10 + [50, 1e4, 1e12], calm=[1, 2, 3], single=[1])
     result = trimming.trim_until_stable(rows, ["key"], "x").select("key", "n_before", "n_trims", "n", "mean", "high")
     assert sorted(result.collect()) == [("calm", 3, 0, 3, 2, 3), ("layered", 23, 3, 20, 1.5, 2)]
 
 
-def test_histogram_edges(spark):
+def test_histogram_edges(spark, either_summary_size):
     bins = profiling.histogram(grouped_values(spark, spread=[0, 2.5, 5, None], flat=[0.1]), ["key"], "x", 2)
     assert sorted(bins.collect()) == [
         ("flat", 1, approx(-0.4), approx(0.1), 0),
@@ -91,11 +89,11 @@ def test_histogram_edges(spark):
     ]
 
 
-def test_running_totals_carry_across_ranges(spark, many_partitions):
+def test_running_totals_carry_across_ranges(spark, many_partitions, either_summary_size):
     rng = random.Random(1)
     groups = {"hot": rng.sample(range(10_000), 700), "cold": [5, 3], None: list(range(100))}
     rows = local_table(spark, [(key, x) for key, values in groups.items() for x in values], "key string, x long")
-    result = ordering.with_running_totals(rows, ["key"], [F.desc("x")], {"so_far": F.col("x")})
+    result = ordering.with_running_totals(rows, ["key"], [F.desc("x")], {"so_far": F.col("x")}, is_summary=True)
     assert set(result.collect()) == {
         (key, x, so_far, sum(values))
         for key, values in groups.items()
@@ -103,7 +101,7 @@ def test_running_totals_carry_across_ranges(spark, many_partitions):
     }
 
 
-def test_exact_median(spark, many_partitions):
+def test_exact_median(spark, many_partitions, either_summary_size):
     rng = random.Random(2)
     groups = {f"size {n}": [rng.randrange(n) / 4 for _ in range(n)] for n in [*range(1, 12), 400, 401]}
     medians = ordering.exact_median(grouped_values(spark, **groups), ["key"], "x")
@@ -165,6 +163,18 @@ def test_aggregates_on_constant_and_missing_values(spark):
     assert rows.select(stats.correlation(x, y), stats.r_squared(x, y)).first() == approx((1, -6))
 
 
+def test_correlations_survive_huge_ids_and_constant_columns(spark):
+    hours, kinds = [1.0, 4.0, 2.0, 8.0, 5.0], list("abbab")
+    rows = [(2**62 + step, 0.1, x, kind) for step, (x, kind) in enumerate(zip(hours, kinds, strict=True))]
+    table = local_table(spark, rows, "id long, constant double, hours double, kind string")
+    result = {(a, b): r for a, b, r in correlation.correlate_all(table, {"kind": ["a", "b", "unused"]}).collect()}
+    assert result["id", "hours"] == approx(statistics.correlation(range(5), hours))
+    assert result["hours", "kind_a"] == approx(statistics.correlation(hours, [kind == "a" for kind in kinds]))
+    assert (result["kind_a", "kind_b"], result["hours", "hours"]) == (approx(-1), 1)
+    assert {r for (a, _), r in result.items() if a in ("constant", "kind_unused")} == {None}
+    assert all(result[b, a] == r for (a, b), r in result.items())
+
+
 def test_great_circle_distances(spark):
     ends = [(0, 0, 0, 90), (10, 20, -10, -160), (0, 179.5, 0, -179.5), (40, -109, 40, -109), (None, 0, 0, 0)]
     rows = local_table(spark, ends, "a double, b double, c double, d double")

@@ -1,13 +1,15 @@
-"""Keyed tables and scratch space."""
+"""Versioned outputs, keyed tables and scratch space."""
 
 from pathlib import Path
 
 import pytest
+from pyspark.errors import PySparkException
 
 from fieldclock.operators.frames import near_keys
 from fieldclock.sources import workspace
 from fieldclock.sources.keyed_table import KeyedTable
-from fieldclock.sources.tables import local_table, write_table
+from fieldclock.sources.tables import local_table, read_output, write_table
+from fieldclock.sources.versions import new_version
 
 SCHEMA = "key int, value string"
 
@@ -33,7 +35,7 @@ def test_a_committed_version_stands_and_an_unfinished_one_is_redone(spark, table
     table.upsert(1, local_table(spark, [(2, "second")], SCHEMA))
     table.upsert(1, local_table(spark, [(2, "replayed")], SCHEMA))
     # A torn file, made up for the test, as a write that broke off would leave it.
-    unfinished = Path(table.path, "changes", "2")
+    unfinished = Path(new_version(spark, f"{table.path}/changes", 2))
     unfinished.mkdir()
     (unfinished / "part-0.parquet").write_bytes(b"PAR1")
     assert sorted(table.read().collect()) == [(1, "first"), (2, "second")]
@@ -68,7 +70,21 @@ def test_key_ranges_cover_the_keys_and_leave_out_the_gaps(spark):
 def test_only_an_earlier_output_is_replaced(spark, tmp_path):
     write_table(spark.range(5), str(tmp_path), "ours")
     assert write_table(spark.range(2), str(tmp_path), "ours").count() == 2
+    assert read_output(spark, str(tmp_path), "ours").count() == 2
     (tmp_path / "theirs").write_text("keep")
     with pytest.raises(FileExistsError):
         write_table(spark.range(2), str(tmp_path), "theirs")
     assert (tmp_path / "theirs").read_text() == "keep"
+    spark.range(3).write.parquet(str(tmp_path / "their_table"))
+    with pytest.raises(FileExistsError):
+        write_table(spark.range(2), str(tmp_path), "their_table")
+
+
+def test_neither_a_failed_nor_a_later_write_disturbs_a_reader(spark, tmp_path):
+    first = write_table(spark.range(5), str(tmp_path), "table")
+    with pytest.raises(PySparkException, match="simulated crash"):
+        failing = spark.range(9).selectExpr("if(id < 8, id, raise_error('simulated crash')) AS id")
+        write_table(failing, str(tmp_path), "table")
+    assert read_output(spark, str(tmp_path), "table").count() == 5
+    write_table(spark.range(2), str(tmp_path), "table")
+    assert (first.count(), read_output(spark, str(tmp_path), "table").count()) == (5, 2)

@@ -16,7 +16,7 @@ from fieldclock.models.settings import ForestSettings
 from fieldclock.plans import records, records_sql
 from fieldclock.predictor import Predictor
 from fieldclock.sources.keyed_table import KeyedTable
-from fieldclock.sources.tables import read_output, read_table
+from fieldclock.sources.tables import read_batches, read_table
 from fieldclock.streaming import alerts, alerts_sql, durations, durations_sql, job_updates, job_updates_sql
 from fieldclock.streaming.extracts import stream_upsert_extracts
 from fieldclock.streaming.runner import Pace
@@ -120,7 +120,7 @@ def test_the_latest_file_wins_whenever_it_arrives(spark, tmp_path, monkeypatch):
     result = run_in_portions(partial(stream_upsert_extracts, spark), tables, ["extract_files"], tmp_path, monkeypatch)
     expected = [(job_id, *seen[max(seen)], len(seen)) for job_id, seen in sorted(versions.items())]
     assert sorted(result.select("job_id", "work_time", "file_id", "n_versions").collect()) == expected
-    assert read_output(spark, str(tmp_path / "out"), "quarantine").count() == len(deliveries) + 1
+    assert read_batches(spark, str(tmp_path / "out"), "quarantine").count() == len(deliveries) + 1
 
 
 def test_extracts_stream_from_a_plain_folder(spark, tmp_path):
@@ -132,6 +132,11 @@ def test_extracts_stream_from_a_plain_folder(spark, tmp_path):
         assert result.select("job_id", "work_time", "n_versions").collect() == [(5, hours, n_files)]
 
 
+def test_a_stream_refuses_a_folder_without_its_table(spark, tmp_path):
+    with pytest.raises(FileNotFoundError, match="time_log.parquet"):
+        durations.stream_work_minutes(spark, str(tmp_path))
+
+
 def test_a_polling_stream_runs_until_it_is_stopped(spark, tmp_path):
     data_dir = write_tables(tmp_path / "in", time_log=[interval(1, 0, 10)])
     staged = write_tables(tmp_path / "staged", time_log=[interval(1, 0, 10), interval(1, 20, 25, received_at=at(86))])

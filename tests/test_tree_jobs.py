@@ -9,8 +9,9 @@ from pytest import approx
 
 from fieldclock import cohorts
 from fieldclock.models.settings import BoostingSettings, ForestSettings
-from fieldclock.models.training import load_model
-from fieldclock.plans import evaluation, experiments, exploration_sql, predictions, training, tuning
+from fieldclock.models.training import fit, load_model
+from fieldclock.plans import evaluation, experiments, exploration_sql, overruns, predictions, training, tuning
+from fieldclock.plans.site_presence_sql import GEOFENCE_WORK_CLOCK
 from fieldclock.sources.tables import read_json, read_output, read_raw_table
 from tests import brute_force
 from tests.brute_force import FEATURES, SLICKLINE, WATER, fit_linear, rmse, scaled_features
@@ -147,6 +148,34 @@ def test_residuals_by_prediction(spark, supplied, slickline_test):
         assert result[quarter].overrun_share == approx((rows.work_time > 1.25 * rows.forest).mean())
 
 
+def test_prediction_grid(spark, supplied, slickline_test):
+    expected = (slickline_test[["forest", "work_time"]] // 0.25 / 4).value_counts()
+    assert {(x, y): n_jobs for x, y, n_jobs in evaluation.prediction_grid(spark, supplied).collect()} == dict(expected)
+
+
+def test_amount_response_curve(spark, supplied):
+    curve = sorted(evaluation.amount_response_curve(spark, supplied, n_points=3).collect())
+    data = cohorts.load_cohort(spark, supplied, cohorts.SLICKLINE)
+    train = to_pandas(data.train)
+    every_job = spark.createDataFrame(pd.concat(train.assign(amount=point.amount) for point in curve))
+    predicted = to_pandas(fit(data, cohorts.SLICKLINE.forest).transform(every_job, "hours"))
+    np.testing.assert_allclose(curve, predicted.groupby("amount").hours.agg(["mean", "min", "max"]).reset_index())
+    assert [(train.amount < point.amount).mean() for point in curve] == approx([0, 1 / 3, 2 / 3], abs=0.1)
+
+
+def test_geofence_overrun_flags(spark, supplied, scored):
+    result = to_pandas(overruns.geofence_overrun_flags(spark, supplied)).set_index("job_id")
+    sql = f"FROM ({GEOFENCE_WORK_CLOCK}) SEMI JOIN (FROM jobs WHERE equipment_name IN {(SLICKLINE, WATER)})"
+    clocks = run_sql(f"{sql} USING (job_id)", supplied).to_pandas().set_index("job_id")
+    assert result.index.is_unique and dict(result.on_site_hours * 60) == approx(dict(clocks.inside_minutes))
+    known = scored[scored.index.isin(result.index)]
+    expected = known.forest.where(known.equipment_name == SLICKLINE, known.work_time_mean)
+    assert dict(result.predicted_hours[known.index]) == approx(dict(expected))
+    levels = pd.cut(result.on_site_hours / result.predicted_hours, [-1, 1.25, 1.5, np.inf])
+    assert list(result.alert_level) == list(levels.cat.rename_categories(["green", "yellow", "red"]))
+    assert result.alert_level.nunique() == 3
+
+
 def test_the_tally_and_mllib_grow_equally_good_forests(spark, supplied):
     result = by_key(experiments.compare_tree_learners(spark, supplied), "learner")
     assert result["tally"].test_rmse == approx(result["mllib"].test_rmse, rel=0.05)
