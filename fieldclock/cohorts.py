@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from fieldclock import domain
 from fieldclock.models.data import TrainingData, with_split
 from fieldclock.models.settings import SQRT_FEATURES, BoostingSettings, ForestSettings, LinearSettings, Settings
-from fieldclock.operators.cleaning import keep_fully_known, recorded_time_rows, trim_recorded_hours
+from fieldclock.operators.cleaning import RECORDED_TIME_COLUMNS, keep_fully_known, recorded_time_rows, trim_recorded_hours
 from fieldclock.operators.encoding import Encoding, FeatureSet
 from fieldclock.operators.frames import union_all
 from fieldclock.session import map_concurrently, run_concurrently
@@ -17,6 +17,7 @@ from fieldclock.sources.tables import read_table, write_table
 from fieldclock.sources.workspace import materialize, materialize_summary
 
 MODEL_NAMES = ("linear", "lasso", "forest", "boosting")
+_JUDGED_COLUMNS = ("job_id", *domain.EQUIPMENT_GROUP, "work_time", "work_time_mean")
 
 
 @dataclass(frozen=True)
@@ -74,25 +75,35 @@ def read_cleaned(
 
 
 def load_cohorts(
-    spark: SparkSession, data_dir: str, cohorts: Sequence[Cohort] = COHORTS, width: float = domain.TRIM_WIDTH
+    spark: SparkSession,
+    data_dir: str,
+    cohorts: Sequence[Cohort] = COHORTS,
+    width: float = domain.TRIM_WIDTH,
+    all_columns: bool = False,
 ) -> dict[Cohort, TrainingData]:
-    """Clean and split all cohorts together, and learn each one's levels from its trimmed jobs."""
+    """Clean and split all cohorts together, and learn each one's levels from its trimmed jobs.
+
+    Without ``all_columns``, only the columns needed to fit and judge the models are shuffled and stored.
+    """
     jobs, time_log = read_table(spark, data_dir, "jobs"), read_table(spark, data_dir, "time_log")
     trimmed = trim_recorded_hours(jobs, [cohort.job_type for cohort in cohorts], width)
+    categorical = {"equipment_name"}.union(*(cohort.features.categorical for cohort in cohorts))
+    needed = categorical.union(_JUDGED_COLUMNS, *(cohort.features.numeric for cohort in cohorts))
+
+    def store_rows() -> DataFrame:
+        columns = [name for name in RECORDED_TIME_COLUMNS if all_columns or name in needed]
+        return materialize(with_split(keep_fully_known(trimmed, time_log).select(columns)))
 
     def learn_encodings() -> list[Encoding]:
-        columns = {"equipment_name"}.union(*(cohort.features.categorical for cohort in cohorts))
-        combinations = materialize_summary(trimmed.select(sorted(columns)).distinct())
+        combinations = materialize_summary(trimmed.select(sorted(categorical)).distinct())
         return [Encoding.learn(cohort.select(combinations), cohort.features) for cohort in cohorts]
 
-    rows, encodings = run_concurrently(
-        spark, lambda: materialize(with_split(keep_fully_known(trimmed, time_log))), learn_encodings
-    )
+    rows, encodings = run_concurrently(spark, store_rows, learn_encodings)
     return {c: TrainingData(c.select(rows), encoding) for c, encoding in zip(cohorts, encodings, strict=True)}
 
 
-def load_cohort(spark: SparkSession, data_dir: str, cohort: Cohort) -> TrainingData:
-    return load_cohorts(spark, data_dir, [cohort])[cohort]
+def load_cohort(spark: SparkSession, data_dir: str, cohort: Cohort, all_columns: bool = False) -> TrainingData:
+    return load_cohorts(spark, data_dir, [cohort], all_columns=all_columns)[cohort]
 
 
 def for_each_cohort(

@@ -7,8 +7,6 @@ import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-import numpy as np
-import pyarrow as pa
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -63,9 +61,6 @@ class Grid:
         }
         return self.encoding.with_positions(rows).withColumns(level_slots).drop(*self.encoding.position_columns)
 
-    def to_array(self, table: pa.Table) -> np.ndarray:
-        return np.array([table[name].to_numpy() for name in self.columns], dtype=np.intp)
-
 
 @dataclass(frozen=True)
 class Tally:

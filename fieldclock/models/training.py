@@ -61,13 +61,20 @@ def fit(data: TrainingData, settings: Settings | Estimator) -> Model:
     return mllib.MllibModel.fit(data, mllib.tree_estimator(settings, data.n_bins))
 
 
-def fit_all(data: TrainingData, settings: Mapping[str, Settings]) -> dict[str, Model]:
-    """Fit several named models side by side."""
-    models = map_concurrently(data.spark, lambda one: fit(data, one), settings.values())
-    return dict(zip(settings, models, strict=True))
+def fit_and_score(
+    data: TrainingData, settings: Mapping[str, Settings], rows: DataFrame
+) -> tuple[dict[str, Model], DataFrame]:
+    """Fit several named models side by side. Gives the models, and ``rows`` as :func:`score_all` does."""
 
+    def prepare(name: str) -> tuple[Model, Model | trees.CellPredictions]:
+        model = fit(data, settings[name])
+        return model, model.predict_cells(rows) if isinstance(model, trees.TreeModel) else model
 
-def score_all(rows: DataFrame, models: Mapping[str, Model]) -> DataFrame:
+    models, scorers = zip(*map_concurrently(data.spark, prepare, settings), strict=True)
+    return dict(zip(settings, models, strict=True)), score_all(rows, dict(zip(settings, scorers, strict=True)))
+
+
+def score_all(rows: DataFrame, models: Mapping[str, Model | trees.CellPredictions]) -> DataFrame:
     """Add each model's predictions as ``<name>_hours``."""
     for name, model in models.items():
         rows = model.transform(rows, f"{name}_hours")

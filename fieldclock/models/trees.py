@@ -44,24 +44,37 @@ class _Task(NamedTuple):
     block: int
     n_trees: int
 
-    def grow(self, grid: Grid, table: pa.Table) -> Iterator[growing.Grove]:
+    def grow(self, layout: growing.Layout, columns: Sequence[str], table: pa.Table) -> Iterator[growing.Grove]:
         """The result depends on the counts and the seed alone, not on the order in which rows arrive."""
-        keys = [*grid.columns, "label"]
+        keys = [*columns, "label"]
         table = table.group_by(keys, use_threads=False).aggregate([("n_rows", "sum")])
         table = table.sort_by([(key, "ascending") for key in keys])
-        slots = grid.to_array(table)
+        slots = _slot_array(table, columns)
         opens_cell = np.append(True, np.diff(slots).any(axis=0))
         label, n_rows = table["label"].to_numpy(), table["n_rows_sum"].to_numpy()
         entries = growing.Entries(slots.compress(opens_cell, axis=1), opens_cell.cumsum() - 1, label, n_rows)
         rng = np.random.default_rng([self.settings.seed, self.block])
         if isinstance(self.settings, ForestSettings):
-            return growing.bag(grid.layout, entries, self.settings, self.n_trees, rng)
-        return growing.boost(grid.layout, entries, self.settings, rng)
+            return growing.bag(layout, entries, self.settings, self.n_trees, rng)
+        return growing.boost(layout, entries, self.settings, rng)
+
+
+@dataclass(frozen=True)
+class CellPredictions:
+    """A tree model's predictions for the cells that occur in some rows."""
+
+    grid: Grid
+    lookup: DataFrame
+
+    def transform(self, rows: DataFrame, column: str) -> DataFrame:
+        """Add the prediction to any of those rows; it is null where a numeric feature is."""
+        scored = self.grid.with_slots(rows).join(self.lookup, self.grid.columns, "left")
+        return scored.drop(*self.grid.columns).withColumnRenamed("_prediction", column)
 
 
 @dataclass(frozen=True)
 class TreeModel:
-    """Predicts the sum of all trees in ``groves`` over ``divisor``."""
+    """Predicts the sum of all trees in ``groves`` over ``divisor``. Each block is evaluated by its own task."""
 
     grid: Grid
     groves: DataFrame
@@ -71,15 +84,17 @@ class TreeModel:
     @classmethod
     def fit(cls, tally: Tally, settings: TreeSettings) -> "TreeModel":
         """Grow the trees from a tally that was condensed for ``settings``."""
-        grid = tally.grid
+        layout, columns = tally.grid.layout, tally.grid.columns
         tasks = [_Task(1, settings, None, block, size) for block, size in enumerate(_block_sizes(tally, settings))]
+        # Boosted trees must be grown in turn, but they can be evaluated side by side.
+        n_parts = 1 if isinstance(settings, ForestSettings) else math.ceil(settings.n_trees / MAX_TREES_PER_BLOCK)
 
         def grow(key: tuple, table: pa.Table) -> pa.Table:
             task = tasks[key[0].as_py()]
-            n_trees, splits, values, importance = zip(*task.grow(grid, table), strict=True)
+            n_trees, splits, values, importance = zip(*task.grow(layout, columns, table), strict=True)
             return pa.table(
                 {
-                    "block": pa.array([task.block] * len(splits), pa.int32()),
+                    "block": pa.array(task.block + np.arange(len(splits)) % n_parts, pa.int32()),
                     "grove_no": pa.array(range(len(splits)), pa.int32()),
                     "n_trees": pa.array(n_trees, pa.int32()),
                     "splits": [nodes.astype(np.int32) for nodes in splits],
@@ -89,7 +104,7 @@ class TreeModel:
             )
 
         groves = _copy_to_tasks(tally, len(tasks)).applyInArrow(grow, _GROVE_SCHEMA)
-        return cls(grid, materialize(groves), len(tasks), _divisor(settings))
+        return cls(tally.grid, materialize(groves), len(tasks) * n_parts, _divisor(settings))
 
     @property
     def encoding(self) -> Encoding:
@@ -97,34 +112,36 @@ class TreeModel:
 
     def transform(self, rows: DataFrame, column: str) -> DataFrame:
         """Add the prediction; it is null where a numeric feature is."""
-        grid, n_blocks = self.grid, self.n_blocks
-        slotted = grid.with_slots(rows)
-        cells = materialize(slotted.select(grid.columns).distinct().dropna())
+        return self.predict_cells(rows).transform(rows, column)
+
+    def predict_cells(self, rows: DataFrame) -> CellPredictions:
+        """Evaluate the trees once for each cell that occurs in ``rows``."""
+        layout, columns, n_blocks = self.grid.layout, self.grid.columns, self.n_blocks
+        cells = materialize(self.grid.with_slots(rows).select(columns).distinct().dropna())
         n_cells = cells.count()
         n_shards = math.ceil(n_cells / CELLS_PER_TASK) or 1
 
         def score(groves: pa.Table, shard: pa.Table) -> pa.Table:
-            layout, slots, total = grid.layout, grid.to_array(shard), np.zeros(len(shard))
+            slots, total = _slot_array(shard, columns), np.zeros(len(shard))
             groves = groves.sort_by("grove_no")
             for n_trees, splits, values in zip(groves["n_trees"], groves["splits"], groves["values"]):
                 grove = growing.Grove(n_trees.as_py(), splits.values.to_numpy(), values.values.to_numpy(), None)
                 total += grove.predict(layout, slots)
-            return shard.select(grid.columns).append_column("block_sum", pa.array(total))
+            return shard.select(columns).append_column("block_sum", pa.array(total))
 
         # A task scores one shard of the cells by one block of the trees.
-        n_tasks, first_task = n_shards * n_blocks, F.pmod(F.hash(*grid.columns), F.lit(n_shards)) * n_blocks
+        n_tasks, first_task = n_shards * n_blocks, F.pmod(F.hash(*columns), F.lit(n_shards)) * n_blocks
         by_block = _deal(self.groves, n_tasks, F.sequence("block", F.lit(n_tasks - 1), F.lit(n_blocks)))
         by_shard = _deal(cells, n_tasks, F.sequence(first_task, first_task + (n_blocks - 1)))
         # A cell has one sum per block. Adding them in sorted order makes the last digit repeatable.
         total = F.aggregate(F.sort_array(F.collect_list("block_sum")), F.lit(0.0), lambda a, b: a + b)
         predictions = materialize(
             by_block.cogroup(by_shard)
-            .applyInArrow(score, f"{grid.schema}, block_sum double")
-            .groupBy(grid.columns)
-            .agg((total / self.divisor).alias(column))
+            .applyInArrow(score, f"{self.grid.schema}, block_sum double")
+            .groupBy(columns)
+            .agg((total / self.divisor).alias("_prediction"))
         )
-        lookup = F.broadcast(predictions) if n_cells <= MAX_BROADCAST_CELLS else predictions
-        return slotted.join(lookup, grid.columns, "left").drop(*grid.columns)
+        return CellPredictions(self.grid, F.broadcast(predictions) if n_cells <= MAX_BROADCAST_CELLS else predictions)
 
     def importances(self) -> np.ndarray:
         """Each feature's share of a tree's fall in squared error, averaged over the trees that split."""
@@ -145,7 +162,7 @@ class TreeModel:
 
 def held_out_predictions(tally: Tally, candidates: Sequence[TreeSettings], folds: Iterable[int]) -> DataFrame:
     """What each candidate predicts for the cells of each fold, in one job in which no tree leaves its task."""
-    grid, keys = tally.grid, ["fold_no", *tally.grid.columns]
+    layout, columns, keys = tally.grid.layout, tally.grid.columns, ["fold_no", *tally.grid.columns]
     tasks = [
         _Task(candidate_no, settings, fold, block, size)
         for fold in folds
@@ -157,14 +174,14 @@ def held_out_predictions(tally: Tally, candidates: Sequence[TreeSettings], folds
         task = tasks[key[0].as_py()]
         is_held_out = table["fold_no"].to_numpy() == task.held_out
         cells = table.filter(is_held_out).group_by(keys, use_threads=False).aggregate([])
-        layout, slots = grid.layout, grid.to_array(cells)
-        total = sum(grove.predict(layout, slots) for grove in task.grow(grid, table.filter(~is_held_out)))
+        slots = _slot_array(cells, columns)
+        total = sum(grove.predict(layout, slots) for grove in task.grow(layout, columns, table.filter(~is_held_out)))
         numbered = cells.append_column("candidate_no", [np.full(len(total), task.candidate_no, np.int32)])
         return numbered.append_column("part", [total / _divisor(task.settings)])
 
     return (
         _copy_to_tasks(tally, len(tasks))
-        .applyInArrow(predict, f"fold_no int, {grid.schema}, candidate_no int, part double")
+        .applyInArrow(predict, f"fold_no int, {tally.grid.schema}, candidate_no int, part double")
         .groupBy("candidate_no", *keys)
         .agg(F.sum("part").alias("predicted"))
     )
@@ -182,6 +199,10 @@ def fold_errors(predictions: DataFrame, full: Tally) -> DataFrame:
     )
 
 
+def _slot_array(table: pa.Table, columns: Sequence[str]) -> np.ndarray:
+    return np.array([table[name].to_numpy() for name in columns], dtype=np.intp)
+
+
 def _deal(rows: DataFrame, n_tasks: int, tasks: Column) -> GroupedData:
     """Give each row to the ``tasks`` it lists, with a partition for every task."""
     return rows.withColumn("task", F.explode(tasks)).repartitionById(n_tasks, F.col("task")).groupBy("task")

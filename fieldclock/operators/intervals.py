@@ -149,7 +149,7 @@ def summarize_points(
 
 def _clip_to_moments(intervals: DataFrame, moments: DataFrame, keys: list[str]) -> DataFrame:
     """Narrow intervals to the time in which their key has points, and choose a block size for each."""
-    observed = moments.groupBy(*keys).agg(F.min("_at").alias("_first"), F.max("_at").alias("_last"))
+    observed = materialize(moments.groupBy(*keys).agg(F.min("_at").alias("_first"), F.max("_at").alias("_last")))
     bounds = {
         "_first": F.greatest(epoch_micros(F.col("start_time")), "_first"),
         "_last": F.least(epoch_micros(F.col("end_time")) - 1, "_last"),

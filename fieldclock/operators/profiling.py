@@ -9,7 +9,7 @@ from pyspark.sql.types import FractionalType, IntegralType, NumericType, StringT
 from fieldclock.functions.times import epoch_micros
 from fieldclock.operators.frames import one_row_each
 from fieldclock.operators.ordering import with_running_totals
-from fieldclock.sources.workspace import materialize_summary
+from fieldclock.operators.trimming import ValueTally
 
 N_HISTOGRAM_BINS = 50
 
@@ -85,28 +85,21 @@ def histogram(rows: DataFrame, keys: Sequence[str], value: str, n_bins: int = N_
     A bin holds its lower edge, and the last one also the maximum. A range of one value is widened by
     0.5 each way.
     """
-    keys = list(keys)
-    tally = rows.dropna(subset=[*keys, value]).groupBy(*keys, value).agg(F.count("*").alias("n_rows"))
-    tally = materialize_summary(tally)
-    ranges = tally.groupBy(*keys).agg(F.min(value).alias("low"), (F.max(value) - F.min(value)).alias("span"))
-
-    low, span, bin_no = F.col("low"), F.col("span"), F.col("bin_no")
+    values = ValueTally.of(rows, keys, value).with_stats()
+    low, span, bin_no = F.col("low"), F.col("high") - F.col("low"), F.col("bin_no")
     # Multiplying first keeps a value that lies on an edge from slipping into the bin below.
     position = F.when(span > 0, F.floor((F.col(value) - low) * n_bins / span)).otherwise(n_bins // 2)
-    counts = (
-        tally.join(ranges, keys)
-        .groupBy(*keys, F.least(position + 1, F.lit(n_bins)).cast("int").alias("bin_no"))
-        .agg(F.sum("n_rows").alias("n_rows"))
-    )
+    own_bin = F.least(position + 1, F.lit(n_bins)).cast("int")
+    # A group's lowest value goes to every bin, which keeps the empty ones, and counts only in its own.
+    bins = F.when(F.col(value) == low, F.sequence(F.lit(1), F.lit(n_bins))).otherwise(F.array(own_bin))
 
     def edge(number: Column) -> Column:
         return F.when(span > 0, low + span * number / n_bins).otherwise(low - 0.5 + number / n_bins)
 
     return (
-        ranges.withColumn("bin_no", F.explode(F.sequence(F.lit(1), F.lit(n_bins))))
-        .join(counts, [*keys, "bin_no"], "left")
-        .select(*keys, bin_no, edge(bin_no - 1).alias("bin_low"), edge(bin_no).alias("bin_high"), "n_rows")
-        .fillna(0, ["n_rows"])
+        values.withColumn("bin_no", F.explode(bins))
+        .groupBy(*keys, bin_no, edge(bin_no - 1).alias("bin_low"), edge(bin_no).alias("bin_high"))
+        .agg(F.sum(F.when(bin_no == own_bin, F.col("n_rows")).otherwise(0)).alias("n_rows"))
     )
 
 

@@ -21,7 +21,7 @@ def clean_recorded_time(spark: SparkSession, data_dir: str, output_dir: str | No
     """
     output_dir = output_dir or new_folder(spark, "cleaned")
     return for_each_cohort(
-        load_cohorts(spark, data_dir),
+        load_cohorts(spark, data_dir, all_columns=True),
         lambda cohort, data: write_cohort(cohort, data, output_dir).select(*RECORDED_TIME_COLUMNS),
     )
 

@@ -15,7 +15,7 @@ from fieldclock.models.data import TrainingData, with_split
 from fieldclock.models.linear import LinearModel
 from fieldclock.models.mllib import tree_estimator
 from fieldclock.models.settings import ForestSettings, LinearSettings
-from fieldclock.models.training import fit, fit_all, score_all
+from fieldclock.models.training import fit, fit_and_score, score_all
 from fieldclock.operators.encoding import Encoding, FeatureSet
 from fieldclock.operators.frames import union_all
 from fieldclock.operators.moments import collect_moments
@@ -53,10 +53,9 @@ def compare_feature_sets(
     def evaluate(trial: tuple[Cohort, str]) -> DataFrame:
         cohort, name = trial
         data = TrainingData.of(cohort.select(rows), FEATURE_SETS[cohort.job_type][name])
-        models = fit_all(data, {"linear": cohort.linear, "forest": cohort.forest})
+        models, scored = fit_and_score(data, {"linear": cohort.linear, "forest": cohort.forest}, data.test)
         return (
-            score_all(data.test, models)
-            .unionByName(data.train, allowMissingColumns=True)
+            scored.unionByName(data.train, allowMissingColumns=True)
             .groupBy("equipment_name", F.lit(name).alias("feature_set"))
             .agg(*sampling.split_counts(), *[_test_rmse(f"{m}_hours").alias(f"{m}_test_rmse") for m in models])
         )

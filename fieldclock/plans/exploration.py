@@ -53,7 +53,7 @@ def equipment_histograms(spark: SparkSession, data_dir: str, *, n_bins: int = N_
 
 def correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Correlate all numeric columns and indicators of the cleaned slickline jobs with one another."""
-    data = load_cohort(spark, data_dir, SLICKLINE)
+    data = load_cohort(spark, data_dir, SLICKLINE, all_columns=True)
     return correlate_all(data.rows.select(*RECORDED_TIME_COLUMNS), data.encoding.levels)
 
 

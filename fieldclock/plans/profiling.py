@@ -8,6 +8,7 @@ from fieldclock.operators.cleaning import is_complete
 from fieldclock.operators.frames import union_all
 from fieldclock.operators.profiling import profile_columns, rank_categories, require_unique_key
 from fieldclock.sources.tables import local_table, read_table
+from fieldclock.sources.workspace import materialize
 
 CATEGORY_COLUMNS = ("equipment_name", "business_equipment_id", "status", "quantity", "business_region_id")
 
@@ -28,11 +29,12 @@ def check_job_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     def report(rows: DataFrame, problem: Column) -> DataFrame:
         return rows.select("job_id", problem.alias("problem"), "job_no").dropna(subset=["problem"])
 
-    def unmatched(rows: DataFrame, table: str, key: str) -> DataFrame:
-        known = read_table(spark, data_dir, table).select(key).distinct()
+    def unmatched(rows: DataFrame, known: DataFrame, key: str) -> DataFrame:
         return rows.dropna(subset=[key]).join(known, key, "left_anti")
 
-    repeated = jobs.groupBy("job_no").count().where(F.col("count") > 1)
+    repeated = materialize(jobs.groupBy("job_no").count().where(F.col("count") > 1))
+    contractors = read_table(spark, data_dir, "contractors")
+    logged_jobs = read_table(spark, data_dir, "time_log").select("job_id").distinct()
     sites = read_table(spark, data_dir, "well_sites").select(
         "site_id", F.col("business_region_id").alias("site_region"), F.lit(True).alias("site_found")
     )
@@ -43,8 +45,8 @@ def check_job_keys(spark: SparkSession, data_dir: str) -> DataFrame:
         [
             report(jobs.join(repeated, "job_no", "left_semi"), F.lit("repeated_job_no")),
             report(jobs.dropna(subset=["site_id"]).join(sites, "site_id", "left"), site_problem),
-            report(unmatched(jobs, "contractors", "contractor_id"), F.lit("unknown_contractor")),
-            report(unmatched(jobs.where(is_complete()), "time_log", "job_id"), F.lit("no_log")),
+            report(unmatched(jobs, contractors, "contractor_id"), F.lit("unknown_contractor")),
+            report(unmatched(jobs.where(is_complete()), logged_jobs, "job_id"), F.lit("no_log")),
         ]
     )
 

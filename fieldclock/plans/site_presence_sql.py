@@ -21,11 +21,11 @@ WITH {FINITE_JOBS}, {LOCATED_PINGS},
 moments AS (SELECT job_id, ping_time, bool_or(is_inside) AS is_inside FROM located_pings GROUP BY ALL),
 neighbours AS (
     SELECT *, lead(is_inside) OVER in_order AS next_inside,
-        (epoch_us(lead(ping_time) OVER in_order) - epoch_us(ping_time)) / 6e7 AS gap
+        epoch_us(lead(ping_time) OVER in_order) - epoch_us(ping_time) AS gap
     FROM moments WINDOW in_order AS (PARTITION BY job_id ORDER BY ping_time))
 SELECT job_id, min(ping_time) AS clock_start, max(ping_time) AS last_inside, count(*) AS n_inside,
     count(*) FILTER (NOT next_inside) AS n_exits,
-    sum(if(next_inside AND gap <= 15, gap, 0)) AS inside_minutes, work_time
+    sum(if(next_inside AND gap <= 15 * 6e7, gap, 0)) / 6e7 AS inside_minutes, work_time
 FROM neighbours JOIN finite_jobs USING (job_id) WHERE is_inside GROUP BY ALL"""
 
 WORK_INTERVAL_GPS_CHECK = f"""

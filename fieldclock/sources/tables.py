@@ -13,7 +13,7 @@ from pyspark.sql.types import DoubleType, StructField, StructType
 from fieldclock.functions import parsing
 from fieldclock.functions.stats import finite
 from fieldclock.sources.schemas import TABLES
-from fieldclock.sources.versions import committed_versions, latest_version, new_version
+from fieldclock.sources.versions import commit, committed_versions, latest_version
 from fieldclock.sources.workspace import path_exists
 
 # A backlog is worked off in batches of about this size.
@@ -83,8 +83,7 @@ def missing_as_null(rows: DataFrame) -> DataFrame:
 
 def write_table(rows: DataFrame, folder: str, name: str) -> DataFrame:
     """Make ``rows`` the current version of the table ``folder/name``, and return them as stored."""
-    path = new_version(rows.sparkSession, f"{folder}/{name}")
-    rows.write.parquet(path)
+    path = commit(rows, f"{folder}/{name}")
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
@@ -108,7 +107,7 @@ def local_table(spark: SparkSession, rows: Iterable[Sequence], schema: str | Str
 def write_json(spark: SparkSession, document: dict, folder: str, name: str) -> None:
     """Store a small document on any file system that Spark can write to."""
     line = local_table(spark, [(json.dumps(document),)], "value string")
-    line.write.text(new_version(spark, f"{folder}/{name}"))
+    commit(line, f"{folder}/{name}", file_format="text")
 
 
 def read_json(spark: SparkSession, folder: str, name: str) -> dict:

@@ -36,7 +36,15 @@ def new_version(spark: SparkSession, path: str, version: int | None = None) -> s
     return f"{path}/v{version:06}-{uuid.uuid4().hex[:8]}"
 
 
+def commit(rows: DataFrame, path: str, version: int | None = None, file_format: str = "parquet") -> str:
+    """Store ``rows`` as a version of ``path``, by default the next, and return its folder."""
+    folder = new_version(rows.sparkSession, path, version)
+    # Some clusters turn the marker off, and no version would ever count as finished there.
+    rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).save(folder, file_format)
+    return folder
+
+
 def commit_once(rows: DataFrame, path: str, version: int) -> None:
-    """Store ``rows`` as a version unless it is there already, which makes the replay of a step harmless."""
+    """:func:`commit` a version unless it is there already, which makes the replay of a step harmless."""
     if version not in committed_versions(rows.sparkSession, path):
-        rows.write.parquet(new_version(rows.sparkSession, path, version))
+        commit(rows, path, version)

@@ -54,6 +54,9 @@ def materialize(rows: DataFrame, session: SparkSession | None = None) -> DataFra
 
     The scratch table cuts the lineage, lets each reader prune columns and tells the planner its size. It
     is removed when the application ends, or with the enclosing :func:`scratch_scope`.
+
+    An aggregate must also be stored before it is joined back to rows with a hot key. Otherwise the join
+    shares a stage with the aggregation, and adaptive execution can't split it.
     """
     spark = session or rows.sparkSession
     scope = _scope_folder.get()

@@ -3,7 +3,7 @@ import pytest
 from fieldclock.session import build_session
 from fieldclock.sources import workspace
 from tests.awkward_tables import awkward_rows
-from tests.support import supplied_tables, write_tables
+from tests.support import session_settings, supplied_tables, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -24,9 +24,8 @@ def spark():
 @pytest.fixture
 def many_partitions(spark):
     """Keep small inputs spread over all partitions, as large ones would be."""
-    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    yield
-    spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        yield
 
 
 @pytest.fixture(params=[workspace.MAX_SUMMARY_ROWS, 1], ids=["small", "large"])

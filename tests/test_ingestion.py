@@ -218,6 +218,28 @@ def test_inferred_types(spark, tmp_path):
     ]
 
 
+def test_unknown_columns_are_loaded_with_inferred_types(spark, tmp_path):
+    first = b"rig.no,hours,seenAt\n1,1,2025-01-02 03:04:05\nrig.no,hours,seenAt\n2,2 hrs,\n3,3\n"
+    source = files(tmp_path, "csv", first, b'seen_at,crew,hours\n,"a, b",2.5\n,7,4\n')
+    loaded = ingestion.ingest_csv_inferred(spark, source, str(tmp_path), min_share=0.7)
+    types = [("crew", "string"), ("hours", "double"), ("rig.no", "bigint"), ("seenAt", "timestamp_ntz")]
+    assert loaded.dtypes[1:] == types
+    seen_at = datetime(2025, 1, 2, 3, 4, 5)
+    assert set(loaded.collect()) == {(1, None, 1, 1, seen_at), (2, "a, b", 2.5, None, None), (2, "7", 4, None, None)}
+    reasons = {row.reason for row in read_output(spark, str(tmp_path), "quarantine").collect()}
+    assert reasons == {"hours is not a valid double", "2 fields, not 3"}
+    strict = ingestion.ingest_csv_inferred(spark, source, min_share=1)
+    assert {row.hours for row in strict.collect()} == {"1", "2 hrs", "2.5", "4"}
+
+
+def test_inference_finds_the_types_of_the_supplied_files(spark, supplied):
+    inferred, declared = ingestion.ingest_csv_inferred(spark, supplied), ingestion.ingest_job_csv(spark, supplied)
+    names = {"source_file_id": "file_id", "jobID": "job_id", "workTime": "work_time", "createdDate": "created_date"}
+    # Only the declared schema knows that a job needs an id and that its unit code is whole.
+    valid_jobs = inferred.where("jobID IS NOT NULL AND coalesce(quantity % 1, 0) = 0")
+    assert_same_rows(valid_jobs.select(*names).withColumnsRenamed(names), declared.select(*names.values()))
+
+
 def test_supplied_files_are_fully_accounted_for(spark, supplied):
     audit = by_key(ingestion.audit_extract_files(spark, supplied), "file_id")
     loaded = Counter(

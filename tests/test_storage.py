@@ -1,6 +1,7 @@
 """Versioned outputs, keyed tables and scratch space."""
 
 from pathlib import Path
+from types import SimpleNamespace
 
 import pytest
 from pyspark.errors import PySparkException
@@ -10,6 +11,7 @@ from fieldclock.sources import workspace
 from fieldclock.sources.keyed_table import KeyedTable
 from fieldclock.sources.tables import local_table, read_output, write_table
 from fieldclock.sources.versions import new_version
+from tests.support import session_settings
 
 SCHEMA = "key int, value string"
 
@@ -52,6 +54,14 @@ def test_scratch_tables_lie_in_the_shared_folder_and_go_with_their_scope(spark):
     assert lasting.count() == 3
 
 
+def test_a_cluster_must_name_its_shared_folder():
+    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    configured = SimpleNamespace(sparkContext=context, conf={"spark.checkpoint.dir": "hdfs:///shared/"})
+    assert workspace.shared_folder(configured) == "hdfs:///shared"
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        workspace.shared_folder(SimpleNamespace(sparkContext=context, conf={}))
+
+
 def test_only_a_small_lookup_is_broadcast(spark):
     small = workspace.lookup_table(spark.range(workspace.MAX_SUMMARY_ROWS))
     long = workspace.lookup_table(spark.range(workspace.MAX_SUMMARY_ROWS + 1))
@@ -88,3 +98,9 @@ def test_neither_a_failed_nor_a_later_write_disturbs_a_reader(spark, tmp_path):
     assert read_output(spark, str(tmp_path), "table").count() == 5
     write_table(spark.range(2), str(tmp_path), "table")
     assert (first.count(), read_output(spark, str(tmp_path), "table").count()) == (5, 2)
+
+
+def test_versions_are_committed_where_success_markers_are_turned_off(spark, tmp_path):
+    with session_settings(spark, {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}):
+        write_table(spark.range(3), str(tmp_path), "table")
+    assert read_output(spark, str(tmp_path), "table").count() == 3
