@@ -9,7 +9,12 @@ from pyspark.sql import functions as F
 from fieldclock import domain
 from fieldclock.models.data import TrainingData, with_split
 from fieldclock.models.settings import SQRT_FEATURES, BoostingSettings, ForestSettings, LinearSettings, Settings
-from fieldclock.operators.cleaning import RECORDED_TIME_COLUMNS, keep_fully_known, recorded_time_rows, trim_recorded_hours
+from fieldclock.operators.cleaning import (
+    RECORDED_TIME_COLUMNS,
+    keep_fully_known,
+    recorded_time_rows,
+    trim_recorded_hours,
+)
 from fieldclock.operators.encoding import Encoding, FeatureSet
 from fieldclock.operators.frames import union_all
 from fieldclock.session import map_concurrently, run_concurrently

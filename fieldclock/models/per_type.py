@@ -13,6 +13,7 @@ from fieldclock.operators.encoding import Encoding, FeatureSet
 from fieldclock.operators.moments import Moments, moment_table
 from fieldclock.session import run_concurrently
 from fieldclock.sources.tables import read_json, read_output, write_json, write_table
+from fieldclock.sources.versions import new_version
 from fieldclock.sources.workspace import lookup_table, materialize
 
 # Hours rise less than in proportion to the charge, hence its root.
@@ -63,17 +64,23 @@ class JobTypePredictors:
         chosen = F.when(F.col("method") == "model", F.col("model_hours")).otherwise(F.col("average_hours"))
         return _score_both(prepared, self.encoding, self.averages).select(*jobs.columns, chosen.alias(column))
 
-    def save(self, path: str) -> None:
-        write_json(self.choices.sparkSession, asdict(self.encoding), path, "encoding")
-        self.averages.save(f"{path}/averages")
-        write_table(self.choices, path, "choices")
+    def save(self, path: str) -> DataFrame:
+        """Return the stored ``choices``. The description comes last, so weights never meet another encoding."""
+        spark = self.choices.sparkSession
+        parts = new_version(spark, f"{path}/parts")
+        self.averages.save(f"{parts}/averages")
+        choices = write_table(self.choices, parts, "choices")
+        write_json(spark, {"encoding": asdict(self.encoding), "parts": parts.removeprefix(path)}, path, "description")
+        return choices
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "JobTypePredictors":
+        document = read_json(spark, path, "description")
+        parts = path + document["parts"]
         return cls(
-            Encoding(**read_json(spark, path, "encoding")),
-            EquipmentAverages.load(spark, f"{path}/averages"),
-            lookup_table(read_output(spark, path, "choices")),
+            Encoding(**document["encoding"]),
+            EquipmentAverages.load(spark, f"{parts}/averages"),
+            lookup_table(read_output(spark, parts, "choices")),
         )
 
 

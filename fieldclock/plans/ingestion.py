@@ -64,9 +64,11 @@ def ingest_csv_inferred(
         raise ValueError("min_share must be above 0.5 and at most 1.")
     output_dir = output_dir or new_folder(spark, "inferred")
     records = materialize(extracts.csv_fields(extracts.read_extracts(spark, source, CSV)))
-    typed = inference.apply_schema(records, inference.infer_schema(records, min_share))
-    good = typed.where(F.col("reason").isNull()).select(F.col("file_id").alias("source_file_id"), "values.*")
-    write_table(typed.dropna(subset=["reason"]).drop("values"), output_dir, "quarantine")
+    schema = inference.infer_schema(records, min_share)
+    typed = materialize(inference.apply_schema(records, schema))
+    write_table(typed.dropna(subset=["reason"]).select(*records.columns, "reason"), output_dir, "quarantine")
+    values = [F.col(f"value_{position}").alias(name) for position, name in enumerate(schema.names)]
+    good = typed.where(F.col("reason").isNull()).select(F.col("file_id").alias("source_file_id"), *values)
     return write_table(good, output_dir, "records")
 
 

@@ -70,24 +70,22 @@ def infer_schema(records: DataFrame, min_share: float) -> StructType:
 
 
 def apply_schema(records: DataFrame, schema: StructType) -> DataFrame:
-    """Add to each data record its typed ``values``, a struct, and a ``reason`` if it can't be loaded."""
+    """Add to each data record its typed values, as ``value_0`` and so on, and a ``reason`` if it can't be loaded."""
     header, fields = F.col("header"), F.col("fields")
-    cells = F.transform(
-        F.lit(schema.names).cast("array<string>"),
-        lambda name: F.nullif(F.get(fields, F.array_position("names", _simplified(name)).cast("int") - 1), F.lit("")),
-    )
-    values, misfits = [], []
+    places = [F.array_position("names", _simplified(F.lit(name))).cast("int") for name in schema.names]
+    cells = F.array(*[F.nullif(F.get(fields, place - 1), F.lit("")) for place in places])
+    values, misfits = {}, []
     for position, field in enumerate(schema):
-        cell = F.col("cells")[position]
-        values.append(parsing.from_text(cell, field.dataType).alias(field.name))
-        misfits.append(F.when(cell.isNotNull() & F.col("values")[field.name].isNull(), parsing.misfit_message(field)))
+        cell, name = F.col("cells")[position], f"value_{position}"
+        values[name] = parsing.from_text(cell, field.dataType)
+        misfits.append(F.when(cell.isNotNull() & F.col(name).isNull(), parsing.misfit_message(field)))
     miscount = F.format_string("%d fields, not %d", F.size(fields), F.size(header))
     misfit = F.nullif(F.concat_ws("; ", *misfits), F.lit(""))
     return (
         records.where(fields != header)
         .withColumn("names", F.transform(header, _simplified))
         .withColumn("cells", cells)
-        .withColumn("values", F.struct(*values))
+        .withColumns(values)
         .withColumn("reason", F.when(F.size(fields) != F.size(header), miscount).otherwise(misfit))
         .drop("names", "cells")
     )
