@@ -76,9 +76,9 @@ class FMIndex:
         self.transform = WaveletTree(text[sort_by_doubling(text) - 1], n_symbols + 1)
 
     def matching_statistics(
-        self, stream: np.ndarray, ends: np.ndarray, limit: int, own: np.ndarray
+        self, stream: np.ndarray, ends: np.ndarray, limits: np.ndarray, own: np.ndarray
     ) -> tuple[np.ndarray, np.ndarray]:
-        """How many symbols before each of ``ends`` in ``stream`` also stand together in the index, up to ``limit``.
+        """How many symbols before each of ``ends`` in ``stream`` also stand together in the index, up to ``limits``.
 
         ``own`` is 1 where that part of the stream is itself indexed and a match needs a second occurrence, else 0.
         Also returns the first row of each match's suffix-array interval, which names it among matches of its length.
@@ -87,11 +87,12 @@ class FMIndex:
         for start in range(0, len(ends), self._PATTERNS_AT_ONCE):
             alive = np.arange(start, min(start + self._PATTERNS_AT_ONCE, len(ends)))
             intervals = np.repeat([[0], [self._size]], len(alive), axis=1)
-            for length in range(1, limit + 1):
-                positions = ends[alive] - length
-                symbols = stream[positions].astype(np.int64) + 1
+            while len(alive):
+                symbols = stream[ends[alive] - lengths[alive] - 1].astype(np.int64) + 1
                 intervals = self.transform.smaller[symbols] + self.transform.rank(symbols, intervals)
-                occurs = (intervals[1] - intervals[0] > own[alive]) & (positions >= 0)
-                alive, intervals = alive[occurs], intervals.compress(occurs, axis=1)
-                lengths[alive], first_rows[alive] = length, intervals[0]
+                occurs = intervals[1] - intervals[0] > own[alive]
+                lengths[alive] += occurs
+                first_rows[alive[occurs]] = intervals[0, occurs]
+                goes_on = occurs & (lengths[alive] < limits[alive])
+                alive, intervals = alive[goes_on], intervals.compress(goes_on, axis=1)
         return lengths, first_rows

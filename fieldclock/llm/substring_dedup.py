@@ -43,18 +43,27 @@ def _later_starts(pieces: pa.RecordBatch, words: Words, window: int) -> np.ndarr
     indexed = pieces["is_first"].to_numpy(zero_copy_only=False)
     index = FMIndex(stream[np.repeat(indexed, lengths)], bounds_of(lengths[indexed]), len(vocabulary.dictionary))
 
-    starts = words.window_starts(window)
-    rows = words.owner(starts)
-    matched, matches = index.matching_statistics(stream, starts + window, window, own=indexed[rows])
-    starts, rows, matches = (column[matched == window] for column in (starts, rows, matches))
-
     ids, tags = pieces["id"].to_numpy(), pieces["tag"].to_numpy()
     by_document, documents = np.lexsort((tags, ids)), np.empty(len(ids), np.int64)
     documents[by_document] = np.cumsum(changes(ids[by_document], tags[by_document]))
-    places = ((documents << 32) + pieces["origin"].to_numpy() - words.bounds[:-1])[rows] + starts
+    origins = (documents << 32) + pieces["origin"].to_numpy()
+
+    # A piece that isn't indexed is a later copy, so one search from its end finds all that it repeats.
+    later, n_matched = np.flatnonzero(~np.isin(origins, origins[indexed])), np.zeros(len(ids), np.int64)
+    n_matched[later], _ = index.matching_statistics(stream, words.bounds[later + 1], lengths[later], indexed[later])
+    starts = words.window_starts(window)
+    rows = words.owner(starts)
+    is_repeat = starts >= (words.bounds[1:] - n_matched)[rows]
+
+    # In the indexed pieces every window is searched, since each may have its earliest occurrence elsewhere.
+    own = np.flatnonzero(indexed[rows])
+    found, matches = index.matching_statistics(stream, starts[own] + window, np.full_like(own, window), np.ones_like(own))
+    own, matches = own[found == window], matches[found == window]
+    places = (origins - words.bounds[:-1])[rows[own]] + starts[own]
     earliest = np.full(len(stream) + len(ids), np.iinfo(np.int64).max)
     np.minimum.at(earliest, matches, places)
-    return starts[places > earliest[matches]]
+    is_repeat[own] = places > earliest[matches]
+    return starts[is_repeat]
 
 
 def _remainder() -> Column:

@@ -59,7 +59,7 @@ def test_matching_statistics(texts, stream):
 
     index = FMIndex(symbols("".join(texts)), bounds_of([len(text) for text in texts]), 4)
     ends = np.arange(1, len(stream) + 1)
-    lengths, _ = index.matching_statistics(symbols(stream), ends, 6, own=np.zeros(len(ends), int))
+    lengths, _ = index.matching_statistics(symbols(stream), ends, np.minimum(ends, 6), own=np.zeros(len(ends), int))
     assert lengths.tolist() == [longest(end) for end in ends]
 
 
