@@ -22,7 +22,7 @@ _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 # Classes such as "has-sidebar" and "tag-social" describe the content's setting or topic.
 _DESCRIPTIVE_CLASS = re.compile(r"(?<!\S)(?:has|with|no|tag|category)-\S*")
 _INVISIBLE_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
-_MAX_LINK_SHARE = 0.5
+_MAX_LINK_SHARE, _MAX_PARAGRAPH_LINK_SHARE = 0.5, 0.75
 
 
 def line_roles(page: Page) -> list[int]:
@@ -58,7 +58,8 @@ def line_roles(page: Page) -> list[int]:
     def role(number: int) -> int:
         line = page.lines[number]
         is_prose = is_declared and line.tag in _PROSE_TAGS
-        is_link = line.linked > _MAX_LINK_SHARE * len(line.text) and (not is_prose or line.tag == "li")
+        link_limit = _MAX_PARAGRAPH_LINK_SHARE if line.tag == "p" else _MAX_LINK_SHARE
+        is_link = line.linked > link_limit * len(line.text) and (line.tag == "li" or not (is_prose or line.tag == "h1"))
         if is_link or furniture[number] or commentary[number] or not main.start <= number < main.stop:
             return FURNITURE
         return ARTICLE if is_prose else UNDECIDED
