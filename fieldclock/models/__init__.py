@@ -1,6 +1,6 @@
 """Regression models.
 
-Under squared loss a model needs only sums over its training rows. Spark therefore reduces the rows once,
-to moments for the linear models and to counts per feature cell for the trees, and all folds, penalties and
-trees are fitted from that reduction. Where the reduction itself proves large, MLlib trains on the rows.
+A linear model needs only sums over its training rows, so Spark reduces the rows once and all folds and penalties
+are solved from those moments. Forests and boosted trees are trained by MLlib on the rows themselves. Each kind of
+model has one learner, whatever the size of the data.
 """

@@ -44,6 +44,14 @@ class EquipmentAverages:
             )
         )
 
+    def with_type_from(self, other: "EquipmentAverages", job_type: str) -> "EquipmentAverages":
+        """These averages, but those of ``other`` for one job type."""
+        is_replaced = F.col("equipment_name") == job_type
+        return EquipmentAverages(
+            self.by_equipment.where(~is_replaced).unionByName(other.by_equipment.where(is_replaced)),
+            self.by_type.where(~is_replaced).unionByName(other.by_type.where(is_replaced)),
+        )
+
     def save(self, path: str) -> None:
         write_table(self.by_equipment, path, "by_equipment")
         write_table(self.by_type, path, "by_type")

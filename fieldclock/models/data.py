@@ -1,19 +1,18 @@
 """The rows that a model is fitted and judged on."""
 
+import math
 from collections.abc import Callable
 from dataclasses import dataclass, field, replace
-from itertools import pairwise
 from threading import Lock
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from fieldclock.functions import sampling
+from fieldclock.functions import sampling, stats
 from fieldclock.operators.encoding import Encoding, FeatureSet
-from fieldclock.operators.moments import MAX_DENSE_FEATURES, Moments, collect_moments, combine
-from fieldclock.operators.ordering import quantile_bins
+from fieldclock.operators.moments import Moments, collect_moments, combine
 
-N_BINS = 128
+EXAMPLES_PER_TASK = 100_000
 
 
 def with_split(
@@ -33,13 +32,12 @@ class TrainingData:
     """Rows from :func:`with_split`, free of nulls in the label and numeric features, and their encoding.
 
     The rows are read several times and should be materialized. Summaries of them are computed on first use
-    and shared by all models, also across threads. Trees split a numeric feature between ``n_bins`` bins.
+    and shared by all models, also across threads.
     """
 
     rows: DataFrame
     encoding: Encoding
     label: str = "work_time"
-    n_bins: int = N_BINS
     _summaries: dict = field(default_factory=dict, init=False, repr=False)
     _locks: dict = field(default_factory=dict, init=False, repr=False)
 
@@ -59,10 +57,6 @@ class TrainingData:
     def test(self) -> DataFrame:
         return self.rows.where(sampling.is_test())
 
-    @property
-    def is_wide(self) -> bool:
-        return self.encoding.width > MAX_DENSE_FEATURES
-
     def refolded(self, n_folds: int) -> "TrainingData":
         return replace(self, rows=self.rows.withColumn("fold_no", training_fold(n_folds)))
 
@@ -85,17 +79,29 @@ class TrainingData:
         folds = sorted(self.moments().keys() - {None, without_fold})
         return combine(self.moments()[fold] for fold in folds)
 
-    def bin_edges(self) -> dict[str, list[float]]:
-        """For each numeric feature, the points halfway between equally filled bins of training rows."""
-        return self.summary("bin_edges", self._find_bin_edges)
-
-    def _find_bin_edges(self) -> dict[str, list[float]]:
-        edges = {name: [] for name in self.encoding.numeric}
-        if edges:
-            numbers = [F.col(name).cast("double").alias(name) for name in edges]
-            values = self.train.unpivot([], numbers, "feature", "value")
-            for below, above in pairwise(sorted(quantile_bins(values, ["feature"], "value", self.n_bins).collect())):
-                if below.feature == above.feature:
-                    halfway = below.high / 2 + above.low / 2
-                    edges[below.feature].append(halfway if halfway > below.high else above.low)
-        return edges
+    def label_summary(self) -> Row:
+        """The training labels' ``n``, ``mean``, ``low`` and ``high``, and a ``checksum`` of all that a fit reads."""
+        label = F.col(self.label).cast("double")
+        content = F.to_json(F.struct("job_id", self.label, *self.encoding.numeric, *self.encoding.levels))
+        figures = {
+            "n": F.count("*"),
+            # Rounded, so that the order of the sum leaves no trace in a model.
+            "mean": stats.mean(label).cast("float"),
+            "low": F.min(label),
+            "high": F.max(label),
+            "checksum": F.sum(F.xxhash64(content).cast("decimal(20)")),
+        }
+        return self.summary("labels", self.train.agg(*(x.alias(name) for name, x in figures.items())).first)
+
+    def identity(self) -> tuple:
+        """Equal for the same training rows and features within one Spark application."""
+        return self.spark, repr(self.encoding), self.label_summary()
+
+    def examples(self) -> DataFrame:
+        """The training rows as MLlib's ``features`` and ``label``.
+
+        MLlib draws its samples by position, so the rows are laid out by their ids, not by how they were stored.
+        """
+        tasks = math.ceil(self.label_summary().n / EXAMPLES_PER_TASK)
+        vectors = self.encoding.with_vector(self.train).repartition(tasks, "job_id").sortWithinPartitions("job_id")
+        return vectors.select("features", F.col(self.label).cast("double").alias("label"))

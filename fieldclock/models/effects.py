@@ -5,6 +5,8 @@ positive definite system in the first factor alone, which preconditioned conjuga
 passes. A pass is one aggregation over the pairs of levels that occur; no matrix is ever formed.
 """
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -12,6 +14,8 @@ from fieldclock.sources.workspace import lookup_table, materialize
 
 # Iteration ends when no effect can be further than this from the exact solution.
 TOLERANCE = 1e-9
+# The residual need not fall in every pass, but this many passes without a new low mean that rounding has the last word.
+MAX_IDLE_PASSES = 25
 
 
 def crossed_effects(
@@ -40,8 +44,11 @@ def crossed_effects(
             .agg(F.sum("net").alias("residual"), (F.sum(n * (1 - F.col("share"))) + penalty).alias("diagonal"))
             .withColumns({"effect": F.lit(0.0), "direction": F.col("residual") / F.col("diagonal")})
         )
-        state = lookup_table(start)
-        while not _has_converged(state, penalty):
+        state, bounds = lookup_table(start), []
+        while not (bound := _error_bound(state, penalty)) <= TOLERANCE:
+            bounds.append(bound)
+            if not math.isfinite(bound) or len(bounds) - bounds.index(min(bounds)) > MAX_IDLE_PASSES:
+                raise ArithmeticError(f"The effects stopped converging at an error of up to {bound}.")
             direction = F.col("direction")
             images = (
                 pairs.join(state, keys)
@@ -55,10 +62,10 @@ def crossed_effects(
         pairs.unpersist()
 
 
-def _has_converged(state: DataFrame, penalty: float) -> bool:
+def _error_bound(state: DataFrame, penalty: float) -> float:
     """No eigenvalue of the system is below the penalty, so the residual bounds the error."""
     squared_norm = state.agg(F.sum(F.col("residual") ** 2)).first()[0] or 0.0
-    return not squared_norm > (TOLERANCE * penalty) ** 2
+    return math.sqrt(squared_norm) / penalty
 
 
 def _advance(state: DataFrame, group: str) -> DataFrame:

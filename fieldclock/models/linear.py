@@ -2,8 +2,10 @@
 
 Full sets of indicators are collinear, so many coefficient vectors fit equally well. Both solvers return
 the shortest one, which makes coefficients comparable and fixes the prediction for a level never seen.
+They only ever multiply the matrix of cross products by a vector, so they are the same at every width.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
@@ -18,6 +20,9 @@ _COLLINEAR = 1e-11
 # A ridge too small to change the fit; among equal lasso solutions it selects the shortest.
 _TIE_BREAK = 1e-8
 _OPTIMAL = 1e-14
+_STEPS_PER_CHECK = 25
+
+Product = Callable[[np.ndarray], np.ndarray]
 
 
 @dataclass(frozen=True)
@@ -35,12 +40,13 @@ class LinearModel:
     ) -> "LinearModel":
         """Fit features divided by ``scale``, by default their own deviation, with a free intercept."""
         scale = moments.scale if scale is None else scale
-        varying = np.flatnonzero(moments.scatter.diagonal()[:-1] > 0)
-        used = scale[varying]
-        gram = moments.scatter[np.ix_(varying, varying)] / moments.n / np.outer(used, used)
-        target = moments.scatter[varying, -1] / moments.n / used
-        weights = np.zeros(encoding.width)
-        weights[varying] = (_lasso(gram, target, penalty) if penalty else _shortest(gram, target)) / used
+        factors = (moments.squares[:-1] > 0) / scale
+
+        def covariances(coefficients: np.ndarray, label_weight: float = 0.0) -> np.ndarray:
+            return factors * moments.scatter_times(np.append(factors * coefficients, label_weight))[:-1] / moments.n
+
+        target = covariances(np.zeros(encoding.width), 1.0)
+        weights = factors * (_lasso(covariances, target, penalty) if penalty else _shortest(covariances, target))
         return cls(encoding, float(moments.mean[-1] - weights @ moments.mean[:-1]), weights, scale)
 
     @property
@@ -54,7 +60,7 @@ class LinearModel:
     def rmse(self, moments: Moments) -> float:
         """The error on the rows that ``moments`` describe, without reading them again."""
         residual = np.append(-self.weights, 1.0)
-        variance = max(residual @ moments.scatter @ residual / moments.n, 0.0)
+        variance = max(residual @ moments.scatter_times(residual) / moments.n, 0.0)
         return float(np.sqrt(variance + (residual @ moments.mean - self.intercept) ** 2))
 
     def save(self, path: str) -> dict:
@@ -75,25 +81,50 @@ def with_linear_prediction(
     return scored.drop(*encoding.position_columns)
 
 
-def _shortest(gram: np.ndarray, target: np.ndarray) -> np.ndarray:
-    return np.linalg.pinv(gram, rcond=_COLLINEAR, hermitian=True) @ target
+def _shortest(gram: Product, target: np.ndarray) -> np.ndarray:
+    """The pseudo-inverse of ``gram`` applied to ``target``, within a Krylov space that grows until that settles."""
+    basis = images = np.empty((0, len(target)))
+    direction, solution = target, np.zeros(len(target))
 
+    def solve() -> np.ndarray:
+        return basis.T @ (np.linalg.pinv(basis @ images.T, rcond=_COLLINEAR, hermitian=True) @ (basis @ target))
 
-def _lasso(gram: np.ndarray, target: np.ndarray, penalty: float) -> np.ndarray:
+    while len(basis) < len(target):
+        length = np.linalg.norm(direction)
+        for _ in range(2):
+            direction = direction - (basis @ direction) @ basis
+        if np.linalg.norm(direction) <= _OPTIMAL * length:
+            break
+        basis = np.vstack([basis, direction / np.linalg.norm(direction)])
+        images = np.vstack([images, direction := gram(basis[-1])])
+        if len(basis) % _STEPS_PER_CHECK == 0:
+            previous, solution = solution, solve()
+            if np.linalg.norm(solution - previous) <= _COLLINEAR * np.linalg.norm(solution):
+                break
+    return solve()
+
+
+def _lasso(gram: Product, target: np.ndarray, penalty: float) -> np.ndarray:
     """An active-set method (Osborne, Presnell and Turlach, 2000), which ends on the exact solution."""
-    ridged = gram + _TIE_BREAK * np.eye(len(target))
+    columns = {}
+
+    def among(features: np.ndarray) -> np.ndarray:
+        return np.array([columns[feature][features] for feature in features]).reshape(len(features), len(features))
+
     weights, signs, visited = np.zeros(len(target)), np.zeros(len(target)), set()
     while tuple(signs) not in visited:
         visited.add(tuple(signs))
-        pull = np.where(signs == 0, target - ridged @ weights, 0)
+        pull = np.where(signs == 0, target - gram(weights), 0)
         if np.abs(pull).max(initial=0) <= penalty + _OPTIMAL:
             break
         strongest = np.abs(pull).argmax()
         signs[strongest] = np.sign(pull[strongest])
+        columns[strongest] = gram(np.eye(1, len(target), strongest)[0])
         # Move towards the best fit with these signs, dropping each coefficient that reaches 0 on the way.
         while True:
             active = np.flatnonzero(signs)
-            best = np.linalg.solve(ridged[np.ix_(active, active)], target[active] - penalty * signs[active])
+            ridged = among(active) + _TIE_BREAK * np.eye(len(active))
+            best = np.linalg.solve(ridged, target[active] - penalty * signs[active])
             crossing = np.flatnonzero(signs[active] * best < 0)
             if not crossing.size:
                 weights[active] = best
@@ -103,5 +134,5 @@ def _lasso(gram: np.ndarray, target: np.ndarray, penalty: float) -> np.ndarray:
             dropped = active[crossing[steps.argmin()]]
             weights[dropped] = signs[dropped] = 0
     active = np.flatnonzero(signs)
-    weights[active] = _shortest(gram[np.ix_(active, active)], target[active] - penalty * signs[active])
+    weights[active] = _shortest(among(active).dot, target[active] - penalty * signs[active])
     return weights

@@ -1,86 +1,116 @@
-"""The same models trained by MLlib, for features too many or too varied to be reduced first.
-
-MLlib passes over the rows once per iteration or tree level, so it is slower but needs no reduction. Its
-trees differ a little: they are at most 30 deep and have no minimum for a split, and boosting starts from a
-full first tree instead of the mean.
-"""
+"""Forests, boosted trees and any other regressor of MLlib, trained on all training rows."""
 
 import math
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
 from pyspark.ml import Estimator, Pipeline, PipelineModel
-from pyspark.ml.regression import GBTRegressor, LinearRegression, RandomForestRegressor
-from pyspark.ml.stat import Summarizer
+from pyspark.ml.regression import GBTRegressor, RandomForestRegressor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fieldclock.models.data import TrainingData
-from fieldclock.models.linear import LinearModel
-from fieldclock.models.settings import ForestSettings, LinearSettings, TreeSettings
+from fieldclock.models.settings import ForestSettings, TreeSettings
 from fieldclock.operators.encoding import Encoding
+from fieldclock.session import TRAINING_SLOTS, map_concurrently
 from fieldclock.sources.workspace import shared_folder
 
+# The greatest depth that MLlib can number the nodes of.
 MAX_DEPTH = 30
-
-
-def tree_estimator(settings: TreeSettings, n_bins: int) -> Estimator:
-    shared = {
-        "featureSubsetStrategy": settings.max_features,
-        "maxDepth": MAX_DEPTH if settings.max_depth is None else min(settings.max_depth, MAX_DEPTH),
-        "minInstancesPerNode": settings.min_leaf,
-        "maxBins": n_bins,
-        "cacheNodeIds": True,
-        "seed": settings.seed,
-    }
-    if isinstance(settings, ForestSettings):
-        return RandomForestRegressor(numTrees=settings.n_trees, bootstrap=settings.bootstrap, **shared)
-    # MLlib fits each tree to twice the residual.
-    return GBTRegressor(maxIter=settings.n_trees, stepSize=settings.learning_rate / 2, **shared)
-
-
-def fit_linear(data: TrainingData, settings: LinearSettings) -> LinearModel:
-    vectors = data.encoding.with_vector(data.train)
-    estimator = LinearRegression(labelCol=data.label, regParam=settings.penalty, elasticNetParam=1.0)
-    fitted = estimator.setParams(solver="l-bfgs", maxIter=1000, tol=1e-12).fit(vectors)
-    n, deviation = vectors.select(F.count("*"), Summarizer.std(F.col("features"))).first()
-    deviation = deviation.toArray() * math.sqrt((n - 1) / n)
-    scale = np.where(deviation > 0, deviation, 1.0)
-    return LinearModel(data.encoding, fitted.intercept, fitted.coefficients.toArray(), scale)
+# MLlib sends all unfinished trees along with every task. Growing a forest in groves bounds that, and lets them
+# grow side by side.
+TREES_PER_GROVE = 100
 
 
 @dataclass(frozen=True)
 class MllibModel:
-    """Any fitted MLlib regressor behind the interface of the other models."""
+    """``offset`` plus a weighted sum of fitted MLlib regressors, kept within ``limits`` if there are any."""
 
     spark: SparkSession
     encoding: Encoding
-    pipeline: PipelineModel
+    parts: Sequence[PipelineModel]
+    weights: Sequence[float] = (1.0,)
+    offset: float = 0.0
+    limits: Sequence[float] | None = None
+
+    @classmethod
+    def fit(cls, data: TrainingData, settings: TreeSettings | Estimator) -> "MllibModel":
+        """An estimator must keep MLlib's default column names."""
+        labels = data.label_summary()
+        if isinstance(settings, TreeSettings) and labels.low == labels.high:
+            # Equal labels leave nothing to split, and MLlib refuses a single row.
+            return cls(data.spark, data.encoding, [], [], labels.low)
+        if isinstance(settings, ForestSettings):
+            return cls._fit_forest(data, settings)
+        if isinstance(settings, TreeSettings):
+            # MLlib fits each tree to twice the residual.
+            settings = GBTRegressor(maxIter=settings.n_trees, stepSize=settings.learning_rate / 2, **_shape(settings))
+        return cls(data.spark, data.encoding, [_train(data.examples(), settings)])
 
     @classmethod
-    def fit(cls, data: TrainingData, estimator: Estimator) -> "MllibModel":
-        """``estimator`` must keep MLlib's default column names."""
-        context = data.spark.sparkContext
-        if context.getCheckpointDir() is None:
-            context.setCheckpointDir(shared_folder(data.spark))
-        vectors = data.encoding.with_vector(data.train).select("features", F.col(data.label).alias("label"))
-        return cls(data.spark, data.encoding, Pipeline(stages=[estimator]).fit(vectors))
+    def _fit_forest(cls, data: TrainingData, settings: ForestSettings) -> "MllibModel":
+        """The labels are centred, since a tree whose resample of a few rows comes out empty predicts 0."""
+        labels = data.label_summary()
+        centred = data.examples().withColumn("label", F.col("label") - labels.mean)
+        sizes = np.diff([*range(0, settings.n_trees, TREES_PER_GROVE), settings.n_trees]).tolist()
+        seeds = np.random.default_rng(settings.seed).integers(2**62, size=len(sizes)).tolist()
+        groves = [
+            RandomForestRegressor(numTrees=size, bootstrap=settings.bootstrap, **_shape(settings) | {"seed": seed})
+            for size, seed in zip(sizes, seeds, strict=True)
+        ]
+        parts = map_concurrently(data.spark, lambda grove: _train(centred, grove), groves)
+        weights = [size / settings.n_trees for size in sizes]
+        return cls(data.spark, data.encoding, parts, weights, labels.mean, (labels.low, labels.high))
 
     def transform(self, rows: DataFrame, column: str) -> DataFrame:
         """Add the prediction; it is null where a numeric feature is."""
-        prediction = F.col("prediction")
+        scored, names = self.encoding.with_vector(rows), [f"_part_{number}" for number in range(len(self.parts))]
+        for part, name in zip(self.parts, names, strict=True):
+            scored = part.transform(scored).withColumnRenamed("prediction", name)
+        terms = [weight * F.col(name) for weight, name in zip(self.weights, names, strict=True)]
+        prediction = sum(terms, F.lit(self.offset))
+        if self.limits:
+            prediction = F.least(F.greatest(prediction, F.lit(self.limits[0])), F.lit(self.limits[1]))
         for name in self.encoding.numeric:
             prediction = F.when(F.col(name).isNotNull(), prediction)
-        scored = self.pipeline.transform(self.encoding.with_vector(rows))
-        return scored.withColumn("prediction", prediction).withColumnRenamed("prediction", column).drop("features")
+        return scored.withColumn(column, prediction).drop("features", *names)
 
     def importances(self) -> np.ndarray:
-        return self.pipeline.stages[-1].featureImportances.toArray()
+        """Each feature's share of the error that a tree's splits remove, averaged over the trees."""
+        by_part = [part.stages[-1].featureImportances.toArray() for part in self.parts]
+        shares = self.weights @ np.reshape(by_part, (-1, self.encoding.width))
+        return shares / (shares.sum() or 1)
 
     def save(self, path: str) -> dict:
-        self.pipeline.write().session(self.spark).save(f"{path}/pipeline")
-        return {}
+        def save_part(number: int) -> None:
+            self.parts[number].write().session(self.spark).save(f"{path}/{number}")
+
+        map_concurrently(self.spark, save_part, range(len(self.parts)))
+        return {"weights": self.weights, "offset": self.offset, "limits": self.limits}
 
     @classmethod
     def load(cls, spark: SparkSession, path: str, encoding: Encoding, details: dict) -> "MllibModel":
-        return cls(spark, encoding, PipelineModel.read().session(spark).load(f"{path}/pipeline"))
+        def load_part(number: int) -> PipelineModel:
+            return PipelineModel.read().session(spark).load(f"{path}/{number}")
+
+        return cls(spark, encoding, map_concurrently(spark, load_part, range(len(details["weights"]))), **details)
+
+
+def _shape(settings: TreeSettings) -> dict:
+    return {
+        "featureSubsetStrategy": settings.max_features,
+        "maxDepth": MAX_DEPTH if settings.max_depth is None else min(settings.max_depth, MAX_DEPTH),
+        "minInstancesPerNode": max(settings.min_leaf, math.ceil(settings.min_split / 2)),
+        "maxBins": settings.n_bins,
+        "seed": settings.seed,
+    }
+
+
+def _train(examples: DataFrame, estimator: Estimator) -> PipelineModel:
+    """MLlib cuts the lineage of a long boosting run only if the context has a checkpoint folder."""
+    context, folder = examples.sparkSession.sparkContext, shared_folder(examples.sparkSession)
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(folder)
+    with TRAINING_SLOTS:
+        return Pipeline(stages=[estimator]).fit(examples)

@@ -97,7 +97,7 @@ def _with_amount_features(rows: DataFrame) -> DataFrame:
 
 def _fit_each_type(train: DataFrame, encoding: Encoding) -> DataFrame:
     def solve(key: tuple, table: pa.Table) -> pa.Table:
-        moments = Moments.assemble(table.to_pylist(), encoding)
+        moments = Moments.assemble(table, encoding)
         model = LinearModel.solve(encoding, moments, PENALTY)
         fitted = {"n": moments.n, "intercept": model.intercept, "weights": model.weights}
         return pa.Table.from_pylist([{"equipment_name": key[0].as_py(), **fitted}])

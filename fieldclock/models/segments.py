@@ -1,7 +1,6 @@
 """K-means segments that are numbered in a meaningful order and never empty."""
 
 from collections.abc import Sequence
-from itertools import count
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import VectorAssembler
@@ -14,6 +13,7 @@ from fieldclock.sources.workspace import materialize
 
 # K-means ends in a local optimum, so the best of several starts is kept.
 N_STARTS = 6
+MAX_STARTS = 60
 
 
 def with_segments(points: DataFrame, columns: Sequence[str], n_segments: int) -> DataFrame:
@@ -51,8 +51,9 @@ def _best_centres(points: DataFrame, columns: Sequence[str], n_segments: int) ->
             return model.summary.trainingCost, [centre.tolist() for centre in model.clusterCenters()]
         return None
 
-    for first_seed in count(SEED, N_STARTS):
+    for first_seed in range(SEED, SEED + MAX_STARTS, N_STARTS):
         runs = map_concurrently(points.sparkSession, run, range(first_seed, first_seed + N_STARTS))
         if any(runs):
             _, centres = min(filter(None, runs))
             return centres
+    raise ArithmeticError(f"Each of {MAX_STARTS} starts left a segment empty; ask for fewer segments.")

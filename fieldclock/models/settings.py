@@ -16,20 +16,26 @@ class LinearSettings:
 
 @dataclass(frozen=True, kw_only=True)
 class TreeSettings:
-    """``max_depth`` None is unlimited. ``min_split`` and ``min_leaf`` count rows."""
+    """No node of fewer than ``min_split`` rows is split, and no leaf has fewer than ``min_leaf``.
+
+    MLlib can only limit leaves, so they are also kept to at least half of ``min_split``. Its trees are at most 30
+    deep, which is what a greater ``max_depth`` or None gives. A numeric feature is split between all its values, or
+    between ``n_bins`` quantiles if it has more.
+    """
 
     n_trees: int
     max_features: str = ALL_FEATURES
     max_depth: int | None = None
     min_split: int = 2
     min_leaf: int = 1
+    n_bins: int = 256
     seed: int = SEED
 
     def __post_init__(self):
         if self.max_features not in (ALL_FEATURES, SQRT_FEATURES):
             raise ValueError(f"max_features must be {ALL_FEATURES!r} or {SQRT_FEATURES!r}.")
-        if min(self.n_trees, self.min_leaf) < 1:
-            raise ValueError("n_trees and min_leaf must be at least 1.")
+        if min(self.n_trees, self.min_leaf) < 1 or self.n_bins < 2:
+            raise ValueError("n_trees and min_leaf must be at least 1, and n_bins at least 2.")
 
 
 @dataclass(frozen=True, kw_only=True)
@@ -41,7 +47,7 @@ class ForestSettings(TreeSettings):
 
 @dataclass(frozen=True, kw_only=True)
 class BoostingSettings(TreeSettings):
-    """Start from the mean and add ``learning_rate`` times a tree of the residuals, again and again."""
+    """Start from one whole tree and add ``learning_rate`` times a tree of the residuals, again and again."""
 
     learning_rate: float = 0.1
 

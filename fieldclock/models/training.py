@@ -9,11 +9,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fieldclock.functions import sampling, stats
-from fieldclock.models import mllib, trees
 from fieldclock.models.data import TrainingData
 from fieldclock.models.linear import LinearModel
+from fieldclock.models.mllib import MllibModel
+from fieldclock.models.recall import Recall
 from fieldclock.models.settings import LinearSettings, Settings, TreeSettings
-from fieldclock.models.tally import Tally
 from fieldclock.operators.encoding import Encoding
 from fieldclock.session import map_concurrently
 from fieldclock.sources.tables import local_table, read_json, write_json
@@ -21,6 +21,9 @@ from fieldclock.sources.versions import committed_versions, new_version
 
 _ERROR_SCHEMA = "candidate_no int, fold_no int, rmse double, r2 double"
 
+# Tree models are large and their fold errors are two numbers each.
+_FITTED_TREES, _TREE_FOLD_ERRORS = Recall(16), Recall(10_000)
+
 
 @dataclass(frozen=True)
 class UntrainedModel:
@@ -39,42 +42,41 @@ class UntrainedModel:
         return cls(encoding)
 
 
-Model = LinearModel | trees.TreeModel | mllib.MllibModel | UntrainedModel
+Model = LinearModel | MllibModel | UntrainedModel
 
 
 def fit(data: TrainingData, settings: Settings | Estimator) -> Model:
     """Fit one of the library's models, or any MLlib regressor, on the training rows.
 
-    ``model.transform(rows, column)`` adds its predictions.
+    ``model.transform(rows, column)`` adds its predictions. Trees that this application grew lately from the same rows
+    and settings are not grown again.
     """
-    if isinstance(settings, LinearSettings) and not data.is_wide:
-        if moments := data.train_moments():
-            return LinearModel.solve(data.encoding, moments, settings.penalty)
-    if not data.fold_sizes():
-        return UntrainedModel(data.encoding)
     if isinstance(settings, LinearSettings):
-        return mllib.fit_linear(data, settings)
-    if isinstance(settings, Estimator):
-        return mllib.MllibModel.fit(data, settings)
-    if tally := _tally_for(data, [settings]):
-        return trees.TreeModel.fit(tally, settings)
-    return mllib.MllibModel.fit(data, mllib.tree_estimator(settings, data.n_bins))
+        moments = data.train_moments()
+        return LinearModel.solve(data.encoding, moments, settings.penalty) if moments else UntrainedModel(data.encoding)
+    if not data.label_summary().n:
+        return UntrainedModel(data.encoding)
+    if isinstance(settings, TreeSettings):
+        return _FITTED_TREES.get((data.identity(), settings), lambda: MllibModel.fit(data, settings))
+    return MllibModel.fit(data, settings)
+
+
+def forget_fits() -> None:
+    """Release the trees and fold errors that :func:`fit` and :func:`cross_validate` remember."""
+    _FITTED_TREES.clear()
+    _TREE_FOLD_ERRORS.clear()
 
 
 def fit_and_score(
     data: TrainingData, settings: Mapping[str, Settings], rows: DataFrame
 ) -> tuple[dict[str, Model], DataFrame]:
     """Fit several named models side by side. Gives the models, and ``rows`` as :func:`score_all` does."""
+    fitted = map_concurrently(data.spark, lambda one: fit(data, one), settings.values())
+    models = dict(zip(settings, fitted, strict=True))
+    return models, score_all(rows, models)
 
-    def prepare(name: str) -> tuple[Model, Model | trees.CellPredictions]:
-        model = fit(data, settings[name])
-        return model, model.predict_cells(rows) if isinstance(model, trees.TreeModel) else model
-
-    models, scorers = zip(*map_concurrently(data.spark, prepare, settings), strict=True)
-    return dict(zip(settings, models, strict=True)), score_all(rows, dict(zip(settings, scorers, strict=True)))
 
-
-def score_all(rows: DataFrame, models: Mapping[str, Model | trees.CellPredictions]) -> DataFrame:
+def score_all(rows: DataFrame, models: Mapping[str, Model]) -> DataFrame:
     """Add each model's predictions as ``<name>_hours``."""
     for name, model in models.items():
         rows = model.transform(rows, f"{name}_hours")
@@ -84,13 +86,11 @@ def score_all(rows: DataFrame, models: Mapping[str, Model | trees.CellPrediction
 def cross_validate(data: TrainingData, candidates: Sequence[Settings | Estimator]) -> DataFrame:
     """``rmse`` and ``r2`` per ``candidate_no``, from 1, and ``fold_no``, each fold predicted by the others.
 
-    Features are scaled and binned once, on all training rows. With fewer than two folds there are no rows.
+    Features are scaled once, on all training rows. With fewer than two folds there are no rows.
     """
     folds = list(data.fold_sizes())
     if len(folds) < 2:
         return local_table(data.spark, [], _ERROR_SCHEMA)
-    if tally := _tally_for(data, candidates, by_fold=True):
-        return trees.fold_errors(trees.held_out_predictions(tally, candidates, folds), Tally.of(data))
 
     def evaluate(trial: tuple[int, int]) -> tuple:
         candidate_no, fold = trial
@@ -108,8 +108,8 @@ def cross_validated_rmse(data: TrainingData, candidates: Sequence[Settings]) ->
     return [mean for _, mean in sorted(means.collect())]
 
 
-def save_model(model: Model, data: TrainingData, path: str) -> None:
-    """Store a model with the encoding and the scaling of the data it was fitted on.
+def save_model(model: Model, data: TrainingData, path: str, settings: Settings | None = None) -> None:
+    """Store a model with the encoding and the scaling of the data it was fitted on, and any ``settings`` given.
 
     Models hold their weights and split points in the features' own units, so the scaling is not needed
     to predict. It is kept for whoever wants to read them in standard deviations.
@@ -118,9 +118,10 @@ def save_model(model: Model, data: TrainingData, path: str) -> None:
     in service until this one is complete.
     """
     parts = new_version(data.spark, f"{path}/parts")
-    moments = None if data.is_wide else data.train_moments()
+    moments = data.train_moments()
     document = {
         "kind": type(model).__name__,
+        "settings": settings and asdict(settings),
         "encoding": asdict(model.encoding),
         "scaling": moments and {"mean": moments.mean[:-1].tolist(), "scale": moments.scale.tolist()},
         "parts": parts.removeprefix(path),
@@ -139,19 +140,19 @@ def load_model(spark: SparkSession, path: str) -> Model:
     return kind.load(spark, path + document["parts"], Encoding(**document["encoding"]), document["details"])
 
 
-def _tally_for(data: TrainingData, candidates: Sequence[Settings | Estimator], by_fold: bool = False) -> Tally | None:
-    if all(isinstance(settings, TreeSettings) for settings in candidates):
-        return Tally.of(data).condensed(candidates, by_fold)
-    return None
-
-
 def _fold_error(data: TrainingData, settings: Settings | Estimator, fold: int) -> tuple[float, float | None]:
-    if isinstance(settings, LinearSettings) and not data.is_wide:
+    if isinstance(settings, LinearSettings):
         scale, held_out = data.train_moments().scale, data.moments()[fold]
         rmse = LinearModel.solve(data.encoding, data.train_moments(fold), settings.penalty, scale).rmse(held_out)
-        variance = held_out.scatter[-1, -1] / held_out.n
+        variance = held_out.squares[-1] / held_out.n
         return rmse, 1 - rmse**2 / variance if variance else None
-    model = fit(replace(data, rows=data.rows.where(F.col("fold_no") != fold)), settings)
-    scored = model.transform(data.rows.where(F.col("fold_no") == fold), "predicted")
-    actual, predicted = F.col(data.label), F.col("predicted")
-    return tuple(scored.select(stats.rmse(actual, predicted), stats.r_squared(actual, predicted)).first())
+    others = replace(data, rows=data.rows.where(F.col("fold_no") != fold))
+
+    def measure() -> tuple:
+        scored = MllibModel.fit(others, settings).transform(data.rows.where(F.col("fold_no") == fold), "predicted")
+        actual, predicted = F.col(data.label), F.col("predicted")
+        return tuple(scored.select(stats.rmse(actual, predicted), stats.r_squared(actual, predicted)).first())
+
+    if isinstance(settings, TreeSettings):
+        return _TREE_FOLD_ERRORS.get((data.identity(), others.identity(), settings), measure)
+    return measure()

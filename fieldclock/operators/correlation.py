@@ -1,9 +1,10 @@
 """Pearson correlations, as long tables. A coefficient is null where a variable is constant."""
 
 from collections.abc import Mapping, Sequence
-from itertools import combinations, product
+from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
@@ -30,16 +31,16 @@ def correlate_all(rows: DataFrame, levels: Mapping[str, Sequence]) -> DataFrame:
 
     numbers = {f"_{name}_shifted": shifted(name) for name in numeric}
     *features, last = numbers
-    scatter = moments_about_zero(rows.withColumns(numbers), Encoding(features, levels), last).scatter
-    spread = np.sqrt(np.where(scatter.diagonal() > 0, scatter.diagonal(), np.nan))
+    moments = moments_about_zero(rows.withColumns(numbers), Encoding(features, levels), last)
+    scatter = np.array([moments.scatter_times(unit) for unit in np.eye(len(moments.mean))])
+    scatter = (scatter + scatter.T) / 2
+    spread = np.sqrt(np.where(moments.squares > 0, moments.squares, np.nan))
     matrix = np.clip(scatter / np.outer(spread, spread), -1, 1)
     np.fill_diagonal(matrix, spread / spread)
     names = [*Encoding(numeric[:-1], levels).names, numeric[-1]]
-    pairs = [
-        (a, b, None if np.isnan(matrix[i, j]) else matrix[i, j])
-        for (i, a), (j, b) in product(enumerate(names), repeat=2)
-    ]
-    return local_table(rows.sparkSession, pairs, _SCHEMA)
+    a, b = (pa.array(names).take(side.ravel()) for side in np.indices(matrix.shape))
+    pairs = pa.table({"column_a": a, "column_b": b, "correlation": pa.array(matrix.ravel(), from_pandas=True)})
+    return rows.sparkSession.createDataFrame(pairs, _SCHEMA)
 
 
 def correlate_pairwise(rows: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:

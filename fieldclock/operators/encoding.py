@@ -10,10 +10,11 @@ from pyspark.sql import functions as F
 
 from fieldclock.operators.ordering import with_rank
 from fieldclock.sources.tables import local_table
-from fieldclock.sources.workspace import lookup_table
+from fieldclock.sources.workspace import fetch_within, lookup_table
 
 # Every Spark model keeps one parameter per feature in one process. Beyond this, see learn_vocabulary.
 MAX_LEVELS = 1_000_000
+MAX_LEVEL_BYTES = 128 * 2**20
 # Longer lists of levels are joined rather than searched.
 _MAX_SEARCHED_LEVELS = 64
 
@@ -36,13 +37,13 @@ class Encoding:
     @classmethod
     def learn(cls, rows: DataFrame, features: FeatureSet) -> "Encoding":
         """Take each categorical column's non-null values, in ascending order, as its levels."""
-        columns, found = features.categorical, []
+        columns, levels = features.categorical, {}
         if columns:
             tally = rows.groupingSets([[name] for name in columns], *columns).count()
-            found = tally.dropna(how="all", subset=columns).limit(MAX_LEVELS + 1).collect()
-        if len(found) > MAX_LEVELS:
-            raise ValueError(f"{columns} have too many levels for indicators; use learn_vocabulary.")
-        levels = {name: sorted(row[name] for row in found if row[name] is not None) for name in columns}
+            found = fetch_within(tally.dropna(how="all", subset=columns), MAX_LEVELS, MAX_LEVEL_BYTES)
+            if found is None:
+                raise ValueError(f"{columns} have too many levels for indicators; use learn_vocabulary.")
+            levels = {name: sorted(found[name].drop_null().to_pylist()) for name in columns}
         return cls(list(features.numeric), levels)
 
     @property
@@ -68,7 +69,7 @@ class Encoding:
             else:
                 schema = f"{position} int, {column} {level_type}"
                 numbered = local_table(rows.sparkSession, enumerate(levels, first), schema)
-                rows = rows.join(F.broadcast(numbered), column, "left").select(*rows.columns, position)
+                rows = rows.join(lookup_table(numbered), column, "left").select(*rows.columns, position)
             first += len(levels)
         return rows
 

@@ -10,55 +10,86 @@ from functools import reduce
 from itertools import combinations_with_replacement
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fieldclock.functions import stats
 from fieldclock.operators.encoding import Encoding
+from fieldclock.sources.workspace import fetch_within
 
-# The widest encoding whose square matrix of cross products (32 MiB) is built.
-MAX_DENSE_FEATURES = 2048
+# The most pairs of indicators, over all groups, that are brought into one process.
+MAX_PAIRS = 4_000_000
+MAX_PAIR_BYTES = 512 * 2**20
 
 
 @dataclass(frozen=True)
 class Moments:
-    """Count, means and summed products of deviations of the features and, last, the label."""
+    """Count, means and summed products of deviations (the *scatter*) of the features and, last, the label.
+
+    ``mixed`` holds the scatter's columns for the ``numeric`` positions. Its block for the indicators is never built:
+    it follows from the ``counts`` of the ``pairs`` that occur together, so memory grows with those pairs and not
+    with the square of the width.
+    """
 
     n: int
     mean: np.ndarray
-    scatter: np.ndarray
+    numeric: Sequence[int]
+    mixed: np.ndarray
+    pairs: np.ndarray
+    counts: np.ndarray
 
     @classmethod
-    def assemble(cls, records: Sequence[dict], encoding: Encoding) -> "Moments":
+    def assemble(cls, table: pa.Table, encoding: Encoding) -> "Moments":
         """Put together one group's rows of :func:`moment_table`."""
-        overall = next(record for record in records if record.get("position_a") is None)
+        (overall,) = table.filter(table["covariances"].is_valid()).to_pylist()
         n, size = overall["n"], encoding.width + 1
         numeric = [*range(len(encoding.numeric)), size - 1]
-        together, mixed = np.zeros((size, size)), np.zeros((size, size))
-        for record in records:
-            a, b = record.get("position_a"), record.get("position_b")
-            if a is not None:
-                together[a, b] = together[b, a] = record["n"]
-                if a == b:
-                    mixed[a, numeric] = record["n"] * np.subtract(record["means"], overall["means"])
-
-        mean = together.diagonal() / n
-        scatter = together - n * np.outer(mean, mean)
+        mean, mixed = np.zeros(size), np.zeros((size, len(numeric)))
+        pairs, counts = np.zeros((2, 0), np.int32), np.zeros(0, np.int64)
+        if table.num_rows > 1:
+            together = table.filter(table["covariances"].is_null())
+            a, b, counts = (together[name].to_numpy() for name in ("position_a", "position_b", "n"))
+            level_means = pc.list_flatten(together["means"].filter(a == b)).to_numpy().reshape(-1, len(numeric))
+            mean[a[a == b]] = counts[a == b] / n
+            mixed[a[a == b]] = counts[a == b, None] * (level_means - overall["means"])
+            pairs, counts = np.hstack([[a, b], [b[a != b], a[a != b]]]), np.append(counts, counts[a != b])
+
         mean[numeric] = overall["means"]
-        for (a, b), covariance in zip(combinations_with_replacement(numeric, 2), overall["covariances"]):
-            scatter[a, b] = scatter[b, a] = n * covariance
-        varying = scatter.diagonal() > 0
-        return cls(n, mean, scatter + (mixed + mixed.T) * np.outer(varying, varying))
+        columns = combinations_with_replacement(range(len(numeric)), 2)
+        for (i, j), covariance in zip(columns, overall["covariances"], strict=True):
+            mixed[numeric[i], j] = mixed[numeric[j], i] = n * covariance
+        varying = cls(n, mean, numeric, mixed, pairs, counts).squares > 0
+        return cls(n, mean, numeric, mixed * np.outer(varying, varying[numeric]), pairs, counts)
 
     def __add__(self, other: "Moments") -> "Moments":
-        n, shift = self.n + other.n, other.mean - self.mean
-        between = np.outer(shift, shift) * (self.n * other.n / n)
-        return Moments(n, self.mean + shift * (other.n / n), self.scatter + other.scatter + between)
+        n, shift, shape = self.n + other.n, other.mean - self.mean, (len(self.mean),) * 2
+        mixed = self.mixed + other.mixed + np.outer(shift, shift[self.numeric]) * (self.n * other.n / n)
+        cells, places = np.unique_inverse(np.ravel_multi_index(np.hstack([self.pairs, other.pairs]), shape))
+        pairs, counts = np.array(np.unravel_index(cells, shape)), np.bincount(places, [*self.counts, *other.counts])
+        return Moments(n, self.mean + shift * (other.n / n), self.numeric, mixed, pairs, counts)
+
+    def scatter_times(self, vector: np.ndarray) -> np.ndarray:
+        indicators = vector.copy()
+        indicators[self.numeric] = 0
+        together = np.bincount(self.pairs[0], self.counts * indicators[self.pairs[1]], len(vector))
+        product = together - self.n * self.mean * (self.mean @ indicators)
+        product[self.numeric] = indicators @ self.mixed
+        return product + self.mixed @ vector[self.numeric]
+
+    @property
+    def squares(self) -> np.ndarray:
+        """The diagonal of the scatter, exactly 0 for a constant column."""
+        n_set = np.bincount(self.pairs[0], self.counts * (self.pairs[0] == self.pairs[1]), len(self.mean))
+        squares = n_set * (1 - n_set / self.n)
+        squares[self.numeric] = self.mixed[self.numeric].diagonal()
+        return squares
 
     @property
     def scale(self) -> np.ndarray:
         """Each feature's population standard deviation, or 1 if it is constant."""
-        deviation = np.sqrt(self.scatter.diagonal()[:-1] / self.n)
+        deviation = np.sqrt(self.squares[:-1] / self.n)
         return np.where(deviation > 0, deviation, 1.0)
 
 
@@ -87,10 +118,12 @@ def moment_table(rows: DataFrame, encoding: Encoding, label: str, by: str) -> Da
 
 def collect_moments(rows: DataFrame, encoding: Encoding, label: str, by: str) -> dict[object, Moments]:
     """The moments for each value of ``by``, a column with a few values such as the fold."""
-    groups = {}
-    for record in moment_table(rows, encoding, label, by).toArrow().to_pylist():
-        groups.setdefault(record[by], []).append(record)
-    return {key: Moments.assemble(records, encoding) for key, records in groups.items()}
+    table = _fetch(moment_table(rows, encoding, label, by))
+    keys = table[by].combine_chunks().dictionary_encode(null_encoding="encode")
+    return {
+        key: Moments.assemble(table.filter(pc.equal(keys.indices, number)), encoding)
+        for number, key in enumerate(keys.dictionary.to_pylist())
+    }
 
 
 def moments_about_zero(rows: DataFrame, encoding: Encoding, label: str) -> Moments:
@@ -106,16 +139,20 @@ def moments_about_zero(rows: DataFrame, encoding: Encoding, label: str) -> Momen
         for a, b in combinations_with_replacement(names, 2)
     )
     overall = rows.selectExpr("count(*) AS n", f"array({means}) AS means", f"array({covariances}) AS covariances")
-    records = _with_indicator_pairs(overall, rows, encoding, list(map(F.col, names)), []).toArrow().to_pylist()
-    return Moments.assemble(records, encoding)
+    table = _fetch(_with_indicator_pairs(overall, rows, encoding, list(map(F.col, names)), []))
+    return Moments.assemble(table, encoding)
+
+
+def _fetch(moments: DataFrame) -> pa.Table:
+    if (table := fetch_within(moments, MAX_PAIRS, MAX_PAIR_BYTES)) is None:
+        raise ValueError("Too many different pairs of levels occur together for one model; bucket the rare levels.")
+    return table
 
 
 def _with_indicator_pairs(
     overall: DataFrame, rows: DataFrame, encoding: Encoding, numbers: Sequence[Column], keys: Sequence[str]
 ) -> DataFrame:
     """Add to ``overall`` the count and the means of ``numbers`` for each pair of indicators set together."""
-    if encoding.width > MAX_DENSE_FEATURES:
-        raise ValueError(f"{encoding.width} features are too many for a dense matrix.")
     if not encoding.levels:
         return overall
     sums = [f"sum_{i}" for i in range(len(numbers))]

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fieldclock.operators.frames import join_null_safe
-from fieldclock.sources.workspace import inline_if_small, lookup_table, materialize
+from fieldclock.sources.workspace import compute_summary, lookup_table, materialize
 
 
 def with_running_totals(
@@ -26,11 +26,12 @@ def with_running_totals(
     ``order`` must put the rows of a group in a strict order. ``is_summary`` says that the rows are probably
     few, so that it pays to check.
     """
-    if is_summary and (small := inline_if_small(rows)) is not None:
+    rows, is_small = compute_summary(rows) if is_summary else (rows, False)
+    if is_small:
         group = Window.partitionBy(*groups)
         running = {name: F.sum(amount).over(group.orderBy(*order)) for name, amount in totals.items()}
         overall = {f"{name}_total": F.sum(amount).over(group) for name, amount in totals.items()}
-        return small.withColumns(running | overall)
+        return rows.withColumns(running | overall)
 
     amounts = {f"_{name}": amount for name, amount in totals.items()}
     ranged = rows.withColumns(amounts).repartitionByRange(*groups, *order)

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from fieldclock.domain import TRIM_WIDTH
 from fieldclock.functions import stats
-from fieldclock.sources.workspace import inline_if_small, lookup_table, materialize
+from fieldclock.sources.workspace import compute_summary, lookup_table
 
 # Keeps a value that lies exactly on a bound inside it, however the deviation was rounded.
 _ROUNDING_SLACK = 1 + 1e-11
@@ -48,8 +48,8 @@ class ValueTally:
     @classmethod
     def from_counts(cls, counts: DataFrame, keys: Sequence[str], value: str) -> "ValueTally":
         """Compute ``counts`` once and check their size."""
-        small = inline_if_small(counts)
-        return cls(materialize(counts) if small is None else small, keys, value, small is not None)
+        counts, is_small = compute_summary(counts)
+        return cls(counts, keys, value, is_small)
 
     def with_stats(self) -> DataFrame:
         """Each count beside its group's ``n``, ``mean``, sample ``std``, ``low`` and ``high``."""

@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
+from threading import BoundedSemaphore
 
 from pyspark import SparkConf, inheritable_thread_target
 from pyspark.sql import SparkSession
@@ -13,6 +14,8 @@ DEFAULT_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     # Split the partitions of a hot join key even where that costs the next step a shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Summaries are cached while their size is measured, and most of them fit one partition.
+    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
     # The streams accept rows however late they come, so their state belongs on disk.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -25,6 +28,8 @@ DEFAULT_SETTINGS = {
 }
 
 MAX_CONCURRENT_JOBS = 8
+# Models in training are held in the application's memory, so nested pools of threads share this limit.
+TRAINING_SLOTS = BoundedSemaphore(16)
 
 
 def build_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:

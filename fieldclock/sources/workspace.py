@@ -3,16 +3,21 @@
 import tempfile
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 from contextvars import ContextVar
+from datetime import UTC, datetime
 
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructType
 
 # A summary within both limits is kept in the plan and may be broadcast.
 MAX_SUMMARY_ROWS = 20_000
 MAX_SUMMARY_BYTES = 8 * 2**20
 
+_OF_ANY_LENGTH = (StringType, BinaryType, ArrayType, MapType, StructType)
+
 _scope_folder: ContextVar[str | None] = ContextVar("scope_folder", default=None)
 
 
@@ -49,6 +54,29 @@ def matching_paths(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     return [status.getPath().toString() for status in file_system.globStatus(path) or []]
 
 
+def walk_files(spark: SparkSession, folder: str) -> Iterator[tuple[str, int]]:
+    """The path and length of every file under ``folder``, whatever its name."""
+    file_system, path = _resolve(spark, folder)
+    for status in file_system.listStatus(path):
+        if status.isDirectory():
+            yield from walk_files(spark, status.getPath().toString())
+        else:
+            yield status.getPath().toString(), status.getLen()
+
+
+def full_path(spark: SparkSession, location: str) -> str:
+    file_system, path = _resolve(spark, location)
+    return file_system.makeQualified(path).toString()
+
+
+def read_file(spark: SparkSession, location: str) -> tuple[datetime, bytes]:
+    """A file's time of modification and its content, for the odd file that Spark's readers refuse."""
+    file_system, path = _resolve(spark, location)
+    modified = datetime.fromtimestamp(file_system.getFileStatus(path).getModificationTime() / 1000, UTC)
+    with closing(file_system.open(path)) as stream:
+        return modified, bytes(stream.readAllBytes())
+
+
 def materialize(rows: DataFrame, session: SparkSession | None = None) -> DataFrame:
     """Compute ``rows`` once, for a result with several readers, in their own or another ``session``.
 
@@ -68,21 +96,40 @@ def materialize(rows: DataFrame, session: SparkSession | None = None) -> DataFra
     return spark.read.schema(rows.schema).parquet(folder)
 
 
-def inline_if_small(rows: DataFrame) -> DataFrame | None:
-    """All of ``rows`` as one partition of a local relation, or None if they pass the limits for a summary.
+def fetch_within(rows: DataFrame, max_rows: int, max_bytes: int) -> pa.Table | None:
+    """All of ``rows``, or None if they pass either limit. Values of any length are measured before they are sent."""
+    head = rows.limit(max_rows + 1).coalesce(1)
+    unbounded = [field.name for field in rows.schema if isinstance(field.dataType, _OF_ANY_LENGTH)]
+    if not unbounded:
+        table = head.toArrow()
+        return table if table.num_rows <= max_rows and table.nbytes <= max_bytes else None
+    size = 8 * len(rows.columns) + sum(F.zeroifnull(F.octet_length(F.col(name).cast("string"))) for name in unbounded)
+    measured = head.withColumn("_too_large", F.sum(size).over(Window.partitionBy(F.spark_partition_id())) > max_bytes)
+    table = measured.withColumns({name: F.when(~F.col("_too_large"), F.col(name)) for name in unbounded}).toArrow()
+    if table.num_rows > max_rows or any(table["_too_large"][:1].to_pylist()):
+        return None
+    return table.drop_columns("_too_large")
+
+
+def compute_summary(rows: DataFrame) -> tuple[DataFrame, bool]:
+    """Compute an aggregate once, and tell whether it proved small.
 
-    Grouping and ordering the result takes no shuffle. One row beyond the limit is enough to tell.
+    A small one becomes one partition of a local relation, so that grouping and ordering it takes no shuffle. A large
+    one is stored, from the cache that held it while it was measured.
     """
-    head = rows.limit(MAX_SUMMARY_ROWS + 1).toArrow()
-    if head.num_rows > MAX_SUMMARY_ROWS or head.nbytes > MAX_SUMMARY_BYTES:
-        return None
-    return rows.sparkSession.createDataFrame(head, rows.schema).coalesce(1)
+    rows.persist()
+    try:
+        table = fetch_within(rows, MAX_SUMMARY_ROWS, MAX_SUMMARY_BYTES)
+        if table is None:
+            return materialize(rows), False
+        return rows.sparkSession.createDataFrame(table, rows.schema).coalesce(1), True
+    finally:
+        rows.unpersist()
 
 
 def materialize_summary(rows: DataFrame) -> DataFrame:
     """Like :func:`materialize`, for an aggregate that is usually too small to be worth a write."""
-    small = inline_if_small(rows)
-    return materialize(rows) if small is None else small
+    return compute_summary(rows)[0]
 
 
 def lookup_table(rows: DataFrame) -> DataFrame:
@@ -91,8 +138,8 @@ def lookup_table(rows: DataFrame) -> DataFrame:
     It is broadcast if it proves small, so that the rows need no shuffle on a key with few values.
     Otherwise it is stored and the join is left to adaptive execution, which splits hot keys.
     """
-    small = inline_if_small(rows)
-    return materialize(rows) if small is None else F.broadcast(small)
+    summary, is_small = compute_summary(rows)
+    return F.broadcast(summary) if is_small else summary
 
 
 @contextmanager

@@ -12,11 +12,10 @@ from pyspark.sql import functions as F
 from pytest import approx
 
 from fieldclock.models import data as data_module
-from fieldclock.models import growing, tally, trees
+from fieldclock.models import effects
 from fieldclock.models.data import TrainingData, with_split
-from fieldclock.models.mllib import MllibModel
 from fieldclock.models.settings import BoostingSettings, ForestSettings, LinearSettings
-from fieldclock.models.training import cross_validate, fit, load_model, save_model
+from fieldclock.models.training import cross_validate, fit, forget_fits, load_model, save_model
 from fieldclock.operators.encoding import FeatureSet
 from tests import brute_force
 from tests.support import assert_same_rows, by_key, to_pandas
@@ -55,19 +54,36 @@ def all_training(spark, features: FeatureSet, **columns) -> TrainingData:
 @pytest.mark.parametrize(("max_depth", "min_split", "min_leaf"), [(None, 2, 1), (3, 2, 1), (None, 15, 2), (6, 2, 8)])
 def test_a_tree_equals_an_exhaustive_search(data, table, max_depth, min_split, min_leaf):
     settings = ForestSettings(n_trees=3, bootstrap=False, max_depth=max_depth, min_split=min_split, min_leaf=min_leaf)
-    expected = brute_force.tree_predictions(*training_matrix(table), max_depth or math.inf, min_split, min_leaf)
+    least_leaf = max(min_leaf, min_split / 2)
+    expected = brute_force.tree_predictions(*training_matrix(table), max_depth or math.inf, min_split, least_leaf)
     assert predict(fit(data, settings), data.train) == approx(expected)
 
 
-def test_boosting_starts_from_the_mean_and_shrinks_every_tree(data, table):
+@pytest.mark.parametrize("examples_per_task", [data_module.EXAMPLES_PER_TASK, 25])
+def test_boosting_shrinks_every_tree_after_the_first_in_any_number_of_tasks(data, table, monkeypatch, examples_per_task):
+    monkeypatch.setattr(data_module, "EXAMPLES_PER_TASK", examples_per_task)
+    forget_fits()
     x, y = training_matrix(table)
-    expected = np.full(len(y), y.mean())
-    for _ in range(8):
-        expected += 0.3 * brute_force.tree_predictions(x, y - expected, 3, 10, 4)
-    settings = BoostingSettings(n_trees=8, learning_rate=0.3, max_depth=3, min_split=10, min_leaf=4)
+    expected = brute_force.tree_predictions(x, y, 3, 10, 5)
+    for _ in range(7):
+        expected += 0.3 * brute_force.tree_predictions(x, y - expected, 3, 10, 5)
+    settings = BoostingSettings(n_trees=8, learning_rate=0.3, max_depth=3, min_split=10, min_leaf=5)
     assert predict(fit(data, settings), data.train) == approx(expected)
 
 
+def test_fewer_rows_than_min_split_are_not_split(spark):
+    data = all_training(spark, FeatureSet(("x",)), x=range(8), work_time=[1.0] * 4 + [9.0] * 4)
+    for min_split, expected in {8: [1] * 4 + [9] * 4, 9: [5] * 8}.items():
+        settings = ForestSettings(n_trees=1, bootstrap=False, min_split=min_split)
+        assert predict(fit(data, settings), data.rows) == approx(expected)
+
+
+def test_enough_bins_resolve_a_step_in_the_tail(spark):
+    x = np.arange(5000.0)
+    data = all_training(spark, FeatureSet(("x",)), x=x, work_time=np.where(x < 4985, 1.0, 10.0))
+    assert predict(fit(data, ForestSettings(n_trees=1, bootstrap=False, n_bins=5000)), data.rows)[-15:] == approx(10)
+
+
 def test_rows_in_one_cell_count_one_by_one(spark):
     data = all_training(spark, FeatureSet((), ("kind",)), kind=list("aaaabbb"), work_time=[1.0] * 4 + [8.0] * 3)
     for min_leaf, expected in {3: [1] * 4 + [8] * 3, 4: [4] * 7}.items():
@@ -81,26 +97,6 @@ def test_a_null_category_in_training_sets_no_indicator(spark):
     assert predict(fit(data, ForestSettings(n_trees=1, bootstrap=False)), data.rows) == approx([1, 2, 8, 8])
 
 
-def test_sorted_and_dense_histograms_grow_the_same_trees(monkeypatch):
-    rng, layout = np.random.default_rng(5), growing.Layout([40, 3], [6])
-    cells = np.unique(rng.integers([[0], [40], [43]], [[40], [43], [50]], (3, 300)), axis=1).copy()
-    n_cells = cells.shape[1]
-    entries = growing.Entries(cells, np.arange(n_cells), rng.normal(size=n_cells), rng.integers(1, 5, n_cells))
-    splits = []
-    for limit in (0, math.inf):
-        monkeypatch.setattr(growing, "_MAX_BUCKETS_PER_ENTRY", limit)
-        (grove,) = growing.bag(layout, entries, ForestSettings(n_trees=5), 5, np.random.default_rng(0))
-        splits.append(list(grove.splits))
-    assert splits[0] == splits[1]
-
-
-def test_bootstrap_samples_vary_as_samples_of_rows_do():
-    labels, counts = np.array([0.0, 1.0]), np.array([75, 25])
-    entries = growing.Entries(np.zeros((1, 1), int), np.zeros(2, int), labels, counts)
-    (grove,) = growing.bag(growing.Layout([1], []), entries, ForestSettings(n_trees=1), 4000, np.random.default_rng(0))
-    assert (grove.values.mean(), grove.values.std()) == approx((0.25, math.sqrt(0.25 * 0.75 / 100)), rel=0.03)
-
-
 def test_sqrt_features_gives_each_feature_its_turn(spark):
     rng = np.random.default_rng(1)
     columns = {name: rng.normal(size=200) for name in "abcd"}
@@ -110,16 +106,25 @@ def test_sqrt_features_gives_each_feature_its_turn(spark):
     assert fit(data, replace(stumps, max_features="sqrt")).importances()[0] == approx(0.5, abs=0.06)
 
 
-def test_forest_ignores_partitioning_and_test_labels(data, monkeypatch):
+def test_forest_ignores_partitioning_and_test_labels(data):
     settings = ForestSettings(n_trees=170, max_features="sqrt")
     expected = predict(fit(data, settings), data.rows)
     spoiled = F.when(F.col("split_name") == "test", 1e6).otherwise(F.col("work_time"))
     other = replace(data, rows=data.rows.withColumn("work_time", spoiled).repartition(5, "kind"))
-    monkeypatch.setattr(trees, "CELLS_PER_TASK", 50)
-    monkeypatch.setattr(trees, "COPIES_PER_TASK", 100)
+    forget_fits()
     assert list(predict(fit(other, settings), data.rows)) == list(expected)
 
 
+def test_trees_are_grown_again_only_if_rows_features_or_settings_differ(data):
+    settings = ForestSettings(n_trees=1, max_depth=1)
+    first, one_job = fit(data, settings), (F.col("job_id") == data.train.first().job_id).cast("int")
+    assert fit(replace(data, rows=data.rows.repartition(3)), settings) is first
+    assert fit(data, replace(settings, seed=1)) is not first
+    assert fit(TrainingData.of(data.rows, FeatureSet(("size",))), settings) is not first
+    for column in ("work_time", "depth"):
+        assert fit(replace(data, rows=data.rows.withColumn(column, F.col(column) + one_job)), settings) is not first
+
+
 @pytest.mark.parametrize("settings", [ForestSettings(n_trees=90), BoostingSettings(n_trees=5), LinearSettings()])
 def test_cross_validation_equals_separate_fits(data, settings):
     data = TrainingData.of(data.rows, FeatureSet(("depth",), ("kind", "month"))).refolded(3)
@@ -133,19 +138,11 @@ def test_cross_validation_equals_separate_fits(data, settings):
 
 
 @pytest.mark.parametrize(
-    ("settings", "tally_limit"),
-    [
-        (LinearSettings(0.05), tally.MAX_TASK_ENTRIES),
-        (ForestSettings(n_trees=10), tally.MAX_TASK_ENTRIES),
-        (BoostingSettings(n_trees=10, learning_rate=0.5, max_depth=3), tally.MAX_TASK_ENTRIES),
-        (ForestSettings(n_trees=10), 0),
-        (BoostingSettings(n_trees=10, learning_rate=0.5, max_depth=3), 0),
-    ],
+    "settings",
+    [LinearSettings(0.05), ForestSettings(n_trees=110), BoostingSettings(n_trees=10, learning_rate=0.5, max_depth=3)],
 )
-def test_every_kind_of_model_learns_and_survives_saving(spark, data, tmp_path, monkeypatch, settings, tally_limit):
-    monkeypatch.setattr(tally, "MAX_TASK_ENTRIES", tally_limit)
+def test_every_kind_of_model_learns_and_survives_saving(spark, data, tmp_path, settings):
     model = fit(data, settings)
-    assert isinstance(model, MllibModel) == (tally_limit == 0)
     actual = to_pandas(data.test).sort_values("job_id").work_time
     assert (actual - predict(model, data.test)).pow(2).mean() < 0.8 * actual.var()
 
@@ -169,14 +166,36 @@ def test_a_loaded_model_stays_in_service_while_it_is_replaced(spark, data, tmp_p
     assert list(predict(load_model(spark, str(tmp_path)), data.test)) == list(predict(second, data.test))
 
 
-@pytest.mark.parametrize("settings", [LinearSettings(), LinearSettings(0.05)])
-def test_mllib_fits_wide_encodings_to_the_same_model(data, monkeypatch, settings):
-    expected, expected_errors = fit(data, settings), by_key(cross_validate(data, [settings]), "fold_no")
-    monkeypatch.setattr(data_module, "MAX_DENSE_FEATURES", 1)
-    assert data.is_wide
-    assert fit(data, settings).coefficients == approx(expected.coefficients, abs=1e-3)
-    for fold, error in by_key(cross_validate(data, [settings]), "fold_no").items():
-        assert error.rmse == approx(expected_errors[fold].rmse, rel=0.02)
+@pytest.mark.parametrize("penalty", [0.0, 0.2])
+def test_a_wide_encoding_keeps_one_scaling_and_the_shortest_fit(spark, penalty):
+    rng, n = np.random.default_rng(8), 600
+    tags = {f"tag_{number}": rng.integers(2_000, size=n) for number in range(4)}
+    table = pd.DataFrame({"job_id": range(n), "size": rng.normal(size=n), "kind": rng.integers(3, size=n)} | tags)
+    table["work_time"] = table["size"] + table.kind + rng.normal(0, 0.3, n)
+    features = FeatureSet(("size",), ("kind", *tags))
+    data = TrainingData.of(with_split(spark.createDataFrame(pa.table(table))), features)
+    assert data.encoding.width > 2048
+
+    rows = brute_force.with_split(table)
+    scaled, hours = brute_force.scaled_features(rows, features.numeric, features.categorical), rows.work_time
+    if penalty:
+        # The lasso's solution is checked by its conditions of optimality, as plain descent is too slow at this width.
+        model, x = fit(data, LinearSettings(penalty)), scaled[~rows.is_test].to_numpy()
+        pull = x.T @ (hours[~rows.is_test] - predict(model, data.train)) / len(x)
+        assert np.abs(pull).max() < penalty + 1e-9 and model.weights.any()
+        assert pull[model.weights != 0] == approx(penalty * np.sign(model.weights[model.weights != 0]))
+        return
+    expected = brute_force.fit_linear(scaled, hours, ~rows.is_test)[1]
+    assert predict(fit(data, LinearSettings()), data.rows) == approx(expected.to_numpy(), abs=1e-7)
+    for fold, error in by_key(cross_validate(data, [LinearSettings()]), "fold_no").items():
+        predicted = brute_force.fit_linear(scaled, hours, ~rows.is_test & (rows.fold != fold))[1]
+        assert error.rmse == approx(brute_force.rmse(hours, predicted, ~rows.is_test & (rows.fold == fold)), abs=1e-7)
+
+
+def test_effects_that_cannot_converge_raise(spark):
+    rows = spark.createDataFrame([(1, 1, 1, math.nan), (1, 2, 1, 1.0)], "kind int, a int, b int, x double")
+    with pytest.raises(ArithmeticError, match="stopped converging"):
+        effects.crossed_effects(rows, "kind", "a", "b", F.col("x"), 1.0)
 
 
 def test_any_mllib_regressor_can_be_cross_validated(data):
@@ -185,19 +204,6 @@ def test_any_mllib_regressor_can_be_cross_validated(data):
     assert foreign == approx(own, rel=1e-5)
 
 
-@pytest.mark.parametrize("limit", [64, 16, 4])
-def test_too_many_labels_are_pooled_without_changing_a_cell(data, monkeypatch, limit):
-    data, settings = TrainingData.of(data.rows, FeatureSet((), ("kind",))), ForestSettings(n_trees=160)
-    monkeypatch.setattr(tally, "MAX_TASK_ENTRIES", limit)
-    full = tally.Tally.of(data)
-    pooled = full.condensed([settings])
-    assert limit / 4 < pooled.counts.count() <= limit
-    cell_figures = F.sum("n_rows"), tally.mean_over_rows(F.col("label")).alias("mean")
-    assert_same_rows(*(one.counts.groupBy(full.grid.columns).agg(*cell_figures) for one in (pooled, full)))
-    means = to_pandas(data.train).sort_values("job_id").groupby("kind").work_time.transform("mean")
-    assert predict(fit(data, settings), data.train) == approx(means, abs=0.05)
-
-
 def test_lasso_shrinks_by_the_penalty_and_shares_between_twins(spark):
     x = [1.0, 2.0, 3.0, 4.0]
     columns = {"x": x, "twin": [-7 * value for value in x], "constant": [0.1] * 4, "work_time": [2.0, 4.0, 6.0, 8.0]}
