@@ -4,17 +4,25 @@
 What can't be loaded is written, with the reason, to a table whose name ends in ``quarantine``.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField
 
 from fieldclock.operators.frames import latest_per_key, one_row_each, union_all
 from fieldclock.plans.cleaning import clean_recorded_time
 from fieldclock.session import map_concurrently, run_concurrently
 from fieldclock.sources import extracts, inference, schemas
 from fieldclock.sources.extracts import CSV, JOBS, TIME_LOG, XLSX, is_good_row
-from fieldclock.sources.tables import read_output, read_table, write_table
+from fieldclock.sources.tables import local_table, read_output, read_table, write_table
 from fieldclock.sources.workspace import materialize, new_folder
 
+_CELL_SCHEMA = (
+    "column_name string, column_type string, bigint_value long, double_value double, timestamp_value timestamp_ntz, "
+    "string_value string"
+)
+
 
 def ingest_job_workbooks(spark: SparkSession, source: str, output_dir: str | None = None) -> DataFrame:
     """Load the first sheet of every workbook into the typed table ``jobs``."""
@@ -48,8 +56,8 @@ def audit_extract_files(spark: SparkSession, source: str, output_dir: str | None
 
 def infer_csv_schema(spark: SparkSession, source: str) -> DataFrame:
     """Find the narrowest type of each CSV column over all files, and count the fields of each kind."""
-    records = extracts.csv_fields(extracts.read_extracts(spark, source, CSV))
-    return inference.count_field_kinds(records).withColumn("inferred_type", inference.narrowest_type())
+    columns = extracts.csv_columns(extracts.read_extracts(spark, source, CSV))
+    return inference.count_field_kinds(columns).withColumn("inferred_type", inference.narrowest_type())
 
 
 def ingest_csv_inferred(
@@ -63,13 +71,39 @@ def ingest_csv_inferred(
     if not 0.5 < min_share <= 1:
         raise ValueError("min_share must be above 0.5 and at most 1.")
     output_dir = output_dir or new_folder(spark, "inferred")
-    records = materialize(extracts.csv_fields(extracts.read_extracts(spark, source, CSV)))
-    schema = inference.infer_schema(records, min_share)
-    typed = materialize(inference.apply_schema(records, schema))
-    write_table(typed.dropna(subset=["reason"]).select(*records.columns, "reason"), output_dir, "quarantine")
-    values = [F.col(f"value_{position}").alias(name) for position, name in enumerate(schema.names)]
-    good = typed.where(F.col("reason").isNull()).select(F.col("file_id").alias("source_file_id"), *values)
-    return write_table(good, output_dir, "records")
+    files = extracts.read_extracts(spark, source, CSV)
+    schema = inference.infer_schema(extracts.csv_columns(files), min_share)
+    values = [f"value_{position}" for position in range(len(schema))]
+    typed = materialize(extracts.type_cells(extracts.decode_csv_columns(files, schema.names), schema, values))
+    write_table(extracts.rejects(typed), output_dir, "quarantine")
+    good = typed.where(is_good_row()).select("file_id", *values)
+    return write_table(good.toDF(*_storable(["source_file_id", *schema.names])), output_dir, "records")
+
+
+def ingest_workbooks_inferred(
+    spark: SparkSession, source: str, output_dir: str | None = None, *, sheet_name: str | None = None
+) -> DataFrame:
+    """Load all columns of a sheet of every workbook, by default the first, into ``records`` with inferred types.
+
+    A column is whole, numeric or a time only if all its cells in all files are, so no row is rejected. The result
+    lists the filled cells of the stored table. There, a name that equals another but for case gets a ``~`` added.
+    """
+    output_dir, row = output_dir or new_folder(spark, "inferred"), ["file_id", "row_no"]
+    records = materialize(extracts.decode_whole_sheet(extracts.read_extracts(spark, source, XLSX), sheet_name))
+    write_table(extracts.rejects(records), output_dir, "quarantine")
+    schema = inference.infer_sheet_schema(records)
+    wide = records.where(is_good_row()).select(*row, *map(inference.sheet_value, schema))
+    stored = write_table(wide.toDF(*_storable([*row, *schema.names])), output_dir, "records")
+
+    def cell(column: str, field: StructField) -> Column:
+        own_type = next(name for name, data_type in inference.TYPES.items() if data_type == field.dataType)
+        slots = [F.col(column) if name == own_type else F.lit(None) for name in inference.TYPES]
+        described = F.struct(F.lit(field.name), F.lit(own_type), *slots).cast(f"struct<{_CELL_SCHEMA}>")
+        return F.when(F.col(column).isNotNull(), described)
+
+    if not (values := [f"value_{position}" for position in range(len(schema))]):
+        return local_table(spark, [], f"file_id long, row_no int, {_CELL_SCHEMA}")
+    return stored.toDF(*row, *values).select(*row, F.inline(F.array_compact(F.array(*map(cell, values, schema)))))
 
 
 def import_extracts(spark: SparkSession, source: str, output_dir: str | None = None) -> DataFrame:
@@ -98,6 +132,16 @@ def clean_jobs_from_workbooks(spark: SparkSession, source: str, output_dir: str
     return clean_recorded_time(spark, data_dir, output_dir)
 
 
+def _storable(names: Sequence[str]) -> list[str]:
+    """Spark can't tell columns apart by case."""
+    chosen = {}
+    for name in names:
+        while name.lower() in chosen:
+            name += "~"
+        chosen[name.lower()] = name
+    return list(chosen.values())
+
+
 def _build_data_folder(files: DataFrame, output_dir: str) -> str:
     spark, sheets, data_dir = files.sparkSession, [JOBS, TIME_LOG], f"{output_dir}/tables"
     records = materialize(extracts.decode_files(files, sheets))

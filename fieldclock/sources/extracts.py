@@ -7,9 +7,11 @@ record, so that a bad value or file ends up in a quarantine table and never stop
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import suppress
 from functools import partial
-from itertools import islice
+from itertools import batched, count
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -18,7 +20,8 @@ from pyspark.sql.types import StructType
 from fieldclock.domain import TIME_LOG_SHEET
 from fieldclock.functions import parsing
 from fieldclock.sources import schemas
-from fieldclock.sources.file_formats import NUMBER, READ_ERRORS, TEXT, Cells, Workbook, csv_records
+from fieldclock.sources.file_formats import DATE, NUMBER, READ_ERRORS, TEXT, Cells, Workbook, csv_records
+from fieldclock.sources.folders import FOLDER_SCHEMA, read_folder
 from fieldclock.sources.tables import file_stream, read_table, stream_table, table_path
 from fieldclock.sources.workspace import materialize, path_exists
 
@@ -32,13 +35,13 @@ SHEET_SCHEMAS = {JOBS: schemas.JOBS, TIME_LOG: schemas.TIME_SHEET}
 READ = "read"
 
 _FILE_COLUMNS = ("file_id", "file_name", "delivered_at")
-_FOLDER_SCHEMA = "path string, modificationTime timestamp, length long, content binary"
 # A file gives one record per data row and, without a row_no, one that tells its outcome.
 _RECORD_SCHEMA = (
     "file_id long, file_name string, delivered_at timestamp_ntz, sheet string, row_no int, "
     "cells array<string>, kinds string, counts_from_1904 boolean, outcome string, has_log_sheet boolean, "
     "reason string"
 )
+_COLUMN_SCHEMA = "file_id long, header_name string, fields array<string>"
 _ROWS_PER_BATCH = 4096
 _MIN_SPLITS_PER_CORE = 4
 
@@ -47,23 +50,27 @@ def read_extracts(spark: SparkSession, source: str, file_type: str | None = None
     """The delivered files, of one type or all, as rows of the ``extract_files`` table.
 
     ``source`` is a data folder with that table, or a plain folder of files. In a plain folder, the
-    extension gives the type and the modification time the delivery, and files of length 0 are not seen.
+    extension gives the type and the modification time the delivery.
     """
     if file_type not in (None, *FILE_TYPES):
         raise ValueError(_unknown_type_message(file_type))
     if path_exists(spark, table_path(source, "extract_files")):
         files = read_table(spark, source, "extract_files")
     else:
-        files = _describe_files(spark.read.load(source, "binaryFile", recursiveFileLookup=True))
+        files = _describe_files(read_folder(spark, source))
     return files.where(F.col("file_type") == file_type) if file_type else files
 
 
 def stream_extracts(spark: SparkSession, source: str, files_per_batch: int | None = None) -> DataFrame:
-    """:func:`read_extracts` as a stream."""
+    """:func:`read_extracts` as a stream.
+
+    In a plain folder, a file counts as still being uploaded while its name begins with ``_`` or ``.``, and an empty
+    one is passed over.
+    """
     if path_exists(spark, table_path(source, "extract_files")):
         return stream_table(spark, source, "extract_files", files_per_batch)
     reader = file_stream(spark, files_per_batch)
-    return _describe_files(reader.load(source, "binaryFile", _FOLDER_SCHEMA, recursiveFileLookup=True))
+    return _describe_files(reader.load(source, "binaryFile", FOLDER_SCHEMA, recursiveFileLookup=True))
 
 
 def decode_files(files: DataFrame, sheets: Sequence[str]) -> DataFrame:
@@ -71,25 +78,48 @@ def decode_files(files: DataFrame, sheets: Sequence[str]) -> DataFrame:
     return _flat_map_files(files, partial(_file_records, sheets=tuple(sheets)), _RECORD_SCHEMA)
 
 
-def csv_fields(files: DataFrame) -> DataFrame:
-    """Every record of every readable CSV file, the header included, as ``fields`` beside its ``header``."""
-    return _flat_map_files(files, _headed_records, "file_id long, header array<string>, fields array<string>")
+def decode_csv_columns(files: DataFrame, names: Sequence[str]) -> DataFrame:
+    """The untyped records of CSV files with the cells of any columns ``names``. Repeated headers are left out."""
 
+    def records(opened: pa.ListArray, _: str) -> Iterator[dict]:
+        return _csv_rows(opened, _positions(enumerate(opened[0].as_py()), names), ~_equals_header(opened))
 
-def type_records(records: DataFrame, sheet: str) -> DataFrame:
-    """One sheet's records with typed columns, and a ``reason`` on those that can't be loaded."""
+    return _flat_map_files(files, partial(_file_records, sheets=(CSV,), records_of=records), _RECORD_SCHEMA)
+
+
+def decode_whole_sheet(files: DataFrame, sheet_name: str | None) -> DataFrame:
+    """The untyped records of a workbook sheet, by default the first, with all filled cells beside their ``names``."""
+    records = partial(_file_records, sheets=(sheet_name,), records_of=_named_cells)
+    return _flat_map_files(files, records, f"{_RECORD_SCHEMA}, names array<string>")
+
+
+def csv_columns(files: DataFrame) -> DataFrame:
+    """The ``fields`` under each ``header_name`` of every readable CSV file, a few thousand to a row.
+
+    Repeated headers and records of another length are left out. A file without records gives rows without fields.
+    """
+    return _flat_map_files(files, _columns_of, _COLUMN_SCHEMA)
+
+
+def type_cells(records: DataFrame, schema: StructType, names: Sequence[str]) -> DataFrame:
+    """Add each record's cells, typed by ``schema``, as the columns ``names``, and a ``reason`` if any doesn't fit."""
     typed, misfits = {}, []
-    for position, field in enumerate(SHEET_SCHEMAS[sheet]):
+    for position, (name, field) in enumerate(zip(names, schema, strict=True)):
         cell, kind = F.get("cells", position), F.substring("kinds", position + 1, 1)
         from_number = parsing.from_number(cell, field.dataType, F.col("counts_from_1904"))
         from_text = parsing.from_text(cell, field.dataType)
-        typed[field.name] = F.when(kind == TEXT, from_text).when(kind == NUMBER, from_number)
-        misfits.append(F.when(cell.isNotNull() & F.col(field.name).isNull(), parsing.misfit_message(field)))
+        typed[name] = F.when(kind == TEXT, from_text).when(kind.isin(NUMBER, DATE), from_number)
+        misfits.append(F.when(cell.isNotNull() & F.col(name).isNull(), parsing.misfit_message(field)))
+    misfit = F.nullif(F.concat_ws("; ", *misfits), F.lit(""))
+    return records.withColumns(typed).withColumn("reason", F.coalesce("reason", misfit))
+
+
+def type_records(records: DataFrame, sheet: str) -> DataFrame:
+    """One sheet's records with typed columns, and a ``reason`` on those that can't be loaded."""
     no_key = F.when(F.col("row_no").isNotNull() & F.col("job_id").isNull(), "job_id is missing")
     return (
-        records.where(F.col("sheet") == sheet)
-        .withColumns(typed)
-        .withColumn("reason", F.coalesce("reason", F.nullif(F.concat_ws("; ", *misfits), F.lit("")), no_key))
+        type_cells(records.where(F.col("sheet") == sheet), SHEET_SCHEMAS[sheet], SHEET_SCHEMAS[sheet].names)
+        .withColumn("reason", F.coalesce("reason", no_key))
         .withColumn("cells", F.when(F.col("reason").isNotNull(), F.col("cells")))
         .drop("kinds", "counts_from_1904")
     )
@@ -121,15 +151,24 @@ def _describe_files(listing: DataFrame) -> DataFrame:
     )
 
 
-def _flat_map_files(files: DataFrame, records_of: Callable[[dict], Iterator[dict]], ddl: str) -> DataFrame:
-    """Apply ``records_of`` to every file. Files are shuffled only if they lie in too few splits for the cores."""
+def _flat_map_files(files: DataFrame, columns_of: Callable[[dict], Iterator[dict]], ddl: str) -> DataFrame:
+    """Apply ``columns_of`` to every file. Files are shuffled only if they lie in too few splits for the cores.
+
+    It yields runs of rows as columns by name. A column may be one value for all rows, or absent if it is null.
+    """
     schema = StructType.fromDDL(ddl)
     arrow_schema = to_arrow_schema(schema)
 
+    def as_batch(columns: dict) -> pa.RecordBatch:
+        arrays = {name: values for name, values in columns.items() if isinstance(values, list | pa.Array)}
+        n_rows = max(map(len, arrays.values()), default=1)
+        for field in arrow_schema:
+            if field.name not in arrays:
+                arrays[field.name] = pa.repeat(pa.scalar(columns.get(field.name), field.type), n_rows)
+        return pa.record_batch(arrays, schema=arrow_schema)
+
     def decode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        records = (record for batch in batches for file in batch.to_pylist() for record in records_of(file))
-        while chunk := list(islice(records, _ROWS_PER_BATCH)):
-            yield pa.RecordBatch.from_pylist(chunk, arrow_schema)
+        return (as_batch(columns) for batch in batches for file in batch.to_pylist() for columns in columns_of(file))
 
     n_splits, n_cores = files.rdd.getNumPartitions(), files.sparkSession.sparkContext.defaultParallelism
     if n_splits < _MIN_SPLITS_PER_CORE * n_cores:
@@ -145,7 +184,7 @@ class _NothingToLoad(Exception):
     """A file has no rows for a sheet. The arguments are its outcome and the reason."""
 
 
-def _open(file: dict) -> Workbook | Iterator[list[str]]:
+def _open(file: dict) -> Workbook | pa.ListArray:
     if file["file_type"] not in FILE_TYPES:
         raise _NothingToLoad("unknown_type", _unknown_type_message(file["file_type"]))
     if not file["file_bytes"]:
@@ -156,63 +195,120 @@ def _open(file: dict) -> Workbook | Iterator[list[str]]:
         raise _NothingToLoad("unreadable", f"Not a readable {file['file_type']} file: {error}") from error
 
 
-def _file_records(file: dict, sheets: Sequence[str]) -> Iterator[dict]:
+def _known_sheet(opened: Workbook | pa.ListArray, sheet: str) -> Iterator[dict]:
+    """A CSV file holds jobs only."""
+    if isinstance(opened, Workbook):
+        header, rows = _header_and_rows(opened, None if sheet == JOBS else TIME_LOG_SHEET)
+        positions = _locate_columns(header, sheet)
+        arranged = (
+            (row_no, [cells.get(position, (" ", None)) for position in positions])
+            for row_no, cells in rows
+            if any(position in cells for position in positions)
+        )
+        yield from (_workbook_rows(opened, run) for run in batched(arranged, _ROWS_PER_BATCH))
+    elif sheet == JOBS:
+        yield from _csv_rows(opened, _locate_columns(enumerate(opened[0].as_py()), sheet), np.arange(len(opened)) > 0)
+
+
+def _file_records(file: dict, sheets: Sequence[str | None], records_of: Callable = _known_sheet) -> Iterator[dict]:
     opened = None
     for sheet in sheets:
         origin = {name: file[name] for name in _FILE_COLUMNS} | {"sheet": sheet}
         outcome, reason = READ, None
         try:
             opened = opened or _open(file)
-            records = _workbook_sheet(opened, sheet) if isinstance(opened, Workbook) else _csv_sheet(opened, sheet)
-            yield from (origin | record for record in records)
+            yield from (origin | columns for columns in records_of(opened, sheet))
         except _NothingToLoad as refusal:
             outcome, reason = refusal.args
         has_log_sheet = isinstance(opened, Workbook) and TIME_LOG_SHEET in opened.sheets
         yield origin | {"outcome": outcome, "reason": reason, "has_log_sheet": has_log_sheet}
 
 
-def _csv_sheet(records: Iterator[list[str]], sheet: str) -> Iterator[dict]:
-    """A CSV file holds jobs only."""
-    if sheet != JOBS:
-        return
-    header = next(records, [])
-    positions = _locate_columns(enumerate(header), sheet)
-    for row_no, fields in enumerate(records, start=2):
-        if len(fields) == len(header):
-            yield _arrange(row_no, {i: (TEXT, text) for i, text in enumerate(fields) if text}, positions)
-        else:
-            yield {"row_no": row_no, "cells": fields, "reason": f"{len(fields)} fields, not {len(header)}"}
-
-
-def _workbook_sheet(book: Workbook, sheet: str) -> Iterator[dict]:
-    name = next(iter(book.sheets)) if sheet == JOBS else TIME_LOG_SHEET
+def _csv_rows(records: pa.ListArray, positions: Sequence[int | None], wanted: np.ndarray) -> Iterator[dict]:
+    """The ``wanted`` records in order, with their fields at ``positions``. One of the wrong length keeps all its own."""
+    starts, lengths = records.offsets.to_numpy()[:-1], records.value_lengths().to_numpy()
+    places = np.array([-1 if position is None else position for position in positions], np.int64)
+    filled = pc.if_else(pc.equal(records.values, ""), None, records.values)
+    for numbers in _runs(np.flatnonzero(wanted)):
+        is_ragged = lengths[numbers] != lengths[0]
+        absent = is_ragged[:, None] | (places < 0)
+        cells = filled.take(pa.array((starts[numbers, None] + places).ravel(), mask=absent.ravel()))
+        arranged = pa.ListArray.from_arrays(np.arange(len(numbers) + 1, dtype=np.int32) * len(places), cells)
+        miscount = pc.binary_join_element_wise(pc.cast(lengths[numbers], pa.string()), f"fields, not {lengths[0]}", " ")
+        yield {
+            "row_no": pa.array(numbers + 1, pa.int32()),
+            "cells": pc.if_else(is_ragged, records.take(numbers), arranged),
+            "kinds": TEXT * len(places),
+            "reason": pc.if_else(is_ragged, miscount, None),
+        }
+
+
+def _columns_of(file: dict) -> Iterator[dict]:
+    with suppress(_NothingToLoad):
+        records = _open(file)
+        header = records[0].values
+        is_data = (records.value_lengths().to_numpy() == len(header)) & ~_equals_header(records)
+        for starts in _runs(records.offsets.to_numpy()[:-1][is_data]):
+            fields = records.values.take((np.arange(len(header))[:, None] + starts).ravel())
+            columns = pa.ListArray.from_arrays(np.arange(len(header) + 1, dtype=np.int32) * len(starts), fields)
+            yield {"file_id": file["file_id"], "header_name": header, "fields": columns}
+
+
+def _equals_header(records: pa.ListArray) -> np.ndarray:
+    starts, same = records.offsets.to_numpy()[:-1], records.value_lengths().to_numpy() == len(records[0])
+    for position, name in enumerate(records[0].values):
+        same[same] = pc.equal(records.values.take(starts[same] + position), name).to_numpy(zero_copy_only=False)
+    return same
+
+
+def _runs(rows: np.ndarray) -> list[np.ndarray]:
+    return np.split(rows, range(_ROWS_PER_BATCH, len(rows), _ROWS_PER_BATCH))
+
+
+def _header_and_rows(book: Workbook, name: str | None) -> tuple[list[tuple[int, str]], Iterator[tuple[int, Cells]]]:
+    """The names in row 1 of a sheet, by default the first, with their positions, and the rows below."""
+    name = next(iter(book.sheets)) if name is None else name
     if name not in book.sheets:
         raise _NothingToLoad("no_sheet", f"There is no sheet named {name!r}.")
     rows = book.rows(name)
     first_row_no, first_cells = next(rows, (1, {}))
-    header = [(position, text) for position, (_, text) in first_cells.items() if first_row_no == 1]
-    positions = _locate_columns(header, sheet)
-    for row_no, cells in rows:
-        if any(position in cells for position in positions):
-            yield _arrange(row_no, cells, positions) | {"counts_from_1904": book.counts_from_1904}
+    return [(position, text) for position, (_, text) in first_cells.items() if first_row_no == 1], rows
+
+
+def _workbook_rows(book: Workbook, rows: Sequence[tuple[int, Iterable[tuple[str, str | None]]]]) -> dict:
+    return {
+        "row_no": [row_no for row_no, _ in rows],
+        "cells": [[text for _, text in cells] for _, cells in rows],
+        "kinds": ["".join(kind for kind, _ in cells) for _, cells in rows],
+        "counts_from_1904": book.counts_from_1904,
+    }
+
+
+def _named_cells(book: Workbook, sheet_name: str | None) -> Iterator[dict]:
+    """A repeated name gets ``.1``, ``.2`` and so on. The header comes first, as a record of names without cells."""
+    header, rows = _header_and_rows(book, sheet_name)
+    names, taken = {}, {name for _, name in header}
+    for position, name in header:
+        if name in names.values():
+            name = next(numbered for number in count(1) if (numbered := f"{name}.{number}") not in taken)
+        names[position] = name
+        taken.add(name)
+    yield {"names": [list(names.values())]}
+    named = ((row_no, {names[at]: cell for at, cell in cells.items() if at in names}) for row_no, cells in rows)
+    for run in batched((row for row in named if row[1]), _ROWS_PER_BATCH):
+        columns = _workbook_rows(book, [(row_no, cells.values()) for row_no, cells in run])
+        yield columns | {"names": [list(cells) for _, cells in run]}
 
 
 def _locate_columns(header: Iterable[tuple[int, str]], sheet: str) -> list[int | None]:
-    """Where each of the sheet's columns stands. Of two with one name, the first counts."""
-    found = {parsing.simplified_name(name): position for position, name in reversed(list(header))}
-    if parsing.simplified_name("job_id") not in found:
+    names = SHEET_SCHEMAS[sheet].names
+    positions = _positions(header, names)
+    if positions[names.index("job_id")] is None:
         raise _NothingToLoad("no_job_id", "The header has no job id column.")
-    return [found.get(parsing.simplified_name(name)) for name in SHEET_SCHEMAS[sheet].names]
+    return positions
 
 
-def _arrange(row_no: int, cells: Cells, positions: Sequence[int | None]) -> dict:
-    kinds, texts = zip(*(cells.get(position, (" ", None)) for position in positions), strict=True)
-    return {"row_no": row_no, "cells": texts, "kinds": "".join(kinds)}
-
-
-def _headed_records(file: dict) -> Iterator[dict]:
-    header = None
-    with suppress(_NothingToLoad):
-        for fields in _open(file):
-            header = header or fields
-            yield {"file_id": file["file_id"], "header": header, "fields": fields}
+def _positions(header: Iterable[tuple[int, str]], names: Sequence[str]) -> list[int | None]:
+    """Where each of the columns ``names`` stands. Of two with one name, the first counts."""
+    found = {parsing.simplified_name(name): position for position, name in reversed(list(header))}
+    return [found.get(parsing.simplified_name(name)) for name in names]

@@ -15,7 +15,16 @@ from collections.abc import Iterator
 from xml.etree import ElementTree
 from xml.parsers import expat
 
-TEXT, NUMBER, OTHER = "t", "n", "o"
+import numpy as np
+import pyarrow as pa
+import pyarrow.csv
+
+# A date is a number that its cell shows as a date or a time.
+TEXT, NUMBER, DATE, OTHER = "t", "n", "d", "o"
+
+# The ids of the built-in date and time formats of the workbook standard.
+_BUILT_IN_DATES = {str(number) for span in ((14, 23), (27, 37), (45, 48), (50, 59)) for number in range(*span)}
+_FORMAT_LITERAL = re.compile(r'"[^"]*"|\[[^]]*]|[\\_*].')
 
 # A row maps column positions to the kind and text of its filled cells.
 Cells = dict[int, tuple[str, str]]
@@ -34,11 +43,35 @@ READ_ERRORS = (
 )
 
 
-def csv_records(content: bytes) -> Iterator[list[str]]:
-    """The records of a UTF-8 file, header first, without blank lines."""
+def csv_records(content: bytes) -> pa.ListArray:
+    """The fields of each record of a UTF-8 file, header first, without blank lines.
+
+    The file is parsed in columns. Only a record with another number of fields than the header is split on its own.
+    """
     content.decode("utf-8")
     csv.field_size_limit(2**31 - 1)
-    return filter(None, csv.reader(io.TextIOWrapper(io.BytesIO(content), "utf-8-sig", newline="")))
+    header = next(filter(None, csv.reader(io.TextIOWrapper(io.BytesIO(content), "utf-8-sig", newline=""))), [])
+    if not header:
+        return pa.array([[]], pa.list_(pa.string()))
+    names, ragged = list(map(str, range(len(header)))), {}
+
+    def set_aside(row: pyarrow.csv.InvalidRow) -> str:
+        ragged[row.number - 1] = next(csv.reader(io.StringIO(row.text, newline="")))
+        return "skip"
+
+    table = pyarrow.csv.read_csv(
+        pa.py_buffer(content),
+        pyarrow.csv.ReadOptions(use_threads=False, block_size=len(content) + 1, column_names=names),
+        pyarrow.csv.ParseOptions(newlines_in_values=True, invalid_row_handler=set_aside),
+        pyarrow.csv.ConvertOptions(column_types=dict.fromkeys(names, pa.string()), check_utf8=False),
+    )
+    by_column = pa.concat_arrays([column.combine_chunks() for column in table.columns])
+    by_record = by_column.take(np.arange(len(by_column)).reshape(len(header), len(table)).T.ravel())
+    records = pa.ListArray.from_arrays(np.arange(len(table) + 1, dtype=np.int32) * len(header), by_record)
+    if not ragged:
+        return records
+    numbers = np.append(np.delete(np.arange(len(records) + len(ragged)), list(ragged)), list(ragged))
+    return pa.concat_arrays([records, pa.array(ragged.values(), records.type)]).take(np.argsort(numbers))
 
 
 class Workbook:
@@ -66,6 +99,12 @@ class Workbook:
             if link.get("Type", "").endswith("/sharedStrings")
             for number, item in enumerate(self._parse(members[link.get("Id")]))
         }
+        self._date_styles = {
+            style
+            for link in links
+            if link.get("Type", "").endswith("/styles")
+            for style in _date_styles(self._parse(members[link.get("Id")]))
+        }
 
     def rows(self, sheet: str) -> Iterator[tuple[int, Cells]]:
         """Each stored row with its number."""
@@ -87,7 +126,7 @@ class Workbook:
         stored = cell.findtext(f"{namespace}v", "")
         match cell.get("t", "n"):
             case "n":
-                return NUMBER, stored
+                return DATE if cell.get("s", "0") in self._date_styles else NUMBER, stored
             case "s" if stored in self._strings:
                 return TEXT, self._strings[stored]
             case "inlineStr":
@@ -102,6 +141,16 @@ class Workbook:
         return ElementTree.fromstring(self._archive.read(member))
 
 
+def _date_styles(styles: ElementTree.Element) -> list[str]:
+    """The numbers of the cell styles that show a date or a time."""
+    is_date = dict.fromkeys(_BUILT_IN_DATES, True) | {
+        custom.get("numFmtId"): re.search("[dmyhs]", _FORMAT_LITERAL.sub("", custom.get("formatCode", "")).lower())
+        for custom in styles.iterfind("{*}numFmts/{*}numFmt")
+    }
+    formats = (style.get("numFmtId") for style in styles.iterfind("{*}cellXfs/{*}xf"))
+    return [str(number) for number, format_id in enumerate(formats) if is_date.get(format_id)]
+
+
 def _joined_runs(item: ElementTree.Element) -> str:
     return "".join(run.text or "" for run in item.findall("{*}t") + item.findall("{*}r/{*}t"))
 

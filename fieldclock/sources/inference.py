@@ -1,24 +1,22 @@
-"""Column types for CSV files that come without a schema, judged on every field of every file.
-
-``records`` are those of :func:`fieldclock.sources.extracts.csv_fields`.
-"""
+"""Column types for files that come without a schema, judged on every field of every file."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType, TimestampNTZType
+from pyspark.sql.types import DataType, DoubleType, LongType, StringType, StructField, StructType, TimestampNTZType
 
 from fieldclock.functions import parsing
+from fieldclock.sources.file_formats import DATE, NUMBER, TEXT
 
 FIELD_KINDS = ("n_empty", "n_whole", "n_decimal", "n_timestamp", "n_text")
 # More names than this mean that files came without a header, not that there is such a table.
 MAX_COLUMNS = 2_000
 
-_TYPES = {"bigint": LongType(), "double": DoubleType(), "timestamp": TimestampNTZType(), "string": StringType()}
+TYPES = {"bigint": LongType(), "double": DoubleType(), "timestamp": TimestampNTZType(), "string": StringType()}
 
 
-def count_field_kinds(records: DataFrame) -> DataFrame:
-    """Per ``header_name``: ``n_files`` and the ``FIELD_KINDS``, over the records as long as their header."""
-    header, fields, field = F.col("header"), F.col("fields"), F.col("field")
+def count_field_kinds(columns: DataFrame) -> DataFrame:
+    """Per ``header_name`` of :func:`fieldclock.sources.extracts.csv_columns`: ``n_files`` and the ``FIELD_KINDS``."""
+    field = F.col("field")
     kind = (
         F.when(field == "", "n_empty")
         .when(field.rlike(parsing.WHOLE_PATTERN), "n_whole")
@@ -26,12 +24,8 @@ def count_field_kinds(records: DataFrame) -> DataFrame:
         .when(parsing.from_text(field, TimestampNTZType()).isNotNull(), "n_timestamp")
         .when(field.isNotNull(), "n_text")
     )
-    # A header record gives null fields: it counts the file for its columns, and nothing else.
     return (
-        records.where(F.size(fields) == F.size(header))
-        .withColumn("fields", F.when(fields != header, fields))
-        .select("file_id", "fields", F.posexplode(header).alias("position", "header_name"))
-        .withColumn("field", F.get(fields, "position"))
+        columns.select("file_id", "header_name", F.explode_outer("fields").alias("field"))
         .withColumn("kind", kind)
         .groupBy("header_name", "file_id")
         .agg(*[F.count_if(F.col("kind") == name).alias(name) for name in FIELD_KINDS])
@@ -55,40 +49,57 @@ def narrowest_type(min_share: float = 1.0) -> Column:
     )
 
 
-def infer_schema(records: DataFrame, min_share: float) -> StructType:
-    """All columns, by name. Names that differ only in case and underscores are one column."""
-    columns = (
-        count_field_kinds(records)
+def infer_schema(columns: DataFrame, min_share: float) -> StructType:
+    """All columns of CSV files, by name. Names that differ only in case and underscores are one column."""
+    return _as_schema(
+        count_field_kinds(columns)
         .groupBy(_simplified(F.col("header_name")))
         .agg(F.min("header_name").alias("name"), *[F.sum(name).alias(name) for name in FIELD_KINDS])
         .select("name", narrowest_type(min_share))
-        .take(MAX_COLUMNS + 1)
     )
+
+
+def infer_sheet_schema(records: DataFrame) -> StructType:
+    """All columns of :func:`fieldclock.sources.extracts.decode_whole_sheet`, each with a type that fits every cell."""
+    named = records.select("cells", "kinds", "counts_from_1904", F.posexplode("names").alias("position", "name"))
+    cells = named.select("name", "counts_from_1904", *_cell_at(F.col("position")))
+    cell, narrow = F.col("cell"), ("bigint", "double", "timestamp")
+    fits = [F.bool_and(F.when(cell.isNotNull(), _as(TYPES[name], cell, F.col("kind")).isNotNull())) for name in narrow]
+    type_name = F.coalesce(*(F.when(all_fit, name) for name, all_fit in zip(narrow, fits, strict=True)), F.lit("string"))
+    return _as_schema(cells.groupBy("name").agg(type_name))
+
+
+def sheet_value(field: StructField) -> Column:
+    """A record's cell in a column of :func:`infer_sheet_schema`."""
+    return _as(field.dataType, *_cell_at(F.array_position("names", field.name).cast("int") - 1))
+
+
+def _cell_at(position: Column) -> tuple[Column, Column]:
+    return F.get("cells", position).alias("cell"), F.substring("kinds", position + 1, 1).alias("kind")
+
+
+def _as(data_type: DataType, cell: Column, kind: Column) -> Column:
+    """A workbook cell as one type, or null. A number shown as a date is a time, also when it is written out as text."""
+
+    def stored(target: DataType) -> Column:
+        return parsing.from_number(cell, target, F.col("counts_from_1904"))
+
+    serial_time = F.when(kind == DATE, stored(TimestampNTZType()))
+    if data_type == StringType():
+        return F.coalesce(serial_time.cast("string"), cell)
+    if data_type == TimestampNTZType():
+        return serial_time.when(kind == TEXT, parsing.from_text(cell, data_type))
+    is_number = (kind == NUMBER) | ((kind == TEXT) & cell.rlike(parsing.PLAIN_NUMBER_PATTERN))
+    if data_type == LongType():
+        is_number &= stored(DoubleType()) % 1 == 0
+    return F.when(is_number, stored(data_type))
+
+
+def _as_schema(names_and_types: DataFrame) -> StructType:
+    columns = names_and_types.take(MAX_COLUMNS + 1)
     if len(columns) > MAX_COLUMNS:
         raise ValueError(f"The files name more than {MAX_COLUMNS} different columns; do they all have a header?")
-    return StructType([StructField(name, _TYPES[type_name]) for name, type_name in sorted(columns)])
-
-
-def apply_schema(records: DataFrame, schema: StructType) -> DataFrame:
-    """Add to each data record its typed values, as ``value_0`` and so on, and a ``reason`` if it can't be loaded."""
-    header, fields = F.col("header"), F.col("fields")
-    places = [F.array_position("names", _simplified(F.lit(name))).cast("int") for name in schema.names]
-    cells = F.array(*[F.nullif(F.get(fields, place - 1), F.lit("")) for place in places])
-    values, misfits = {}, []
-    for position, field in enumerate(schema):
-        cell, name = F.col("cells")[position], f"value_{position}"
-        values[name] = parsing.from_text(cell, field.dataType)
-        misfits.append(F.when(cell.isNotNull() & F.col(name).isNull(), parsing.misfit_message(field)))
-    miscount = F.format_string("%d fields, not %d", F.size(fields), F.size(header))
-    misfit = F.nullif(F.concat_ws("; ", *misfits), F.lit(""))
-    return (
-        records.where(fields != header)
-        .withColumn("names", F.transform(header, _simplified))
-        .withColumn("cells", cells)
-        .withColumns(values)
-        .withColumn("reason", F.when(F.size(fields) != F.size(header), miscount).otherwise(misfit))
-        .drop("names", "cells")
-    )
+    return StructType([StructField(name, TYPES[type_name]) for name, type_name in sorted(columns)])
 
 
 def _simplified(name: Column) -> Column:

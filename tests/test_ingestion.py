@@ -7,6 +7,8 @@ from collections import Counter
 from datetime import datetime, timedelta
 
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
@@ -14,6 +16,7 @@ from fieldclock.plans import cleaning_sql, ingestion
 from fieldclock.plans.cleaning import clean_logged_time
 from fieldclock.sources import schemas
 from fieldclock.sources.extracts import read_extracts
+from fieldclock.sources.file_formats import csv_records
 from fieldclock.sources.tables import read_output, read_raw_table
 from tests.support import assert_same_rows, by_key, delivery, run_sql, supplied_tables, write_tables
 from tests.workbooks import RawCell, workbook
@@ -183,6 +186,57 @@ def test_audit_judges_each_file_alone(spark, tmp_path):
     assert "Unknown file type 'XLSX'" in reasons[len(cases) - 2].reason
 
 
+def test_no_file_of_a_plain_folder_is_lost(spark, tmp_path):
+    inbox = tmp_path / "_in box"
+    (inbox / "_late").mkdir(parents=True)
+    for n_jobs, name in enumerate(["b.csv", "a.csv", "_c.csv", ".d.csv", "_late/e f.csv", "_x=1.csv"]):
+        (inbox / name).write_text("jobID\n" * bool(n_jobs) + "7\n" * n_jobs)
+    audit = ingestion.audit_extract_files(spark, str(inbox))
+    assert sorted(audit.select("n_good", "outcome").collect()) == [(0, "unreadable"), *((n, "read") for n in range(1, 6))]
+    assert ingestion.ingest_job_csv(spark, str(inbox), str(tmp_path / "out")).count() == 15
+    assert [row.file_name for row in read_output(spark, str(tmp_path / "out"), "jobs_quarantine").collect()] == ["b.csv"]
+
+
+@settings(max_examples=300, deadline=None, database=None)
+@given(st.lists(st.lists(st.text('a,é"\r\n \\', max_size=3), max_size=3), min_size=1), st.sampled_from(["\n", "\r\n"]))
+def test_parsing_in_columns_keeps_ragged_records_in_their_place(records, ending):
+    text = io.StringIO()
+    csv.writer(text, lineterminator=ending).writerows(records)
+    assert csv_records(text.getvalue().encode()).to_pylist() == (list(filter(None, records)) or [[]])
+
+
+def test_workbooks_are_loaded_with_all_their_columns(spark, tmp_path):
+    def styled(style: int, value: float) -> RawCell:
+        return RawCell(f's="{style}"><v>{value}</v>')
+
+    header = ["rig.no", "hours", "seen", "mixed", None, "hours", "HOURS", "blank"]
+    first = [header, [12.0, 1, styled(1, 45725.5), styled(2, 45725.1), "unnamed", styled(3, 3), "x"], [], [2**62 + 1]]
+    second = [["seen", "hours", "mixed", "rig.no"], ["2025-03-09 02:30:00", "2.5", 7.0, "3.0"], [styled(2, 1)]]
+    books = workbook({"a": first, "b": [["other"], [1]]}), workbook({"a": second}, date1904=True), b"broken"
+    source, output = files(tmp_path, "xlsx", *books), str(tmp_path / "out")
+    cells = ingestion.ingest_workbooks_inferred(spark, source, output).collect()
+    assert sorted(tuple(value for value in cell if value is not None) for cell in cells) == [
+        (1, 2, "HOURS", "string", "x"),
+        (1, 2, "hours", "double", 1),
+        (1, 2, "hours.1", "bigint", 3),
+        (1, 2, "mixed", "string", "2025-03-09 02:24:00"),
+        (1, 2, "rig.no", "bigint", 12),
+        (1, 2, "seen", "timestamp", datetime(2025, 3, 9, 12)),
+        (1, 4, "rig.no", "bigint", 2**62 + 1),
+        (2, 2, "hours", "double", 2.5),
+        (2, 2, "mixed", "string", "7.0"),
+        (2, 2, "rig.no", "bigint", 3),
+        (2, 2, "seen", "timestamp", datetime(2025, 3, 9, 2, 30)),
+        (2, 3, "seen", "timestamp", datetime(1904, 1, 2)),
+    ]
+    stored = ["HOURS", "blank", "hours~", "hours.1", "mixed", "rig.no", "seen"]
+    assert read_output(spark, output, "records").columns[2:] == stored
+    assert [row.file_id for row in read_output(spark, output, "quarantine").collect()] == [3]
+    assert [cell[:5] for cell in ingestion.ingest_workbooks_inferred(spark, source, sheet_name="b").collect()] == [
+        (1, 2, "other", "bigint", 1)
+    ]
+
+
 def test_asking_for_an_unknown_type_is_refused(spark, empty):
     with pytest.raises(ValueError, match="Unknown file type 'ods'"):
         read_extracts(spark, empty, "ods")

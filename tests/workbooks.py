@@ -7,6 +7,11 @@ from xml.sax.saxutils import escape
 _MAIN = "http://schemas.openxmlformats.org/spreadsheetml/2006/main"
 _LINKS = "http://schemas.openxmlformats.org/officeDocument/2006/relationships"
 
+# Styles 1 and 2 show a date, and style 3 a number of days.
+_STYLES = f"""<styleSheet xmlns="{_MAIN}"><numFmts><numFmt numFmtId="164" formatCode="yyyy\\-mm\\-dd"/>
+<numFmt numFmtId="165" formatCode="[Red]0 &quot;days&quot;"/></numFmts>
+<cellXfs><xf numFmtId="0"/><xf numFmtId="22"/><xf numFmtId="164"/><xf numFmtId="165"/></cellXfs></styleSheet>"""
+
 
 class RawCell(str):
     """The attributes and content of a cell element, as XML."""
@@ -40,6 +45,8 @@ def workbook(sheets: dict[str, list[list]], shared_strings: bool = True, date190
     if shared_strings:
         members["xl/sharedStrings.xml"] = f'<sst xmlns="{_MAIN}">{"".join(strings)}</sst>'
         links.append(f'<Relationship Id="s" Type="{_LINKS}/sharedStrings" Target="/xl/sharedStrings.xml"/>')
+    members["xl/styles.xml"] = _STYLES
+    links.append(f'<Relationship Id="f" Type="{_LINKS}/styles" Target="styles.xml"/>')
     members["xl/_rels/workbook.xml.rels"] = f"<Relationships>{''.join(links)}</Relationships>"
     members["xl/workbook.xml"] = (
         f'<workbook xmlns="{_MAIN}" xmlns:r="{_LINKS}"><workbookPr date1904="{int(date1904)}"/>'
