@@ -83,12 +83,15 @@ def histogram(rows: DataFrame, keys: Sequence[str], value: str, n_bins: int = N_
     """Count each group's values in ``n_bins`` equal bins over its own range, empty bins included.
 
     A bin holds its lower edge, and the last one also the maximum. A range of one value is widened by
-    0.5 each way.
+    0.5 each way. Values are placed as the decimals that they print as, to 18 places, so 0.3 lies exactly on an edge
+    at 0.3. Only a range that reaches 1e14 is divided in floating point.
     """
     values = ValueTally.of(rows, keys, value).with_stats()
     low, span, bin_no = F.col("low"), F.col("high") - F.col("low"), F.col("bin_no")
-    # Multiplying first keeps a value that lies on an edge from slipping into the bin below.
-    position = F.when(span > 0, F.floor((F.col(value) - low) * n_bins / span)).otherwise(n_bins // 2)
+    exact_value, exact_low, exact_high = (F.col(name).try_cast("decimal(32,18)") for name in (value, "low", "high"))
+    exact = F.call_function("div", (exact_value - exact_low) * n_bins, exact_high - exact_low)
+    position = F.when(span > 0, F.floor((F.col(value) - low) / span * n_bins)).otherwise(n_bins // 2)
+    position = F.when(exact_high > exact_low, exact).otherwise(position)
     own_bin = F.least(position + 1, F.lit(n_bins)).cast("int")
     # A group's lowest value goes to every bin, which keeps the empty ones, and counts only in its own.
     bins = F.when(F.col(value) == low, F.sequence(F.lit(1), F.lit(n_bins))).otherwise(F.array(own_bin))

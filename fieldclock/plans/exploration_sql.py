@@ -6,6 +6,8 @@ from fieldclock.plans.features_sql import INDICATORS
 _HISTOGRAM = """
 ranges AS (
     SELECT {key}, min(work_time) AS low, max(work_time) - min(work_time) AS span,
+        min(work_time::TEXT::DECIMAL(32, 18)) AS exact_low,
+        max(work_time::TEXT::DECIMAL(32, 18)) - exact_low AS exact_span,
         unnest(range(1, 51))::INT AS bin_no
     FROM {rows} WHERE {key} IS NOT NULL GROUP BY {key})
 SELECT {key}, bin_no,
@@ -13,8 +15,8 @@ SELECT {key}, bin_no,
     if(span = 0, low - 0.5 + bin_no / 50, low + span * bin_no / 50) AS bin_high,
     count(*) FILTER (CASE
         WHEN span = 0 THEN bin_no = 26
-        ELSE (work_time - low) * 50 >= span * (bin_no - 1)
-            AND ((work_time - low) * 50 < span * bin_no OR bin_no = 50) END) AS n_jobs
+        ELSE (work_time::TEXT::DECIMAL(32, 18) - exact_low) * 50 >= exact_span * (bin_no - 1)
+            AND ((work_time::TEXT::DECIMAL(32, 18) - exact_low) * 50 < exact_span * bin_no OR bin_no = 50) END) AS n_jobs
 FROM ranges JOIN {rows} USING ({key}) GROUP BY ALL"""
 
 _PEARSON = "if(min(a.x) < max(a.x) AND min(b.x) < max(b.x), corr(a.x, b.x), NULL)"

@@ -3,6 +3,8 @@
 import math
 import random
 import statistics
+from collections import Counter
+from fractions import Fraction
 from itertools import accumulate
 
 import pytest
@@ -89,6 +91,21 @@ def test_histogram_edges(spark, either_summary_size):
     ]
 
 
+def test_histogram_counts_equal_those_of_exact_fractions(spark):
+    groups = {
+        "tenths": [number / 10 for number in range(1, 52)],
+        "negative": [number / 100 for number in range(-170, 181, 7)],
+        "beside an edge": [0.1, 0.29999999999999993, 0.3, 0.30000000000000004, 5.1],
+        "vast": [-1e300, 1e298, 1e300],
+    }
+    expected = Counter({("flat", 26): 3})
+    for key, values in groups.items():
+        low, *_, high = exact = [Fraction(repr(value)) for value in values]
+        expected.update((key, min((value - low) * 50 // (high - low) + 1, 50)) for value in exact)
+    bins = profiling.histogram(grouped_values(spark, flat=[0.7] * 3, **groups), ["key"], "x").collect()
+    assert Counter({(row.key, row.bin_no): row.n_rows for row in bins}) == expected and len(bins) == 250
+
+
 def test_running_totals_carry_across_ranges(spark, many_partitions, either_summary_size):
     rng = random.Random(1)
     groups = {"hot": rng.sample(range(10_000), 700), "cold": [5, 3], None: list(range(100))}
