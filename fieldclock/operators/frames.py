@@ -38,12 +38,20 @@ def near_keys(wanted: DataFrame, key: str) -> Column:
     Unlike a join, this filter reaches the Parquet reader. Looking up a batch of recent jobs in a table that
     is sorted by id then skips most of the table's history.
     """
+    return in_ranges(key, key_ranges(wanted, key))
+
+
+def key_ranges(wanted: DataFrame, key: str) -> list[tuple[int, int]]:
+    """The first and last value of each range of :func:`near_keys`."""
     low, high = wanted.agg(F.min(key), F.max(key)).first()
     if low is None:
-        return F.lit(False)
+        return []
     range_no = F.floor((F.col(key) - float(low)) / float(high - low + 1) * _N_KEY_RANGES)
-    ranges = wanted.dropna(subset=[key]).groupBy(range_no).agg(F.min(key), F.max(key)).collect()
-    return reduce(operator.or_, (F.col(key).between(first, last) for _, first, last in ranges))
+    return [row[1:] for row in wanted.dropna(subset=[key]).groupBy(range_no).agg(F.min(key), F.max(key)).collect()]
+
+
+def in_ranges(key: str, ranges: Iterable[tuple[int, int]]) -> Column:
+    return reduce(operator.or_, (F.col(key).between(first, last) for first, last in ranges), F.lit(False))
 
 
 def latest_per_key(

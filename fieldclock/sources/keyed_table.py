@@ -3,30 +3,40 @@
 A version holds either the whole table or only the changed rows, so an upsert costs as much as its changes.
 Committed versions are never rewritten, which lets a job that stopped halfway replay its last step against the
 table as it was before.
+
+Every few versions the changes are folded into files that each hold a range of keys. Only files whose range has a
+changed key are written anew; the others are carried over by name, so a table's quiet history costs nothing.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fieldclock.operators.frames import latest_per_key, near_keys, union_all
+from fieldclock.operators.frames import in_ranges, key_ranges, latest_per_key, union_all
 from fieldclock.sources.tables import local_table
-from fieldclock.sources.versions import commit_once, committed_versions
+from fieldclock.sources.versions import commit, commit_once, committed_versions
 
-_WHOLE, _CHANGES = "whole", "changes"
+_WHOLE, _CHANGES, _RANGES, _FILE_LISTS = "whole", "changes", "ranges", "file_lists"
+_FILE_LIST_SCHEMA = "file string, low long, high long"
 
 
 @dataclass(frozen=True)
 class KeyedTable:
-    """A stored table with one row per ``keys``, which must not be null. ``schema`` is DDL."""
+    """A stored table with one row per ``keys``, which must not be null. ``schema`` is DDL.
+
+    Lookups and upserts need an integer as the first key.
+    """
 
     spark: SparkSession
     path: str
     schema: str
     keys: Sequence[str]
     compact_every: int = 16
+    rows_per_file: int = 2_000_000
 
     def next_version(self) -> int:
         return max(self._versions(_WHOLE) | self._versions(_CHANGES), default=-1) + 1
@@ -36,23 +46,28 @@ class KeyedTable:
 
         ``matching`` holds the first key column, and perhaps others, and limits the result to their values.
         """
-        whole, changes = self._live_versions(before)
-        rows = self._load(_WHOLE, whole) if whole else local_table(self.spark, [], self.schema)
-        if not whole and not changes:
-            return rows
-        is_near = None if matching is None else near_keys(matching, self.keys[0])
+        kind, base, changes = self._live_versions(before)
+        if not base and not changes:
+            return self._load_files([])
+        wanted = None if matching is None else key_ranges(matching, self.keys[0])
+        is_near = in_ranges(self.keys[0], wanted or [])
+        if kind == _WHOLE:
+            rows = self._load(_WHOLE, base)
+        else:
+            rows = self._load_files(
+                [
+                    file
+                    for file, low, high in self._file_list(base)
+                    if wanted is None or any(low <= last and first <= high for first, last in wanted)
+                ]
+            )
 
         def restrict(stored: DataFrame) -> DataFrame:
-            return stored if matching is None else stored.where(is_near).join(matching, matching.columns, "left_semi")
+            if matching is None:
+                return stored
+            return stored.where(is_near).join(matching, matching.columns, "left_semi").select(stored.columns)
 
-        current = restrict(rows)
-        if changes:
-            steps = [self._load(_CHANGES, folder).withColumn("_step", F.lit(i)) for i, folder in enumerate(changes)]
-            logged = restrict(union_all(steps))
-            latest = latest_per_key(logged, self.keys, ["_step"]) if len(changes) > 1 else logged
-            untouched = current.join(logged.select(*self.keys), list(self.keys), "left_anti")
-            current = untouched.unionByName(latest.where("NOT _removed").select(rows.columns))
-        return current.select(rows.columns)
+        return self._apply(restrict(rows), restrict(self._logged(changes))) if changes else restrict(rows)
 
     def replace(self, version: int, rows: DataFrame) -> None:
         """Commit ``rows`` as the whole table, unless done already. Columns that they lack read as null."""
@@ -68,21 +83,67 @@ class KeyedTable:
             tombstones = removed.select(*self.keys, F.lit(True).alias("_removed"))
             changes = changes.unionByName(tombstones, allowMissingColumns=True)
         self._commit(_CHANGES, version, changes)
-        if len(self._live_versions(version + 1)[1]) >= self.compact_every:
-            self.replace(version, self.read(before=version + 1))
+        if len(self._live_versions(version + 1)[2]) >= self.compact_every:
+            self._compact(version)
+
+    def _compact(self, version: int) -> None:
+        """The list of files is written last, and is the commit."""
+        key, (kind, base, changes) = self.keys[0], self._live_versions(version + 1)
+        logged, files = self._logged(changes), self._file_list(base) if kind == _FILE_LISTS else []
+        touched = _touched_files(logged.select(key), files)
+        rows = self._load(_WHOLE, base) if kind == _WHOLE else self._load_files(sorted(touched))
+        merged = self._apply(rows, logged).repartitionByRange(*self.keys).sortWithinPartitions(key)
+        folder = commit(merged, f"{self.path}/{_RANGES}", version, maxRecordsPerFile=self.rows_per_file)
+
+        name = F.concat(F.lit(f"{folder.rpartition('/')[2]}/"), F.col("_metadata.file_name"))
+        written = self._load(_RANGES, folder).groupBy(name).agg(F.min(key), F.max(key))
+        carried = local_table(self.spark, [file for file in files if file[0] not in touched], _FILE_LIST_SCHEMA)
+        commit(carried.union(written).repartition(1), f"{self.path}/{_FILE_LISTS}", version)
+
+    def _logged(self, changes: Sequence[str]) -> DataFrame:
+        return union_all(self._load(_CHANGES, folder).withColumn("_step", F.lit(i)) for i, folder in enumerate(changes))
+
+    def _apply(self, rows: DataFrame, logged: DataFrame) -> DataFrame:
+        latest = latest_per_key(logged, self.keys, ["_step"]).where("NOT _removed")
+        untouched = rows.join(logged.select(*self.keys), list(self.keys), "left_anti")
+        return untouched.select(rows.columns).union(latest.select(rows.columns))
+
+    def _file_list(self, folder: str | None) -> list[tuple[str, int, int]]:
+        return self.spark.read.schema(_FILE_LIST_SCHEMA).parquet(folder).collect() if folder else []
+
+    def _load_files(self, files: Sequence[str]) -> DataFrame:
+        if not files:
+            return local_table(self.spark, [], self.schema)
+        return self.spark.read.schema(self.schema).parquet(*(f"{self.path}/{_RANGES}/{file}" for file in files))
 
     def _commit(self, kind: str, version: int, rows: DataFrame) -> None:
         commit_once(rows.sortWithinPartitions(self.keys[0]), f"{self.path}/{kind}", version)
 
     def _load(self, kind: str, folder: str) -> DataFrame:
-        schema = self.schema if kind == _WHOLE else f"{self.schema}, _removed boolean"
+        schema = f"{self.schema}, _removed boolean" if kind == _CHANGES else self.schema
         return self.spark.read.schema(schema).parquet(folder)
 
     def _versions(self, kind: str, before: int | None = None) -> dict[int, str]:
         folders = committed_versions(self.spark, f"{self.path}/{kind}")
         return {version: folder for version, folder in folders.items() if before is None or version < before}
 
-    def _live_versions(self, before: int | None) -> tuple[str | None, list[str]]:
-        """The folders of the last whole version, if there is one, and of the changes since, oldest first."""
-        last, whole = max(self._versions(_WHOLE, before).items(), default=(-1, None))
-        return whole, [folder for version, folder in self._versions(_CHANGES, before).items() if version > last]
+    def _live_versions(self, before: int | None) -> tuple[str | None, str | None, list[str]]:
+        """The kind and folder of the last complete version, if there is one, and the changes since, oldest first."""
+        bases = [(*version, kind) for kind in (_WHOLE, _FILE_LISTS) for version in self._versions(kind, before).items()]
+        last, base, kind = max(bases, default=(-1, None, None))
+        return kind, base, [folder for version, folder in self._versions(_CHANGES, before).items() if version > last]
+
+
+def _touched_files(keys: DataFrame, files: Sequence[tuple[str, int, int]]) -> set[str]:
+    """The names of those ``(file, low, high)`` whose range holds any of ``keys``."""
+    if not files:
+        return set()
+    names, lows, highs = zip(*files, strict=True)
+
+    def touched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            values = np.sort(batch.column(0).to_numpy())
+            numbers = np.flatnonzero(values.searchsorted(lows) < values.searchsorted(highs, "right"))
+            yield pa.record_batch({"number": numbers})
+
+    return {names[row.number] for row in keys.mapInArrow(touched, "number long").distinct().collect()}

@@ -36,11 +36,11 @@ def new_version(spark: SparkSession, path: str, version: int | None = None) -> s
     return f"{path}/v{version:06}-{uuid.uuid4().hex[:8]}"
 
 
-def commit(rows: DataFrame, path: str, version: int | None = None, file_format: str = "parquet") -> str:
+def commit(rows: DataFrame, path: str, version: int | None = None, file_format: str = "parquet", **options) -> str:
     """Store ``rows`` as a version of ``path``, by default the next, and return its folder."""
     folder = new_version(rows.sparkSession, path, version)
     # Some clusters turn the marker off, and no version would ever count as finished there.
-    rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).save(folder, file_format)
+    rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).save(folder, file_format, **options)
     return folder
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fieldclock import domain
-from fieldclock.functions.times import HOUR, MINUTE, SECOND, add_micros, micros_between, timestamp_literal
+from fieldclock.functions.times import DAY, HOUR, MINUTE, SECOND, add_micros, micros_between, timestamp_literal
 from fieldclock.operators.cleaning import expected_hours, with_expected_hours
 from fieldclock.operators.frames import join_sliced
 from fieldclock.sources.keyed_table import KeyedTable
@@ -20,6 +20,10 @@ from fieldclock.streaming.runner import CATCH_UP, Pace, run_stream
 _ALERT_SCHEMA = (
     "job_id long, alert_level string, clock_start timestamp_ntz, alert_time timestamp_ntz, expected_hours double"
 )
+_ACTIVITY_SCHEMA = (
+    "job_id long, clock_start timestamp_ntz, last_heard_at timestamp_ntz, last_open timestamp_ntz, "
+    "last_other timestamp_ntz"
+)
 _ALERT_KEY = ["job_id", "alert_level"]
 # Longer than the calendar, yet short enough that a deadline from mistyped hours can't overflow.
 _FOREVER_SECONDS = 1e12
@@ -81,6 +85,7 @@ def stream_silent_job_alerts(
     yellow_factor: float = domain.YELLOW_FACTOR,
     red_factor: float = domain.RED_FACTOR,
     silence_minutes: float = 15,
+    release_days: float = 60,
     pace: Pace = CATCH_UP,
 ) -> DataFrame:
     """Alert on a job whose work timer is still running past its thresholds while its phone sends nothing.
@@ -89,6 +94,9 @@ def stream_silent_job_alerts(
     clock: the latest arrival of any row. An alert is due once the job is past the threshold, counted from
     its first work interval, and has been silent for ``silence_minutes``, unless its ticket was closed by
     then. If late rows show that the timer had stopped, the alert is withdrawn.
+
+    A job is released ``release_days`` after its ticket was closed: its state goes, its alerts stand, and rows that
+    arrive for it later are ignored. A batch thus costs as much as the open and recent jobs, not the whole history.
     """
     output_dir = output_dir or new_folder(spark, "silent-alerts")
     expectations = expected_hours(read_table(spark, data_dir, "jobs"))
@@ -96,6 +104,7 @@ def stream_silent_job_alerts(
     pending = KeyedTable(spark, f"{output_dir}/pending", schema, _ALERT_KEY)
     alerts = KeyedTable(spark, f"{output_dir}/alerts", schema, _ALERT_KEY)
     notifications = KeyedTable(spark, f"{output_dir}/notifications", schema, ["job_id"])
+    watched = KeyedTable(spark, f"{output_dir}/watched", _ACTIVITY_SCHEMA, ["job_id"])
     clock = KeyedTable(spark, f"{output_dir}/clock", "received_at timestamp_ntz", ["received_at"])
 
     def due_at(factor: float) -> Column:
@@ -107,16 +116,34 @@ def stream_silent_job_alerts(
         due = due_at(yellow_factor).alias("yellow"), due_at(red_factor).alias("red")
         return _one_row_per_level(jobs.select("job_id", "clock_start", "expected_hours", "last_heard_at", *due))
 
-    def apply_batch(changed: DataFrame, version: int) -> None:
-        arrivals = clock.read(before=version).unionByName(changed.select("received_at"))
-        clock.replace(version, arrivals.agg(F.max("received_at").alias("received_at")))
-        is_due = F.col("alert_time") <= timestamp_literal(clock.read().first().received_at)
+    def is_released_by(moment: Column) -> Column:
+        return (micros_between(F.col("complete_date"), moment) > release_days * DAY).eqNullSafe(True)
+
+    def watch(signals: DataFrame, version: int, before: Column, now: Column) -> DataFrame:
+        """Update ``watched``, and return the activity of the jobs that ``signals`` concern."""
+        closings = materialize(jobs_in(signals, data_dir).select("job_id", "complete_date"))
+        in_time = signals.join(closings, "job_id", "left").where(~is_released_by(F.greatest("received_at", before)))
+        news = materialize(_combine_activity(_activity_of(in_time.dropna(subset=["job_id"]))))
+        known = watched.read(before=version)
+        changed = materialize(_combine_activity(known.join(news, "job_id", "left_semi").unionByName(news)))
+        all_jobs = jobs_in(materialize(known.select("job_id").union(news.select("job_id"))), data_dir)
+        released = all_jobs.where(is_released_by(now)).select("job_id")
+        watched.upsert(version, changed.join(released, "job_id", "left_anti"), removed=released)
+        return changed
+
+    def apply_batch(signals: DataFrame, version: int) -> None:
+        earlier = clock.read(before=version)
+        clock.replace(version, earlier.union(signals.select("received_at")).agg(_latest("received_at")))
+        before, now = (timestamp_literal(at.agg(_latest("received_at")).first()[0]) for at in (earlier, clock.read()))
+        changed = watch(signals, version, before, now)
+
+        is_running = F.coalesce(F.col("last_open") > F.col("last_other"), F.col("last_open").isNotNull())
+        is_due, waiting = F.col("alert_time") <= now, pending.read(before=version)
+        renewed = materialize(deadlines_of(changed.where(is_running)))
+        due = materialize(waiting.join(changed, "job_id", "left_anti").unionByName(renewed).where(is_due))
+        settled = waiting.join(changed, "job_id", "left_semi").unionByName(due)
+        pending.upsert(version, renewed.where(~is_due), settled.join(renewed.where(~is_due), _ALERT_KEY, "left_anti"))
 
-        unchanged = pending.read(before=version).join(changed, "job_id", "left_anti")
-        deadlines = materialize(unchanged.unionByName(deadlines_of(changed.where("is_running"))))
-        pending.replace(version, deadlines.where(~is_due))
-
-        due = deadlines.where(is_due)
         still_open = F.col("complete_date").isNull() | (F.col("complete_date") > F.col("alert_time"))
         raised = materialize(due.join(jobs_in(due, data_dir), "job_id").where(still_open).select(due.columns))
         outdated = alerts.read(before=version, matching=changed.select("job_id"))
@@ -126,23 +153,32 @@ def stream_silent_job_alerts(
     signals = stream_table(spark, data_dir, "time_log", pace.files_per_batch).unionByName(
         stream_table(spark, data_dir, "gps_pings", pace.files_per_batch), allowMissingColumns=True
     )
-    run_stream(_job_activity(signals), apply_batch, output_dir, pace, "update")
+    run_stream(signals.drop("worker_id", "latitude", "longitude"), apply_batch, output_dir, pace)
     return alerts.read()
 
 
-def _job_activity(signals: DataFrame) -> DataFrame:
-    """Per job: when work began, when its phone was last heard, and whether its last timer is open work."""
+def _activity_of(signals: DataFrame) -> DataFrame:
+    """What each row says of when work began, when the phone was heard, and when open work or anything else started."""
     start, is_work = F.col("start_time"), F.col("time_type").eqNullSafe(domain.WORK)
     is_open_work = is_work & F.col("end_time").isNull()
-    last_open, last_other = F.max(F.when(is_open_work, start)), F.max(F.when(~is_open_work, start))
-    return signals.groupBy("job_id").agg(
-        F.min(F.when(is_work, start)).alias("clock_start"),
-        F.max(F.greatest("start_time", "end_time", "ping_time")).alias("last_heard_at"),
-        F.coalesce(last_open > last_other, last_open.isNotNull()).alias("is_running"),
-        F.max("received_at").alias("received_at"),
+    return signals.select(
+        "job_id",
+        F.when(is_work, start).alias("clock_start"),
+        F.greatest("start_time", "end_time", "ping_time").alias("last_heard_at"),
+        F.when(is_open_work, start).alias("last_open"),
+        F.when(~is_open_work, start).alias("last_other"),
     )
 
 
+def _combine_activity(activity: DataFrame) -> DataFrame:
+    latest = map(_latest, ("last_heard_at", "last_open", "last_other"))
+    return activity.groupBy("job_id").agg(F.min("clock_start").alias("clock_start"), *latest)
+
+
+def _latest(column: str) -> Column:
+    return F.max(column).alias(column)
+
+
 def _allowed_seconds(factor: float) -> Column:
     return F.least(factor * F.col("expected_hours") * (HOUR / SECOND), F.lit(_FOREVER_SECONDS))
 

@@ -19,14 +19,17 @@ GROUP BY ALL"""
 
 STREAM_SILENT_JOB_ALERTS = f"""
 WITH {_LIMITS},
+releases AS (SELECT job_id, complete_date + INTERVAL 60 DAY AS released_at FROM jobs),
+log_in_time AS (FROM time_log t ANTI JOIN releases r ON r.job_id = t.job_id AND received_at > released_at),
+pings_in_time AS (FROM gps_pings p ANTI JOIN releases r ON r.job_id = p.job_id AND received_at > released_at),
 running AS (
     SELECT job_id, min(start_time) FILTER (time_type = 'Work') AS clock_start,
         max(greatest(start_time, end_time)) AS last_logged
-    FROM (SELECT *, coalesce(time_type = 'Work' AND end_time IS NULL, false) AS is_open_work FROM time_log)
+    FROM (SELECT *, coalesce(time_type = 'Work' AND end_time IS NULL, false) AS is_open_work FROM log_in_time)
     GROUP BY job_id
     HAVING first(is_open_work ORDER BY start_time DESC, is_open_work) FILTER (start_time IS NOT NULL)),
 heard AS (
-    SELECT *, greatest(last_logged, (SELECT max(ping_time) FROM gps_pings p WHERE p.job_id = r.job_id))
+    SELECT *, greatest(last_logged, (SELECT max(ping_time) FROM pings_in_time p WHERE p.job_id = r.job_id))
         AS last_heard_at
     FROM running r)
 SELECT job_id, alert_level, clock_start,

@@ -6,6 +6,7 @@ from types import SimpleNamespace
 import pytest
 from pyspark.errors import PySparkException
 
+from fieldclock.operators import encoding
 from fieldclock.operators.frames import near_keys
 from fieldclock.sources import workspace
 from fieldclock.sources.keyed_table import KeyedTable
@@ -32,6 +33,43 @@ def test_every_version_can_be_read_across_compactions(spark, table):
     assert table.next_version() == 8
 
 
+def test_compaction_leaves_untouched_ranges_alone(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), SCHEMA, ["key"], compact_every=1, rows_per_file=10)
+    table.replace(0, local_table(spark, [(key, "old") for key in range(50)], SCHEMA))
+    table.upsert(1, local_table(spark, [], SCHEMA))
+    before = set(table.read().inputFiles())
+    changes = {15: "edited", 70: "new"}
+    table.upsert(2, local_table(spark, changes.items(), SCHEMA), local_table(spark, zip(range(40, 50)), "key int"))
+    after = set(table.read().inputFiles())
+    assert (len(before), len(before & after), len(after - before)) == (5, 3, 2)
+    assert dict(table.read().collect()) == dict.fromkeys(range(40), "old") | changes
+    lookup = table.read(matching=local_table(spark, [(3,)], "key int"))
+    assert (lookup.collect(), len(lookup.inputFiles())) == ([(3, "old")], 1)
+
+
+def test_a_large_summary_is_computed_once(spark):
+    computed = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            computed.add(len(batch))
+            yield batch
+
+    n_rows = 2 * workspace.MAX_SUMMARY_ROWS
+    assert workspace.lookup_table(spark.range(n_rows).mapInArrow(counted, "id long")).count() == computed.value == n_rows
+
+
+def test_long_lists_of_levels_are_measured_before_they_are_collected_or_broadcast(spark, monkeypatch):
+    rows, features = spark.range(100).selectExpr("lpad(id, 1000, 'x') AS level"), encoding.FeatureSet((), ("level",))
+    learned = encoding.Encoding.learn(rows, features)
+    assert not learned.with_positions(rows).inputFiles()
+    monkeypatch.setattr(workspace, "MAX_SUMMARY_BYTES", 50_000)
+    assert learned.with_positions(rows).inputFiles()
+    monkeypatch.setattr(encoding, "MAX_LEVEL_BYTES", 50_000)
+    with pytest.raises(ValueError, match="too many levels"):
+        encoding.Encoding.learn(rows, features)
+
+
 def test_a_committed_version_stands_and_an_unfinished_one_is_redone(spark, table):
     table.replace(0, local_table(spark, [(1, "first")], SCHEMA))
     table.upsert(1, local_table(spark, [(2, "second")], SCHEMA))

@@ -197,6 +197,23 @@ def test_a_ticket_closed_in_time_raises_no_silent_alert(spark, tmp_path):
     assert [row.alert_level for row in run().collect()] == ["yellow"]
 
 
+def test_a_job_closed_long_ago_leaves_the_silent_alert_state(spark, tmp_path):
+    jobs = [job(1, complete_date=at(80)), job(2), job(3), job(4, status="in progress")]
+    data_dir = write_tables(tmp_path / "in", jobs=jobs, time_log=[interval(1, 0, None), interval(4, 0, 10)])
+    run = partial(alerts.stream_silent_job_alerts, spark, data_dir, str(tmp_path / "out"), release_days=1)
+
+    def jobs_in(table: str) -> set[int]:
+        stored = KeyedTable(spark, f"{tmp_path}/out/{table}", "job_id long", ["job_id"])
+        return {row.job_id for row in stored.read().collect()}
+
+    run()
+    assert (jobs_in("watched"), jobs_in("pending")) == ({1, 4}, {1})
+    for table, row in (("gps_pings", ping(4, 2000)), ("time_log", interval(1, 0, 5, received_at=at(3000)))):
+        append_rows(data_dir, table, [row])
+        assert [(alert.job_id, alert.alert_level) for alert in run().collect()] == [(1, "yellow")]
+        assert (jobs_in("watched"), jobs_in("pending")) == ({4}, set())
+
+
 def test_mistyped_hours_put_the_deadline_out_of_reach(spark, tmp_path):
     jobs = [job(1, status="in progress"), job(2), job(3, work_time=4.3e9)]
     data_dir = write_tables(tmp_path, jobs=jobs, time_log=[interval(1, 0, None)], gps_pings=[ping(2, 1e6)])
