@@ -18,6 +18,8 @@ _OPTION_TYPES = {
     str | None: {"type": str},
     Sequence[int]: {"type": int, "nargs": "+"},
     Sequence[float]: {"type": float, "nargs": "+"},
+    Sequence[str]: {"type": str, "nargs": "+"},
+    Sequence[str] | None: {"type": str, "nargs": "*"},
 }
 
 

@@ -1,4 +1,4 @@
-"""The two modelled job types: their features, their tuned model settings and their training data."""
+"""The two modelled job types: their features, their model settings and their training data."""
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
@@ -11,6 +11,7 @@ from fieldclock.models.data import TrainingData, with_split
 from fieldclock.models.settings import SQRT_FEATURES, BoostingSettings, ForestSettings, LinearSettings, Settings
 from fieldclock.operators.cleaning import (
     RECORDED_TIME_COLUMNS,
+    has_recorded_hours,
     keep_fully_known,
     recorded_time_rows,
     trim_recorded_hours,
@@ -45,7 +46,7 @@ class Cohort:
         return jobs.where(F.col("equipment_name") == self.job_type)
 
 
-# The tree settings are those that tuning chose for each job type.
+# The tree settings are defaults. A search, see plans.tuning, may find better ones for your data.
 SLICKLINE = Cohort(
     name="slickline",
     job_type=domain.SLICKLINE,
@@ -75,7 +76,7 @@ def read_cleaned(
     spark: SparkSession, data_dir: str, cohorts: Sequence[Cohort] = COHORTS, carry: Sequence[str] = ()
 ) -> DataFrame:
     """The cleaned jobs of ``cohorts``, with the further job columns in ``carry``."""
-    jobs, time_log = read_table(spark, data_dir, "jobs"), read_table(spark, data_dir, "time_log")
+    jobs, time_log = read_table(spark, data_dir, "jobs", has_recorded_hours()), read_table(spark, data_dir, "time_log")
     return recorded_time_rows(jobs, time_log, [cohort.job_type for cohort in cohorts], carry)
 
 
@@ -85,12 +86,23 @@ def load_cohorts(
     cohorts: Sequence[Cohort] = COHORTS,
     width: float = domain.TRIM_WIDTH,
     all_columns: bool = False,
+) -> dict[Cohort, TrainingData]:
+    """:func:`prepare_cohorts` for the tables of a data folder."""
+    jobs, time_log = read_table(spark, data_dir, "jobs", has_recorded_hours()), read_table(spark, data_dir, "time_log")
+    return prepare_cohorts(jobs, time_log, cohorts, width, all_columns)
+
+
+def prepare_cohorts(
+    jobs: DataFrame,
+    time_log: DataFrame | None,
+    cohorts: Sequence[Cohort] = COHORTS,
+    width: float = domain.TRIM_WIDTH,
+    all_columns: bool = False,
 ) -> dict[Cohort, TrainingData]:
     """Clean and split all cohorts together, and learn each one's levels from its trimmed jobs.
 
     Without ``all_columns``, only the columns needed to fit and judge the models are shuffled and stored.
     """
-    jobs, time_log = read_table(spark, data_dir, "jobs"), read_table(spark, data_dir, "time_log")
     trimmed = trim_recorded_hours(jobs, [cohort.job_type for cohort in cohorts], width)
     categorical = {"equipment_name"}.union(*(cohort.features.categorical for cohort in cohorts))
     needed = categorical.union(_JUDGED_COLUMNS, *(cohort.features.numeric for cohort in cohorts))
@@ -103,7 +115,7 @@ def load_cohorts(
         combinations = materialize_summary(trimmed.select(sorted(categorical)).distinct())
         return [Encoding.learn(cohort.select(combinations), cohort.features) for cohort in cohorts]
 
-    rows, encodings = run_concurrently(spark, store_rows, learn_encodings)
+    rows, encodings = run_concurrently(jobs.sparkSession, store_rows, learn_encodings)
     return {c: TrainingData(c.select(rows), encoding) for c, encoding in zip(cohorts, encodings, strict=True)}
 
 

@@ -73,13 +73,38 @@ def trim_recorded_hours(
     return with_derived_fields(trimmed)
 
 
-def keep_fully_known(trimmed: DataFrame, time_log: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
-    """Add logged minutes to trimmed jobs and drop those that lack any field. ``carry`` may stay null."""
-    from_jobs = [name for name in RECORDED_TIME_COLUMNS if name != "total_time"]
-    known = trimmed.dropna(subset=from_jobs)
+def keep_fully_known(trimmed: DataFrame, time_log: DataFrame | None, carry: Sequence[str] = ()) -> DataFrame:
+    """Add logged minutes to trimmed jobs and drop those that lack any field. ``carry`` may stay null.
+
+    Without a ``time_log`` the minutes are null, and no job goes for that.
+    """
+    known = trimmed.dropna(subset=[name for name in RECORDED_TIME_COLUMNS if name != "total_time"])
+    if time_log is None:
+        return known.withColumn("total_time", F.lit(None).cast("long")).select(*RECORDED_TIME_COLUMNS, *carry)
     return known.join(work_minutes(time_log), "job_id").select(*RECORDED_TIME_COLUMNS, *carry)
 
 
+def chosen_cohort_rows(
+    jobs: DataFrame,
+    time_log: DataFrame,
+    job_types: Sequence[str],
+    keep: Sequence[str],
+    required: Sequence[str] | None = None,
+) -> DataFrame:
+    """The columns ``keep`` of the jobs of ``job_types``, trimmed together per equipment.
+
+    Rows that lack a ``required`` column, by default any kept one, go last. Either list may name job columns, the
+    derived fields, ``total_time``, ``work_time_mean`` and ``work_time_std``.
+    """
+    required = keep if required is None else required
+    known = [*with_derived_fields(jobs).columns, "total_time", "work_time_mean", "work_time_std"]
+    if unknown := sorted({*keep, *required}.difference(known)):
+        raise ValueError(f"Unknown columns: {', '.join(unknown)}. Choose from {', '.join(known)}.")
+    chosen = jobs.where(has_recorded_hours() & F.col("equipment_name").isin(*job_types))
+    trimmed = with_derived_fields(trim_outliers(chosen, ["business_equipment_id"], "work_time"))
+    return trimmed.join(work_minutes(time_log), "job_id", "left").dropna(subset=list(required)).select(*keep)
+
+
 def recorded_time_rows(
     jobs: DataFrame,
     time_log: DataFrame,

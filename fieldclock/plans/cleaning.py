@@ -1,5 +1,7 @@
 """Clean the jobs, and show what cleaning removes."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,7 +11,7 @@ from fieldclock.operators import cleaning, trimming
 from fieldclock.operators.cleaning import RECORDED_TIME_COLUMNS, has_recorded_hours
 from fieldclock.operators.durations import work_intervals
 from fieldclock.operators.frames import one_row_each
-from fieldclock.sources.tables import read_table
+from fieldclock.sources.tables import read_table, write_table
 from fieldclock.sources.workspace import lookup_table, new_folder
 
 
@@ -26,6 +28,38 @@ def clean_recorded_time(spark: SparkSession, data_dir: str, output_dir: str | No
     )
 
 
+def clean_chosen_cohort(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    job_types: Sequence[str] = MAIN_JOB_TYPES,
+    keep: Sequence[str] = RECORDED_TIME_COLUMNS,
+    required: Sequence[str] | None = None,
+) -> DataFrame:
+    """Clean any job types as one cohort, with the columns of your choice, into the table ``cohort``.
+
+    Hours are trimmed per equipment across the types. Every kept column must be filled unless ``required`` lists
+    those that must.
+    """
+    jobs, time_log = read_table(spark, data_dir, "jobs", has_recorded_hours()), read_table(spark, data_dir, "time_log")
+    rows = cleaning.chosen_cohort_rows(jobs, time_log, job_types, keep, required)
+    return write_table(rows, output_dir or new_folder(spark, "cleaned"), "cohort")
+
+
+def clean_contracted_work(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Clean slickline, water and swabbing jobs as one cohort in which region, contractor and month are known."""
+    copied = ["job_id", *EQUIPMENT_GROUP, "contractor_id", "amount", "work_time", "business_region_id"]
+    return clean_chosen_cohort(
+        spark,
+        data_dir,
+        output_dir,
+        job_types=[*MAIN_JOB_TYPES, "Swabbing"],
+        keep=[*copied, "total_time", "job_month", "work_time_std", "work_time_mean", "region"],
+        required=["business_region_id", "contractor_id", "job_month"],
+    )
+
+
 def clean_logged_time(
     spark: SparkSession, data_dir: str, *, both_ways: bool = False, keep_days: bool = False
 ) -> DataFrame:
@@ -66,7 +100,7 @@ def cleaning_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def trimmed_equipment_stats(spark: SparkSession, data_dir: str, *, width: float = TRIM_WIDTH) -> DataFrame:
     """Give the mean and spread of hours per job type and equipment, before and after one outlier trim."""
-    jobs = read_table(spark, data_dir, "jobs").where(has_recorded_hours())
+    jobs = read_table(spark, data_dir, "jobs", has_recorded_hours())
     return (
         trimming.trimmed_stats(jobs, EQUIPMENT_GROUP, "work_time", width)
         .withColumnsRenamed({"n": "n_jobs", "mean": "mean_hours", "std": "std_hours"})
@@ -79,7 +113,7 @@ def outlier_jobs(spark: SparkSession, data_dir: str, *, width: float = 2) -> Dat
 
     ``beyond_three`` marks those that cleaning removes.
     """
-    jobs = read_table(spark, data_dir, "jobs").where(has_recorded_hours())
+    jobs = read_table(spark, data_dir, "jobs", has_recorded_hours())
     groups = trimming.group_stats(jobs, EQUIPMENT_GROUP, "work_time").where(F.col("std") > 0)
     hours, mean, std = F.col("work_time"), F.col("mean"), F.col("std")
     return (
@@ -99,7 +133,7 @@ def outlier_jobs(spark: SparkSession, data_dir: str, *, width: float = 2) -> Dat
 
 def repeated_outlier_trim(spark: SparkSession, data_dir: str, *, width: float = TRIM_WIDTH) -> DataFrame:
     """Trim each group until nothing more goes, since one wild entry widens the bounds for milder ones."""
-    jobs = read_table(spark, data_dir, "jobs").where(has_recorded_hours())
+    jobs = read_table(spark, data_dir, "jobs", has_recorded_hours())
     return trimming.trim_until_stable(jobs, EQUIPMENT_GROUP, "work_time", width).select(
         *EQUIPMENT_GROUP,
         "n_before",

@@ -86,6 +86,27 @@ logged_jobs AS (
 
 CLEAN_RECORDED_TIME = f"WITH {CLEANED_JOBS} SELECT * FROM cleaned_jobs"
 
+_POOLED_JOBS = f"""{RECORDED_JOBS}, {WORK_MINUTES},
+pooled_jobs AS (
+    SELECT *, stddev_samp(work_time) OVER same AS work_time_std, avg(work_time) OVER same AS work_time_mean
+    FROM (
+        FROM recorded_jobs SEMI JOIN chosen_types USING (equipment_name) WHERE business_equipment_id IS NOT NULL
+        WINDOW equipment AS (PARTITION BY business_equipment_id)
+        QUALIFY abs(work_time - avg(work_time) OVER equipment) <= 3 * stddev_samp(work_time) OVER equipment + 1e-10)
+    LEFT JOIN work_minutes USING (job_id)
+    WINDOW same AS (PARTITION BY business_equipment_id))"""
+
+CLEAN_CHOSEN_COHORT = f"""
+WITH chosen_types(equipment_name) AS (VALUES ('Slickline'), ('Production Water-Bbl')), {_POOLED_JOBS}
+FROM (SELECT {_KEPT_COLUMNS}, work_time_std, work_time_mean, region FROM pooled_jobs)
+WHERE COLUMNS(*) IS NOT NULL"""
+
+CLEAN_CONTRACTED_WORK = f"""
+WITH chosen_types(equipment_name) AS (VALUES ('Slickline'), ('Production Water-Bbl'), ('Swabbing')), {_POOLED_JOBS}
+SELECT job_id, equipment_name, business_equipment_id, contractor_id, amount, work_time, business_region_id,
+    total_time, job_month, work_time_std, work_time_mean, region
+FROM pooled_jobs WHERE business_region_id IS NOT NULL AND contractor_id IS NOT NULL AND job_month IS NOT NULL"""
+
 CLEAN_LOGGED_TIME = f"WITH {LOGGED_JOBS} SELECT * FROM logged_jobs"
 
 CLEANING_FUNNEL = f"""

@@ -47,7 +47,7 @@ def work_time_histogram(spark: SparkSession, data_dir: str, *, n_bins: int = N_H
 
 def equipment_histograms(spark: SparkSession, data_dir: str, *, n_bins: int = N_HISTOGRAM_BINS) -> DataFrame:
     """Show the distribution of hours per equipment type before trimming, tails and all."""
-    jobs = read_table(spark, data_dir, "jobs").where(has_recorded_hours())
+    jobs = read_table(spark, data_dir, "jobs", has_recorded_hours())
     return histogram(jobs, ["business_equipment_id"], "work_time", n_bins).withColumnRenamed("n_rows", "n_jobs")
 
 
@@ -81,7 +81,7 @@ def raw_job_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
     Each pair uses all jobs with recorded hours that have both values, so a gap in one column costs the
     other pairs nothing.
     """
-    jobs = read_table(spark, data_dir, "jobs").where(has_recorded_hours())
+    jobs = read_table(spark, data_dir, "jobs", has_recorded_hours())
     timed = jobs.join(work_minutes(read_table(spark, data_dir, "time_log")), "job_id", "left")
     pairs = correlate_pairwise(timed, ["equipment_name"], ["amount", "full_minutes", "volume", "work_time"])
     return pairs.withColumnRenamed("n_rows", "n_jobs")
@@ -93,7 +93,7 @@ def site_location_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     region, n_jobs = F.col("business_region_id"), F.col("n_jobs")
     most_frequent_first = F.when(region.isNotNull(), F.struct(-n_jobs, region))
     return (
-        with_derived_fields(read_table(spark, data_dir, "jobs").where(has_recorded_hours()))
+        with_derived_fields(read_table(spark, data_dir, "jobs", has_recorded_hours()))
         .dropna(subset=location)
         .groupBy(*location, region)
         .agg(F.count("*").alias("n_jobs"), F.sum("work_time").alias("hours"))

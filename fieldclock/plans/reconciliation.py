@@ -18,7 +18,7 @@ def duration_deltas(spark: SparkSession, data_dir: str, *, tolerance: float = TO
 
     ``is_reconciled`` only asks that the log doesn't fall short; ``is_close`` looks both ways.
     """
-    jobs = read_table(spark, data_dir, "jobs").where(has_recorded_hours())
+    jobs = read_table(spark, data_dir, "jobs", has_recorded_hours())
     timed = jobs.join(work_minutes(read_table(spark, data_dir, "time_log")), "job_id", "left")
     return with_delta(timed.select("job_id", "work_time", "total_time")).withColumns(
         {"is_reconciled": F.col("delta") < tolerance, "is_close": F.abs("delta") < tolerance}
@@ -93,7 +93,7 @@ def mismatch_causes(spark: SparkSession, data_dir: str, *, tolerance: float = TO
         F.bool_or(is_bounded & (F.col("n_copies") > 1)).alias("has_repeat"),
         (minutes != clock_minutes(minutes)).alias("wraps_day"),
     )
-    jobs = read_table(spark, data_dir, "jobs").where(has_recorded_hours())
+    jobs = read_table(spark, data_dir, "jobs", has_recorded_hours())
     return (
         with_delta(jobs.join(defects, "job_id"))
         .where(F.abs("delta") > tolerance)
@@ -136,7 +136,7 @@ def compare_duration_sources(
 
 def _jobs_against_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Jobs with recorded hours beside their log. ``closed_delta`` is null unless all timers were stopped."""
-    jobs = read_table(spark, data_dir, "jobs").where(has_recorded_hours())
+    jobs = read_table(spark, data_dir, "jobs", has_recorded_hours())
     timed = with_delta(jobs.join(log_summary(read_table(spark, data_dir, "time_log")), "job_id", "left"))
     return timed.withColumn("closed_delta", F.when(~F.col("has_open_timer"), F.col("delta")))
 

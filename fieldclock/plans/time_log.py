@@ -8,6 +8,7 @@ from fieldclock.functions.times import DAY, MINUTE, interval_micros, month_start
 from fieldclock.operators.durations import work_intervals, work_minutes
 from fieldclock.operators.frames import join_null_safe, one_row_each
 from fieldclock.operators.intervals import unite_intervals
+from fieldclock.operators.timers import estimate_ends, fill_in_ends
 from fieldclock.session import run_concurrently
 from fieldclock.sources import schemas
 from fieldclock.sources.tables import read_table, write_table
@@ -100,6 +101,20 @@ def audit_time_log(spark: SparkSession, data_dir: str, output_dir: str | None =
     return report.withColumn("row_share", F.try_divide("n_rows", F.lit(n_all)))
 
 
+def close_open_timers(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, max_hours: float = 24
+) -> DataFrame:
+    """Find an end for each work timer that was never stopped, and store the log with them as ``repaired_time_log``.
+
+    A closed copy of the timer settles it. Failing that, it ended when the worker next started anything on the job,
+    or else when the ticket was closed, provided that was within ``max_hours``.
+    """
+    output_dir, time_log = output_dir or new_folder(spark, "timers"), read_table(spark, data_dir, "time_log")
+    timers = write_table(estimate_ends(time_log, read_table(spark, data_dir, "jobs"), max_hours), output_dir, "timers")
+    write_table(fill_in_ends(time_log, timers), output_dir, "repaired_time_log")
+    return timers
+
+
 def approx_distinct_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate the jobs, workers and sites in the time log per month, and overall by merging the months."""
     log = read_table(spark, data_dir, "time_log").withColumn("month", month_start(F.col("start_time")))

@@ -60,3 +60,24 @@ FROM (
         (6, 'negative'), (7, 'day_or_longer'), (8, 'resent')) checks(check_no, check_name)
 LEFT JOIN failures USING (check_no)
 GROUP BY check_name"""
+
+CLOSE_OPEN_TIMERS = """
+WITH timers AS (
+    SELECT DISTINCT job_id, worker_id, start_time, start_time + INTERVAL 24 HOUR AS latest FROM time_log
+    WHERE time_type = 'Work' AND job_id IS NOT NULL AND start_time IS NOT NULL AND end_time IS NULL),
+ends AS (
+    SELECT t.job_id, t.worker_id, t.start_time,
+        max(l.end_time) FILTER (l.time_type = 'Work' AND l.start_time = t.start_time AND l.end_time >= t.start_time)
+            AS closed_copy,
+        min(l.start_time) FILTER (l.start_time > t.start_time AND l.start_time <= latest) AS next_activity,
+        min(complete_date) FILTER (complete_date > t.start_time AND complete_date <= latest) AS ticket_closed
+    FROM timers t
+    JOIN time_log l ON l.job_id = t.job_id AND l.worker_id IS NOT DISTINCT FROM t.worker_id
+    LEFT JOIN jobs j ON j.job_id = t.job_id
+    GROUP BY ALL)
+SELECT job_id, worker_id, start_time, coalesce(closed_copy, next_activity, ticket_closed) AS end_time,
+    CASE end_time WHEN closed_copy THEN 'closed_copy' WHEN next_activity THEN 'next_activity'
+        WHEN ticket_closed THEN 'ticket_closed' ELSE 'none' END AS end_source,
+    CASE WHEN end_source IN ('closed_copy', 'none') THEN 0
+        ELSE (epoch_us(end_time) - epoch_us(start_time)) / 6e7 END AS recovered_minutes
+FROM ends"""

@@ -51,9 +51,14 @@ def read_csv_export(spark: SparkSession, path: str, schema: StructType) -> DataF
     return text.select([typed(field).alias(field.name) for field in schema])
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read a platform table for analysis, with null as the only kind of missing value."""
-    return missing_as_null(read_raw_table(spark, data_dir, name))
+def read_table(spark: SparkSession, data_dir: str, name: str, where: Column | None = None) -> DataFrame:
+    """Read a platform table for analysis, with null as the only kind of missing value.
+
+    A later filter on a double column can't reach the Parquet reader, but the condition ``where`` does. It must not
+    be one that a missing value meets.
+    """
+    rows = read_raw_table(spark, data_dir, name)
+    return missing_as_null(rows) if where is None else missing_as_null(rows.where(where)).where(where)
 
 
 def stream_table(

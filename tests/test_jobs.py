@@ -86,6 +86,7 @@ def test_the_stored_vocabulary_encodes_later_jobs(spark, awkward, tmp_path):
 def test_cleaning_reads_only_what_it_needs(spark, supplied):
     plan = plan_of(JOBS["equipment_baseline_error"](spark, supplied))
     assert "EqualTo(status,complete)" in plan and "EqualTo(time_type,Work)" in plan
+    assert "Not(EqualTo(work_time,0.0))" in plan
     assert not re.search("notes|latitude|Window|Python", plan)
 
 
@@ -103,6 +104,17 @@ def test_the_command_line_passes_options_and_stores_the_result(spark, awkward, t
     assert {row.region_rank for row in read_output(spark, str(tmp_path), "result").collect()} == {1, 2, None}
 
 
+def test_any_job_type_is_cleaned_with_the_chosen_columns(spark, tmp_path):
+    jobs = [job(1, equipment_name="Swabbing"), job(2, equipment_name="Swabbing", work_time=2.0, amount=None), job(3)]
+    data_dir, output = write_tables(tmp_path / "in", jobs=jobs), str(tmp_path / "out")
+    command = ["clean_chosen_cohort", data_dir, "--output-dir", output, "--job-types", "Swabbing", "Swabbing"]
+    for required, expected in (([], [(1, 20, 1.5)]), (["--required", "region"], [(1, 20, 1.5), (2, None, 1.5)])):
+        cli.main([*command, "--keep", "job_id", "amount", "work_time_mean", *required], spark)
+        assert sorted(read_output(spark, output, "cohort").collect()) == expected
+    with pytest.raises(ValueError, match="Unknown columns: hours"):
+        cli.main([*command, "--keep", "hours"], spark)
+
+
 def test_the_command_line_runs_streams(spark, awkward, tmp_path):
     cli.main(["stream_work_minutes", awkward, "--files-per-batch", "1", "--output-dir", str(tmp_path)], spark)
     assert {path.name for path in tmp_path.iterdir() if path.is_dir()} == {"checkpoint", "durations", "result"}

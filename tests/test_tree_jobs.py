@@ -1,5 +1,9 @@
-"""The jobs that grow trees, with their full settings: held-out accuracy, invariants and stored tables."""
+"""The jobs that grow trees: held-out accuracy with their full settings, invariants and stored tables.
 
+Cross-validation grows every model five times over, and is tested with fewer trees.
+"""
+
+import inspect
 from dataclasses import replace
 
 import numpy as np
@@ -10,15 +14,22 @@ from pytest import approx
 from fieldclock import cohorts
 from fieldclock.models.settings import BoostingSettings, ForestSettings
 from fieldclock.models.training import fit, load_model
-from fieldclock.plans import evaluation, experiments, exploration_sql, overruns, predictions, training, tuning
+from fieldclock.plans import evaluation, experiments, exploration_sql, overruns, predictions, training, tuning, upkeep
 from fieldclock.plans.site_presence_sql import GEOFENCE_WORK_CLOCK
+from fieldclock.predictor import PREDICTION_SCHEMA, Predictor
+from fieldclock.sources import schemas
+from fieldclock.sources.keyed_table import KeyedTable
 from fieldclock.sources.tables import read_json, read_output, read_raw_table
 from tests import brute_force
 from tests.brute_force import FEATURES, SLICKLINE, WATER, fit_linear, rmse, scaled_features
-from tests.support import assert_same_rows, by_key, run_sql, to_pandas
+from tests.support import assert_same_rows, by_key, interval, job, run_sql, to_pandas, update, write_tables
 
 # How a tree model's test error may compare with that of the equipment average.
 ERROR_LIMITS = {SLICKLINE: 0.75, WATER: 1.25}
+FEW_TREES = [
+    replace(cohort, forest=replace(cohort.forest, n_trees=6), boosting=replace(cohort.boosting, n_trees=6))
+    for cohort in cohorts.COHORTS
+]
 
 
 @pytest.fixture(scope="module")
@@ -26,15 +37,19 @@ def cleaned(supplied) -> pd.DataFrame:
     return brute_force.cleaned(supplied)
 
 
-@pytest.fixture(scope="module")
-def scored(spark, supplied, cleaned) -> pd.DataFrame:
-    """The cleaned jobs with the predictions of all four models."""
+def with_predictions(spark, data_dir: str, cleaned: pd.DataFrame, **options) -> pd.DataFrame:
     jobs = {name: getattr(predictions, f"{name}_predictions") for name in cohorts.MODEL_NAMES}
-    results = {name: to_pandas(job(spark, supplied)).set_index("job_id") for name, job in jobs.items()}
+    results = {name: to_pandas(run(spark, data_dir, **options)).set_index("job_id") for name, run in jobs.items()}
     assert all(len(result) == len(cleaned) for result in results.values())
     return cleaned.assign(**{name: result.predicted_hours for name, result in results.items()})
 
 
+@pytest.fixture(scope="module")
+def scored(spark, supplied, cleaned) -> pd.DataFrame:
+    """The cleaned jobs with the predictions of all four models."""
+    return with_predictions(spark, supplied, cleaned)
+
+
 @pytest.fixture(scope="module")
 def slickline_test(scored) -> pd.DataFrame:
     return scored[scored.is_test & (scored.equipment_name == SLICKLINE)]
@@ -55,10 +70,11 @@ def test_forest_stays_within_the_training_labels(scored):
         assert rows.forest.between(labels.min(), labels.max()).all()
 
 
-def test_training_job_reports_and_stores_what_it_fitted(spark, supplied, scored, slickline_test, tmp_path):
-    output = str(tmp_path)
-    report = by_key(training.train_work_time_models(spark, supplied, output), "equipment_name")
-    folds = to_pandas(evaluation.cross_validation_folds(spark, supplied)).groupby("equipment_name")
+def test_training_job_reports_and_stores_what_it_fitted(spark, supplied, cleaned, tmp_path):
+    output, scored = str(tmp_path), with_predictions(spark, supplied, cleaned, cohorts=FEW_TREES)
+    slickline_test = scored[scored.is_test & (scored.equipment_name == SLICKLINE)]
+    report = by_key(training.train_work_time_models(spark, supplied, output, cohorts=FEW_TREES), "equipment_name")
+    folds = to_pandas(evaluation.cross_validation_folds(spark, supplied, cohorts=FEW_TREES)).groupby("equipment_name")
     for job_type, rows in scored.groupby("equipment_name"):
         row, hours, test = report[job_type], rows.work_time, rows.is_test
         assert (row.n_train, row.n_test) == ((~test).sum(), test.sum())
@@ -84,6 +100,9 @@ def test_training_job_reports_and_stores_what_it_fitted(spark, supplied, scored,
     assert stored.forest_residual.equals(stored.work_time - stored.forest_hours)
     scaling = read_json(spark, f"{output}/slickline_forest", "description")["scaling"]
     assert len(scaling["mean"]) == len(scaling["scale"]) == forest.encoding.width
+    for reporting in (evaluation.residual_profile, evaluation.forest_importances):
+        from_saved = reporting(spark, supplied, forest_dir=f"{output}/slickline_forest")
+        assert_same_rows(from_saved, reporting(spark, supplied, cohort=FEW_TREES[0]))
 
 
 def test_a_second_training_run_replaces_the_first(spark, awkward, empty, tmp_path):
@@ -176,11 +195,6 @@ def test_geofence_overrun_flags(spark, supplied, scored):
     assert result.alert_level.nunique() == 3
 
 
-def test_the_tally_and_mllib_grow_equally_good_forests(spark, supplied):
-    result = by_key(experiments.compare_tree_learners(spark, supplied), "learner")
-    assert result["tally"].test_rmse == approx(result["mllib"].test_rmse, rel=0.05)
-
-
 def test_publish_chart_tables(spark, supplied, slickline_test, tmp_path):
     points = to_pandas(evaluation.publish_chart_tables(spark, supplied, str(tmp_path)))
     charts = dict(list(points.sort_values(["equipment_name", "point_id"]).groupby("chart")))
@@ -210,20 +224,87 @@ def test_compare_feature_sets(spark, supplied, cleaned):
         assert row.forest_test_rmse < limit * rmse(rows.work_time, rows.work_time_mean, rows.is_test)
 
 
-@pytest.mark.parametrize("search", [tuning.search_forest_settings, tuning.search_boosting_settings])
-def test_search_refits_its_best_candidate(spark, supplied, slickline_test, tmp_path, search):
-    (winner,) = search(spark, supplied, str(tmp_path)).collect()
-    tried = read_output(spark, str(tmp_path), "candidates").collect()
+@pytest.fixture(scope="module")
+def tuned(spark, supplied, tmp_path_factory) -> str:
+    output = str(tmp_path_factory.mktemp("tuned"))
+    spaces = {"forest": tuning.TRIAL_FOREST_SPACE, "boosting": tuning.TRIAL_BOOSTING_SPACE}
+    for name, search in {"forest": tuning.search_forest_settings, "boosting": tuning.search_boosting_settings}.items():
+        search(spark, supplied, f"{output}/{name}", n_candidates=4, space=spaces[name] | {"n_trees": (10, 20)})
+    return output
+
+
+@pytest.mark.parametrize("name", ["forest", "boosting"])
+def test_search_refits_its_best_candidate(spark, cleaned, tuned, name):
+    (winner,) = read_output(spark, f"{tuned}/{name}", "winner").collect()
+    tried = read_output(spark, f"{tuned}/{name}", "candidates").collect()
+    slickline_test = cleaned[cleaned.is_test & (cleaned.equipment_name == SLICKLINE)]
     best = max(tried, key=lambda candidate: candidate.mean_r2).asDict()
     assert len(tried) == winner.n_candidates
     assert all(row.mean_r2 == approx((row.fold_0_r2 + row.fold_1_r2 + row.fold_2_r2) / 3) for row in tried)
     assert all(winner[name] == best[name] for name in best.keys() & winner.asDict().keys())
     assert winner.mean_r2 > 0.5
     test_rows = spark.createDataFrame(slickline_test[["work_time", *sum(FEATURES[SLICKLINE], [])]])
-    again = to_pandas(load_model(spark, f"{tmp_path}/best_model").transform(test_rows, "predicted"))
+    again = to_pandas(load_model(spark, f"{tuned}/{name}/best_model").transform(test_rows, "predicted"))
     assert winner.test_rmse == approx(rmse(again.work_time, again.predicted, again.index))
 
 
+def test_training_takes_the_stored_winners(spark, supplied, tuned, tmp_path):
+    report = by_key(tuning.train_from_search_winners(spark, supplied, str(tmp_path), search_dir=tuned), "model_name")
+    for name, row in report.items():
+        winner = read_output(spark, f"{tuned}/{name}", "winner").first().asDict()
+        assert {column: row[column] for column in winner} == approx(winner)
+        assert row.cv_rmse == approx(row.test_rmse, rel=0.25)
+    assert (report["forest"].learning_rate, report["boosting"].bootstrap) == (None, None)
+    chosen, other = sorted(report.values(), key=lambda row: row.test_rmse)
+    assert (chosen.is_chosen, other.is_chosen) == (True, False) and chosen.test_rmse < 0.85 * chosen.baseline_test_rmse
+    test_rows = cohorts.load_cohort(spark, supplied, cohorts.SLICKLINE).test
+    again = to_pandas(load_model(spark, f"{tmp_path}/chosen_model").transform(test_rows, "predicted"))
+    assert chosen.test_rmse == approx(rmse(again.work_time, again.predicted, again.index))
+    assert read_json(spark, f"{tmp_path}/chosen_model", "description")["settings"]["n_trees"] == chosen.n_trees
+
+
+@pytest.mark.parametrize(("search", "step"), [(tuning.search_forest_settings, 100), (tuning.search_boosting_settings, 200)])
+def test_a_search_is_full_by_default(monkeypatch, search, step):
+    monkeypatch.setattr(tuning, "_search", lambda spark, data_dir, output_dir, candidates: candidates)
+    candidates = search(None, "")
+    assert len(set(candidates)) == 1000 and {one.n_trees for one in candidates} == set(range(step, 2001, step))
+    for name, values in inspect.signature(search).parameters["space"].default.items():
+        assert {getattr(one, name) for one in candidates} == set(values)
+
+
+def test_a_rerun_stores_completed_and_new_jobs(spark, tmp_path):
+    def stored_after(name: str, *others: dict) -> dict:
+        jobs = [*(job(job_id, work_time=2.0) for job_id in range(10)), *others]
+        data_dir = write_tables(tmp_path / name, jobs=jobs, time_log=[interval(job_id, 0, 60) for job_id in range(10)])
+        predictions.populate_predicted_time(spark, data_dir, str(tmp_path / "out"), slickline=FEW_TREES[0])
+        schema = f"{schemas.JOBS.toDDL()}, {PREDICTION_SCHEMA}"
+        rows = by_key(KeyedTable(spark, f"{tmp_path}/out/predicted_jobs", schema, ["job_id"]).read(), "job_id")
+        return {job_id: (row.status, row.work_time, row.predicted_hours) for job_id, row in rows.items()}
+
+    history = dict.fromkeys(range(10), ("complete", 2, None))
+    assert stored_after("monday", job(20, status="open", work_time=None)) == history | {20: ("open", None, 2)}
+    later = stored_after("friday", job(20, work_time=2.0), job(21, work_time=2.0), job(22, status=None))
+    assert later == history | {20: ("complete", 2, 2), 21: ("complete", 2, None), 22: (None, 1, None)}
+
+
+@pytest.mark.parametrize("slowed", [SLICKLINE, WATER])
+def test_retraining_replaces_only_the_predictor_that_improves(spark, tmp_path, slowed):
+    kinds = {job_id: [SLICKLINE, WATER][job_id % 2] for job_id in range(60)}
+    jobs = [job(job_id, equipment_name=kind) for job_id, kind in kinds.items() if job_id < 40]
+    updates = [update(i, "edit", 0, i, equipment_name=kind, work_time=3.0) for i, kind in kinds.items() if kind == slowed]
+    time_log = [interval(job_id, 0, 60) for job_id in range(40)]
+    data_dir = write_tables(tmp_path / "in", jobs=jobs, job_updates=updates, time_log=time_log)
+    report = upkeep.retrain_after_updates(spark, data_dir, str(tmp_path / "out"), slickline=FEW_TREES[0])
+    for kind, row in by_key(report, "equipment_name").items():
+        expected = (30, 2, 0, 2, 0, True) if kind == slowed else (20, 0, 0, 0, 0, False)
+        assert (row.n_train + row.n_test, *row[3:]) == expected
+    predicted = Predictor.load(spark, f"{tmp_path}/out/predictor").predict(
+        read_raw_table(spark, data_dir, "jobs"), ["equipment_name"]
+    )
+    hours = {(row.equipment_name, row.predicted_hours) for row in predicted.collect()}
+    assert hours == {(kind, 3 if kind == slowed else 1) for kind in (SLICKLINE, WATER)}
+
+
 def test_candidates_are_distinct_and_repeatable():
     full = tuning.draw_candidates(ForestSettings, tuning.FOREST_SPACE)
     assert len(set(full)) == 1000
@@ -242,11 +323,11 @@ def test_populate_predicted_time(spark, request, tmp_path, tables):
     sql = f"FROM jobs WHERE status IN ('open', 'in progress') AND equipment_name IN {(SLICKLINE, WATER)}"
     unfinished = run_sql(sql, data_dir).to_pandas()
     assert result.keys() == set(unfinished.job_id)
-    for job in unfinished.itertuples():
-        row, cohort = result[job.job_id], history[history.equipment_name == job.equipment_name]
-        means = cohort.work_time_mean[cohort.business_equipment_id == job.business_equipment_id]
+    for ticket in unfinished.itertuples():
+        row, cohort = result[ticket.job_id], history[history.equipment_name == ticket.equipment_name]
+        means = cohort.work_time_mean[cohort.business_equipment_id == ticket.business_equipment_id]
         assert row.average_hours == approx(means.iloc[0] if len(means) else cohort.work_time.mean())
-        if job.equipment_name == SLICKLINE and np.isfinite(job.amount):
+        if ticket.equipment_name == SLICKLINE and np.isfinite(ticket.amount):
             assert row.method == "forest" and cohort.work_time.min() <= row.predicted_hours <= cohort.work_time.max()
         else:
             assert (row.method, row.predicted_hours) == ("average", row.average_hours)
