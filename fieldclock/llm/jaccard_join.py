@@ -7,8 +7,9 @@ inverted list of each of its shingles. The boundary between them minimises the e
 verified on the sets themselves.
 
 Three steps keep this near linear. Equal sets are joined once. A set with too many shingles of its own to link with
-any other is left out. And the members of a crowded list are first compared with one leader, so that the join needn't
-pair sets that are already known to be connected. None of them can lose a component. Shingles are 64-bit hashes.
+any other is left out, as is an entry of a list that holds no set small enough for it. And the members of a crowded
+list are first compared with one leader, so that the join needn't pair sets that are already known to be connected.
+None of them can lose a component. Shingles are 64-bit hashes.
 """
 
 from collections.abc import Iterator
@@ -85,12 +86,14 @@ def _classes(docs: DataFrame, settings: JoinSettings) -> DataFrame:
     row = F.struct(*ROW_KEY, "doc_id")
     with Scratch(docs.sparkSession) as scratch:
         # Half as many shingles again as a set may keep to itself nearly always prove that it links with nothing.
-        profiles = _shingled(texts, settings, share=1.5 * (100 - settings.min_percent) / 100)
-        profiles = scratch.store(profiles.withColumn("node", F.monotonically_increasing_id()))
-        sets = profiles.where("size > 0").groupBy("digest").agg(F.min("node").alias("node"), F.min(row).alias("first"))
-        sets = scratch.store(sets)
+        sampled = _shingled(texts, settings, share=1.5 * (100 - settings.min_percent) / 100)
+        sampled = scratch.store(sampled.withColumn("node", F.monotonically_increasing_id()))
+        profiles = scratch.store(sampled.drop("shingles"))
+        copies = F.min("node").alias("node"), F.min(row).alias("first"), F.count("*").alias("copies")
+        sets = scratch.store(profiles.where("size > 0").groupBy("digest", "size").agg(*copies))
+        linkable = scratch.store(_linkable(sets, sampled, settings))
+        scratch.discard(sampled)
 
-        linkable = scratch.store(_linkable(profiles, settings).join(sets, "node", "semi"))
         whole = _shingled(texts.join(linkable, ROW_KEY).dropDuplicates(ROW_KEY).select("node", "text"), settings)
         components = _components(_shared_shingles(whole, settings, scratch), settings, scratch)
 
@@ -129,13 +132,13 @@ def _shingle(batches: Iterator[pa.RecordBatch], n_words: int, highest: int) -> I
         yield rows.append_column("shingles", list_array(shingles[wanted].view(np.int64), wanted.searchsorted(bounds)))
 
 
-def _linkable(profiles: DataFrame, settings: JoinSettings) -> DataFrame:
-    """The rows whose set is still large enough to link without the profiled shingles that no other row has."""
-    holders = profiles.select("node", F.explode("shingles").alias("shingle")).groupBy("shingle")
-    own = holders.agg(F.count("*").alias("n"), F.min("node").alias("node")).where("n = 1").groupBy("node").count()
+def _linkable(sets: DataFrame, sampled: DataFrame, settings: JoinSettings) -> DataFrame:
+    """A row of each set that is still large enough to link without the ``sampled`` shingles that it alone has."""
+    holders = sampled.select("node", F.explode("shingles").alias("shingle")).groupBy("shingle")
+    own = holders.agg(F.count("*").alias("copies"), F.min("node").alias("node")).groupBy("node", "copies").count()
     rest = F.col("size") - F.coalesce("count", F.lit(0))
-    hopeful = profiles.join(own, "node", "left").where(rest >= settings.least_overlap(F.col("size")))
-    return hopeful.select(*ROW_KEY, "node")
+    hopeful = sets.join(own, ["node", "copies"], "left").where(rest >= settings.least_overlap(F.col("size")))
+    return hopeful.select("first.id", "first.tag", "node")
 
 
 def _shared_shingles(sets: DataFrame, settings: JoinSettings, scratch: Scratch) -> DataFrame:
@@ -156,45 +159,55 @@ def _shared_shingles(sets: DataFrame, settings: JoinSettings, scratch: Scratch)
 
 
 def _components(sets: DataFrame, settings: JoinSettings, scratch: Scratch) -> DataFrame:
-    # A set's own shingles are the rarest of all. They fill the start of its signature and match nothing.
-    length = (F.col("n_shared") - settings.least_overlap(F.col("size")) + 2).cast("int")
-    signed = sets.withColumn("signature", F.slice("shared", 1, length)).drop("shared")
-
-    led = connected_components(_verified(_leader_pairs(signed, settings, scratch), sets, settings, scratch), scratch)
-    grouped = signed.join(led, "node", "left").withColumn("group", F.coalesce("component", "node"))
-    signatures = _open_signatures(grouped, scratch)
+    postings = _postings(sets, settings, scratch)
+    followers = postings.where("leader != node").select("leader", "node").toDF("a", "b").distinct()
+    led = connected_components(_verified(followers, sets, settings, scratch), scratch)
+    grouped = postings.join(led, "node", "left").withColumn("group", F.coalesce("component", "node"))
+    signatures = _open_signatures(grouped, sets, scratch)
     boundary = cheapest_boundary(signatures) if settings.boundary is None else settings.boundary
     links = _verified(_size_aware_pairs(signatures, boundary, settings), sets, settings, scratch)
     return connected_components(links.union(led), scratch)
 
 
-def _leader_pairs(signed: DataFrame, settings: JoinSettings, scratch: Scratch) -> DataFrame:
-    """Pair the members of each crowded list with its most typical set, the one with the least text of its own."""
-    postings = signed.select("node", (F.col("n_shared") / F.col("size")).alias("typical"), F.explode("signature"))
-    lists = postings.groupBy("col").agg(F.count("*").alias("n"), F.max(F.struct("typical", "node")).alias("leader"))
-    leaders = scratch.store(lists.where(F.col("n") > settings.crowd).select("col", F.col("leader.node").alias("a")))
-    return postings.join(leaders, "col").select("a", F.col("node").alias("b")).where("a != b").distinct()
+def _postings(sets: DataFrame, settings: JoinSettings, scratch: Scratch) -> DataFrame:
+    """The inverted lists of the signatures, with the ``leader`` of each crowded one: its set with least text of its own.
+
+    ``reach`` bounds a set's overlap with any whose first or second match is this shingle. The smaller set of a link
+    must reach far enough to link with one of its own size, and the larger one far enough for the smallest such set.
+    """
+    # A set's own shingles are the rarest of all. They fill the start of its signature and match nothing.
+    size, n_shared, reach = F.col("size"), F.col("n_shared"), F.col("reach")
+    signature = F.slice("shared", 1, (n_shared - settings.least_overlap(size) + 2).cast("int"))
+    postings = sets.select("node", size, n_shared, F.posexplode(signature).alias("place", "shingle"))
+    postings = postings.withColumn("reach", F.least(n_shared, n_shared - F.col("place") + 1))
+    lists = postings.groupBy("shingle").agg(
+        F.when(F.count("*") > 1, F.min(F.when(settings.reached(reach, 2 * size), size))).alias("smallest"),
+        F.when(F.count("*") > settings.crowd, F.max(F.struct(n_shared / size, "node")).node).alias("leader"),
+    )
+    listed = postings.join(scratch.store(lists.where("smallest IS NOT NULL")), "shingle")
+    useful = listed.where(settings.reached(reach, size + F.col("smallest")))
+    return scratch.store(useful.select("shingle", "node", "place", reach, "leader"))
 
 
-def _open_signatures(grouped: DataFrame, scratch: Scratch) -> DataFrame:
+def _open_signatures(postings: DataFrame, sets: DataFrame, scratch: Scratch) -> DataFrame:
     """Signatures without the shingles whose whole list lies in one group.
 
     Each entry tells the ``length`` of its list, the number of ``outsiders`` beside the list's largest group, and if
-    this set is one of them. ``reach`` bounds the overlap with a set whose first or second match is this shingle.
+    this set is one of them.
     """
-    postings = grouped.select(*_SET, F.posexplode("signature").alias("place", "shingle"))
     lists = postings.groupBy("shingle", "group").count().groupBy("shingle")
     lists = lists.agg(F.sum("count").alias("length"), F.max(F.struct("count", "group")).alias("largest"))
     entry = F.struct(
         "place",
         "shingle",
-        F.least("n_shared", F.col("n_shared") - F.col("place") + 1).alias("reach"),
+        "reach",
         "length",
         (F.col("length") - F.col("largest.count")).alias("outsiders"),
         (F.col("group") != F.col("largest.group")).alias("is_outsider"),
     )
-    by_set = postings.join(scratch.store(lists.where("length > largest.count")), "shingle").groupBy(*_SET)
-    return scratch.store(by_set.agg(F.sort_array(F.collect_list(entry)).alias("signature")))
+    by_set = postings.join(scratch.store(lists.where("length > largest.count")), "shingle").groupBy("node", "group")
+    signatures = by_set.agg(F.sort_array(F.collect_list(entry)).alias("signature"))
+    return scratch.store(signatures.join(sets.drop("shared"), "node"))
 
 
 def cheapest_boundary(signatures: DataFrame) -> int:
