@@ -27,12 +27,12 @@ def test_each_stage_catches_its_cases_and_leaves_the_rest_alone(spark, tmp_path)
     clean = [(0, prose(5, 20_000), "aa"), (1, prose(6, 80, "bb"), "bb"), (None, prose(7, 3), None), (2, original, "aa")]
     no_language = [(10, None, "aa"), (11, "", None), (12, "1234 ?!", "bb"), (13, prose(8, 50, "cc"), None)]
     copies = [(20, original.upper(), "aa"), (21, edited(original, 1, 3), "aa"), (22, twin, "aa")]
-    quoting = [(30, f"lo{passage}ka", "aa"), (31, f"mi{passage}tu", "aa")]
+    quoting = [(30, f"{prose(10, 40)} ({passage})", "aa"), (31, f"[{passage}] {prose(11, 40)}", "aa")]
     leaking = [(40, f"{prose(9, 40)} {question.title()}.", "aa")]
     rows = [*clean, (22, twin, "aa"), *no_language, *copies, *quoting, *leaking]
     sf_dir = write_corpus(spark, tmp_path, rows, [(1, question), (None, None)])
 
-    trimmed = [(30, "loka", "aa"), (31, "mitu", "aa")]
+    trimmed = [(doc_id, text.replace(passage, ""), lang) for doc_id, text, lang in quoting]
     effects = [(no_language, []), (copies, []), (quoting, trimmed), (leaking, [])]
     docs, expected = spark.read.parquet(f"{sf_dir}/documents.parquet"), Counter(rows)
     for (_, stage), (gone, new) in zip(corpus_pipeline.STAGES[:-1], effects, strict=True):
