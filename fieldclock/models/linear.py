@@ -40,14 +40,7 @@ class LinearModel:
     ) -> "LinearModel":
         """Fit features divided by ``scale``, by default their own deviation, with a free intercept."""
         scale = moments.scale if scale is None else scale
-        factors = (moments.squares[:-1] > 0) / scale
-
-        def covariances(coefficients: np.ndarray, label_weight: float = 0.0) -> np.ndarray:
-            return factors * moments.scatter_times(np.append(factors * coefficients, label_weight))[:-1] / moments.n
-
-        target = covariances(np.zeros(encoding.width), 1.0)
-        weights = factors * (_lasso(covariances, target, penalty) if penalty else _shortest(covariances, target))
-        return cls(encoding, float(moments.mean[-1] - weights @ moments.mean[:-1]), weights, scale)
+        return cls(encoding, *solve_weights(moments, penalty, scale), scale)
 
     @property
     def coefficients(self) -> np.ndarray:
@@ -71,6 +64,18 @@ class LinearModel:
         return cls(encoding, details["intercept"], np.array(details["weights"]), np.array(details["scale"]))
 
 
+def solve_weights(moments: Moments, penalty: float, scale: np.ndarray) -> tuple[float, np.ndarray]:
+    """The intercept and the weights of :meth:`LinearModel.solve`."""
+    factors = (moments.squares[:-1] > 0) / scale
+
+    def covariances(coefficients: np.ndarray, label_weight: float = 0.0) -> np.ndarray:
+        return factors * moments.scatter_times(np.append(factors * coefficients, label_weight))[:-1] / moments.n
+
+    target = covariances(np.zeros(len(scale)), 1.0)
+    weights = factors * (_lasso(covariances, target, penalty) if penalty else _shortest(covariances, target))
+    return float(moments.mean[-1] - weights @ moments.mean[:-1]), weights
+
+
 def with_linear_prediction(
     rows: DataFrame, encoding: Encoding, intercept: Column, weights: Column, column: str
 ) -> DataFrame:

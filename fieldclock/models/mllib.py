@@ -18,9 +18,10 @@ from fieldclock.sources.workspace import shared_folder
 
 # The greatest depth that MLlib can number the nodes of.
 MAX_DEPTH = 30
-# MLlib sends all unfinished trees along with every task. Growing a forest in groves bounds that, and lets them
-# grow side by side.
+# Unfinished trees take several times the memory of finished ones. A forest is grown in groves, side by side.
 TREES_PER_GROVE = 100
+# The split statistics that one pass may gather. It is low because a dozen models may share an executor.
+HISTOGRAM_MB = 16
 
 
 @dataclass(frozen=True)
@@ -55,10 +56,8 @@ class MllibModel:
         centred = data.examples().withColumn("label", F.col("label") - labels.mean)
         sizes = np.diff([*range(0, settings.n_trees, TREES_PER_GROVE), settings.n_trees]).tolist()
         seeds = np.random.default_rng(settings.seed).integers(2**62, size=len(sizes)).tolist()
-        groves = [
-            RandomForestRegressor(numTrees=size, bootstrap=settings.bootstrap, **_shape(settings) | {"seed": seed})
-            for size, seed in zip(sizes, seeds, strict=True)
-        ]
+        shared = _shape(settings) | {"bootstrap": settings.bootstrap, "cacheNodeIds": True}
+        groves = [RandomForestRegressor(**shared).setNumTrees(n).setSeed(s) for n, s in zip(sizes, seeds, strict=True)]
         parts = map_concurrently(data.spark, lambda grove: _train(centred, grove), groves)
         weights = [size / settings.n_trees for size in sizes]
         return cls(data.spark, data.encoding, parts, weights, labels.mean, (labels.low, labels.high))
@@ -103,6 +102,7 @@ def _shape(settings: TreeSettings) -> dict:
         "maxDepth": MAX_DEPTH if settings.max_depth is None else min(settings.max_depth, MAX_DEPTH),
         "minInstancesPerNode": max(settings.min_leaf, math.ceil(settings.min_split / 2)),
         "maxBins": settings.n_bins,
+        "maxMemoryInMB": HISTOGRAM_MB,
         "seed": settings.seed,
     }
 

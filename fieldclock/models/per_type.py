@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from fieldclock.functions import sampling, stats
 from fieldclock.models.baseline import EquipmentAverages
-from fieldclock.models.linear import LinearModel, with_linear_prediction
+from fieldclock.models.linear import solve_weights, with_linear_prediction
 from fieldclock.operators.encoding import Encoding, FeatureSet
 from fieldclock.operators.moments import Moments, moment_table
 from fieldclock.session import run_concurrently
@@ -96,10 +96,12 @@ def _with_amount_features(rows: DataFrame) -> DataFrame:
 
 
 def _fit_each_type(train: DataFrame, encoding: Encoding) -> DataFrame:
+    width = encoding.width
+
     def solve(key: tuple, table: pa.Table) -> pa.Table:
-        moments = Moments.assemble(table, encoding)
-        model = LinearModel.solve(encoding, moments, PENALTY)
-        fitted = {"n": moments.n, "intercept": model.intercept, "weights": model.weights}
+        moments = Moments.assemble(table, width)
+        intercept, weights = solve_weights(moments, PENALTY, moments.scale)
+        fitted = {"n": moments.n, "intercept": intercept, "weights": weights}
         return pa.Table.from_pylist([{"equipment_name": key[0].as_py(), **fitted}])
 
     by_type = moment_table(train, encoding, "work_time", "equipment_name").groupBy("equipment_name")

@@ -28,7 +28,7 @@ class TreeSettings:
     max_depth: int | None = None
     min_split: int = 2
     min_leaf: int = 1
-    n_bins: int = 256
+    n_bins: int = 128
     seed: int = SEED
 
     def __post_init__(self):

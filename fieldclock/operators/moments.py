@@ -41,11 +41,11 @@ class Moments:
     counts: np.ndarray
 
     @classmethod
-    def assemble(cls, table: pa.Table, encoding: Encoding) -> "Moments":
-        """Put together one group's rows of :func:`moment_table`."""
+    def assemble(cls, table: pa.Table, width: int) -> "Moments":
+        """Put together one group's rows of :func:`moment_table` for ``width`` features."""
         (overall,) = table.filter(table["covariances"].is_valid()).to_pylist()
-        n, size = overall["n"], encoding.width + 1
-        numeric = [*range(len(encoding.numeric)), size - 1]
+        n, size = overall["n"], width + 1
+        numeric = [*range(len(overall["means"]) - 1), width]
         mean, mixed = np.zeros(size), np.zeros((size, len(numeric)))
         pairs, counts = np.zeros((2, 0), np.int32), np.zeros(0, np.int64)
         if table.num_rows > 1:
@@ -121,7 +121,7 @@ def collect_moments(rows: DataFrame, encoding: Encoding, label: str, by: str) ->
     table = _fetch(moment_table(rows, encoding, label, by))
     keys = table[by].combine_chunks().dictionary_encode(null_encoding="encode")
     return {
-        key: Moments.assemble(table.filter(pc.equal(keys.indices, number)), encoding)
+        key: Moments.assemble(table.filter(pc.equal(keys.indices, number)), encoding.width)
         for number, key in enumerate(keys.dictionary.to_pylist())
     }
 
@@ -140,7 +140,7 @@ def moments_about_zero(rows: DataFrame, encoding: Encoding, label: str) -> Momen
     )
     overall = rows.selectExpr("count(*) AS n", f"array({means}) AS means", f"array({covariances}) AS covariances")
     table = _fetch(_with_indicator_pairs(overall, rows, encoding, list(map(F.col, names)), []))
-    return Moments.assemble(table, encoding)
+    return Moments.assemble(table, encoding.width)
 
 
 def _fetch(moments: DataFrame) -> pa.Table:

@@ -17,6 +17,7 @@ from fieldclock.models.training import fit, load_model
 from fieldclock.plans import evaluation, experiments, exploration_sql, overruns, predictions, training, tuning, upkeep
 from fieldclock.plans.site_presence_sql import GEOFENCE_WORK_CLOCK
 from fieldclock.predictor import PREDICTION_SCHEMA, Predictor
+from fieldclock.session import map_concurrently
 from fieldclock.sources import schemas
 from fieldclock.sources.keyed_table import KeyedTable
 from fieldclock.sources.tables import read_json, read_output, read_raw_table
@@ -38,8 +39,11 @@ def cleaned(supplied) -> pd.DataFrame:
 
 
 def with_predictions(spark, data_dir: str, cleaned: pd.DataFrame, **options) -> pd.DataFrame:
-    jobs = {name: getattr(predictions, f"{name}_predictions") for name in cohorts.MODEL_NAMES}
-    results = {name: to_pandas(run(spark, data_dir, **options)).set_index("job_id") for name, run in jobs.items()}
+    def predict(name: str) -> tuple[str, pd.DataFrame]:
+        predicted = getattr(predictions, f"{name}_predictions")(spark, data_dir, **options)
+        return name, to_pandas(predicted).set_index("job_id")
+
+    results = dict(map_concurrently(spark, predict, cohorts.MODEL_NAMES))
     assert all(len(result) == len(cleaned) for result in results.values())
     return cleaned.assign(**{name: result.predicted_hours for name, result in results.items()})
 
