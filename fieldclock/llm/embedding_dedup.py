@@ -156,7 +156,8 @@ def _compare(batches: Iterator[pa.RecordBatch], hashing: LatticeHash, threshold:
             a, b = _first_met(start + visitors[i], start + residents[j], nodes, cells, slots[start] // hashing.probes)
             np.add.at(n_links, np.append(a, b), copies[np.append(b, a)])
             members, numbers = np.unique(nodes[start:stop], return_inverse=True)
-            reached[start:stop] = members[least_reachable(len(members), numbers[a - start], numbers[b - start])][numbers]
+            roots = least_reachable(len(members), numbers[a - start], numbers[b - start])
+            reached[start:stop] = members[roots[numbers]]
         yield pa.record_batch({"a": nodes, "b": reached, "n_links": n_links}).filter(n_links > 0)
 
 

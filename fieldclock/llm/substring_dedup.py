@@ -57,7 +57,8 @@ def _later_starts(pieces: pa.RecordBatch, words: Words, window: int) -> np.ndarr
 
     # In the indexed pieces every window is searched, since each may have its earliest occurrence elsewhere.
     own = np.flatnonzero(indexed[rows])
-    found, matches = index.matching_statistics(stream, starts[own] + window, np.full_like(own, window), np.ones_like(own))
+    once = np.ones_like(own)
+    found, matches = index.matching_statistics(stream, starts[own] + window, window * once, once)
     own, matches = own[found == window], matches[found == window]
     places = (origins - words.bounds[:-1])[rows[own]] + starts[own]
     earliest = np.full(len(stream) + len(ids), np.iinfo(np.int64).max)

@@ -72,7 +72,8 @@ def test_held_out_accuracy_owes_nothing_to_held_out_labels(spark, supplied, tmp_
     docs, labels = (queries.read_corpus_table(spark, supplied, name) for name in ("documents", "labels"))
     held_out = queries.is_held_out()
     docs.withColumn("lang", F.when(held_out, "xx").otherwise(docs.lang)).write.parquet(f"{tmp_path}/documents.parquet")
-    labels.withColumn("quality", F.abs(held_out.cast("int") - labels.quality)).write.parquet(f"{tmp_path}/labels.parquet")
+    flipped = labels.withColumn("quality", F.abs(held_out.cast("int") - labels.quality))
+    flipped.write.parquet(f"{tmp_path}/labels.parquet")
 
     languages = queries.document_languages(spark, str(tmp_path))
     assert_same_rows(languages, queries.document_languages(spark, supplied))

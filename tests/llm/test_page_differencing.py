@@ -58,7 +58,8 @@ def test_markup_tells_furniture_on_a_single_page(layout):
 def test_differencing_removes_each_sections_template_in_any_partitioning(spark, as_on_a_cluster):
     articles = {page_id: [prose(page_id, 5), prose(page_id + 100, 40)] for page_id in range(60)}
     sections = ["news", "shop", "wiki"]
-    rows = [(i, f"https://Big.example/{sections[i % 3]}/{i}", unmarked(sections[i % 3], *articles[i])) for i in articles]
+    urls = {i: f"https://Big.example/{sections[i % 3]}/{i}" for i in articles}
+    rows = [(i, urls[i], unmarked(sections[i % 3], *articles[i])) for i in articles]
     found = by_key(extract_main_text(documents(spark, rows, PAGES)), "page_id")
     assert {page_id: row.text.split("\n") for page_id, row in found.items()} == articles
     assert all(row.n_shared == 3 and sections[i % 3] in row.partner_path for i, row in found.items())
