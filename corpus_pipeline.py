@@ -39,7 +39,7 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each row's ``token_ids``, with their count and the digests of ids and decoded bytes. A null text has no tokens."""
+    """Each row's ``token_ids``, their count, and the digests of ids and decoded bytes. A null text has no tokens."""
     return token_digests(round_trip(docs.select("doc_id", "text"), load_vocabulary()), "token_ids")
 
 
