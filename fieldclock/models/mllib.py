@@ -3,6 +3,7 @@
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
+from threading import BoundedSemaphore
 
 import numpy as np
 from pyspark.ml import Estimator, Pipeline, PipelineModel
@@ -13,13 +14,15 @@ from pyspark.sql import functions as F
 from fieldclock.models.data import TrainingData
 from fieldclock.models.settings import ForestSettings, TreeSettings
 from fieldclock.operators.encoding import Encoding
-from fieldclock.session import TRAINING_SLOTS, map_concurrently
+from fieldclock.session import map_concurrently
 from fieldclock.sources.workspace import shared_folder
 
 # The greatest depth that MLlib can number the nodes of.
 MAX_DEPTH = 30
-# Unfinished trees take several times the memory of finished ones. A forest is grown in groves, side by side.
+# Unfinished trees take several times the memory of finished ones. So a forest is grown in groves, and
+# only a few groves at a time, however many forests are wanted.
 TREES_PER_GROVE = 100
+_GROWING_GROVES = BoundedSemaphore(6)
 # The split statistics that one pass may gather. It is low because a dozen models may share an executor.
 HISTOGRAM_MB = 16
 
@@ -57,8 +60,12 @@ class MllibModel:
         sizes = np.diff([*range(0, settings.n_trees, TREES_PER_GROVE), settings.n_trees]).tolist()
         seeds = np.random.default_rng(settings.seed).integers(2**62, size=len(sizes)).tolist()
         shared = _shape(settings) | {"bootstrap": settings.bootstrap, "cacheNodeIds": True}
-        groves = [RandomForestRegressor(**shared).setNumTrees(n).setSeed(s) for n, s in zip(sizes, seeds, strict=True)]
-        parts = map_concurrently(data.spark, lambda grove: _train(centred, grove), groves)
+
+        def grow(number: int) -> PipelineModel:
+            with _GROWING_GROVES:
+                return _train(centred, RandomForestRegressor(numTrees=sizes[number], **shared).setSeed(seeds[number]))
+
+        parts = map_concurrently(data.spark, grow, range(len(sizes)))
         weights = [size / settings.n_trees for size in sizes]
         return cls(data.spark, data.encoding, parts, weights, labels.mean, (labels.low, labels.high))
 
@@ -112,5 +119,4 @@ def _train(examples: DataFrame, estimator: Estimator) -> PipelineModel:
     context, folder = examples.sparkSession.sparkContext, shared_folder(examples.sparkSession)
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
-    with TRAINING_SLOTS:
-        return Pipeline(stages=[estimator]).fit(examples)
+    return Pipeline(stages=[estimator]).fit(examples)

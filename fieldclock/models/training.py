@@ -21,8 +21,8 @@ from fieldclock.sources.versions import committed_versions, new_version
 
 _ERROR_SCHEMA = "candidate_no int, fold_no int, rmse double, r2 double"
 
-# Tree models are large and their fold errors are two numbers each.
-_FITTED_TREES, _TREE_FOLD_ERRORS = Recall(16), Recall(10_000)
+# Tree models are large, so there is room for just those of two cohorts. Fold errors are two numbers each.
+_FITTED_TREES, _TREE_FOLD_ERRORS = Recall(4), Recall(10_000)
 
 
 @dataclass(frozen=True)

@@ -38,7 +38,7 @@ def estimate_ends(time_log: DataFrame, jobs: DataFrame, max_hours: float) -> Dat
 
 
 def fill_in_ends(time_log: DataFrame, timers: DataFrame) -> DataFrame:
-    """The whole log with the estimates of ``timers``, marked by ``end_source``, less open rows that have a closed copy."""
+    """The log with the estimates of ``timers``, marked by ``end_source``, less open rows that have a closed copy."""
     is_open = _is_open_work() & F.col("job_id").isNotNull() & F.col("start_time").isNotNull()
     repaired = (
         join_null_safe(time_log.where(is_open).drop("end_time"), timers, _TIMER)

@@ -16,7 +16,8 @@ SELECT {key}, bin_no,
     count(*) FILTER (CASE
         WHEN span = 0 THEN bin_no = 26
         ELSE (work_time::TEXT::DECIMAL(32, 18) - exact_low) * 50 >= exact_span * (bin_no - 1)
-            AND ((work_time::TEXT::DECIMAL(32, 18) - exact_low) * 50 < exact_span * bin_no OR bin_no = 50) END) AS n_jobs
+            AND ((work_time::TEXT::DECIMAL(32, 18) - exact_low) * 50 < exact_span * bin_no OR bin_no = 50)
+        END) AS n_jobs
 FROM ranges JOIN {rows} USING ({key}) GROUP BY ALL"""
 
 _PEARSON = "if(min(a.x) < max(a.x) AND min(b.x) < max(b.x), corr(a.x, b.x), NULL)"

@@ -2,7 +2,6 @@
 
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
-from threading import BoundedSemaphore
 
 from pyspark import SparkConf, inheritable_thread_target
 from pyspark.sql import SparkSession
@@ -28,8 +27,6 @@ DEFAULT_SETTINGS = {
 }
 
 MAX_CONCURRENT_JOBS = 8
-# Models in training are held in the application's memory, so nested pools of threads share this limit.
-TRAINING_SLOTS = BoundedSemaphore(16)
 
 
 def build_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:

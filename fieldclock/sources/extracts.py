@@ -225,7 +225,7 @@ def _file_records(file: dict, sheets: Sequence[str | None], records_of: Callable
 
 
 def _csv_rows(records: pa.ListArray, positions: Sequence[int | None], wanted: np.ndarray) -> Iterator[dict]:
-    """The ``wanted`` records in order, with their fields at ``positions``. One of the wrong length keeps all its own."""
+    """The ``wanted`` records in order, with their fields at ``positions``. A ragged one keeps all its own."""
     starts, lengths = records.offsets.to_numpy()[:-1], records.value_lengths().to_numpy()
     places = np.array([-1 if position is None else position for position in positions], np.int64)
     filled = pc.if_else(pc.equal(records.values, ""), None, records.values)

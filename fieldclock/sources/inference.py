@@ -65,7 +65,7 @@ def infer_sheet_schema(records: DataFrame) -> StructType:
     cells = named.select("name", "counts_from_1904", *_cell_at(F.col("position")))
     cell, narrow = F.col("cell"), ("bigint", "double", "timestamp")
     fits = [F.bool_and(F.when(cell.isNotNull(), _as(TYPES[name], cell, F.col("kind")).isNotNull())) for name in narrow]
-    type_name = F.coalesce(*(F.when(all_fit, name) for name, all_fit in zip(narrow, fits, strict=True)), F.lit("string"))
+    type_name = F.coalesce(*map(F.when, fits, narrow), F.lit("string"))
     return _as_schema(cells.groupBy("name").agg(type_name))
 
 

@@ -154,4 +154,5 @@ def test_open_timers_end_by_the_first_source_within_a_day(spark, run, tmp_path):
     ]
     repaired = read_output(spark, f"{tmp_path}/out", "repaired_time_log").collect()
     assert len(repaired) == 9
-    assert sorted((row.job_id, row.end_time) for row in repaired if row.end_source) == [(2, at(1490))] * 2 + [(3, at(80.5))]
+    estimated = sorted((row.job_id, row.end_time) for row in repaired if row.end_source)
+    assert estimated == [(2, at(1490))] * 2 + [(3, at(80.5))]

@@ -191,10 +191,10 @@ def test_no_file_of_a_plain_folder_is_lost(spark, tmp_path):
     (inbox / "_late").mkdir(parents=True)
     for n_jobs, name in enumerate(["b.csv", "a.csv", "_c.csv", ".d.csv", "_late/e f.csv", "_x=1.csv"]):
         (inbox / name).write_text("jobID\n" * bool(n_jobs) + "7\n" * n_jobs)
-    audit = ingestion.audit_extract_files(spark, str(inbox))
-    assert sorted(audit.select("n_good", "outcome").collect()) == [(0, "unreadable"), *((n, "read") for n in range(1, 6))]
+    audit = ingestion.audit_extract_files(spark, str(inbox)).select("n_good", "outcome")
+    assert sorted(audit.collect()) == [(0, "unreadable"), *((n, "read") for n in range(1, 6))]
     assert ingestion.ingest_job_csv(spark, str(inbox), str(tmp_path / "out")).count() == 15
-    assert [row.file_name for row in read_output(spark, str(tmp_path / "out"), "jobs_quarantine").collect()] == ["b.csv"]
+    assert by_key(read_output(spark, str(tmp_path / "out"), "jobs_quarantine"), "file_name").keys() == {"b.csv"}
 
 
 @settings(max_examples=300, deadline=None, database=None)

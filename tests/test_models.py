@@ -60,7 +60,7 @@ def test_a_tree_equals_an_exhaustive_search(data, table, max_depth, min_split, m
 
 
 @pytest.mark.parametrize("examples_per_task", [data_module.EXAMPLES_PER_TASK, 25])
-def test_boosting_shrinks_every_tree_after_the_first_in_any_number_of_tasks(data, table, monkeypatch, examples_per_task):
+def test_boosting_shrinks_all_trees_but_the_first_in_any_number_of_tasks(data, table, monkeypatch, examples_per_task):
     monkeypatch.setattr(data_module, "EXAMPLES_PER_TASK", examples_per_task)
     forget_fits()
     x, y = training_matrix(table)

@@ -56,7 +56,8 @@ def test_a_large_summary_is_computed_once(spark):
             yield batch
 
     n_rows = 2 * workspace.MAX_SUMMARY_ROWS
-    assert workspace.lookup_table(spark.range(n_rows).mapInArrow(counted, "id long")).count() == computed.value == n_rows
+    summary = workspace.lookup_table(spark.range(n_rows).mapInArrow(counted, "id long"))
+    assert summary.count() == computed.value == n_rows
 
 
 def test_long_lists_of_levels_are_measured_before_they_are_collected_or_broadcast(spark, monkeypatch):
