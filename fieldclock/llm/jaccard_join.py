@@ -85,15 +85,12 @@ def _classes(docs: DataFrame, settings: JoinSettings) -> DataFrame:
     texts = docs.select(*row_key(), F.col("doc_id").cast("long").alias("doc_id"), F.col("text").alias("text"))
     row = F.struct(*ROW_KEY, "doc_id")
     with Scratch(docs.sparkSession) as scratch:
-        # Half as many shingles again as a set may keep to itself nearly always prove that it links with nothing.
-        sampled = _shingled(texts, settings, share=1.5 * (100 - settings.min_percent) / 100)
-        sampled = scratch.store(sampled.withColumn("node", F.monotonically_increasing_id()))
-        profiles = scratch.store(sampled.drop("shingles"))
+        profiles = _shingled(texts, settings, share=0).drop("shingles")
+        profiles = scratch.store(profiles.withColumn("node", F.monotonically_increasing_id()))
         copies = F.min("node").alias("node"), F.min(row).alias("first"), F.count("*").alias("copies")
         sets = scratch.store(profiles.where("size > 0").groupBy("digest", "size").agg(*copies))
-        linkable = scratch.store(_linkable(sets, sampled, settings))
-        scratch.discard(sampled)
 
+        linkable = scratch.store(_linkable(sets, profiles, texts, settings))
         whole = _shingled(texts.join(linkable, ROW_KEY).dropDuplicates(ROW_KEY).select("node", "text"), settings)
         components = _components(_shared_shingles(whole, settings, scratch), settings, scratch)
 
@@ -132,13 +129,20 @@ def _shingle(batches: Iterator[pa.RecordBatch], n_words: int, highest: int) -> I
         yield rows.append_column("shingles", list_array(shingles[wanted].view(np.int64), wanted.searchsorted(bounds)))
 
 
-def _linkable(sets: DataFrame, sampled: DataFrame, settings: JoinSettings) -> DataFrame:
-    """A row of each set that is still large enough to link without the ``sampled`` shingles that it alone has."""
-    holders = sampled.select("node", F.explode("shingles").alias("shingle")).groupBy("shingle")
-    own = holders.agg(F.count("*").alias("copies"), F.min("node").alias("node")).groupBy("node", "copies").count()
-    rest = F.col("size") - F.coalesce("count", F.lit(0))
-    hopeful = sets.join(own, ["node", "copies"], "left").where(rest >= settings.least_overlap(F.col("size")))
-    return hopeful.select("first.id", "first.tag", "node")
+def _linkable(sets: DataFrame, profiles: DataFrame, texts: DataFrame, settings: JoinSettings) -> DataFrame:
+    """A row of each set that is still large enough to link without the shingles that it alone has.
+
+    Only those in a share of all hashes are counted: half as many again as a set may keep to itself, which nearly
+    always settles it. They travel with their row's id alone, so a set whose id is repeated is always let through.
+    """
+    sampled = _shingled(texts.select("id", "text"), settings, share=1.5 * (100 - settings.min_percent) / 100)
+    holders = sampled.select("id", F.explode("shingles").alias("shingle")).groupBy("shingle")
+    own = holders.agg(F.count("*").alias("copies"), F.min("id").alias("id")).groupBy("id", "copies").count()
+    # Not an anti join on ``own``: the optimizer would move that below the count, and shuffle every shingle again.
+    repeated = profiles.groupBy("id").agg((F.count("*") > 1).alias("is_repeated")).where("is_repeated")
+    judged = sets.select("first.*", "node", "size", "copies").join(repeated, "id", "left")
+    can_link = F.col("size") - F.coalesce("count", F.lit(0)) >= settings.least_overlap(F.col("size"))
+    return judged.join(own, ["id", "copies"], "left").where(can_link | F.col("is_repeated")).select(*ROW_KEY, "node")
 
 
 def _shared_shingles(sets: DataFrame, settings: JoinSettings, scratch: Scratch) -> DataFrame:
@@ -146,15 +150,17 @@ def _shared_shingles(sets: DataFrame, settings: JoinSettings, scratch: Scratch)
     sets = scratch.store(sets.drop("digest"))
     postings = sets.select("node", "size", F.explode("shingles").alias("shingle"))
     frequencies = scratch.store(postings.groupBy("shingle").count().where("count > 1"))
+    counted = scratch.store(postings.join(frequencies, "shingle"))
+    scratch.discard(sets, frequencies)
     parities = [
         F.expr(f"bit_xor(IF(shiftright(shingle, 6) & 3 = {word}, shiftleft(1L, int(shingle & 63)), 0L)) AS {name}")
         for word, name in enumerate(_SKETCH)
     ]
     ordered = F.sort_array(F.collect_list(F.struct("count", "shingle"))).getField("shingle")
-    by_set = postings.join(frequencies, "shingle").repartition("node").groupBy("node", "size")
+    by_set = counted.repartition("node").groupBy("node", "size")
     shared = by_set.agg(F.count("*").alias("n_shared"), *parities, ordered.alias("shared"))
     shared = scratch.store(shared.where(F.col("n_shared") >= settings.least_overlap(F.col("size"))))
-    scratch.discard(sets, frequencies)
+    scratch.discard(counted)
     return shared
 
 
@@ -170,7 +176,7 @@ def _components(sets: DataFrame, settings: JoinSettings, scratch: Scratch) -> Da
 
 
 def _postings(sets: DataFrame, settings: JoinSettings, scratch: Scratch) -> DataFrame:
-    """The inverted lists of the signatures, with the ``leader`` of each crowded one: its set with least text of its own.
+    """The signatures' inverted lists. A crowded one has a ``leader``: its set with the least text of its own.
 
     ``reach`` bounds a set's overlap with any whose first or second match is this shingle. The smaller set of a link
     must reach far enough to link with one of its own size, and the larger one far enough for the smallest such set.
