@@ -48,10 +48,14 @@ def attach(docs: DataFrame, findings: DataFrame, columns: Callable[[Column], dic
 
 
 def one_row_per_key(docs: DataFrame, keys: DataFrame) -> DataFrame:
-    """One row of ``docs`` for each :func:`row_key` in ``keys``."""
-    key = unused_name(docs, "key")
-    listed = docs.withColumn(key, F.struct(*row_key())).join(keys.select(F.struct(*ROW_KEY).alias(key)), key, "semi")
-    return listed.dropDuplicates([key]).drop(key)
+    """One row of ``docs`` for each :func:`row_key` in ``keys``.
+
+    Repeated rows are thinned before the one shuffle of the texts, whose partitions the join then uses as they are.
+    """
+    # Not one struct: the join would cast it to make its fields nullable, and so shuffle every text again.
+    names = [unused_name(docs, name) for name in ROW_KEY]
+    single = docs.withColumns(dict(zip(names, row_key(), strict=True))).dropDuplicates(names)
+    return single.join(keys.select(*ROW_KEY).toDF(*names).distinct(), names).drop(*names)
 
 
 def merge_spans(spans: Column) -> Column:
