@@ -7,6 +7,9 @@ from fieldclock.functions.geo import great_circle_metres
 from fieldclock.functions.times import MINUTE, hour_number, micros_between, sum_micros
 from fieldclock.operators.frames import join_sliced
 
+# A longer silence between two pings doesn't count as time on site.
+MAX_GAP_MINUTES = 15
+
 
 def job_fences(jobs: DataFrame, well_sites: DataFrame) -> DataFrame:
     """The centre and radius of every job's fence, where all three are known."""

@@ -23,7 +23,8 @@ def check_job_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Everything else relies on ``job_id``, so a null or repeated one raises ``ValueError`` instead.
     """
-    jobs = read_table(spark, data_dir, "jobs")
+    checked = ["job_id", "job_no", "status", "site_id", "contractor_id", "business_region_id"]
+    jobs = materialize(read_table(spark, data_dir, "jobs").select(checked))
     require_unique_key(jobs, "job_id")
 
     def report(rows: DataFrame, problem: Column) -> DataFrame:

@@ -4,13 +4,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fieldclock.domain import LOGGED_TIME_EQUIPMENT, TOLERANCE_HOURS
-from fieldclock.functions.times import interval_micros, month_start, sum_whole_minutes
+from fieldclock.functions.times import MINUTE, interval_micros, month_start, sum_whole_minutes
 from fieldclock.operators.cleaning import has_recorded_hours
 from fieldclock.operators.durations import clock_minutes, log_summary, with_delta, work_intervals, work_minutes
+from fieldclock.operators.geofence import MAX_GAP_MINUTES, job_fences, locate_pings, time_on_site
 from fieldclock.operators.intervals import unite_intervals
-from fieldclock.plans.site_presence import geofence_work_clock
-from fieldclock.plans.time_log import job_work_minutes, net_work_minutes
 from fieldclock.sources.tables import read_table
+from fieldclock.sources.workspace import materialize
 
 
 def duration_deltas(spark: SparkSession, data_dir: str, *, tolerance: float = TOLERANCE_HOURS) -> DataFrame:
@@ -82,8 +82,7 @@ def reconciliation_by_month(
 def mismatch_causes(spark: SparkSession, data_dir: str, *, tolerance: float = TOLERANCE_HOURS) -> DataFrame:
     """Name the log defects of each job whose two durations disagree. With no flag set, it is unexplained."""
     start, end = F.col("start_time"), F.col("end_time")
-    work = work_intervals(read_table(spark, data_dir, "time_log"))
-    intervals = work.groupBy("job_id", "start_time", "end_time").agg(F.count("*").alias("n_copies"))
+    intervals = _distinct_work(spark, data_dir)
     is_bounded = start.isNotNull() & end.isNotNull()
     minutes = sum_whole_minutes(interval_micros(), F.col("n_copies"))
     defects = intervals.groupBy("job_id").agg(
@@ -97,7 +96,7 @@ def mismatch_causes(spark: SparkSession, data_dir: str, *, tolerance: float = TO
     return (
         with_delta(jobs.join(defects, "job_id"))
         .where(F.abs("delta") > tolerance)
-        .join(unite_intervals(work, "job_id"), "job_id", "left")
+        .join(unite_intervals(intervals, "job_id"), "job_id", "left")
         .select("job_id", "delta", "has_missing_bound", "has_negative", "has_repeat", "has_overlap", "wraps_day")
         .fillna(False, ["has_overlap"])
     )
@@ -111,12 +110,17 @@ def compare_duration_sources(
     The measures are the log's ``total_time``, ``full_minutes`` and ``net_minutes``, and ``inside_minutes`` by
     GPS. Each is judged on the jobs that have it.
     """
+    recorded = read_table(spark, data_dir, "jobs", has_recorded_hours())
+    jobs = materialize(recorded.select("job_id", "site_id", "equipment_name", "work_time"))
+    intervals = _distinct_work(spark, data_dir)
+    full_minutes = sum_whole_minutes(interval_micros(), F.col("n_copies")).alias("full_minutes")
+    fences = job_fences(jobs, read_table(spark, data_dir, "well_sites"))
+    located = locate_pings(read_table(spark, data_dir, "gps_pings"), fences)
     measured = (
-        read_table(spark, data_dir, "jobs")
-        .where(has_recorded_hours())
-        .join(job_work_minutes(spark, data_dir), "job_id", "left")
-        .join(net_work_minutes(spark, data_dir), "job_id", "left")
-        .join(geofence_work_clock(spark, data_dir).drop("work_time"), "job_id", "left")
+        jobs.join(intervals.groupBy("job_id").agg(full_minutes), "job_id", "left")
+        .join(unite_intervals(intervals, "job_id"), "job_id", "left")
+        .join(time_on_site(located, MAX_GAP_MINUTES), "job_id", "left")
+        .withColumns({"total_time": clock_minutes(F.col("full_minutes")), "net_minutes": F.col("net_micros") / MINUTE})
     )
     measures = ["total_time", "full_minutes", "net_minutes", "inside_minutes"]
     # Compared in minutes, a difference of exactly a quarter hour carries no rounding.
@@ -134,6 +138,12 @@ def compare_duration_sources(
     )
 
 
+def _distinct_work(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each job's different work intervals with their ``n_copies``, stored so that the log is read once."""
+    work = work_intervals(read_table(spark, data_dir, "time_log"))
+    return materialize(work.groupBy("job_id", "start_time", "end_time").agg(F.count("*").alias("n_copies")))
+
+
 def _jobs_against_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Jobs with recorded hours beside their log. ``closed_delta`` is null unless all timers were stopped."""
     jobs = read_table(spark, data_dir, "jobs", has_recorded_hours())

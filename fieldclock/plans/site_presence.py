@@ -4,12 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fieldclock.operators.durations import work_intervals
-from fieldclock.operators.geofence import job_fences, locate_pings, time_on_site
+from fieldclock.operators.geofence import MAX_GAP_MINUTES, job_fences, locate_pings, time_on_site
 from fieldclock.operators.intervals import summarize_points
 from fieldclock.sources.tables import read_table
 
 
-def geofence_work_clock(spark: SparkSession, data_dir: str, *, max_gap_minutes: float = 15) -> DataFrame:
+def geofence_work_clock(spark: SparkSession, data_dir: str, *, max_gap_minutes: float = MAX_GAP_MINUTES) -> DataFrame:
     """Run a clock for each job from the moment a worker enters its fence, beside the recorded hours."""
     recorded = read_table(spark, data_dir, "jobs").select("job_id", "work_time")
     return time_on_site(_located_pings(spark, data_dir), max_gap_minutes).join(recorded, "job_id")

@@ -98,6 +98,15 @@ def test_ordered_work_pairs_no_rows_and_stays_in_the_jvm(spark, supplied, name):
     assert not re.search("Cartesian|NestedLoop|SinglePartition|Python", plan_of(JOBS[name](spark, supplied)))
 
 
+@pytest.mark.parametrize(
+    ("name", "tables"),
+    [("mismatch_causes", "time_log"), ("compare_duration_sources", "jobs|time_log"), ("check_job_keys", "jobs")],
+)
+def test_several_readers_share_one_reduced_table(spark, awkward, name, tables):
+    files = JOBS[name](spark, awkward).inputFiles()
+    assert files and not any(re.search(f"/({tables}).parquet", path) for path in files)
+
+
 def test_the_command_line_passes_options_and_stores_the_result(spark, awkward, tmp_path, capsys):
     cli.main(["bucket_top_regions", awkward, "--n-regions", "2", "--output-dir", str(tmp_path), "--show", "1"], spark)
     assert "bucket_share" in capsys.readouterr().out
