@@ -1,12 +1,9 @@
 """Running totals over the time log."""
 
-from collections.abc import Iterable, Iterator
-
-import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fieldclock.functions.times import HOUR, interval_micros, micros_between, sum_whole_minutes
+from fieldclock.functions.times import HOUR, MINUTE, interval_micros, micros_between
 from fieldclock.operators.durations import work_intervals
 from fieldclock.sources.keyed_table import KeyedTable
 from fieldclock.sources.tables import stream_table
@@ -14,6 +11,8 @@ from fieldclock.sources.workspace import new_folder
 from fieldclock.streaming.runner import CATCH_UP, Pace, run_stream
 
 _INTERVAL = ("job_id", "worker_id", "start_time", "end_time")
+_TOTALS = ("n_intervals", "n_open", "n_late", "work_micros")
+_SCHEMA = "job_id long, n_intervals long, n_open long, n_late long, work_micros decimal(38), work_minutes long"
 
 
 def stream_work_minutes(
@@ -21,37 +20,45 @@ def stream_work_minutes(
 ) -> DataFrame:
     """Keep each job's logged work minutes in ``durations``, counting an interval once however often it comes.
 
-    An interval is late if no copy of it arrived within an hour of its end.
+    An interval is late if no copy of it arrived within an hour of its end. The stored table also holds the exact
+    total in ``work_micros``, so that parts of minutes add up over the batches.
     """
     output_dir = output_dir or new_folder(spark, "work-minutes")
-    schema = "job_id long, n_intervals long, n_open long, n_late long, work_minutes long"
-    table = KeyedTable(spark, f"{output_dir}/durations", schema, ["job_id"])
+    table = KeyedTable(spark, f"{output_dir}/durations", _SCHEMA, ["job_id"])
+
+    def apply_batch(additions: DataFrame, version: int) -> None:
+        so_far = table.read(before=version, matching=additions.select("job_id").distinct()).drop("work_minutes")
+        totals = so_far.unionByName(additions).groupBy("job_id").agg(*(F.sum(name).alias(name) for name in _TOTALS))
+        rounded_down = F.col("work_micros") - F.pmod("work_micros", F.lit(MINUTE))
+        table.upsert(version, totals.withColumn("work_minutes", F.call_function("div", rounded_down, F.lit(MINUTE))))
 
-    on_time = micros_between(F.col("end_time"), F.col("received_at")) <= HOUR
     arrivals = work_intervals(stream_table(spark, data_dir, "time_log", pace.files_per_batch))
-    copies = arrivals.select(*_INTERVAL, on_time.alias("on_time"))
-
-    # A row proves that its interval exists, and perhaps that it came on time. Neither fact is ever taken
-    # back, so each is deduplicated on its own and the order of the copies plays no part.
-    facts = F.when(F.col("on_time"), F.lit(["exists", "on_time"])).otherwise(F.lit(["exists"]))
-    exists, is_open = F.col("fact") == "exists", F.col("end_time").isNull()
-    totals = (
-        copies.mapInArrow(_thin_out, copies.schema)
-        .select(*_INTERVAL, F.explode(facts).alias("fact"))
-        .dropDuplicates()
-        .groupBy("job_id")
-        .agg(
-            F.count_if(exists).alias("n_intervals"),
-            F.count_if(exists & is_open).alias("n_open"),
-            (F.count_if(exists & ~is_open) - F.count_if(~exists)).alias("n_late"),
-            sum_whole_minutes(F.when(exists, interval_micros())).alias("work_minutes"),
-        )
-    )
-    run_stream(totals, lambda changed, version: table.upsert(version, changed), output_dir, pace, "update")
-    return table.read()
+    run_stream(_additions(arrivals), apply_batch, output_dir, pace, "update")
+    return table.read().drop("work_micros")
+
 
+def _additions(arrivals: DataFrame) -> DataFrame:
+    """What each interval of a batch adds to its job's totals, if it is new or has come on time for the first time.
 
-def _thin_out(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Drop repeats where they lie. A stream's ``dropDuplicates`` would send a flood of them to one task."""
-    for batch in batches:
-        yield from pa.table(batch).group_by(batch.schema.names, use_threads=False).aggregate([]).to_batches()
+    The state is one row per interval, which tells by their times in which batches it came. As an aggregate it thins a
+    flood of repeats where they lie, whereas a stream's ``dropDuplicates`` would send them all to one task.
+    """
+
+    def batches_with(condition: Column) -> Column:
+        batch_time = F.when(condition, F.col("batch_time"))
+        return F.array(F.min(batch_time), F.max(batch_time))
+
+    on_time = micros_between(F.col("end_time"), F.col("received_at")) <= HOUR
+    copies = arrivals.select(*_INTERVAL, "received_at", F.current_timestamp().alias("batch_time"))
+    seen = copies.groupBy(*_INTERVAL).agg(batches_with(F.lit(True)).alias("any"), batches_with(on_time).alias("timely"))
+
+    only_this_batch = F.array_repeat(F.current_timestamp(), 2)
+    is_new, turns_timely = F.col("any") == only_this_batch, F.col("timely") == only_this_batch
+    is_open = F.col("end_time").isNull()
+    return seen.where(is_new | turns_timely).select(
+        "job_id",
+        is_new.cast("long").alias("n_intervals"),
+        (is_new & is_open).cast("long").alias("n_open"),
+        ((is_new & ~is_open).cast("long") - turns_timely.cast("long")).alias("n_late"),
+        F.zeroifnull(F.when(is_new, interval_micros())).cast("decimal(38)").alias("work_micros"),
+    )
