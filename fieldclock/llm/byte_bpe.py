@@ -25,6 +25,16 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 
 MAX_VOCABULARY_BYTES = 32 * 2**20
 
+# The code points that became letters or digits after Unicode 16. To tiktoken they are still symbols.
+_RECENT_RANGES = """
+    0558 058B-058C 088F 0C5C 0CDC 208F 209D-209F A7CE-A7CF A7D2 A7D4 A7DD A7E2 A7F1 AB6C-AB6D 107BB-107BF
+    10940-10959 10EC5-10EC7 10ED9-10EEE 11B0A 11DB0-11DDB 11DE0-11DE9 11DF1 1246F 12475-1247F 12550-12686
+    16EA0-16EB8 16EBB-16ED3 16FF2-16FF6 187F8-187FF 18CD6-18CDA 18D09-18D20 18D80-18DF2 18E00-19191 191A0-191D2
+    1B123-1B128 1B168 1D6A6 1DF1F-1DF24 1DF2B-1DF81 1DF90-1DF96 1DFCD-1DFFF 1E6C0-1E6DE 1E6E0-1E6E2 1E6E4-1E6E5
+    1E6E7-1E6ED 1E6F0-1E6F4 1E6FE-1E6FF 2B73A-2B73F 2B81E 2CEA2-2CEAD 323B0-33479 3D000-3FC3F
+"""
+_RECENT = regex.compile("[" + regex.sub(r"\s*(\w+)\s*", lambda point: chr(int(point[1], 16)), _RECENT_RANGES) + "]")
+
 _NO_MERGE = 2**31 - 1
 _NO_PAIR = _NO_MERGE << 32
 _POSITION = 2**32 - 1
@@ -62,7 +72,8 @@ class Vocabulary:
         return cls({base64.b64decode(token): int(rank) for token, rank in lines}, pattern)
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
-        matches = [pa.array(self._pattern.findall(text), pa.string()) for text in python_strings(texts)]
+        has_recent = pc.match_substring_regex(texts, _RECENT.pattern).to_pylist()
+        matches = [pa.array(found, pa.string()) for found in map(self._split, python_strings(texts), has_recent)]
         pieces = pa.concat_arrays(matches).cast(pa.binary()).dictionary_encode()
         ids = self._encode_pieces(pieces.dictionary).take(pieces.indices)
         return list_array(ids.values, ids.offsets.to_numpy()[bounds_of([len(found) for found in matches])])
@@ -74,6 +85,13 @@ class Vocabulary:
         tokens = list_array(self._tokens.take(known), bounds_of(pc.list_value_length(ids).fill_null(0).to_numpy()))
         return pc.if_else(ids.is_valid(), pc.binary_join(tokens, b""), None)
 
+    def _split(self, text: str, has_recent: bool | None) -> list[str]:
+        """The matches of the pattern, to which a recent letter or digit looks like a symbol."""
+        if not has_recent:
+            return self._pattern.findall(text)
+        masked = _RECENT.sub("\N{REPLACEMENT CHARACTER}", text)
+        return [text[match.start() : match.end()] for match in self._pattern.finditer(masked)]
+
     def _encode_pieces(self, pieces: pa.BinaryArray) -> pa.ListArray:
         """A piece that is a token stays whole. The others are merged together with those of the same tree size."""
         whole = pc.index_in(pieces, value_set=self._tokens).fill_null(-1).to_numpy()

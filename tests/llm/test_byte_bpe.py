@@ -3,10 +3,12 @@
 import base64
 import os
 from collections import Counter
+from itertools import batched
 from pathlib import Path
 
 import pyarrow as pa
 import pytest
+import regex
 import tiktoken
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -41,6 +43,13 @@ def test_any_text(vocabulary, expected_ids, texts):
     assert vocabulary.decode(ids).to_pylist() == [text.encode() for text in texts]
 
 
+def test_every_letter_and_digit_is_split_alike(vocabulary, expected_ids):
+    # After a letter or digit, "'s" is one piece. A symbol takes the apostrophe for itself.
+    characters = regex.findall(r"[\p{L}\p{N}]", "".join(map(chr, range(0x110000))))
+    texts = ["'s\n".join([*some, ""]) for some in batched(characters, 500)]
+    assert vocabulary.encode(pa.array(texts)).to_pylist() == list(map(expected_ids, texts))
+
+
 @settings(max_examples=100, deadline=None, database=None)
 @given(st.lists(st.text("ab", min_size=2, max_size=4), unique=True), st.randoms())
 def test_ties_go_to_the_leftmost_pair_under_any_ranks(tokens, rng):
