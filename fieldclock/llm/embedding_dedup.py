@@ -2,11 +2,12 @@
 
 In every hash table a vector *resides* in one lattice cell and *visits* that cell and the nearest adjoining ones. Only
 the visitors and residents of a cell are compared. Pairs are never emitted: a task reports a count per vector and a
-spanning forest, so a group of a million near copies makes millions of rows, not their square.
+spanning forest, so a group of a million near copies makes millions of rows, not their square. The tables take
+turns, so the disks hold the shuffled vectors of one table at a time.
 """
 
 from collections.abc import Iterator
-from functools import partial
+from functools import partial, reduce
 from itertools import pairwise
 
 import numpy as np
@@ -53,9 +54,7 @@ def link_near_duplicates(
 
         largest = nodes.groupBy("family").count().agg(F.max("count")).first()[0]
         hashing = LatticeHash.plan(threshold, largest or 0, recall, _CELL_SIZE)
-        tiles = _tiles(nodes, hashing, tile_size, scratch).repartition(*_TILE).sortWithinPartitions(*_TILE, "family")
-        compare = partial(_compare, hashing=hashing, threshold=threshold)
-        found = scratch.store(tiles.mapInArrow(compare, "a long, b long, n_links long"))
+        found = _search_tables(nodes.drop("digest"), hashing, threshold, tile_size, scratch)
 
         degrees = found.groupBy(F.col("a").alias("node")).agg(F.sum("n_links").alias("n_links"))
         linked = nodes.join(degrees, "node", "left").join(connected_components(found, scratch), "node", "left")
@@ -90,31 +89,54 @@ def _join_where_known(rows: DataFrame, lookup: DataFrame, key: str) -> DataFrame
     return rows.join(lookup, key).unionByName(rows.where(F.col(key).isNull()), allowMissingColumns=True)
 
 
-def _tiles(nodes: DataFrame, hashing: LatticeHash, tile_size: int, scratch: Scratch) -> DataFrame:
-    """Each vector once per tile that it belongs to. Cells where nobody would be met are left out beforehand."""
-    vectors = nodes.drop("digest")
+def _search_tables(
+    vectors: DataFrame, hashing: LatticeHash, threshold: float, tile_size: int, scratch: Scratch
+) -> DataFrame:
+    """What :func:`_compare` finds in the tiles of every table."""
+    placed, found = _placed(vectors, hashing, scratch), []
+    compare = partial(_compare, probes=hashing.probes, threshold=threshold)
+    for table in range(hashing.tables):
+        tiles = _tiles(placed, table, hashing.probes, tile_size)
+        tiles = tiles.repartition(*_TILE).sortWithinPartitions(*_TILE, "family")
+        found.append(scratch.store(tiles.mapInArrow(compare, "a long, b long, n_links long")))
+    scratch.discard(placed)
+    return reduce(DataFrame.union, found)
+
+
+def _placed(vectors: DataFrame, hashing: LatticeHash, scratch: Scratch) -> DataFrame:
+    """The vectors with their ``cells``, and as ``visits`` the slots and sizes of those in which they meet anyone.
+
+    The sizes are counted and looked up on keys alone, so a vector is shuffled once here.
+    """
     schema = ", ".join(f"{name} {kind}" for name, kind in [*vectors.dtypes, ("cells", "array<int>")])
-    hashed = scratch.store(vectors.mapInArrow(partial(_hash, hashing=hashing), schema))
-    visits = hashed.select("*", F.posexplode("cells").alias("slot", "key")).withColumns(
-        {
-            "cell": F.xxhash64("family", F.floor(F.col("slot") / hashing.probes), "key"),
-            "is_home": F.col("slot") % hashing.probes == 0,
-        }
-    )
-    sizes = visits.groupBy("cell").agg(F.count("*").alias("visitors"), F.count_if("is_home").alias("residents"))
-    visits = visits.join(scratch.store(sizes.where("residents > 0 AND visitors > 1")), "cell")
+    with Scratch(vectors.sparkSession) as steps:
+        hashed = steps.store(vectors.mapInArrow(partial(_hash, hashing=hashing), schema))
+        visits = hashed.select("node", "family", F.posexplode("cells").alias("slot", "key"))
+        visits = visits.withColumn("cell", F.xxhash64("family", F.floor(F.col("slot") / hashing.probes), "key"))
+        is_home = F.col("slot") % hashing.probes == 0
+        sizes = visits.groupBy("cell").agg(F.count("*").alias("visitors"), F.count_if(is_home).alias("residents"))
+        by_node = visits.join(steps.store(sizes.where("residents > 0 AND visitors > 1")), "cell").groupBy("node")
+        met = by_node.agg(F.collect_list(F.struct("slot", "visitors", "residents")).alias("visits"))
+        return scratch.store(hashed.join(met, "node"))
+
+
+def _tiles(placed: DataFrame, table: int, probes: int, tile_size: int) -> DataFrame:
+    """Each vector once per tile of ``table`` that it belongs to, with its cells up to that table."""
+    home, slot = table * probes, F.col("slot")
+    in_table = F.filter("visits", lambda visit: visit.slot.between(home, home + probes - 1))
+    visits = placed.select("*", F.inline(in_table))
 
     n_visitor, n_resident = (tile_count(F.col(side), tile_size) for side in ("visitors", "residents"))
-    visits = visits.withColumn("resides", F.explode(F.sequence(F.lit(0), F.col("is_home").cast("int"))))
+    visits = visits.withColumn("resides", F.explode(F.sequence(F.lit(0), (slot == home).cast("int"))))
     resides = F.col("resides") == 1
     n_own, n_other = F.when(resides, n_resident).otherwise(n_visitor), F.when(resides, n_visitor).otherwise(n_resident)
     return deal_to_tiles(visits, "own", n_own, "other", n_other).select(
-        "cell",
+        F.xxhash64("family", F.get("cells", slot)).alias("cell"),
         F.when(resides, F.col("other")).otherwise(F.col("own")).alias("visitor_stripe"),
         F.when(resides, F.col("own")).otherwise(F.col("other")).alias("resident_stripe"),
         "resides",
-        "slot",
-        *hashed.columns,
+        F.slice("cells", 1, home + probes).alias("cells"),
+        *placed.drop("cells", "visits").columns,
     )
 
 
@@ -139,12 +161,12 @@ def _components(embeddings: pa.ListArray) -> tuple[np.ndarray, np.ndarray, np.nd
     return values, bounds, np.sqrt(np.add.reduceat(values**2, bounds[:-1]))
 
 
-def _compare(batches: Iterator[pa.RecordBatch], hashing: LatticeHash, threshold: float) -> Iterator[pa.RecordBatch]:
+def _compare(batches: Iterator[pa.RecordBatch], probes: int, threshold: float) -> Iterator[pa.RecordBatch]:
     """Per tile and linked node ``a``: the least node ``b`` that it reaches there, and the rows it links with."""
     for batch in whole_groups(batches, _TILE):
         values, bounds, norms = _components(batch["embedding"])
-        nodes, copies, resides, slots = (batch[name].to_numpy() for name in ("node", "copies", "resides", "slot"))
-        cells = batch["cells"].flatten().to_numpy().reshape(len(batch), hashing.tables, hashing.probes)
+        nodes, copies, resides = (batch[name].to_numpy() for name in ("node", "copies", "resides"))
+        cells = batch["cells"].flatten().to_numpy().reshape(len(batch), -1, probes)
         n_links, reached = np.zeros(len(batch), np.int64), nodes.copy()
         for start, stop in pairwise(group_bounds(batch, [*_TILE, "family"]).tolist()):
             tile = values[bounds[start] : bounds[stop]].reshape(stop - start, -1)
@@ -153,7 +175,7 @@ def _compare(batches: Iterator[pa.RecordBatch], hashing: LatticeHash, threshold:
             i, j = np.nonzero((cosines >= threshold) & (nodes[start + visitors, None] != nodes[start + residents]))
             if not len(i):
                 continue
-            a, b = _first_met(start + visitors[i], start + residents[j], nodes, cells, slots[start] // hashing.probes)
+            a, b = _first_met(start + visitors[i], start + residents[j], nodes, cells)
             np.add.at(n_links, np.append(a, b), copies[np.append(b, a)])
             members, numbers = np.unique(nodes[start:stop], return_inverse=True)
             roots = least_reachable(len(members), numbers[a - start], numbers[b - start])
@@ -161,8 +183,9 @@ def _compare(batches: Iterator[pa.RecordBatch], hashing: LatticeHash, threshold:
         yield pa.record_batch({"a": nodes, "b": reached, "n_links": n_links}).filter(n_links > 0)
 
 
-def _first_met(a: np.ndarray, b: np.ndarray, nodes: np.ndarray, cells: np.ndarray, table: int) -> tuple:
-    """Of the pairs in which ``a`` visits ``b``, those that no earlier table has, and of mutual visits only one."""
+def _first_met(a: np.ndarray, b: np.ndarray, nodes: np.ndarray, cells: np.ndarray) -> tuple:
+    """Of the visits of ``a`` to ``b`` in the last table, those that no earlier one has, and of mutual ones only one."""
+    table = cells.shape[1] - 1
 
     def visits(guests: np.ndarray, hosts: np.ndarray, where: int) -> np.ndarray:
         return (cells[guests, where] == cells[hosts, where, :1]).any(axis=1)
