@@ -153,6 +153,15 @@ def test_a_polling_stream_runs_until_it_is_stopped(spark, tmp_path):
         assert result.result().collect() == [(1, 2, 0, 1, 15)]
 
 
+def test_work_totals_carry_parts_of_minutes_and_take_lateness_back(spark, tmp_path):
+    timely, resent = interval(1, 0, 1.5, received_at=at(61.5)), interval(1, 0, 1.5, received_at=at(62))
+    data_dir = write_tables(tmp_path, time_log=[resent, resent, interval(2, 1, 0.75), interval(2, 5, None)])
+    append_rows(data_dir, "time_log", [timely, interval(1, 10, 10.5), interval(2, 5, None)])
+    append_rows(data_dir, "time_log", [timely, resent, interval(2, None, 0, received_at=at(61))])
+    result = durations.stream_work_minutes(spark, data_dir, pace=Pace(files_per_batch=1))
+    assert sorted(result.collect()) == [(1, 2, 0, 0, 2), (2, 3, 1, 1, -1)]
+
+
 def test_a_late_ping_unites_two_visits(spark, tmp_path):
     pings = [ping(1, 1430), ping(1, 1445), ping(1, 1450, inside=False), ping(1, 1455)]
     data_dir = write_tables(tmp_path / "in", jobs=[job(1)], well_sites=[site()], gps_pings=pings)
