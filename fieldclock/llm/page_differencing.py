@@ -1,28 +1,38 @@
 """Extract the main text of web pages by deleting the lines that they share with their neighbours.
 
 Pages whose URL paths are close come from the same template. Each page is aligned, by a longest common subsequence of
-lines, with the two nearest pages of its host, and loses the lines that both share. Adverts and comments differ from
-page to page, and an article may quote what its neighbour quotes; there the page's own markup decides.
+lines, with the two nearest pages of its host that aren't copies of it, and loses the lines that both share. Adverts and
+comments differ from page to page, and an article may quote what its neighbour quotes; there the page's own markup
+decides.
 """
 
 import zlib
 from collections.abc import Iterator, Sequence
+from functools import partial, reduce
 from os.path import commonprefix
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
+from xxhash import xxh3_64_intdigest
 
 from fieldclock.llm.batches import PORTION_BYTES, python_strings, text_portions
 from fieldclock.llm.markup import parse_page
 from fieldclock.llm.page_layout import ARTICLE, FURNITURE, line_roles
 from fieldclock.llm.scratch import Scratch, stored
+from fieldclock.operators.ordering import with_rank
 
 PARTNERS = 2
-# Candidates on either side of a page in path order.
+# Candidates on either side of a page in path order. Its copies don't count, however many lie between.
 _REACH = 2
 # A candidate that shares this much of a page's content is a copy of it and tells nothing about the template.
 _COPY_SHARE = 0.9
+# A block holds so many consecutive paths, or so many smaller blocks.
+_BLOCK_PARTS = 32
+
+# Rows of one URL may differ, and then so may their copies.
+_VERSION = ["host", "path", "digest"]
+_OUTLINE = "host string, path string, digest long, lines array<int>, weights array<int>"
 
 _URL = r"^\s*(?:[a-zA-Z][a-zA-Z0-9+.-]*:(?=//))?(?://)?(?:[^/?#@]*@)?([^/?#]*)([^?#]*)(?:\?([^#]*))?"
 # Query parameters that record how a visitor came, not which page they got.
@@ -41,11 +51,10 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     identity = f"page_id {located.schema['page_id'].dataType.simpleString()}, url string"
     with Scratch(pages.sparkSession) as scratch:
         hosted = located.where("host != ''").select("host", "path", "text")
-        outlines = hosted.mapInArrow(_outline, "host string, path string, lines array<int>")
-        one_per_path = scratch.store(outlines.groupBy("host", "path").agg(F.min("lines").alias("lines")))
-        neighbours = stored(_nearest_paths(one_per_path, scratch))
-    packed = f"{identity}, host string, path string, roles binary, text binary"
-    joined = located.mapInArrow(_pack, packed).join(neighbours, ["host", "path"], "left")
+        versions = scratch.store(hosted.mapInArrow(_outline, _OUTLINE).dropDuplicates(_VERSION))
+        neighbours = stored(_candidates(versions, scratch))
+    packed = f"{identity}, host string, path string, digest long, roles binary, text binary"
+    joined = located.mapInArrow(_pack, packed).join(neighbours, _VERSION, "left")
     return joined.mapInArrow(_subtract, f"{identity}, text string, n_lines int, n_shared int, partner_path string")
 
 
@@ -106,6 +115,19 @@ def _location() -> list[Column]:
     return [F.lower(host), F.concat_ws("?", path, F.nullif(F.regexp_replace(query, _TRACKING, ""), F.lit("")))]
 
 
+def _candidates(versions: DataFrame, scratch: Scratch) -> DataFrame:
+    """``(host, path, digest, candidates)``: the nearest outlines before and after each page that aren't its copies."""
+    one_per_path = scratch.store(versions.groupBy("host", "path").agg(F.min("lines").alias("lines")))
+    adjacent = versions.join(_nearest_paths(one_per_path, scratch), ["host", "path"])
+    meets_copy = F.udf(_meets_copy, "boolean", useArrow=False)("lines", "weights", "candidates.lines")
+    judged = scratch.store(adjacent.withColumn("meets_copy", meets_copy))
+    settled, unsettled = judged.where("not meets_copy").select(*_VERSION, "candidates"), judged.where("meets_copy")
+    if unsettled.isEmpty():
+        return settled
+    of_their_hosts = one_per_path.join(unsettled.select("host").distinct(), "host", "semi")
+    return settled.union(_look_past_copies(unsettled, scratch.store(of_their_hosts), scratch))
+
+
 def _nearest_paths(outlines: DataFrame, scratch: Scratch) -> DataFrame:
     """``(host, path, candidates)``: the outlines just before and after each path of a host.
 
@@ -128,26 +150,117 @@ def _nearest_paths(outlines: DataFrame, scratch: Scratch) -> DataFrame:
     return inner.union(outer).select("host", "path", "candidates")
 
 
+def _look_past_copies(pages: DataFrame, outlines: DataFrame, scratch: Scratch) -> DataFrame:
+    """The candidates of ``pages`` at any distance, found by descending through nested blocks of their host's paths.
+
+    A block is passed over if the lines common to all its pages already make a copy, so a long run of copies costs few
+    alignments. It is also passed over if enough nearer blocks are sure to hold a candidate.
+    """
+    ranked = with_rank(outlines, ["host"], ["path"])
+    numbered = scratch.store(ranked.select("host", "path", "lines", (F.col("rank_no") - 1).alias("place")))
+    placed = pages.join(numbered.drop("lines"), ["host", "path"]).withColumn("side", F.explode(F.lit([-1, 1])))
+    search = [*_VERSION, "lines", "weights", "place", "side"]
+    leads = placed.select(*search, F.lit(0).cast("long").alias("block"))
+
+    outwards = Window.partitionBy(*_VERSION, "side").orderBy(F.col("side") * F.col("block"))
+    n_nearer = F.count_if("is_sure").over(outwards.rowsBetween(Window.unboundedPreceding, -1))
+    for part_size, blocks in reversed(_nested_blocks(numbered, scratch).items()):
+        choose = F.udf(
+            partial(_promising_parts, part_size), "array<struct<block:long,is_sure:boolean>>", useArrow=False
+        )
+        opened = leads.join(blocks, ["host", "block"])
+        parts = opened.select(*search, F.inline(choose("lines", "weights", "place", "side", "parts")))
+        leads = scratch.store(parts.withColumn("n_nearer", n_nearer).where(F.col("n_nearer") < _REACH))
+
+    others = numbered.select("host", F.col("place").alias("block"), F.struct("path", "lines").alias("other"))
+    found = leads.join(others, ["host", "block"]).groupBy(*_VERSION)
+    return found.agg(F.sort_array(F.collect_list("other")).alias("candidates"))
+
+
+def _nested_blocks(numbered: DataFrame, scratch: Scratch) -> dict[int, DataFrame]:
+    """Tables of ``(host, block, parts)`` by the number of paths in a part, up to one block for a whole host.
+
+    A part's ``core`` is a subsequence of all its outlines, and ``first`` is the first of them.
+    """
+    last_place, part_size, levels = numbered.agg(F.max("place")).first()[0], 1, {}
+    parts = numbered.select("host", "place", "lines", "lines").toDF("host", "number", "core", "first")
+    while part_size <= last_place:
+        grouped = parts.groupBy("host", F.expr(f"number div {_BLOCK_PARTS}").alias("block"))
+        blocks = grouped.agg(F.sort_array(F.collect_list(F.struct("number", "core", "first"))).alias("parts"))
+        levels[part_size] = blocks = scratch.store(blocks)
+        core = F.udf(_core, "array<int>", useArrow=False)("parts.core")
+        parts = blocks.select("host", "block", core, F.col("parts")[0]["first"]).toDF(*parts.columns)
+        part_size *= _BLOCK_PARTS
+    return levels
+
+
+def _core(outlines: list[list[int]]) -> list[int]:
+    return reduce(lambda core, lines: [core[number] for number in common_subsequence(core, lines)], outlines)
+
+
+def _promising_parts(
+    part_size: int, lines: list[int], weights: list[int], place: int, side: int, parts: list[Row]
+) -> list[tuple[int, bool]]:
+    """The nearest parts on one ``side`` of ``place`` that may hold a candidate, and whether each is sure to."""
+    promising, n_sure = [], 0
+    for part in parts[::side]:
+        start = part.number * part_size
+        farthest = start if side < 0 else start + part_size - 1
+        if side * (farthest - place) > 0 and not _is_copy(lines, weights, part.core):
+            is_sure = side * (start - place) > 0 and not _is_copy(lines, weights, part.first)
+            promising.append((part.number, is_sure))
+            n_sure += is_sure
+        if n_sure == _REACH:
+            break
+    return promising
+
+
+def _meets_copy(lines: list[int], weights: list[int], others: list[list[int]]) -> bool:
+    return any(_is_copy(lines, weights, other) for other in others)
+
+
+def _is_copy(lines: list[int], weights: list[int], other: list[int]) -> bool:
+    """Most pages share too little even out of order, and need no alignment."""
+    limit, present = _COPY_SHARE * sum(weights), set(other)
+    if sum(weight for line, weight in zip(lines, weights, strict=True) if line in present) <= limit:
+        return False
+    return sum(weights[number] for number in common_subsequence(lines, other)) > limit
+
+
 def _line_hashes(lines: Sequence[str]) -> list[int]:
     return [zlib.crc32(line.encode()) - 2**31 for line in lines]
 
 
+def _read_pages(markup: pa.Array) -> Iterator[tuple[list[str], bytes, int]]:
+    """Each page's lines, their roles, and a digest of both."""
+    for page in map(parse_page, python_strings(markup)):
+        lines, roles = [line.text for line in page.lines], bytes(line_roles(page))
+        yield lines, roles, xxh3_64_intdigest(roles + "\n".join(lines).encode()) - 2**63
+
+
 def _outline(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for rows in text_portions(batches, 8 * PORTION_BYTES):
-        pages = map(parse_page, python_strings(rows["text"]))
-        hashes = [_line_hashes([line.text for line in page.lines]) for page in pages]
-        outlines = rows.drop_columns("text").append_column("lines", pa.array(hashes, pa.list_(pa.int32())))
+        digests, hashes, weights = [], [], []
+        for lines, roles, digest in _read_pages(rows["text"]):
+            digests.append(digest)
+            hashes.append(_line_hashes(lines))
+            weights.append([len(line) * (role != FURNITURE) for line, role in zip(lines, roles, strict=True)])
+        outlines = rows.drop_columns("text").append_column("digest", pa.array(digests, pa.int64()))
+        for name, values in (("lines", hashes), ("weights", weights)):
+            outlines = outlines.append_column(name, pa.array(values, pa.list_(pa.int32())))
         yield outlines.filter(pa.array(map(bool, hashes)))
 
 
 def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Replace each page by its lines and their roles. The lines are deflated, as they are most of the shuffle."""
     for rows in text_portions(batches, 8 * PORTION_BYTES):
-        roles, texts = [], []
-        for page in map(parse_page, python_strings(rows["text"])):
-            roles.append(bytes(line_roles(page)))
-            texts.append(zlib.compress("".join(f"{line.text}\n" for line in page.lines).encode(), 1))
-        yield rows.drop_columns("text").append_column("roles", pa.array(roles)).append_column("text", pa.array(texts))
+        digests, roles, texts = [], [], []
+        for lines, page_roles, digest in _read_pages(rows["text"]):
+            digests.append(digest)
+            roles.append(page_roles)
+            texts.append(zlib.compress("".join(f"{line}\n" for line in lines).encode(), 1))
+        keyed = rows.drop_columns("text").append_column("digest", pa.array(digests, pa.int64()))
+        yield keyed.append_column("roles", pa.array(roles)).append_column("text", pa.array(texts))
 
 
 def _subtract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -161,15 +274,8 @@ def _subtract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _main_text(path: str, roles: bytes, packed: bytes, candidates: list[dict] | None) -> tuple:
     lines = zlib.decompress(packed).decode().split("\n")[:-1]
     hashes = _line_hashes(lines)
-    content = [len(line) * (role != FURNITURE) for line, role in zip(lines, roles, strict=True)]
-
-    partners: dict[str, set[int]] = {}
-    for candidate in sorted(candidates or [], key=lambda other: -len(commonprefix([path, other["path"]]))):
-        aligned = common_subsequence(hashes, candidate["lines"])
-        if sum(content[number] for number in aligned) <= _COPY_SHARE * sum(content):
-            partners[candidate["path"]] = set(aligned)
-        if len(partners) == PARTNERS:
-            break
+    nearest = sorted(candidates or [], key=lambda other: -len(commonprefix([path, other["path"]])))[:PARTNERS]
+    partners = {other["path"]: set(common_subsequence(hashes, other["lines"])) for other in nearest}
     everywhere = set.intersection(*partners.values()) if partners else set()
     shared = {number for number in everywhere if roles[number] != ARTICLE}
     kept = (line for number, line in enumerate(lines) if number not in shared and roles[number] != FURNITURE)

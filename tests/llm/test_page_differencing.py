@@ -3,10 +3,11 @@
 import html
 import re
 from collections import Counter
+from os.path import commonprefix
 
 import pytest
 
-from fieldclock.llm import queries
+from fieldclock.llm import page_differencing, queries
 from fieldclock.llm.markup import parse_page
 from fieldclock.llm.page_differencing import extract_main_text
 from fieldclock.llm.page_layout import FURNITURE, line_roles
@@ -89,6 +90,52 @@ def test_copies_quotations_and_odd_rows(spark):
     assert extract_main_text(documents(spark, [], PAGES)).collect() == []
 
 
+def test_pages_in_long_runs_of_copies_lose_their_template(spark, as_on_a_cluster):
+    story, other = [prose(1, 5), prose(2, 200)], [prose(3, 5), prose(4, 200)]
+    articles = {f"http://few.example/story{end}": story for end in ("", "/amp", "/print")}
+    articles |= {f"http://equal.example/story?sid={i}": story for i in range(1_100)}
+    articles |= {f"http://near.example/story?sid={i}": [*story, f"Visitor {i}"] for i in range(1_100)}
+    articles |= {f"http://{host}.example/view": other for host in ("few", "equal", "near")}
+    rows = [(i, url, unmarked("a", *lines)) for i, (url, lines) in enumerate(articles.items())]
+    found = extract_main_text(documents(spark, rows, PAGES)).collect()
+    assert len(found) == len(articles)
+    assert sum(row.text.split("\n") != articles[row.url] for row in found) == 0
+
+
+def test_partners_are_those_that_comparing_all_pages_finds(spark, as_on_a_cluster, monkeypatch):
+    monkeypatch.setattr(page_differencing, "_BLOCK_PARTS", 4)
+    lines = [prose(number, 8) for number in range(400)]
+    drifting = [lines[i : i + 50] for i in (*range(12), *range(12, -1, -1))]
+    edited_apart = [[*lines[100 : 100 + i], f"edit {i}", *lines[101 + i : 140]] for i in range(1, 30)]
+    growing = [lines[200 : 220 + 9 * i] for i in range(12)]
+    articles = [*drifting, *edited_apart, lines[390:], *[lines[100:140]] * 40, *growing]
+    # All pages keep their lines in one order, so two of them align on every line that they share.
+    paths = {f"/{i:03}": unmarked("a", "Title", *article) for i, article in enumerate(articles)}
+    outlines = {path: [line.text for line in parse_page(page).lines] for path, page in paths.items()}
+    rows = [(i, f"http://a.example{path}", page) for i, (path, page) in enumerate(paths.items())]
+    rows += [(None, f"http://copies.example/{i}", paths["/000"]) for i in range(20)]
+    found = by_key(extract_main_text(documents(spark, rows, PAGES)), "url")
+
+    for path, own in outlines.items():
+        shared = {other: set(own) & set(theirs) for other, theirs in outlines.items()}
+        usable = [other for other in paths if sum(map(len, shared[other])) <= 0.9 * sum(map(len, own))]
+        nearest = [other for other in usable if other < path][-2:] + [other for other in usable if other > path][:2]
+        first, second, *_ = sorted(nearest, key=lambda other: -len(commonprefix([path, other])))
+        row = found.pop(f"http://a.example{path}")
+        assert row.partner_path == first
+        assert row.text.split("\n") == [line for line in own if line not in shared[first] & shared[second]]
+    assert [(row.partner_path, row.n_shared) for row in found.values()] == [(None, 0)] * 20
+
+
+def test_each_version_of_a_url_looks_past_its_own_copies(spark):
+    old, new = [prose(1, 5), prose(2, 200)], [prose(3, 5), prose(4, 200)]
+    pages = [("a", old), ("a", new), *((f"b{i}", old) for i in range(4)), *((f"c{i}", new) for i in range(4))]
+    rows = [(i, f"http://a.example/{path}", unmarked("a", *lines)) for i, (path, lines) in enumerate(pages)]
+    found = by_key(extract_main_text(documents(spark, rows, PAGES)), "page_id")
+    assert [found[i].text.split("\n") for i in range(len(pages))] == [lines for _, lines in pages]
+    assert (found[0].partner_path, found[1].partner_path) == ("/c0", "/b0")
+
+
 def test_main_text_of_the_supplied_pages(spark, supplied):
     found = by_key(queries.page_main_text(spark, supplied), "page_id")
     for page in queries.read_corpus_table(spark, supplied, "pages").collect():
