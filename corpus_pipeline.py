@@ -9,7 +9,7 @@ from fieldclock.llm.jaccard_join import drop_near_duplicates
 from fieldclock.llm.language_mixture import fit_languages, keep_identified
 from fieldclock.llm.queries import load_vocabulary, read_corpus_table, token_digests
 from fieldclock.llm.scratch import Scratch, stored
-from fieldclock.llm.suffix_dedup import remove_repeated_bytes
+from fieldclock.llm.suffix_dedup import remove_repeated_passages
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -26,8 +26,11 @@ def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: st
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut every occurrence of a repeated 400-byte string, and recount ``n_chars``. Every row stays, even if emptied."""
-    trimmed = remove_repeated_bytes(docs)
+    """Cut every occurrence of a repeat of over 50 words or of at least 400 bytes, and recount ``n_chars``.
+
+    Every row stays, even if emptied.
+    """
+    trimmed = remove_repeated_passages(docs)
     if "n_chars" not in docs.columns:
         return trimmed
     return trimmed.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))

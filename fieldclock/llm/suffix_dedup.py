@@ -1,4 +1,4 @@
-"""Remove every long byte string that occurs more than once in a corpus, found with suffix arrays."""
+"""Remove every long string of bytes or words that occurs more than once in a corpus, found with suffix arrays."""
 
 from collections.abc import Iterator
 
@@ -8,15 +8,18 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fieldclock.llm.batches import portions
-from fieldclock.llm.documents import attach, spans_or_empty
+from fieldclock.llm.documents import ROW_KEY, attach, spans_or_empty
 from fieldclock.llm.repeats import RepeatSearch, repeated_spans
+from fieldclock.llm.scratch import stored
 from fieldclock.llm.suffix_array import adjacent_prefixes, two_stage_suffix_array
-from fieldclock.llm.units import Units, split_bytes
+from fieldclock.llm.units import Units, Words, split_bytes, split_words
 
 WINDOW_BYTES = 400
+PASSAGE_WORDS = 51
 MAX_GROUP_BYTES = 2**20
 
 _SHARD_BYTES = 2**17
+_WORD_CODE = np.dtype(np.int32)
 
 
 def find_repeated_bytes(
@@ -48,34 +51,69 @@ def remove_repeated_bytes(
     return attach(docs, _spans(docs, window, max_group_bytes), columns)
 
 
+def remove_repeated_passages(
+    docs: DataFrame, n_words: int = PASSAGE_WORDS, n_bytes: int = WINDOW_BYTES, max_group_bytes: int = MAX_GROUP_BYTES
+) -> DataFrame:
+    """Cut what :func:`remove_repeated_bytes` cuts, and every occurrence of a repeated run of ``n_words`` words.
+
+    Words are runs of anything but ASCII white space, compared exactly. The space around a run stays. Both kinds of
+    repeat are judged on the input, since cutting one first could leave a rest of the other that is too short to find.
+    """
+    by_words = RepeatSearch(split_words, _repeated_runs, n_words, _SHARD_BYTES, max_group_bytes // _WORD_CODE.itemsize)
+    runs = repeated_spans(docs, by_words).withColumnRenamed("spans", "runs")
+
+    def columns(found: Column) -> dict[str, Column]:
+        rest = _without(spans_or_empty(found.spans), whole_characters=True, word_spans=found.runs).cast("string")
+        return {"text": F.when(F.col("text").isNotNull(), rest)}
+
+    return attach(docs, stored(_spans(docs, n_bytes, max_group_bytes).join(runs, ROW_KEY, "full")), columns)
+
+
 def _spans(docs: DataFrame, window: int, max_group_bytes: int) -> DataFrame:
     return repeated_spans(docs, RepeatSearch(split_bytes, _repeated_starts, window, _SHARD_BYTES, max_group_bytes))
 
 
 def _repeated_starts(_: pa.RecordBatch, shard: Units, window: int) -> np.ndarray:
-    """Equal windows are neighbours in the suffix array. Those that run from one piece into the next don't count."""
-    order = two_stage_suffix_array(shard.data)
-    kinds = np.empty(len(order), np.int64)
-    kinds[order] = np.cumsum(adjacent_prefixes(shard.data, order) < window)
+    """Windows that run from one piece into the next don't count."""
+    starts = shard.window_starts(window)
+    return starts[_recurs(shard.data, starts, window)]
+
+
+def _repeated_runs(_: pa.RecordBatch, shard: Words, window: int) -> np.ndarray:
+    """With a code of fixed width for each distinct word, equal runs of words are equal strings of bytes."""
+    codes = shard.strings(np.arange(shard.bounds[-1])).dictionary_encode().indices.to_numpy().astype(_WORD_CODE)
     starts = shard.window_starts(window)
-    return starts[np.bincount(kinds[starts])[kinds[starts]] > 1]
+    return starts[_recurs(codes.view(np.uint8), starts * codes.itemsize, window * codes.itemsize)]
+
+
+def _recurs(data: np.ndarray, starts: np.ndarray, length: int) -> np.ndarray:
+    """Whether the bytes at each of ``starts`` equal those at another. Equal ones are neighbours in the suffix array."""
+    order = two_stage_suffix_array(data)
+    kinds = np.empty(len(order), np.int64)
+    kinds[order] = np.cumsum(adjacent_prefixes(data, order) < length)
+    return np.bincount(kinds[starts])[kinds[starts]] > 1
 
 
-def _without(spans: Column, whole_characters: bool) -> Column:
-    """The bytes of ``text`` outside ``spans``. Only texts that have spans go through Python."""
+def _without(spans: Column, whole_characters: bool, word_spans: Column | None = None) -> Column:
+    """The bytes of ``text`` outside ``spans`` and ``word_spans``. Only texts that have any go through Python."""
 
-    def remainder(text: bytes | None, removed: list[dict]) -> bytes | None:
+    def remainder(text: bytes | None, removed: list[dict], runs: list[dict]) -> bytes | None:
         if text is None:
             return None
-        edges = [0, *(span[end] for span in removed for end in ("start", "stop")), len(text)]
-        parts = [text[start:stop] for start, stop in zip(edges[::2], edges[1::2], strict=True)]
+        cuts = [(span["start"], span["stop"]) for span in removed]
+        if runs:
+            words = split_words(pa.array([text]))
+            cuts += [(words.starts[run["start"]], words.stops[run["stop"] - 1]) for run in runs]
+        # Where cuts overlap, the part between them ends before it begins and is empty.
+        starts, stops = [0, *sorted(stop for _, stop in cuts)], [*sorted(start for start, _ in cuts), len(text)]
+        parts = [text[start:stop] for start, stop in zip(starts, stops, strict=True)]
         return b"".join(part.decode(errors="ignore").encode() if whole_characters else part for part in parts)
 
     @F.arrow_udf("binary")
-    def cut_spans(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
-        for texts, removed in batches:
-            for rows in portions(texts):
-                yield pa.array(list(map(remainder, texts[rows].to_pylist(), removed[rows].to_pylist())), pa.binary())
+    def cut_spans(batches: Iterator[tuple[pa.Array, pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+        for columns in batches:
+            for rows in portions(columns[0]):
+                yield pa.array(list(map(remainder, *(column[rows].to_pylist() for column in columns))), pa.binary())
 
-    content = F.col("text").cast("binary")
-    return F.coalesce(cut_spans(F.when(F.size(spans) > 0, content), spans), content, F.lit(b""))
+    content, runs = F.col("text").cast("binary"), spans_or_empty(F.lit(word_spans))
+    return F.coalesce(cut_spans(F.when(F.size(spans) + F.size(runs) > 0, content), spans, runs), content, F.lit(b""))

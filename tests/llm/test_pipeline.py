@@ -47,6 +47,29 @@ def test_each_stage_catches_its_cases_and_leaves_the_rest_alone(spark, tmp_path)
     assert list(map(sha256, decoded)) == [row.decoded_sha256 for row in tokens]
 
 
+def test_repeats_of_over_50_words_or_of_400_bytes_are_cut(spark, as_on_a_cluster):
+    def numbered(stem: str, n_words: int) -> str:
+        return " ".join(f"{stem}{number}" for number in range(n_words))
+
+    short, fifty, twice, few_words, both = map(numbered, ["é", "b", "c", "d" * 50, "e" * 9], [51, 50, 51, 10, 60])
+    assert len(short.encode()) < 400
+    cases = [
+        (f"ж {short} one", "ж  one"),
+        ("two\t" + short.replace(" ", "\n") + "\nthree", "two\t\nthree"),
+        (short, ""),
+        (f"four {fifty} five",) * 2,
+        (f"six {fifty} seven",) * 2,
+        (f"{twice} and {twice}", " and "),
+        (f"({few_words}) {short} ({both})", "()  ()"),
+        (f"[{both}] or [{few_words}]", "[] or []"),
+        ("", ""),
+        (None, None),
+    ]
+    docs = documents(spark, [(doc_id, text) for doc_id, (text, _) in enumerate(cases)])
+    found = outcome(corpus_pipeline.cut_repeated_passages(spark, docs, ""), "doc_id", "text")
+    assert found == Counter((doc_id, kept) for doc_id, (_, kept) in enumerate(cases))
+
+
 def test_a_corpus_without_documents(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_corpus(spark, tmp_path, [], [])).collect() == []
 
