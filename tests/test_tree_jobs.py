@@ -278,6 +278,13 @@ def test_a_search_is_full_by_default(monkeypatch, search, step):
         assert {getattr(one, name) for one in candidates} == set(values)
 
 
+@pytest.mark.parametrize(("name", "full"), [("forest", tuning.FOREST_SPACE), ("boosting", tuning.BOOSTING_SPACE)])
+def test_a_trial_search_shrinks_only_the_numbers_of_settings_and_trees(monkeypatch, name, full):
+    monkeypatch.setattr(tuning, f"search_{name}_settings", lambda *_, n_candidates, space: space)
+    space = getattr(tuning, f"trial_{name}_search")(None, "")
+    assert space | {"n_trees": full["n_trees"]} == full
+
+
 def test_a_rerun_stores_completed_and_new_jobs(spark, tmp_path):
     def stored_after(name: str, *others: dict) -> dict:
         jobs = [*(job(job_id, work_time=2.0) for job_id in range(10)), *others]
