@@ -60,6 +60,24 @@ def test_a_large_summary_is_computed_once(spark):
     assert summary.count() == computed.value == n_rows
 
 
+@pytest.mark.parametrize("n_rows", [5, 2 * workspace.MAX_SUMMARY_ROWS])
+def test_a_summary_keeps_its_cache_when_an_equal_one_finishes_first(spark, monkeypatch, n_rows):
+    fetch, plans = workspace.fetch_within, []
+
+    def counts():
+        return spark.range(n_rows).groupBy("id").count()
+
+    def overtaken(rows, *limits):
+        monkeypatch.setattr(workspace, "fetch_within", fetch)
+        workspace.compute_summary(counts())
+        plans.append(rows.select("*")._jdf.queryExecution().optimizedPlan().toString())
+        return fetch(rows, *limits)
+
+    monkeypatch.setattr(workspace, "fetch_within", overtaken)
+    assert sorted(workspace.materialize_summary(counts()).collect()) == [(key, 1) for key in range(n_rows)]
+    assert "InMemoryRelation" in plans[0]
+
+
 def test_long_lists_of_levels_are_measured_before_they_are_collected_or_broadcast(spark, monkeypatch):
     rows, features = spark.range(100).selectExpr("lpad(id, 1000, 'x') AS level"), encoding.FeatureSet((), ("level",))
     learned = encoding.Encoding.learn(rows, features)
