@@ -19,24 +19,30 @@ PASSAGE_WORDS = 51
 MAX_GROUP_BYTES = 2**20
 
 _SHARD_BYTES = 2**17
-_WORD_CODE = np.dtype(np.int32)
+_MAX_CODE_BYTES = 4
 
 
 def find_repeated_bytes(
-    docs: DataFrame, window: int = WINDOW_BYTES, max_group_bytes: int = MAX_GROUP_BYTES
+    docs: DataFrame, window: int = WINDOW_BYTES, max_group_bytes: int = MAX_GROUP_BYTES, n_words: int | None = None
 ) -> DataFrame:
     """Add ``removed_spans``, the maximal runs of repeated UTF-8 bytes, and ``kept_bytes``, all the others.
 
     A byte is repeated if it lies in a string of ``window`` bytes that also starts anywhere else, in the same document
     or another. All occurrences go, overlapping ones too, and no string crosses documents. A null text is empty. Ids
     play no part, so a repeated row is a repeat. ``max_group_bytes`` bounds a task's memory and changes no result.
+
+    With ``n_words``, also add ``passage_spans``: the maximal runs of words that lie in a repeated passage of so many
+    words, however few bytes it has. They are only reported; :func:`remove_repeated_passages` cuts them.
     """
 
     def columns(found: Column) -> dict[str, Column]:
         spans = spans_or_empty(found.spans)
-        return {"removed_spans": spans, "kept_bytes": _without(spans, whole_characters=False)}
+        passages = {} if n_words is None else {"passage_spans": spans_or_empty(found.runs)}
+        return {"removed_spans": spans, "kept_bytes": _without(spans, whole_characters=False)} | passages
 
-    return attach(docs, _spans(docs, window, max_group_bytes), columns)
+    if n_words is None:
+        return attach(docs, _spans(docs, window, max_group_bytes), columns)
+    return attach(docs, _spans_and_runs(docs, window, n_words, max_group_bytes), columns)
 
 
 def remove_repeated_bytes(
@@ -59,14 +65,18 @@ def remove_repeated_passages(
     Words are runs of anything but ASCII white space, compared exactly. The space around a run stays. Both kinds of
     repeat are judged on the input, since cutting one first could leave a rest of the other that is too short to find.
     """
-    by_words = RepeatSearch(split_words, _repeated_runs, n_words, _SHARD_BYTES, max_group_bytes // _WORD_CODE.itemsize)
-    runs = repeated_spans(docs, by_words).withColumnRenamed("spans", "runs")
 
     def columns(found: Column) -> dict[str, Column]:
         rest = _without(spans_or_empty(found.spans), whole_characters=True, word_spans=found.runs).cast("string")
         return {"text": F.when(F.col("text").isNotNull(), rest)}
 
-    return attach(docs, stored(_spans(docs, n_bytes, max_group_bytes).join(runs, ROW_KEY, "full")), columns)
+    return attach(docs, _spans_and_runs(docs, n_bytes, n_words, max_group_bytes), columns)
+
+
+def _spans_and_runs(docs: DataFrame, n_bytes: int, n_words: int, max_group_bytes: int) -> DataFrame:
+    by_words = RepeatSearch(split_words, _repeated_runs, n_words, _SHARD_BYTES, max_group_bytes // _MAX_CODE_BYTES)
+    runs = repeated_spans(docs, by_words).withColumnRenamed("spans", "runs")
+    return stored(_spans(docs, n_bytes, max_group_bytes).join(runs, ROW_KEY, "full"))
 
 
 def _spans(docs: DataFrame, window: int, max_group_bytes: int) -> DataFrame:
@@ -81,7 +91,8 @@ def _repeated_starts(_: pa.RecordBatch, shard: Units, window: int) -> np.ndarray
 
 def _repeated_runs(_: pa.RecordBatch, shard: Words, window: int) -> np.ndarray:
     """With a code of fixed width for each distinct word, equal runs of words are equal strings of bytes."""
-    codes = shard.strings(np.arange(shard.bounds[-1])).dictionary_encode().indices.to_numpy().astype(_WORD_CODE)
+    codes = shard.strings(np.arange(shard.bounds[-1])).dictionary_encode().indices.to_numpy()
+    codes = codes.astype(np.min_scalar_type(codes.max(initial=0)))
     starts = shard.window_starts(window)
     return starts[_recurs(codes.view(np.uint8), starts * codes.itemsize, window * codes.itemsize)]
 

@@ -85,6 +85,13 @@ def without_repeated_bytes(rows: Sequence[tuple], window: int = 400) -> list[tup
     return results
 
 
+def repeated_passages(rows: Sequence[tuple], window: int = 51) -> list[tuple]:
+    split = [windows(tuple((text or "").encode().split()), window) for _, text in rows]
+    counts = Counter(piece for pieces in split for piece in pieces)
+    starts = [[i for i, piece in enumerate(pieces) if counts[piece] > 1] for pieces in split]
+    return [spans_of(covered_by(repeated, window)) for repeated in starts]
+
+
 def without_later_words(rows: Sequence[tuple], window: int = 20) -> list[tuple]:
     split = [(doc_id, tuple(re.findall(r"[^\x20\x09-\x0d]+", text or ""))) for doc_id, text in rows]
     earliest, results = {}, []

@@ -8,7 +8,16 @@ import pytest
 from fieldclock.llm import queries, suffix_dedup
 from fieldclock.llm.substring_dedup import find_repeated_words
 from fieldclock.llm.suffix_dedup import find_repeated_bytes, remove_repeated_bytes
-from tests.llm.corpora import documents, odd_rows, outcome, prose, sha256, without_later_words, without_repeated_bytes
+from tests.llm.corpora import (
+    documents,
+    odd_rows,
+    outcome,
+    prose,
+    repeated_passages,
+    sha256,
+    without_later_words,
+    without_repeated_bytes,
+)
 
 
 def length_of(spans: tuple) -> int:
@@ -58,13 +67,22 @@ def test_no_documents(spark, operator):
 
 
 def test_suffix_array_dedup_of_the_corpus(spark, small_corpus, small_texts):
+    repeats = zip(without_repeated_bytes(small_texts), repeated_passages(small_texts), strict=True)
     expected = [
-        (doc_id, length_of(spans) + len(kept), length_of(spans), len(spans), sha256(kept))
-        for doc_id, spans, kept in without_repeated_bytes(small_texts)
+        (doc_id, length_of(spans) + len(kept), length_of(spans), len(spans), sha256(kept), length_of(passages))
+        for (doc_id, spans, kept), passages in repeats
     ]
     assert sorted(queries.suffix_array_dedup(spark, small_corpus).collect()) == sorted(expected)
 
 
+def test_a_passage_of_many_short_words_is_reported_and_its_bytes_stay(spark, tmp_path):
+    passage, shorter = prose(30, 51), prose(31, 50)
+    texts = [f"< {passage} >", f"( {passage} )".replace(" ", "\n"), f"[ {shorter} ]", f"- {shorter} -", "", None]
+    documents(spark, enumerate(texts)).write.parquet(f"{tmp_path}/documents.parquet")
+    expected = [(i, len(text or ""), 0, 0, sha256(text or ""), 51 * (i < 2)) for i, text in enumerate(texts)]
+    assert sorted(queries.suffix_array_dedup(spark, str(tmp_path)).collect()) == expected
+
+
 def test_fm_index_dedup_of_the_corpus(spark, small_corpus, small_texts):
     expected = [(i, n, length_of(spans), sha256(kept)) for i, n, spans, kept in without_later_words(small_texts)]
     assert sorted(queries.fm_index_dedup(spark, small_corpus).collect()) == sorted(expected)
