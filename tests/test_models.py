@@ -7,12 +7,12 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pytest
-from pyspark.ml.regression import LinearRegression
+from pyspark.ml.regression import GBTRegressor, LinearRegression
 from pyspark.sql import functions as F
 from pytest import approx
 
+from fieldclock.models import bins, effects, mllib
 from fieldclock.models import data as data_module
-from fieldclock.models import effects
 from fieldclock.models.data import TrainingData, with_split
 from fieldclock.models.settings import BoostingSettings, ForestSettings, LinearSettings
 from fieldclock.models.training import cross_validate, fit, forget_fits, load_model, save_model
@@ -71,6 +71,38 @@ def test_boosting_shrinks_all_trees_but_the_first_in_any_number_of_tasks(data, t
     assert predict(fit(data, settings), data.train) == approx(expected)
 
 
+@pytest.mark.parametrize("max_features", ["all", "sqrt"])
+def test_boosting_passes_over_bins_and_equals_a_fit_on_every_row(spark, monkeypatch, max_features):
+    rng, n, n_bins = np.random.default_rng(5), 30_000, 16
+    x, kind = rng.lognormal(0, 3, n) - 1, rng.choice(["a", "b", "c", None], n)
+    hours = np.log(x + 1) + 2 * (kind == "a") + rng.normal(size=n)
+    data = all_training(spark, FeatureSet(("x", "fixed"), ("kind",)), x=x, fixed=7, kind=kind, work_time=hours)
+    train, passed = mllib._train, []
+
+    def counting_train(examples, estimator):
+        passed.append(examples.count())
+        return train(examples, estimator)
+
+    monkeypatch.setattr(mllib, "_train", counting_train)
+    monkeypatch.setattr(bins, "WEIGHTED_PER_TASK", 50)
+    settings = BoostingSettings(n_trees=5, max_features=max_features, max_depth=5, min_leaf=600, n_bins=n_bins)
+    model = fit(data, settings)
+    assert sum(passed) <= 2 * (n_bins + 1) * 4
+
+    shape = {"featureSubsetStrategy": max_features, "maxDepth": 5, "minInstancesPerNode": 600, "maxBins": n_bins}
+    on_every_row = fit(data, GBTRegressor(maxIter=5, stepSize=0.05, seed=settings.seed, **shape))
+    edges = enumerate([*model.cuts["x"], -math.inf, math.inf, math.nan, None], n)
+    unseen = spark.createDataFrame([(*edge, 8, "new") for edge in edges], ["job_id", "x", "fixed", "kind"])
+    rows = unseen.unionByName(data.rows.select(unseen.columns))
+    np.testing.assert_allclose(predict(model, rows), predict(on_every_row, rows), rtol=0, atol=1e-10)
+
+
+def test_boosting_counts_the_rows_of_a_bin_one_by_one(spark):
+    data = all_training(spark, FeatureSet((), ("kind",)), kind=list("aaaaabbb"), work_time=[1.0] * 5 + [9.0] * 3)
+    for min_leaf, expected in {3: [1] * 5 + [9] * 3, 4: [4] * 8, 5: [4] * 8}.items():
+        assert predict(fit(data, BoostingSettings(n_trees=2, min_leaf=min_leaf)), data.rows) == approx(expected)
+
+
 def test_fewer_rows_than_min_split_are_not_split(spark):
     data = all_training(spark, FeatureSet(("x",)), x=range(8), work_time=[1.0] * 4 + [9.0] * 4)
     for min_split, expected in {8: [1] * 4 + [9] * 4, 9: [5] * 8}.items():
