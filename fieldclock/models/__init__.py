@@ -1,6 +1,6 @@
 """Regression models.
 
 A linear model needs only sums over its training rows, so Spark reduces the rows once and all folds and penalties
-are solved from those moments. MLlib trains forests on the rows themselves, and boosted trees on weighted examples
-that sum up the rows of each bin. Each kind of model has one learner, whatever the size of the data.
+are solved from those moments. Trees need only sums over the rows of each bin: forests are grown from them as tables,
+and MLlib boosts on them as weighted examples. Each kind of model has one learner, whatever the size of the data.
 """
