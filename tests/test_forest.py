@@ -11,9 +11,11 @@ from pytest import approx
 from fieldclock.models import forest
 from fieldclock.models.data import TrainingData
 from fieldclock.models.settings import ForestSettings
+from fieldclock.models.splits import Slots, SplitRule
 from fieldclock.models.training import fit, forget_fits, load_model, save_model
 from fieldclock.operators.encoding import FeatureSet
 from fieldclock.sources.workspace import scratch_scope
+from tests import brute_force
 from tests.support import session_settings
 from tests.test_models import all_training, predict
 
@@ -34,6 +36,24 @@ def test_a_tree_without_resampling_equals_that_of_mllib(data, monkeypatch):
     assert model.importances() == approx(expected.importances())
 
 
+def test_a_branch_of_any_depth_sorts_each_column_once(monkeypatch):
+    rng, n, sorts = np.random.default_rng(2), 400, []
+    bins, kind, weight = rng.integers(30, size=n), rng.integers(4, size=n), rng.integers(1, 4, size=n)
+    labels, cells = rng.integers(2**40, size=n), np.column_stack([bins, 30 + kind])
+    slots = Slots(np.repeat([0, 1], [30, 4]), np.r_[[0] * 30, 1:5], np.r_[[0] * 30, 30:34])
+    rule, root = SplitRule(slots, n_features=5, n_drawn=5, max_depth=30, min_leaf=3, seed=0), np.zeros(n, np.int64)
+    with monkeypatch.context() as patch:
+        for sort in (np.sort, np.argsort, np.unique):
+            patch.setattr(np, sort.__name__, lambda *a, sort=sort, **k: sorts.append(sort) or sort(*a, **k))
+        levels = list(rule.grow(np.array([1]), root, cells, weight, weight * labels))
+    assert len(sorts) == 2 and len(levels) > 10
+
+    _, splits, _, means = map(np.concatenate, zip(*levels, strict=True))
+    rows = np.column_stack([bins, np.eye(4)[kind]]).repeat(weight, axis=0)
+    expected = brute_force.tree_predictions(rows, labels.repeat(weight) / 2**40, 30, 6, 3)
+    assert means[slots.descend(splits, root, cells)].repeat(weight) / 2**40 == approx(expected)
+
+
 def test_the_nodes_stay_in_a_table_of_bounded_rows(data):
     model = fit(data, ForestSettings(n_trees=100))
     n_nodes, largest = model.bundles.agg(F.sum(F.size("splits")), F.max(F.size("splits"))).first()
