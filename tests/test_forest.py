@@ -1,6 +1,7 @@
 """Forests against MLlib's trees, and on the paths that only large inputs take."""
 
 from dataclasses import replace
+from unittest.mock import Mock
 
 import numpy as np
 import pytest
@@ -8,11 +9,11 @@ from pyspark.ml.regression import DecisionTreeRegressor, RandomForestRegressor
 from pyspark.sql import functions as F
 from pytest import approx
 
-from fieldclock.models import forest
+from fieldclock.models import bins, forest
 from fieldclock.models.data import TrainingData
 from fieldclock.models.settings import ForestSettings
 from fieldclock.models.splits import Slots, SplitRule
-from fieldclock.models.training import fit, forget_fits, load_model, save_model
+from fieldclock.models.training import cross_validate, fit, forget_fits, load_model, save_model
 from fieldclock.operators.encoding import FeatureSet
 from fieldclock.sources.workspace import scratch_scope
 from tests import brute_force
@@ -38,8 +39,8 @@ def test_a_tree_without_resampling_equals_that_of_mllib(data, monkeypatch):
 
 def test_a_branch_of_any_depth_sorts_each_column_once(monkeypatch):
     rng, n, sorts = np.random.default_rng(2), 400, []
-    bins, kind, weight = rng.integers(30, size=n), rng.integers(4, size=n), rng.integers(1, 4, size=n)
-    labels, cells = rng.integers(2**40, size=n), np.column_stack([bins, 30 + kind])
+    x, kind, weight = rng.integers(30, size=n), rng.integers(4, size=n), rng.integers(1, 4, size=n)
+    labels, cells = rng.integers(2**40, size=n), np.column_stack([x, 30 + kind])
     slots = Slots(np.repeat([0, 1], [30, 4]), np.r_[[0] * 30, 1:5], np.r_[[0] * 30, 30:34])
     rule, root = SplitRule(slots, n_features=5, n_drawn=5, max_depth=30, min_leaf=3, seed=0), np.zeros(n, np.int64)
     with monkeypatch.context() as patch:
@@ -49,7 +50,7 @@ def test_a_branch_of_any_depth_sorts_each_column_once(monkeypatch):
     assert len(sorts) == 2 and len(levels) > 10
 
     _, splits, _, means = map(np.concatenate, zip(*levels, strict=True))
-    rows = np.column_stack([bins, np.eye(4)[kind]]).repeat(weight, axis=0)
+    rows = np.column_stack([x, np.eye(4)[kind]]).repeat(weight, axis=0)
     expected = brute_force.tree_predictions(rows, labels.repeat(weight) / 2**40, 30, 6, 3)
     assert means[slots.descend(splits, root, cells)].repeat(weight) / 2**40 == approx(expected)
 
@@ -78,6 +79,19 @@ def test_a_forest_is_the_same_however_the_work_is_divided(spark, data, monkeypat
     assert divided.importances() == approx(undivided.importances())
 
 
+def test_candidates_share_the_bins_and_shards_of_a_fold(data, monkeypatch):
+    first = ForestSettings(n_trees=2, max_depth=2, n_bins=8)
+    candidates = [first, replace(first, n_trees=3), replace(first, n_bins=4), replace(first, max_depth=4)]
+    monkeypatch.setattr(bins, "with_rank", rankings := Mock(wraps=bins.with_rank))
+    monkeypatch.setattr(forest, "_shards", shardings := Mock(wraps=forest._shards))
+    together = cross_validate(data.refolded(2), candidates).where("candidate_no > 2").collect()
+    assert rankings.call_count == shardings.call_count == 2 * 2
+
+    forget_fits()
+    unshared = cross_validate(data.refolded(2), candidates[2:]).collect()
+    assert [row.rmse for row in sorted(together)] == approx([row.rmse for row in sorted(unshared)], rel=1e-12)
+
+
 def test_copies_of_a_row_are_resampled_one_by_one(spark):
     data = all_training(spark, FeatureSet((), ("kind",)), kind="a", work_time=[0.0, 2.0] * 200)
     copies = replace(data, rows=data.rows.withColumn("job_id", F.lit(None).cast("long")))
