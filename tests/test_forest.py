@@ -92,6 +92,23 @@ def test_candidates_share_the_bins_and_shards_of_a_fold(data, monkeypatch):
     assert [row.rmse for row in sorted(together)] == approx([row.rmse for row in sorted(unshared)], rel=1e-12)
 
 
+def test_scoring_takes_a_cell_through_each_trunk_once(spark, monkeypatch):
+    x = np.arange(100.0)
+    data = all_training(spark, FeatureSet(("x",)), x=x, work_time=x)
+    for name in ("CELLS_PER_BRANCH", "CELLS_PER_BUNDLE"):
+        monkeypatch.setattr(forest, name, 25)
+    model = fit(data, ForestSettings(n_trees=3, bootstrap=False))
+    descend, trunk_splits, passed = Slots.descend, model.trunks.split.to_numpy(), spark.sparkContext.accumulator(0)
+
+    def counting_descend(slots, splits, node, cells):
+        passed.add(len(node) * np.array_equal(splits, trunk_splits))
+        return descend(slots, splits, node, cells)
+
+    monkeypatch.setattr(Slots, "descend", counting_descend)
+    assert predict(model, data.rows) == approx(x)
+    assert model.bundles.count() == 12 and passed.value == 3 * len(x)
+
+
 def test_copies_of_a_row_are_resampled_one_by_one(spark):
     data = all_training(spark, FeatureSet((), ("kind",)), kind="a", work_time=[0.0, 2.0] * 200)
     copies = replace(data, rows=data.rows.withColumn("job_id", F.lit(None).cast("long")))
