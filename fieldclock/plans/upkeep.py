@@ -42,7 +42,7 @@ def retrain_after_updates(
 
     current = prepare_cohorts(missing_as_null(merge_job_updates(spark, data_dir, output_dir)), None, cohorts)
     old, new = run_concurrently(spark, in_service, lambda: train(current))
-    compared = union_all(_compare(data.rows, old, new, cohort is slickline) for cohort, data in current.items())
+    compared = union_all(_compare(data, old, new, cohort is slickline) for cohort, data in current.items())
     report = write_table(compared, output_dir, "comparison")
 
     replaced = {row.equipment_name for row in report.where("is_replaced").collect()}
@@ -53,7 +53,9 @@ def retrain_after_updates(
     return report
 
 
-def _compare(rows: DataFrame, old: Predictor, new: Predictor, uses_forest: bool) -> DataFrame:
+def _compare(data: TrainingData, old: Predictor, new: Predictor, uses_forest: bool) -> DataFrame:
+    """The errors are those of the test rows, so the training rows are counted without being scored."""
+    rows = data.test
     for age, predictor in {"old": old, "new": new}.items():
         rows = predictor.averages.transform(rows, f"{age}_average").drop("n_basis")
         rows = predictor.forest.transform(rows, age) if uses_forest else rows.withColumn(age, F.col(f"{age}_average"))
@@ -62,4 +64,5 @@ def _compare(rows: DataFrame, old: Predictor, new: Predictor, uses_forest: bool)
         for name in ("old_average", "new_average", "old", "new")
     ]
     is_better = F.coalesce(F.col("new_rmse") < F.col("old_rmse"), F.col("new_rmse").isNotNull())
+    rows = rows.unionByName(data.train, allowMissingColumns=True)
     return rows.groupBy("equipment_name").agg(*sampling.split_counts(), *errors).withColumn("is_replaced", is_better)

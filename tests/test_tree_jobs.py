@@ -12,6 +12,7 @@ import pytest
 from pytest import approx
 
 from fieldclock import cohorts
+from fieldclock.models.forest import ForestModel
 from fieldclock.models.settings import BoostingSettings, ForestSettings
 from fieldclock.models.training import fit, load_model
 from fieldclock.plans import evaluation, experiments, exploration_sql, overruns, predictions, training, tuning, upkeep
@@ -318,6 +319,21 @@ def test_retraining_replaces_only_the_predictor_that_improves(spark, tmp_path, s
     assert hours == {(kind, 3 if kind == slowed else 1) for kind in (SLICKLINE, WATER)}
 
 
+def test_retraining_scores_the_test_jobs_and_counts_all(spark, tmp_path, monkeypatch):
+    jobs = [job(job_id, equipment_name=SLICKLINE, work_time=1.0 + job_id % 3) for job_id in range(40)]
+    data_dir = write_tables(tmp_path / "in", jobs=jobs, time_log=[interval(job_id, 0, 60) for job_id in range(40)])
+    transform, scored = ForestModel.transform, []
+
+    def counting_transform(model, rows, column):
+        scored.append(rows.count())
+        return transform(model, rows, column)
+
+    monkeypatch.setattr(ForestModel, "transform", counting_transform)
+    (row,) = upkeep.retrain_after_updates(spark, data_dir, str(tmp_path / "out"), slickline=FEW_TREES[0]).collect()
+    assert scored == [row.n_test] * 2 and row.n_train + row.n_test == len(jobs)
+    assert row.old_rmse == row.new_rmse > 0
+
+
 def test_candidates_are_distinct_and_repeatable():
     full = tuning.draw_candidates(ForestSettings, tuning.FOREST_SPACE)
     assert len(set(full)) == 1000
